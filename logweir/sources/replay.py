@@ -1,0 +1,50 @@
+"""Play stored topics back by arrival time, so that streams see them as they once grew."""
+
+from bisect import bisect_right
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logweir.folders import Folder
+from logweir.sources.tables import RECORD_COLUMNS, stream_files
+
+
+class TopicReplay:
+    """Feeds ``topics`` of a record frame with a ``topic`` column to streams, step by step.
+
+    The records are divided once, by topic and by the ``pauses`` (epoch microseconds) that precede
+    them. Advancing then only renames folders into the ones that the streams watch, and all topics
+    advance together.
+    """
+
+    def __init__(
+        self, records: DataFrame, topics: Iterable[str], pauses: Iterable[int], folder: Folder
+    ):
+        self._topics = sorted(set(topics))
+        self._pauses = sorted(set(pauses))
+        self._held = folder / "held"
+        self._released = folder / "released"
+
+        arrived = F.unix_micros("record_time")
+        passed = F.filter(F.lit(self._pauses).cast("array<bigint>"), lambda at: at <= arrived)
+        feed = F.array_position(F.lit(self._topics).cast("array<string>"), F.col("topic")) - 1
+        divided = records.where(F.col("topic").isin(self._topics)).select(
+            *RECORD_COLUMNS, feed.alias("feed"), F.size(passed).alias("step")
+        )
+        divided.write.partitionBy("feed", "step").parquet(self._held.path)
+
+    def stream(self, topic: str) -> DataFrame:
+        """The topic's released records, as a stream from its start."""
+        watched = self._released / str(self._topics.index(topic))
+        watched.create()
+        return stream_files(watched.spark, watched.path)
+
+    def advance(self, pause: int | None = None) -> None:
+        """Release the records that arrived before one of the pauses, or all that are left."""
+        steps = len(self._pauses) + 1 if pause is None else bisect_right(self._pauses, pause)
+        for feed in self._held.partitions("feed"):
+            held = self._held / f"feed={feed}"
+            for step in sorted(map(int, held.partitions("step"))):
+                if step < steps:
+                    (held / f"step={step}").move_to(self._released / feed / str(step))
