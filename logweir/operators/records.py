@@ -37,9 +37,11 @@ def without_repeats(records: DataFrame, *columns: str) -> DataFrame:
     """Each record once, with its partition, its offset and ``columns``.
 
     Repeats are identical, so grouping by every column finds them. That allows a hash aggregate,
-    which also merges them before the shuffle.
+    which also merges them before the shuffle. Doubles are only carried along, because grouping
+    would turn ``-0.0`` into ``0.0``.
     """
-    return records.select(*RECORD_ID, *columns).distinct()
+    narrow = records.select(*RECORD_ID, *columns)
+    return narrow.dropDuplicates([name for name, kind in narrow.dtypes if kind != "double"])
 
 
 def latest_per_user(records: DataFrame, *columns: str) -> DataFrame:
