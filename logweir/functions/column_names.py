@@ -12,6 +12,13 @@ def column_name(field: str) -> str:
     return f"IF(lower({field}) = {field}, {field}, {lowered})"
 
 
+def column_names(fields: str) -> str:
+    """:func:`column_name` of each name in an array. One test settles the usual, lower case."""
+    joined = f"concat_ws('', {fields})"
+    each = f"transform({fields}, one -> {column_name('one')})"
+    return f"IF(lower({joined}) = {joined}, {fields}, {each})"
+
+
 def is_usable(name: str) -> str:
     """Whether the name is neither empty nor too long."""
     return f"(length({name}) > 0 AND length({name}) <= {MAX_LENGTH})"

@@ -1,25 +1,15 @@
-"""Columns that classify, list and rewrite whole JSON values.
+"""Columns that classify JSON values and list their fields.
 
 Each function takes the *name* of a string column. None of them fails on a bad value.
-
-Rewritten values are *compact*: no white space, each name once at every depth (first position, last
-value), numbers in their shortest form, and strings with only the escapes that JSON requires.
 """
 
-import re
-from collections.abc import Sequence
-from json import dumps
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import members
-from logweir.functions.patterns import STRING, balanced
-from logweir.functions.sql_text import let, literal, literal_array
+from logweir.functions.patterns import BLANK
+from logweir.functions.sql_text import literal
 
-_BLANK = literal(r"^[ \t\r\n]*+\z")
-_OPENS_OBJECT = literal(r"^[ \t\r\n]*+\{")
-_REST_OF_OBJECT = balanced(depth=3) + r"\}"
 _ASPECTS = {
     "name": members.name,
     "type": members.json_type,
@@ -37,7 +27,7 @@ def value_kind(value: str, is_object: str) -> Column:
     return F.expr(
         f"""CASE WHEN {is_object} THEN 'object'
                  WHEN {value} IS NULL THEN 'null_value'
-                 WHEN {value} RLIKE {_BLANK} THEN 'blank'
+                 WHEN {value} RLIKE {literal(BLANK)} THEN 'blank'
                  WHEN {members.parse_bare(value)} IS NULL THEN 'malformed'
                  ELSE 'not_object' END"""
     )
@@ -60,10 +50,10 @@ def explode_fields(records: DataFrame, value: str, *aspects: str) -> DataFrame:
     """
     others = [column for column in records.columns if column != value]
     fields = F.posexplode(F.expr(members.distinct(members.parse(value))))
-    return records.select(*others, fields.alias("_index", "_field")).select(
+    return records.select(*others, fields.alias("_index", "_field")).selectExpr(
         *others,
-        F.expr("_index + 1 AS field_position"),
-        *(F.expr(f"{_ASPECTS[aspect]('_field')} AS field_{aspect}") for aspect in aspects),
+        "_index + 1 AS field_position",
+        *(f"{_ASPECTS[aspect]('_field')} AS field_{aspect}" for aspect in aspects),
     )
 
 
@@ -75,85 +65,4 @@ def field_names(value: str) -> Column:
 
 def field_json(value: str, field: str) -> Column:
     """One field's value as compact JSON; the text ``null`` if it is absent."""
-    found = members.find(members.parse(value), literal(field))
-    return F.expr(let("field", found, members.compact("field")))
-
-
-def only_fields(value: str, fields: Sequence[str]) -> Column:
-    """A compact object of exactly ``fields``, with JSON null for those that the value lacks."""
-    names = literal_array(dict.fromkeys(fields))
-    picked = f"transform({names}, wanted -> {members.find_or_null('parsed', 'wanted')})"
-    return F.expr(members.render(let("parsed", members.parse(value), picked)))
-
-
-def null_fields(fields: Sequence[str]) -> str:
-    """The text that :func:`only_fields` gives for a value with none of ``fields``."""
-    return "{" + ",".join(f"{_quoted(field)}:null" for field in dict.fromkeys(fields)) + "}"
-
-
-def without_fields(value: str, fields: Sequence[str]) -> Column:
-    """The value made compact, and without the top-level ``fields`` if it is an object.
-
-    A blank value becomes ``null``; null and malformed values stay as they are.
-    """
-    scalar = rf"(?:{STRING}|[\w.+-]++)"
-    cut = literal(rf",{_label_pattern(fields)}{scalar}(?={_REST_OF_OBJECT}\z)")
-    shortcut = _unless_doubtful(f"regexp_replace({_copied(value)}, {cut}, '')", fields, "copied")
-
-    unwanted = f"array_contains({literal_array(fields)}, {members.name('field')})"
-    kept = members.distinct(f"filter({members.parse(value)}, field -> NOT {unwanted})")
-    other_json = let(
-        "bare", members.parse_bare(value), f"IF(bare IS NULL, NULL, {members.compact('bare')})"
-    )
-    return F.expr(
-        f"""coalesce({shortcut}, {members.render(kept)}, {other_json},
-                     IF({value} RLIKE {_BLANK}, 'null', {value}))"""
-    )
-
-
-def patched(value: str, patch: str, fields: Sequence[str]) -> Column:
-    """The object made compact, with the members of ``patch`` set in place or else appended.
-
-    ``patch`` names a column made by :func:`only_fields` from the same ``fields``. The value stays
-    as it is if it is no object or the patch is null.
-    """
-    appended = f"""IF(copied = '{{}}', {patch}, concat(
-        substring(copied, 1, length(copied) - 1), ',', substring({patch}, 2)))"""
-    if not fields:
-        appended = "copied"
-    shortcut = _unless_doubtful(_copied(value), fields, appended)
-    merged = members.distinct(f"concat({members.parse(value)}, {members.parse(patch)})")
-    return F.expr(
-        f"IF({patch} IS NULL, {value}, coalesce({shortcut}, {members.render(merged)}, {value}))"
-    )
-
-
-def _copied(value: str) -> str:
-    """A valid object without repeated names, copied token by token; null for any other value.
-
-    Editing this copy as text costs half as much as taking the object apart, and does for nearly
-    all records.
-    """
-    return f"""CASE WHEN {value} RLIKE {_OPENS_OBJECT} AND try_parse_json({value}) IS NOT NULL
-                    THEN get_json_object({value}, '$') END"""
-
-
-def _unless_doubtful(copied: str, fields: Sequence[str], result: str) -> str:
-    """``result``, or null if the copy is not yet compact or may still hold one of ``fields``."""
-    not_provably_nested = literal(rf"{_label_pattern(fields)}(?!{_REST_OF_OBJECT}(?!\z))")
-    doubtful = f"{members.needs_respelling('copied')} OR copied RLIKE {not_provably_nested}"
-    return let("copied", copied, f"CASE WHEN NOT ({doubtful}) THEN {result} END")
-
-
-def _label_pattern(fields: Sequence[str]) -> str:
-    """A regular expression for ``"name":`` in compact JSON, for any of the names."""
-    names = [re.escape(_quoted(field)[1:-1]) for field in fields]
-    if len(names) == 1:
-        return f'"{names[0]}":'
-    return '"(?:{})":'.format("|".join(names) or "(?!)")
-
-
-def _quoted(field: str) -> str:
-    """A name as compact JSON spells it, where the digits of an escape are in upper case."""
-    spelt = dumps(field, ensure_ascii=False)
-    return re.sub(r"(\\u)(\w{4})|\\.", lambda m: m[1] + m[2].upper() if m[1] else m[0], spelt)
+    return F.expr(members.read(members.parse(value), field, members.compact))

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logweir.functions import members, numbers
+from logweir.functions.patterns import SPACE
 from logweir.functions.sql_text import let, literal, literal_array
 
 VALUE = "record_value"
 UNKNOWN_USER = "unknown"
 
+_NULL_MEMBER = literal(f":{SPACE}null")
 _COULD_BE_NO_STRING = literal(r"^(?:true|false|null|[-\d.E]*+)\z")
 
 
@@ -84,15 +86,16 @@ def with_fields(records: DataFrame, **columns: Field) -> DataFrame:
     """
     names = list(dict.fromkeys(field.name for field in columns.values()))
     skimmed = [f"_skimmed.f{position}" for position in range(len(names))]
+    some_unseen = " OR ".join(f"{found} IS NULL" for found in skimmed) or "false"
     doubts = [
-        f"""IF({found} IS NULL, contains({VALUE}, 'null'),
-               {members.opens_container(found)} OR {numbers.has_long_float(found)})"""
-        for found in skimmed
+        f"({some_unseen}) AND contains({VALUE}, 'null') AND {VALUE} RLIKE {_NULL_MEMBER}",
+        *map(members.opens_container, skimmed),
+        *map(numbers.has_long_float, skimmed),
     ]
     wanted = f"transform({literal_array(names)}, wanted -> {members.find('parsed', 'wanted')})"
     exact = let("parsed", members.parse(VALUE), f"transform({wanted}, m -> {members.text('m')})")
     texts = f"""CASE WHEN _skimmed IS NULL OR _skimmed.unparsed IS NOT NULL THEN NULL
-                     WHEN {' OR '.join(doubts) or 'false'} THEN {exact}
+                     WHEN {' OR '.join(doubts)} THEN {exact}
                      ELSE array({', '.join(skimmed)}) END"""
     values = {
         column: F.expr(field.convert(f"_texts[{names.index(field.name)}]"))
@@ -123,4 +126,4 @@ def _skim(names: list[str]) -> Column:
 
 
 def _type_of(name: str) -> str:
-    return let("m", members.find(members.parse(VALUE), literal(name)), members.json_type("m"))
+    return members.read(members.parse(VALUE), name, members.json_type)

@@ -1,6 +1,6 @@
 """Take a JSON object apart into its members and put it together again, losing nothing.
 
-Arguments and results are SQL text; :mod:`logweir.functions.documents` offers them as columns.
+Arguments and results are SQL text; ``documents`` and ``rewrites`` offer them as columns.
 
 No single Spark type holds a schemaless object faithfully. ``variant`` sorts the fields and turns
 ``10.0`` into ``10``; ``map<string,string>`` keeps both but cannot tell ``"7"`` from ``7``. So a
@@ -10,8 +10,10 @@ entry of that map: its value is null for JSON null, starts with a space for a st
 text for anything else. Only this module knows about the space.
 """
 
+from collections.abc import Callable, Sequence
+
 from logweir.functions.numbers import has_long_float, shortest
-from logweir.functions.patterns import STRING
+from logweir.functions.patterns import STRING, WORD
 from logweir.functions.sql_text import let, literal
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -22,8 +24,8 @@ _ESCAPED_BACKSLASH, _BACKSLASH_CODE = literal(r"\\"), literal(r"\u005C")
 _MARK_OUTSIDE_ESCAPES = literal(r'(\\.)|(") ')
 _NEEDS_ESCAPE = literal(r'["\\\x00-\x1f]')
 _SURROGATE_ESCAPE = literal(r"\uD")
-_EVERY_TOKEN = literal(rf"{STRING}|[\w.+-]++|.")
-_NAMES_VALUES_AND_BRACKETS = literal(rf"{STRING}:?|[\w.+-]++|[^,]")
+_EVERY_TOKEN = literal(rf"{STRING}|{WORD}|.")
+_NAMES_VALUES_AND_BRACKETS = literal(rf"{STRING}:?|{WORD}|[^,]")
 
 
 def parse(value: str) -> str:
@@ -54,8 +56,15 @@ def distinct(members: str) -> str:
 
 
 def find(members: str, field: str) -> str:
-    """The last member called ``field``, or null."""
-    return f"try_element_at(filter({members}, other -> other.key = concat(' ', {field})), -1)"
+    """The last member called ``field``, or null. ``members`` is used twice, so bind it first."""
+    from_the_end = f"array_position(reverse({members}.key), concat(' ', {field}))"
+    return f"get(reverse({members}), int({from_the_end}) - 1)"
+
+
+def read(members: str, field: str, aspect: Callable[[str], str]) -> str:
+    """An aspect, such as :func:`text`, of the member whose name is the Python string ``field``."""
+    found = let("among", members, find("among", literal(field)))
+    return let("found", found, aspect("found"))
 
 
 def find_or_null(members: str, field: str) -> str:
@@ -99,11 +108,17 @@ def children(member: str) -> str:
                     THEN map_entries(from_json({member}.value, 'map<string,string>')) END"""
 
 
-def elements(member: str) -> str:
-    """The elements of a nested array as members without names; null for every other type."""
+def from_each_element(member: str, fields: Sequence[str], result: Callable[..., str]) -> str:
+    """For each object in a nested array, ``result`` of its members called ``fields``.
+
+    Absent members hold JSON null. An element that is no object makes the whole array null, except
+    JSON null, which has no members. ``fields`` must be plain words.
+    """
+    schema = ", ".join(f"` {field}`: string" for field in fields)
+    picked = (f"named_struct('value', element.` {field}`)" for field in fields)
     return f"""CASE WHEN startswith({member}.value, '[')
-                    THEN transform(from_json({member}.value, 'array<string>'),
-                                   element -> named_struct('key', ' ', 'value', element)) END"""
+                    THEN transform(from_json({member}.value, 'array<struct<{schema}>>'),
+                                   element -> {result(*picked)}) END"""
 
 
 def compact(member: str) -> str:

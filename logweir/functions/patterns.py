@@ -1,6 +1,9 @@
-"""Regular expressions over JSON text. They are possessive, so long values cause no backtracking."""
+"""Regular expressions over JSON text. They are possessive, so long values never backtrack."""
 
+SPACE = r"[ \t\r\n]*+"
+BLANK = rf"^{SPACE}\z"
 STRING = r'"(?:[^"\\]++|\\.)*+"'
+WORD = r"[\w.+-]++"
 
 
 def balanced(depth: int) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import documents, members
-from logweir.functions.column_names import are_usable, column_name
+from logweir.functions.column_names import are_usable, column_names
 from logweir.functions.sql_text import let
 from logweir.operators.table_rows import accept_or_reject
 
@@ -51,24 +51,18 @@ def unwrap_envelopes(envelopes: DataFrame) -> DataFrame:
 
     Payload fields that the schema does not declare are ignored.
     """
-    declared_name = let(
-        "entry",
-        members.children("element"),
-        f"IF({_string('entry', 'type')} = 'string', {_string('entry', 'field')}, NULL)",
-    )
-    entries = let("found", members.find("_schema", "'fields'"), members.elements("found"))
     payload_text = let("found", members.find("_payload", "declared"), members.string("found"))
     parsed = (
         envelopes.selectExpr("*", f"{members.parse('record_value')} AS _top")
         .selectExpr(
             "*",
-            f"{_object('_top', 'schema')} AS _schema",
-            f"{_object('_top', 'payload')} AS _payload",
+            f"{members.read('_top', 'schema', members.children)} AS _schema",
+            f"{members.read('_top', 'payload', members.children)} AS _payload",
         )
-        .selectExpr("*", f"transform({entries}, element -> {declared_name}) AS _declared")
+        .selectExpr("*", f"{members.read('_schema', 'fields', _declared_names)} AS _declared")
         .selectExpr(
             "*",
-            f"transform(_declared, declared -> {column_name('declared')}) AS _names",
+            f"{column_names('_declared')} AS _names",
             f"transform(_declared, declared -> {payload_text}) AS _texts",
         )
     )
@@ -76,7 +70,7 @@ def unwrap_envelopes(envelopes: DataFrame) -> DataFrame:
     reason = f"""CASE
         WHEN _top IS NULL THEN 'not_object'
         WHEN {top_names} != array('payload', 'schema') THEN 'no_envelope'
-        WHEN NOT {_string('_schema', 'type')} <=> 'struct' OR _names IS NULL
+        WHEN NOT {members.read('_schema', 'type', members.string)} <=> 'struct' OR _names IS NULL
              OR exists(_names, declared -> declared IS NULL) THEN 'bad_schema'
         WHEN NOT {are_usable('_names')} THEN 'bad_name'
         WHEN _payload IS NULL OR exists(_texts, cell -> cell IS NULL) THEN 'bad_payload' END"""
@@ -89,9 +83,10 @@ def _rewrite_objects(records: DataFrame, shape: str) -> DataFrame:
     return listed.withColumn("record_value", value).drop("_fields")
 
 
-def _object(parent: str, field: str) -> str:
-    return let("found", members.find(parent, f"'{field}'"), members.children("found"))
-
-
-def _string(parent: str, field: str) -> str:
-    return let("found", members.find(parent, f"'{field}'"), members.string("found"))
+def _declared_names(fields: str) -> str:
+    """The name that each entry of a schema's ``fields`` declares; null for a faulty entry."""
+    return members.from_each_element(
+        fields,
+        ["type", "field"],
+        lambda kind, name: f"IF({members.string(kind)} = 'string', {members.string(name)}, NULL)",
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from logweir.functions import documents
+from logweir.functions import documents, rewrites
 from logweir.functions.calendar import ARRIVAL_SECOND, utc_day
 from logweir.functions.fields import Field
 from logweir.operators.records import with_activity, without_repeats
@@ -13,7 +13,7 @@ def drop_fields(records: DataFrame, *fields: str) -> DataFrame:
 
     Other fields keep their order and JSON types. Null and malformed values pass unchanged.
     """
-    return records.withColumn("record_value", documents.without_fields("record_value", fields))
+    return records.withColumn("record_value", rewrites.without_fields("record_value", fields)[0])
 
 
 def flatten_fields(records: DataFrame) -> DataFrame:

@@ -5,22 +5,21 @@ from pyspark.sql import functions as F
 
 from logweir.functions import members
 from logweir.functions.fields import with_fields
-from logweir.functions.patterns import STRING, balanced
+from logweir.functions.patterns import SPACE, STRING, WORD, balanced
 from logweir.functions.sql_text import let, literal
 
-_SPACE = r"[ \t\r\n]*+"
 _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
-_OPENS_OBJECT = literal(rf"^{_SPACE}\{{")
-_OPENS_ARRAY = literal(rf"^{_SPACE}\[")
-_OPENS_STRING = literal(rf'^{_SPACE}"')
-_OPENS_SINGLE_QUOTED = literal(rf"^{_SPACE}\{{{_SPACE}'")
+_OPENS_OBJECT = literal(rf"^{SPACE}\{{")
+_OPENS_ARRAY = literal(rf"^{SPACE}\[")
+_OPENS_STRING = literal(rf'^{SPACE}"')
+_OPENS_SINGLE_QUOTED = literal(rf"^{SPACE}\{{{SPACE}'")
 
 # Strings of either kind, a string that is never closed, a trailing comma, a word, or one character.
 _LOOSE_TOKEN = literal(
-    rf"""(?s){STRING}|{_SINGLE_QUOTED}|["'].*+|,{_SPACE}[\]}}]|[\w.+-]++|."""
+    rf"""(?s){STRING}|{_SINGLE_QUOTED}|["'].*+|,{SPACE}[\]}}]|{WORD}|."""
 )
 _IS_SINGLE_QUOTED = literal(rf"(?s)^{_SINGLE_QUOTED}\z")
-_NEEDLESS_PREFIX = literal(rf"^,{_SPACE}(?=.)|^(-?)0+(?=\d)")
+_NEEDLESS_PREFIX = literal(rf"^,{SPACE}(?=.)|^(-?)0+(?=\d)")
 
 # Words that Python and JavaScript print where JSON has another word or none.
 _JSON_WORDS = {
@@ -34,9 +33,9 @@ _JSON_WORDS = {
 }
 
 # A number or word is whole only if something follows it; the cut may have taken its last digits.
-_WHOLE_VALUE = rf"(?:{STRING}|[\[{{]{balanced(depth=8)}[\]}}]|[\w.+-]++(?=[ \t\r\n,]))"
-_WHOLE_MEMBER = rf"{_SPACE}{STRING}{_SPACE}:{_SPACE}{_WHOLE_VALUE}"
-_WHOLE_MEMBERS = literal(rf"^{_SPACE}\{{{_WHOLE_MEMBER}(?:{_SPACE},{_WHOLE_MEMBER})*+")
+_WHOLE_VALUE = rf"(?:{STRING}|[\[{{]{balanced(depth=8)}[\]}}]|{WORD}(?=[ \t\r\n,]))"
+_WHOLE_MEMBER = rf"{SPACE}{STRING}{SPACE}:{SPACE}{_WHOLE_VALUE}"
+_WHOLE_MEMBERS = literal(rf"^{SPACE}\{{{_WHOLE_MEMBER}(?:{SPACE},{_WHOLE_MEMBER})*+")
 
 
 def salvage(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import documents
-from logweir.functions.column_names import are_usable, column_name
+from logweir.functions.column_names import are_usable, column_names
 from logweir.functions.fields import evaluate_once
 
 
@@ -19,13 +19,11 @@ def table_rows(records: DataFrame) -> DataFrame:
     empty, too long, or equal to another once lower-cased.
     """
     listed = records.withColumn("_fields", documents.list_fields("record_value", "name", "text"))
-    parsed = listed.selectExpr(
-        "*", f"transform(_fields, f -> {column_name('f.name')}) AS _names", "_fields.text AS _texts"
-    )
+    parsed = listed.withColumn("_names", F.expr(column_names("_fields.name")))
     reason = f"""CASE WHEN record_value IS NULL THEN 'null_value'
                       WHEN _names IS NULL THEN 'not_object'
                       WHEN NOT {are_usable('_names')} THEN 'bad_name' END"""
-    return accept_or_reject(parsed, reason, "_names", "_texts", records.columns)
+    return accept_or_reject(parsed, reason, "_names", "_fields.text", records.columns)
 
 
 def accept_or_reject(

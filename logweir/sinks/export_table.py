@@ -68,13 +68,13 @@ class ExportTable(ABC):
 
 def spread_cells(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The maps in the column ``cells`` as rows of ``columns`` and :data:`OTHER_FIELDS`."""
+    lookups = {f"c{position}": f"cells[{literal(name)}]" for position, name in enumerate(columns)}
+    tally = "".join(f", IF({cell} IS NULL, NULL, '|')" for cell in lookups)
+    placed = f"length(concat_ws(''{tally}))"
     others = f"map_filter(cells, (name, cell) -> NOT {_is_among('name', columns)})"
     return (
-        cells.selectExpr("cells", f"{others} AS others")
-        .selectExpr(
-            *(f"cells[{literal(name)}] AS c{position}" for position, name in enumerate(columns)),
-            "IF(size(others) = 0, NULL, to_json(others)) AS others",
-        )
+        cells.selectExpr("cells", *(f"{lookup} AS {cell}" for cell, lookup in lookups.items()))
+        .selectExpr(*lookups, f"IF(size(cells) = {placed}, NULL, to_json({others})) AS others")
         .toDF(*columns, OTHER_FIELDS)
     )
 
