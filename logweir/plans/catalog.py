@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,3 +19,15 @@ def all_plans() -> dict[str, Plan]:
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def equivalent_sql() -> dict[str, str]:
+    """For the plans whose result SQL can state, a DuckDB statement over views of the tables."""
+    folder = files("logweir.plans") / "sql"
+    shared = (folder / "parsed_records.sql").read_text()
+    statements = {name: folder / f"{name}.sql" for name in all_plans()}
+    return {
+        name: f"{shared}SELECT * FROM (\n{statement.read_text()})"
+        for name, statement in statements.items()
+        if statement.is_file()
+    }
