@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -32,8 +33,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._location().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         child = copy.copy(self)
@@ -41,46 +42,42 @@ class Folder:
         return child
 
     def exists(self) -> bool:
-        return self._files.exists(self._as_path(self.path))
+        return self._files.exists(self._location())
 
     def is_file(self) -> bool:
-        return self._files.isFile(self._as_path(self.path))
+        return self._files.isFile(self._location())
 
     def create(self) -> None:
-        self._files.mkdirs(self._as_path(self.path))
+        self._files.mkdirs(self._location())
 
-    def names(self) -> list[str]:
-        """The names of the entries, sorted; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        entries = self._files.listStatus(self._as_path(self.path))
-        return sorted(entry.getPath().getName() for entry in entries)
-
-    def partitions(self, column: str) -> list[str]:
-        """The values of the entries that are named ``column=value``."""
-        prefix = f"{column}="
-        return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
+    def partitions(self, column: str) -> list[int]:
+        """The numbers of the entries that are named ``column=number``, in ascending order."""
+        entries = self._files.listStatus(self._location()) if self.exists() else []
+        names = (entry.getPath().getName().partition("=") for entry in entries)
+        return sorted(int(number) for name, _, number in names if name == column)
 
     def move_to(self, target: "Folder") -> None:
         """Rename this path to ``target``, which must not exist yet."""
-        destination = self._as_path(target.path)
-        if self._files.exists(destination):
+        if target.exists():
             raise FileExistsError(target.path)
-        self._files.mkdirs(destination.getParent())
-        if not self._files.rename(self._as_path(self.path), destination):
+        self._files.mkdirs(target._location().getParent())
+        if not self._files.rename(self._location(), target._location()):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
-        """A new path below this one that readers ignore, removed again when the block ends."""
+        """A new path below this one that readers ignore, removed again when the block ends.
+
+        This is the only place where the library deletes anything.
+        """
         staged = self / f"_staging-{uuid.uuid4().hex}"
         try:
             yield staged
         finally:
-            self._files.delete(self._as_path(staged.path), True)
+            self._files.delete(staged._location(), True)
 
     def read_text(self) -> str:
-        stream = self._files.open(self._as_path(self.path))
+        stream = self._files.open(self._location())
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -92,10 +89,13 @@ class Folder:
         if target.exists():
             return target.read_text()
         with self.staging() as staged:
-            stream = self._files.create(self._as_path(staged.path))
+            stream = self._files.create(staged._location())
             try:
                 stream.write(bytearray(text.encode()))
             finally:
                 stream.close()
             staged.move_to(target)
         return text
+
+    def _location(self) -> JavaObject:
+        return self._path_class(self.path)

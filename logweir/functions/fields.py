@@ -67,11 +67,12 @@ def has_value(name: str) -> Field:
 
 def epoch_seconds(name: str) -> Field:
     """The field's number cut toward zero; 1 for JSON true; 0 if it is absent or unreadable."""
-    return Field(
-        name,
-        lambda found: f"""coalesce({numbers.whole_number(found)},
-                                   IF({found} <=> 'true' AND {_type_of(name)} = 'boolean', 1, 0))""",
-    )
+
+    def convert(found: str) -> str:
+        is_true = f"{found} <=> 'true' AND {_type_of(name)} = 'boolean'"
+        return f"coalesce({numbers.whole_number(found)}, IF({is_true}, 1, 0))"
+
+    return Field(name, convert)
 
 
 USER = Field("user", lambda found: f"coalesce({found}, '{UNKNOWN_USER}')")

@@ -47,7 +47,8 @@ def retention_cohorts(logs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_users"))
     )
     # Every member is active in the cohort's own week, so that week's count is the largest.
-    sized = active.selectExpr("*", "max(active_users) OVER (PARTITION BY cohort_week) AS cohort_size")
+    size = F.max("active_users").over(Window.partitionBy("cohort_week"))
+    sized = active.withColumn("cohort_size", size)
     return sized.selectExpr("*", "active_users / cohort_size AS retained_share")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logweir.functions.calendar import ARRIVAL_SECOND, DAY, day_number, period
 from logweir.functions.fields import text
 from logweir.operators.inactivity import inactive_users, is_idle, last_activity, last_activity_of
+from logweir.operators.ordering import before_this_row
 from logweir.operators.profiles import with_profile_texts
 from logweir.operators.records import with_activity
 from logweir.sources.tables import ARRIVAL_ORDER
@@ -126,9 +127,7 @@ def _status_flips(logs: DataFrame, idle_seconds: int, first: int, last: int) ->
         "seen_on",
         F.lead("seen_on", 1, last + 1).over(in_order).alias("next_seen_on"),
         F.max("last_activity").over(in_order).alias("state"),
-        F.max("last_activity")
-        .over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("before"),
+        F.max("last_activity").over(before_this_row(in_order)).alias("before"),
     )
     due = period(f"least(state, {last * DAY - idle_seconds}) + {idle_seconds}", DAY) + 1
     judged = states.withColumns(

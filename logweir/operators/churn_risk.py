@@ -13,7 +13,7 @@ from logweir.sources.tables import ARRIVAL_ORDER
 HORIZON = 2 * WEEK
 PAID_TIERS = ("silver", "gold", "platinum")
 
-# Counts look back equally far from every cutoff, so that they mean the same in training and scoring.
+# Counts look back equally far from every cutoff, so they mean the same in training and scoring.
 _LOOKBACK_DAYS = 28
 _FEATURES = (
     "log1p(days_idle)",
@@ -69,7 +69,8 @@ def score_users(snapshots: DataFrame, cutoff: int) -> DataFrame:
 
     users, idle = past.selectExpr("count(*)", "count_if(label = 1)").first()
     if idle in (0, users):
-        return present.select("user_key", "went_idle", F.lit((idle + 1) / (users + 2)).alias("risk"))
+        share = (idle + 1) / (users + 2)
+        return present.select("user_key", "went_idle", F.lit(share).alias("risk"))
     model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(past)
     risk = vector_to_array(F.col("probability"))[1]
     return model.transform(present).select("user_key", "went_idle", risk.alias("risk"))

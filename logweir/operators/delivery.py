@@ -32,12 +32,12 @@ def drop_resent(
     Of the copies in one period of that length only the first can stay, so each period is reduced to
     its first record and last time before the shuffle, however many copies there are.
     """
-    arrivals = with_content_digest(records).select(
-        "content", "record_time", F.struct(*ARRIVAL_ORDER, "record_key", "record_value").alias("new")
-    )
+    record = F.struct(*ARRIVAL_ORDER, "record_key", "record_value")
+    arrivals = with_content_digest(records).select("content", "record_time", record.alias("new"))
     if earlier is not None:
         arrivals = arrivals.unionByName(earlier, allowMissingColumns=True)
-    periods = arrivals.groupBy("content", period(ARRIVAL_SECOND, within_seconds).alias("period")).agg(
+    in_period = period(ARRIVAL_SECOND, within_seconds).alias("period")
+    periods = arrivals.groupBy("content", in_period).agg(
         F.min("new").alias("first"),
         F.expr("bool_and(new IS NOT NULL) AS all_new"),
         F.expr("max(unix_micros(record_time)) AS last_micros"),

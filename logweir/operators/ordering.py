@@ -79,7 +79,8 @@ def join_asof(
     versions. A version whose ``column`` is null still replaces older ones. Null keys match.
     """
     time = order[0]
-    stamped = versions.select(key, time, F.struct(*order, F.col(column).alias("value")).alias("_new"))
+    version = F.struct(*order, F.col(column).alias("value"))
+    stamped = versions.select(key, time, version.alias("_new"))
     timeline = with_preceding(
         rows.unionByName(stamped, allowMissingColumns=True),
         "_current",

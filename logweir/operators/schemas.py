@@ -14,7 +14,9 @@ from logweir.operators.records import without_repeats
 def export_columns(records: DataFrame) -> DataFrame:
     """The columns that an export of each ``topic`` needs, with their widths and name clashes."""
     listed = without_repeats(records, "topic", "record_time", "record_value").select(
-        "topic", "record_time", documents.list_fields("record_value", "name", "text").alias("fields")
+        "topic",
+        "record_time",
+        documents.list_fields("record_value", "name", "text").alias("fields"),
     )
     # Sorting puts a record's spellings of one column side by side, so no regrouping is needed.
     cells = listed.selectExpr(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.calendar import period
 from logweir.functions.fields import text
+from logweir.operators.ordering import before_this_row
 from logweir.operators.profiles import with_profile_texts
 from logweir.operators.records import timely_activity, without_repeats
 from logweir.sources.tables import ARRIVAL_ORDER
@@ -20,6 +21,9 @@ SPAN_SCHEMA = "user_key string, session_start bigint, session_end bigint"
 SESSION_SCHEMA = f"{SPAN_SCHEMA}, record_count bigint, purchases bigint"
 SPELL_SCHEMA = "user_key string, idle_since bigint, returned_at bigint"
 
+# Either bound identifies a session. In a keyed table, a filter on a key applies before the merge.
+SPAN_KEYS = ("user_key", "session_end")
+
 _SPAN_COLUMNS = ("user_key", "session_start", "session_end")
 
 
@@ -28,15 +32,18 @@ def activity_spans(activity: DataFrame, gap: int, *totals: Column) -> DataFrame:
     if gap < 1:
         raise ValueError("the gap must be at least one second")
     grouped = activity.groupBy("user_key", period("activity_time", gap).alias("period"))
-    bounds = F.min("activity_time").alias("session_start"), F.max("activity_time").alias("session_end")
-    return grouped.agg(*bounds, *totals).drop("period")
+    return grouped.agg(
+        F.min("activity_time").alias("session_start"),
+        F.max("activity_time").alias("session_end"),
+        *totals,
+    ).drop("period")
 
 
 def merge_spans(spans: DataFrame, gap: int) -> DataFrame:
     """Join spans, or earlier sessions, that overlap or lie within ``gap``; totals are added up."""
     totals = [column for column in spans.columns if column not in _SPAN_COLUMNS]
     in_order = Window.partitionBy("user_key").orderBy("session_start")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max("session_end").over(before_this_row(in_order))
     return (
         spans.withColumn("opens", F.col("session_start") - reached > gap)
         .withColumn("session", F.count_if("opens").over(in_order))

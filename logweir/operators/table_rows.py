@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 from logweir.functions import documents
 from logweir.functions.column_names import are_usable, column_names
 from logweir.functions.fields import evaluate_once
+from logweir.functions.sql_text import literal
 
 
-def table_rows(records: DataFrame) -> DataFrame:
+def table_rows(records: DataFrame, key: str | None = None) -> DataFrame:
     """Each object as its fields' texts under their lower-cased names.
 
     Reasons: ``null_value``, ``not_object``, and ``bad_name`` for an object with a name that is
-    empty, too long, or equal to another once lower-cased.
+    empty, too long, or equal to another once lower-cased. If the table is merged by a ``key``
+    column, objects without it are rejected as ``no_key``.
     """
     listed = records.withColumn("_fields", documents.list_fields("record_value", "name", "text"))
     parsed = listed.withColumn("_names", F.expr(column_names("_fields.name")))
+    has_key = "true" if key is None else f"array_contains(_names, {literal(key)})"
     reason = f"""CASE WHEN record_value IS NULL THEN 'null_value'
                       WHEN _names IS NULL THEN 'not_object'
-                      WHEN NOT {are_usable('_names')} THEN 'bad_name' END"""
+                      WHEN NOT {are_usable('_names')} THEN 'bad_name'
+                      WHEN NOT {has_key} THEN 'no_key' END"""
     return accept_or_reject(parsed, reason, "_names", "_fields.text", records.columns)
 
 

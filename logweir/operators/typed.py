@@ -30,7 +30,8 @@ def filter_column(rows: DataFrame, column: str, comparison: str, operand: object
 def enrich_columns(rows: DataFrame, profiles: DataFrame, user: str) -> DataFrame:
     """Add the other columns of ``profiles``, which has one row per ``user``; null without one."""
     added = [column for column in profiles.columns if column != user]
-    return rows.drop(*added).join(profiles, user, "left").select(*dict.fromkeys(rows.columns + added))
+    joined = rows.drop(*added).join(profiles, user, "left")
+    return joined.select(*dict.fromkeys(rows.columns + added))
 
 
 def enrich_column_asof(

@@ -52,7 +52,8 @@ def cluster_users(users: DataFrame, clusters: int = 4, restarts: int = 3) -> Dat
 
 def _best_model(cells: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        settings = {"k": clusters, "seed": seed, "maxIter": 50, "tol": 0.01}
+        # The block solver fails if there are fewer distinct points than clusters.
+        settings = {"k": clusters, "seed": seed, "maxIter": 50, "tol": 0.01, "solver": "row"}
         return KMeans(weightCol="users", predictionCol="cluster", **settings).fit(cells)
 
     with cached(cells):

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from logweir.execution import cached, union_all
 from logweir.operators.churn import win_back_contacts
-from logweir.operators.envelopes import processed_name, unwrap_envelopes
+from logweir.operators.envelopes import processed_name, stringify_fields, unwrap_envelopes
 from logweir.operators.filters import filter_field
 from logweir.operators.projection import drop_fields
 from logweir.operators.table_rows import table_rows
 from logweir.plans.settings import IDLE_SECONDS, MESSAGE, NOW
 from logweir.sinks.export_table import as_row_json
-from logweir.sinks.loader import insert_rows, rejected, upsert_rows
+from logweir.sinks.loader import rejected
 from logweir.sinks.parquet_table import ParquetTable
 from logweir.sources.requests import sink_requests
 from logweir.sources.tables import RECORD_ID, RECORD_SCHEMA, read_table, stream_table, topic_names
 from logweir.streaming.enrich import start_enriching
 from logweir.streaming.export import (
-    export_rejects,
+    export_loader,
     parquet_target,
     start_envelope_load,
     start_export,
@@ -60,8 +60,8 @@ def export_evolve_existing_table(spark: SparkSession, data_dir: str) -> DataFram
     """Append the payments topic to its existing table, adding columns for the new fields."""
     workspace = Workspace.fresh(spark)
     target = _copy_of_stored_payments(workspace, data_dir)
-    with cached(_payment_rows(spark, data_dir)) as rows:
-        insert_rows(rows, target, export_rejects(workspace, "payments"), batch_id=0)
+    with cached(table_rows(_payments(spark, data_dir))) as rows:
+        export_loader(workspace, "payments", target).insert(rows, batch_id=0)
     return as_row_json(target.read())
 
 
@@ -69,8 +69,8 @@ def export_upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the payments topic into its existing table by ``payment_id``."""
     workspace = Workspace.fresh(spark)
     target = _copy_of_stored_payments(workspace, data_dir)
-    with cached(_payment_rows(spark, data_dir)) as rows:
-        upsert_rows(rows, "payment_id", target, export_rejects(workspace, "payments"), batch_id=0)
+    with cached(table_rows(_payments(spark, data_dir), key="payment_id")) as rows:
+        export_loader(workspace, "payments", target).upsert(rows, "payment_id", batch_id=0)
     return as_row_json(target.read())
 
 
@@ -78,7 +78,8 @@ def wrap_envelopes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each service topic into ``<topic>_processed``, with a schema around each record."""
     workspace = Workspace.fresh(spark)
     topics = topic_names(read_table(spark, data_dir, "service_records"))
-    finish(start_wrap_envelopes(workspace, stream_table(spark, data_dir, "service_records"), topics))
+    records = stream_table(spark, data_dir, "service_records")
+    finish(start_wrap_envelopes(workspace, records, topics))
     names = map(processed_name, topics)
     outputs = [workspace.topics.read(name).select(F.lit(name), "*") for name in names]
     wrapped = union_all(spark, outputs, f"output_topic string, {RECORD_SCHEMA}")
@@ -94,6 +95,25 @@ def load_envelopes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_row_json(target.read())
 
 
+def export_through_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export payments in two hops: one job publishes envelopes, and another loads that topic.
+
+    This is the way for loaders that run elsewhere. The table equals that of a direct export.
+    """
+    workspace, name = Workspace.fresh(spark), processed_name("payments")
+    records = stream_table(spark, data_dir, "service_records")
+    finish(start_wrap_envelopes(workspace, records, ["payments"]))
+    target = parquet_target(workspace, name)
+    finish(start_envelope_load(workspace, "payments", workspace.topics.stream(name), target))
+    return as_row_json(target.read())
+
+
+def stringify_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service topics with every field as text, for consumers that need stable types."""
+    records = read_table(spark, data_dir, "service_records")
+    return stringify_fields(records).select("topic", *MESSAGE)
+
+
 def envelope_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the envelopes that the loader skips, with the reason, so producers can be fixed."""
     rejects = rejected(unwrap_envelopes(read_table(spark, data_dir, "sink_envelopes")))
@@ -109,12 +129,12 @@ def enrich_filter_drop_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace.fresh(spark)
     name = "gold_spending"
-    target, rejects = parquet_target(workspace, name), export_rejects(workspace, name)
+    target = parquet_target(workspace, name)
 
     def export(enriched: DataFrame, batch_id: int) -> None:
         gold = drop_fields(filter_field(enriched, "tier", "=", "gold"), "ip")
         with cached(table_rows(gold)) as rows:
-            insert_rows(rows, target, rejects, batch_id)
+            export_loader(workspace, name, target).insert(rows, batch_id)
 
     large = filter_field(stream_table(spark, data_dir, "activity_logs"), "amount", ">=", "50")
     profiles = stream_table(spark, data_dir, "profile_updates")
@@ -128,15 +148,15 @@ def inactive_users_enrich_export(spark: SparkSession, data_dir: str) -> DataFram
     profiles = read_table(spark, data_dir, "profile_updates")
     contacts = win_back_contacts(logs, profiles, IDLE_SECONDS, NOW)
     target = parquet_target(Workspace.fresh(spark), "win_back")
-    target.create_from(contacts)
+    target.copy_from(contacts)
     return target.read().select(*contacts.columns)
 
 
 def _copy_of_stored_payments(workspace: Workspace, data_dir: str) -> ParquetTable:
     target = parquet_target(workspace, processed_name("payments"))
-    target.create_from(read_table(workspace.spark, data_dir, "stored_payments"))
+    target.copy_from(read_table(workspace.spark, data_dir, "stored_payments"))
     return target
 
 
-def _payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_rows(read_table(spark, data_dir, "service_records").where("topic = 'payments'"))
+def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "service_records").where("topic = 'payments'")

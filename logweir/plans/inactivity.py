@@ -11,6 +11,7 @@ from logweir.operators.linked_accounts import linked_inactivity
 from logweir.plans.settings import FIRST_DAY, IDLE_SECONDS, LAST_DAY, NOW, period_end
 from logweir.sources.requests import output_name, requested_values
 from logweir.sources.tables import read_table, stream_table
+from logweir.streaming.idle_alerts import idle_spell_table, start_idle_alerts
 from logweir.streaming.inactivity import (
     changelog_table,
     last_activity_table,
@@ -19,7 +20,6 @@ from logweir.streaming.inactivity import (
     start_inactive_users,
     start_last_activity,
 )
-from logweir.streaming.sessions import idle_spell_table, start_idle_alerts
 from logweir.workspace import Workspace, finish
 
 
@@ -46,7 +46,7 @@ def last_activity_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store last activity as of two weeks ago, merge in only the newer logs, and show the effect."""
+    """Store last activity as of two weeks ago, merge in the newer logs, and show the effect."""
     logs = read_table(spark, data_dir, "activity_logs")
     is_old = F.col("record_time") < F.timestamp_seconds(F.lit(NOW - 2 * WEEK))
     table = last_activity_table(Workspace.fresh(spark))
@@ -107,6 +107,6 @@ def users_misjudged_by_bad_clocks(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def linked_accounts_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inactivity per group of accounts that share devices, so switching is not taken for leaving."""
+    """Inactivity per group of accounts that share devices, so switching is not leaving."""
     logs = read_table(spark, data_dir, "activity_logs")
     return linked_inactivity(logs, IDLE_SECONDS, NOW, Workspace.fresh(spark).save)

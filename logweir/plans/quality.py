@@ -6,6 +6,7 @@ from logweir.execution import union_all
 from logweir.operators import schemas
 from logweir.operators.audience import hot_users
 from logweir.operators.delivery import delivery_audit
+from logweir.operators.request_review import review_requests
 from logweir.operators.salvage import salvage
 from logweir.plans.settings import MESSAGE
 from logweir.sources.tables import ARRIVAL_ORDER, read_table, stream_table
@@ -68,8 +69,17 @@ def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_audit(union_all(spark, arrivals, schema), by=("source", "topic"))
 
 
+def review_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested stream job, whether it will do anything, before it silently does not."""
+    return review_requests(
+        read_table(spark, data_dir, "job_requests"),
+        read_table(spark, data_dir, "activity_logs"),
+        read_table(spark, data_dir, "profile_updates"),
+    )
+
+
 def discover_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that exporting each service topic needs, and which names clash or are unusable."""
+    """The columns that each service topic's export needs, and the names that will not work."""
     return schemas.export_columns(read_table(spark, data_dir, "service_records"))
 
 

@@ -7,74 +7,86 @@ folder and renamed into place, so readers see all of it or none, and a second at
     <table>/_version=0/_batch=1/part-...     appended
     <table>/_version=2/_batch=2/part-...     replaces everything before it
 
-The highest version is the table and is plain Parquet for any reader. Older versions stay until the
-owner's retention rules remove them. A table has one writer at a time.
+The highest version is the table and is plain Parquet for any reader. Older versions stay, for
+queries that are still reading them, until the owner's retention rules remove them. A table has one
+writer.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.execution import empty_frame
 from logweir.folders import Folder
 
 BATCH = "_batch"
-_VERSION = "_version"
+VERSION = "_version"
 
 
 class BatchTable:
-    """A table to append to or replace. Without ``schema`` it takes that of the rows written."""
+    """A table to append to or replace. Without ``schema`` it takes that of its rows."""
 
-    max_batches = 20
+    max_batches = 50
 
     def __init__(self, folder: Folder, schema: StructType | str | None = None):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def append(
-        self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()
-    ) -> bool:
-        """Add rows, and tell whether the batch was new. By default it gets the next number."""
-        return self._write(rows, batch_id, partition_by, replace=False)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, unless the table has that batch. By default they get the next number."""
+        batch_id = self._next_batch() if batch_id is None else batch_id
+        if not self.has_batch(batch_id):
+            with self.folder.staging() as staged:
+                self._write(rows, staged)
+                self.adopt(staged, batch_id)
+
+    def adopt(self, files: Folder, batch_id: int) -> None:
+        """Append a folder that is already written, unless the table has that batch."""
+        if not self.has_batch(batch_id):
+            version = self._version() or self.folder / f"{VERSION}={batch_id}"
+            files.move_to(version / f"{BATCH}={batch_id}")
 
     def replace(
         self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()
-    ) -> bool:
+    ) -> None:
         """Like :meth:`append`, but the rows become the whole table. They may be read from it."""
-        return self._write(rows, batch_id, partition_by, replace=True)
+        batch_id = self._next_batch() if batch_id is None else batch_id
+        if not self.has_batch(batch_id):
+            self._start_version(rows, batch_id, partition_by)
 
     def accumulate(
         self,
         rows: DataFrame,
         batch_id: int | None = None,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> bool:
+        condense: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> None:
         """Like :meth:`append`, but the number of folders that a read must open stays bounded.
 
-        Once there are ``max_batches``, the table is rewritten as ``condense`` of its rows and the
-        new ones, which come with the column :data:`BATCH`.
+        Once there are ``max_batches``, they are first rewritten as one: ``condense`` of
+        :meth:`read_numbered`.
         """
+        if batch_id is not None and self.has_batch(batch_id):
+            return
         batches = self.batches()
-        if len(batches) < self.max_batches:
-            return self.append(rows, batch_id)
-        numbered = rows.withColumn(BATCH, F.lit(batches[-1] + 1))
-        whole = condense(self.read_numbered().unionByName(numbered))
-        return self.replace(whole.drop(BATCH), batch_id)
+        if len(batches) >= self.max_batches:
+            self._start_version(condense(self.read_numbered()).drop(BATCH), batches[-1])
+        self.append(rows, batch_id)
 
-    def adopt(self, files: Folder, batch_id: int) -> None:
-        """Append a folder that is already written, unless the table has that batch."""
-        batches = self.batches()
-        if not batches or batch_id > batches[-1]:
-            files.move_to(self._batch_folder(batches[0] if batches else batch_id, batch_id))
+    def batches(self) -> list[int]:
+        """The batches that make up the table."""
+        version = self._version()
+        return version.partitions(BATCH) if version else []
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The batches that make up the table, now or as it stood before batch ``before``."""
-        versions = _numbers(self.folder, _VERSION, before)
-        if not versions:
-            return []
-        return _numbers(self.folder / f"{_VERSION}={versions[-1]}", BATCH, before)
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch was written, or a later one has replaced the table."""
+        latest = max(self.folder.partitions(VERSION), default=-1)
+        appended = self.folder / f"{VERSION}={latest}" / f"{BATCH}={batch_id}"
+        return batch_id <= latest or appended.exists()
+
+    def exists(self, before: int | None = None) -> bool:
+        """Whether any batch was written, at all or before batch ``before``."""
+        return self._version(before) is not None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows, now or as they stood before batch ``before``."""
@@ -82,52 +94,32 @@ class BatchTable:
 
     def read_numbered(self, before: int | None = None) -> DataFrame:
         """Like :meth:`read`, with each row's batch number in the column :data:`BATCH`."""
-        spark = self.folder.spark
-        batches = self.batches(before)
-        if self.schema is None:
-            if not batches:
-                raise FileNotFoundError(f"no table at {self.folder.path}")
-            reader = spark.read
-        else:
-            numbered = StructType(list(self.schema)).add(BATCH, "long")
-            if not batches:
-                return empty_frame(spark, numbered)
-            reader = spark.read.schema(numbered)
-        rows = reader.parquet((self.folder / f"{_VERSION}={batches[0]}").path)
-        return rows.where(f"{BATCH} <= {batches[-1]}")
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch, without listing the files of the others."""
-        files = self._batch_folder(_numbers(self.folder, _VERSION, batch_id + 1)[-1], batch_id)
-        return self.folder.spark.read.load(files.path, "parquet", self.schema)
+        spark, version = self.folder.spark, self._version(before)
+        numbered = self.schema and StructType(list(self.schema)).add(BATCH, "long")
+        if version:
+            rows = spark.read.load(version.path, "parquet", numbered)
+            return rows if before is None else rows.where(f"{BATCH} < {before}")
+        if numbered:
+            return empty_frame(spark, numbered)
+        raise FileNotFoundError(f"no table at {self.folder.path}")
 
     def superseded(self) -> list[str]:
-        """Paths of the versions that neither readers nor a retried batch need any more."""
-        versions = _numbers(self.folder, _VERSION, None)
-        return [(self.folder / f"{_VERSION}={version}").path for version in versions[:-2]]
+        """The paths of all versions but the last two. No job needs them, even to retry a batch."""
+        old = self.folder.partitions(VERSION)[:-2]
+        return [(self.folder / f"{VERSION}={version}").path for version in old]
 
-    def _write(
-        self, rows: DataFrame, batch_id: int | None, partition_by: Sequence[str], replace: bool
-    ) -> bool:
-        self.schema = self.schema or rows.schema
-        batches = self.batches()
-        following = max(batches, default=-1) + 1
-        batch_id = following if batch_id is None else batch_id
-        if batch_id < following:
-            return False
-        with self.folder.staging() as staged:
-            files = staged / f"{BATCH}={batch_id}"
-            rows.write.parquet(files.path, partitionBy=list(partition_by) or None)
-            if replace or not batches:
-                staged.move_to(self.folder / f"{_VERSION}={batch_id}")
-            else:
-                files.move_to(self._batch_folder(batches[0], batch_id))
-        return True
+    def _next_batch(self) -> int:
+        return max(self.batches(), default=-1) + 1
 
-    def _batch_folder(self, version: int, batch_id: int) -> Folder:
-        return self.folder / f"{_VERSION}={version}" / f"{BATCH}={batch_id}"
+    def _version(self, before: int | None = None) -> Folder | None:
+        versions = [v for v in self.folder.partitions(VERSION) if before is None or v < before]
+        return self.folder / f"{VERSION}={versions[-1]}" if versions else None
 
+    def _start_version(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()):
+        with self.folder.staging() as staged:
+            self._write(rows, staged / f"{BATCH}={batch_id}", partition_by)
+            staged.move_to(self.folder / f"{VERSION}={batch_id}")
 
-def _numbers(folder: Folder, column: str, before: int | None) -> list[int]:
-    numbers = sorted(map(int, folder.partitions(column)))
-    return [number for number in numbers if before is None or number < before]
+    def _write(self, rows: DataFrame, files: Folder, partition_by: Sequence[str] = ()) -> None:
+        self.schema = self.schema or rows.schema
+        rows.write.parquet(files.path, partitionBy=list(partition_by) or None)

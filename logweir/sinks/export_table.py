@@ -32,20 +32,24 @@ class ExportTable(ABC):
         """Create the table if need be and add columns, which are null in the rows stored so far."""
 
     @abstractmethod
-    def insert(self, rows: DataFrame, batch_id: int) -> None:
-        """Append rows of :meth:`columns` and :data:`OTHER_FIELDS`, unless that batch is loaded."""
+    def insert(self, rows: DataFrame, load_id: str) -> None:
+        """Append rows of :meth:`columns` and :data:`OTHER_FIELDS`, unless that load is done."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table, as :meth:`columns` and :data:`OTHER_FIELDS`."""
 
+    def upsert(self, cells: DataFrame, key: str, load_id: str) -> None:
+        """Replace or insert rows by the column ``key``, for stores that support it."""
+        raise NotImplementedError(f"{type(self).__name__} is append-only")
+
     def allows(self, name: str) -> bool:
         """Whether the store takes ``name`` for a column."""
         return True
 
-    def load(self, cells: DataFrame, batch_id: int) -> None:
+    def load(self, cells: DataFrame, load_id: str) -> None:
         """Insert one row per map in the column ``cells``, first adding the columns it needs."""
-        self.insert(spread_cells(cells, self.evolve(cells)), batch_id)
+        self.insert(spread_cells(cells, self.evolve(cells)), load_id)
 
     def evolve(self, cells: DataFrame) -> list[str]:
         """Add columns for the new names in ``cells``, commonest first, and return all columns."""

@@ -2,11 +2,12 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.folders import safe_name
 from logweir.functions.sql_text import identifier
 from logweir.sinks.export_table import OTHER_FIELDS, ExportTable
 
@@ -16,24 +17,20 @@ _STAGING_ATTEMPTS = 3
 
 
 class JdbcTable(ExportTable):
-    """A database table that receives each batch exactly once.
+    """A database table that receives each load exactly once.
 
-    Executors write a batch in parallel into a staging table. One transaction then copies it into
-    the table and notes its number in ``<table>_loads``, so a retried batch is recognised. Exports
-    that share a table need different ``loader`` names.
+    Executors write a load in parallel into a staging table. One transaction then copies it into
+    the table and notes its id in ``<table>_loads``, so a second attempt is recognised.
 
     ``options`` go to Spark's JDBC source and to the connection: ``user``, ``password``,
     ``batchsize``, and ``numPartitions`` to limit the number of connections.
     """
 
-    def __init__(
-        self, spark: SparkSession, url: str, table: str, loader: str = "export", **options: str
-    ):
+    def __init__(self, spark: SparkSession, url: str, table: str, **options: str):
         self._spark = spark
         self._url = url
         self._table = table
         self._ledger = f"{table}_loads"
-        self._loader = loader
         self._options = options
         self._database = url.split(":")[1]
         self._text_type = _TEXT_TYPES.get(self._database, "TEXT")
@@ -54,28 +51,22 @@ class JdbcTable(ExportTable):
             else:
                 run(f"CREATE TABLE {table} ({self._declare(missing)})")
             if not _has_table(connection, self._ledger):
-                run(
-                    f"""CREATE TABLE {self._quote(self._ledger)} (loader VARCHAR(190) NOT NULL,
-                        batch_id BIGINT NOT NULL, PRIMARY KEY (loader, batch_id))"""
-                )
+                run(f"CREATE TABLE {self._quote(self._ledger)} (load_id VARCHAR(190) PRIMARY KEY)")
 
     def allows(self, name: str) -> bool:
         # MySQL refuses these names, and PostgreSQL would silently cut longer ones.
         refused = name[-1].isspace() or not all(0 < ord(char) < 0x10000 for char in name)
         return not refused and (self._database != "postgresql" or len(name.encode()) <= 63)
 
-    def insert(self, rows: DataFrame, batch_id: int) -> None:
-        ledger = self._quote(self._ledger)
-        with self._transaction() as connection:
-            noted = f"SELECT 1 FROM {ledger} WHERE loader = ? AND batch_id = {batch_id}"
-            if self._for_loader(connection, noted).executeQuery().next():
-                return
+    def insert(self, rows: DataFrame, load_id: str) -> None:
+        ledger, load = self._quote(self._ledger), f"'{safe_name(load_id)}'"
+        if self._count(f"{ledger} WHERE load_id = {load}"):
+            return
         columns = ", ".join(map(self._quote, rows.columns))
         with self._staged(rows) as staging, self._transaction() as connection:
-            self._for_loader(connection, f"INSERT INTO {ledger} VALUES (?, {batch_id})").execute()
-            connection.createStatement().executeUpdate(
-                f"INSERT INTO {self._quote(self._table)} ({columns}) SELECT * FROM {staging}"
-            )
+            run = connection.createStatement().executeUpdate
+            run(f"INSERT INTO {ledger} VALUES ({load})")
+            run(f"INSERT INTO {self._quote(self._table)} ({columns}) SELECT * FROM {staging}")
 
     def read(self, predicates: list[str] | None = None) -> DataFrame:
         """The table. It has no key to split by, so parallel reads need disjoint ``predicates``."""
@@ -127,24 +118,20 @@ class JdbcTable(ExportTable):
         if not _has_table(connection, self._table):
             return []
         nothing = f"SELECT * FROM {self._quote(self._table)} WHERE 1 = 0"
-        described = connection.createStatement().executeQuery(nothing).getMetaData()
-        return [described.getColumnName(i + 1) for i in range(described.getColumnCount())]
+        with closing(connection.createStatement()) as statement:
+            described = statement.executeQuery(nothing).getMetaData()
+            return [described.getColumnName(i + 1) for i in range(described.getColumnCount())]
 
     def _execute(self, statement: str) -> None:
         with self._transaction() as connection:
             connection.createStatement().executeUpdate(statement)
 
-    def _count(self, table: str) -> int:
+    def _count(self, rows: str) -> int:
         with self._transaction() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {rows}")
             result.next()
             return result.getLong(1)
 
-    def _for_loader(self, connection: JavaObject, statement: str) -> JavaObject:
-        prepared = connection.prepareStatement(statement)
-        prepared.setString(1, self._loader)
-        return prepared
-
     def _declare(self, names: Sequence[str]) -> str:
         return ", ".join(f"{self._quote(name)} {self._text_type}" for name in names)
 

@@ -1,7 +1,6 @@
-"""Load table rows into an export table, and keep the rejected records beside it.
+"""Load table rows into an export table, and keep the rejected records beside it."""
 
-A load reads its rows several times, so callers cache them.
-"""
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from logweir.folders import Folder
 from logweir.sinks.batch_table import BatchTable
 from logweir.sinks.export_table import ExportTable
-from logweir.sinks.parquet_table import ParquetTable
 from logweir.sources.tables import ARRIVAL_ORDER, RECORD_COLUMNS, RECORD_SCHEMA
 
 REJECT_SCHEMA = f"{RECORD_SCHEMA}, reason string"
@@ -25,25 +23,29 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where("reason IS NOT NULL").select(*RECORD_COLUMNS, "reason")
 
 
-def insert_rows(rows: DataFrame, target: ExportTable, rejects: BatchTable, batch_id: int) -> None:
-    """Append table rows to ``target`` or to ``rejects``. Repeating a ``batch_id`` adds nothing."""
-    target.load(rows.where("reason IS NULL").select("cells"), batch_id)
-    rejects.append(rejected(rows), batch_id)
+@dataclass(frozen=True)
+class Loader:
+    """One export's way into ``target``. Its ``name`` keeps its batches apart from other exports'.
 
-
-def upsert_rows(
-    rows: DataFrame, key: str, target: ParquetTable, rejects: BatchTable, batch_id: int
-) -> None:
-    """Merge table rows by the column ``key``; the last one in arrival order wins.
-
-    Rows without that cell are rejected as ``no_key``. Merging the same rows again changes nothing.
+    Repeating a batch adds nothing. A load reads its rows several times, so callers cache them.
     """
-    key_cell = F.try_element_at("cells", F.lit(key))
-    keyed = rows.withColumn("reason", F.coalesce("reason", F.when(key_cell.isNull(), "no_key")))
-    latest = (
-        keyed.where("reason IS NULL")
-        .groupBy(key_cell)
-        .agg(F.max_by("cells", F.struct(*ARRIVAL_ORDER)).alias("cells"))
-    )
-    target.upsert(latest.select("cells"), key, batch_id)
-    rejects.append(rejected(keyed), batch_id)
+
+    name: str
+    target: ExportTable
+    rejects: BatchTable
+
+    def insert(self, rows: DataFrame, batch_id: int) -> None:
+        """Append the accepted rows, first adding the columns they need."""
+        cells = rows.where("reason IS NULL").select("cells")
+        self.target.load(cells, f"{self.name}-{batch_id}")
+        self.rejects.append(rejected(rows), batch_id)
+
+    def upsert(self, rows: DataFrame, key: str, batch_id: int) -> None:
+        """Merge rows made with ``key`` by that column; the last one in arrival order wins."""
+        latest = (
+            rows.where("reason IS NULL")
+            .groupBy(F.try_element_at("cells", F.lit(key)))
+            .agg(F.max_by("cells", F.struct(*ARRIVAL_ORDER)).alias("cells"))
+        )
+        self.target.upsert(latest.select("cells"), key, f"{self.name}-{batch_id}")
+        self.rejects.append(rejected(rows), batch_id)

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from logweir.folders import Folder
+from logweir.execution import empty_frame
+from logweir.folders import Folder, safe_name
 from logweir.functions.sql_text import identifier
-from logweir.sinks.batch_table import BATCH, BatchTable
-from logweir.sinks.export_table import OTHER_FIELDS, ExportTable, folded, spread_cells
+from logweir.sinks.batch_table import VERSION
+from logweir.sinks.export_table import OTHER_FIELDS, ExportTable, spread_cells
 
 
 class ParquetTable(ExportTable):
-    """Rows are the batches of a :class:`BatchTable`; the columns are listed in ``_columns``.
+    """Each load is a folder of the latest version, renamed into place when it is complete.
 
-    Spark reads a column that an older file lacks as null.
+    The columns are listed in ``_columns``; Spark reads one that an older file lacks as null.
+    Several exports may feed one table, but not at the same time.
     """
 
     def __init__(self, folder: Folder):
@@ -24,33 +26,33 @@ class ParquetTable(ExportTable):
         self._column_lists = folder / "_columns"
 
     def columns(self) -> list[str]:
-        widths = [int(width) for width in self._column_lists.partitions("width")]
+        widths = self._column_lists.partitions("width")
         if not widths:
             return []
-        return json.loads((self._column_lists / f"width={max(widths)}").read_text())
+        return json.loads((self._column_lists / f"width={widths[-1]}").read_text())
 
     def add_columns(self, names: Sequence[str]) -> None:
         if names:
-            columns = self.columns() + list(names)
+            columns = list(dict.fromkeys([*self.columns(), *names]))
             self._column_lists.write_once(f"width={len(columns)}", json.dumps(columns))
 
-    def allows(self, name: str) -> bool:
-        return folded(name) != BATCH
-
-    def insert(self, rows: DataFrame, batch_id: int) -> None:
-        self._files().append(rows, _after_initial_rows(batch_id))
+    def insert(self, rows: DataFrame, load_id: str) -> None:
+        self._commit(rows, load_id, replace=False)
 
     def read(self) -> DataFrame:
-        return self._files().read()
+        spark, versions = self._folder.spark, self._versions()
+        names = [*self.columns(), OTHER_FIELDS]
+        schema = StructType([StructField(name, StringType()) for name in names])
+        if not versions:
+            return empty_frame(spark, schema)
+        return spark.read.schema(schema).parquet(versions[-1].path, recursiveFileLookup=True)
 
-    def create_from(self, rows: DataFrame) -> None:
-        """Start the table as a copy of another all-string table, unless it holds rows already."""
-        if not self._files().batches():
-            known = {*self.columns(), OTHER_FIELDS}
-            self.add_columns([name for name in rows.columns if name not in known])
-            self._files().append(rows, 0)
+    def copy_from(self, rows: DataFrame, load_id: str = "initial") -> None:
+        """Append the rows of another all-string table as they are, with the columns they need."""
+        self.add_columns([name for name in rows.columns if name != OTHER_FIELDS])
+        self.insert(rows, load_id)
 
-    def upsert(self, cells: DataFrame, key: str, batch_id: int) -> None:
+    def upsert(self, cells: DataFrame, key: str, load_id: str) -> None:
         """Merge in maps of cells, at most one per value of the column ``key``.
 
         Each wholly replaces the stored rows with its key. Other stored rows stay, but identical
@@ -59,17 +61,23 @@ class ParquetTable(ExportTable):
         columns = self.evolve(cells)
         new, kept = spread_cells(cells, columns), self.read().distinct()
         if key in columns:
-            replaced = new.select(F.col(identifier(key)).alias(BATCH))
-            kept = kept.join(replaced, F.col(identifier(key)) == F.col(BATCH), "left_anti")
+            same_key = F.col(f"kept.{identifier(key)}") == F.col(f"new.{identifier(key)}")
+            kept = kept.alias("kept").join(new.alias("new"), same_key, "left_anti")
         elif not new.isEmpty():
             raise ValueError(f"the table has no column for the key {key!r}")
-        self._files().replace(kept.union(new), _after_initial_rows(batch_id))
-
-    def _files(self) -> BatchTable:
-        names = [*self.columns(), OTHER_FIELDS]
-        return BatchTable(self._folder, StructType([StructField(n, StringType()) for n in names]))
-
-
-def _after_initial_rows(batch_id: int) -> int:
-    """Loads are numbered from 0, but in the files that number belongs to ``create_from``."""
-    return batch_id + 1
+        self._commit(kept.union(new), load_id, replace=True)
+
+    def _commit(self, rows: DataFrame, load_id: str, replace: bool) -> None:
+        load, versions = safe_name(load_id), self._versions()
+        if any((version / load).exists() for version in versions):
+            return
+        with self._folder.staging() as staged:
+            rows.write.parquet((staged / load).path)
+            if versions and not replace:
+                (staged / load).move_to(versions[-1] / load)
+            else:
+                following = max(self._folder.partitions(VERSION), default=-1) + 1
+                staged.move_to(self._folder / f"{VERSION}={following}")
+
+    def _versions(self) -> list[Folder]:
+        return [self._folder / f"{VERSION}={n}" for n in self._folder.partitions(VERSION)]

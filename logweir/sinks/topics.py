@@ -54,7 +54,7 @@ class FolderTopics:
         with self._root.staging() as staged:
             records.write.partitionBy(ROUTE).parquet(staged.path)
             for index in staged.partitions(ROUTE):
-                topic = BatchTable(self._folder(names[int(index)]))
+                topic = BatchTable(self._folder(names[index]))
                 topic.adopt(staged / f"{ROUTE}={index}", batch_id)
 
     def read(self, name: str, schema: str = RECORD_SCHEMA) -> DataFrame:

@@ -45,6 +45,6 @@ class TopicReplay:
         steps = len(self._pauses) + 1 if pause is None else bisect_right(self._pauses, pause)
         for feed in self._held.partitions("feed"):
             held = self._held / f"feed={feed}"
-            for step in sorted(map(int, held.partitions("step"))):
+            for step in held.partitions("step"):
                 if step < steps:
-                    (held / f"step={step}").move_to(self._released / feed / str(step))
+                    (held / f"step={step}").move_to(self._released / f"{feed}/{step}")

@@ -5,6 +5,7 @@ a record that was delivered twice is two identical rows, called *repeats*.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweir.folders import Folder
 
@@ -40,6 +41,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
+def stream_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """A stored topic as a stream: the table of its name, or its part of ``service_records``."""
+    own = f"{data_dir}/{topic}.parquet"
+    if Folder(spark, own).exists():
+        return stream_files(spark, own)
+    return stream_table(spark, data_dir, "service_records").where(F.col("topic") == topic)
+
+
 def topic_names(records: DataFrame) -> list[str]:
     """The topics in a frame with a ``topic`` column, for jobs that keep an output for each."""
     names = records.select("topic").distinct().orderBy("topic").take(MAX_TOPICS + 1)

@@ -12,7 +12,7 @@ from logweir.operators.envelopes import processed_name, unwrap_envelopes
 from logweir.operators.table_rows import table_rows
 from logweir.sinks.batch_table import BatchTable
 from logweir.sinks.export_table import ExportTable
-from logweir.sinks.loader import insert_rows, reject_table
+from logweir.sinks.loader import Loader, reject_table
 from logweir.sinks.parquet_table import ParquetTable
 from logweir.sources.tables import topic_names
 from logweir.workspace import Workspace
@@ -28,6 +28,11 @@ def export_rejects(workspace: Workspace, sink_name: str) -> BatchTable:
     return reject_table(workspace.root / "rejects" / safe_name(sink_name))
 
 
+def export_loader(workspace: Workspace, sink_name: str, target: ExportTable) -> Loader:
+    """The loader of a named export, for jobs that make table rows themselves."""
+    return Loader(workspace.job_id(sink_name), target, export_rejects(workspace, sink_name))
+
+
 def start_export(
     workspace: Workspace, sink_name: str, topic: DataFrame, target: ExportTable
 ) -> StreamingQuery:
@@ -60,8 +65,8 @@ def start_export_all(
 
             def load_topic(topic: str) -> None:
                 name = processed_name(topic)
-                own = rows.where(F.col("topic") == topic)
-                insert_rows(own, target_named(name), export_rejects(workspace, name), batch_id)
+                loader = export_loader(workspace, name, target_named(name))
+                loader.insert(rows.where(F.col("topic") == topic), batch_id)
 
             concurrently(rows.sparkSession, load_topic, topic_names(rows))
 
@@ -71,10 +76,10 @@ def start_export_all(
 def _start_loading(
     workspace: Workspace, sink_name: str, rows: DataFrame, target: ExportTable
 ) -> StreamingQuery:
-    rejects = export_rejects(workspace, sink_name)
+    loader = export_loader(workspace, sink_name, target)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            insert_rows(batch, target, rejects, batch_id)
+            loader.insert(batch, batch_id)
 
     return workspace.start(f"export_{sink_name}", rows.writeStream.foreachBatch(load))

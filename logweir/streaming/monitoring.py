@@ -64,7 +64,7 @@ def health_table(workspace: Workspace, name: str = "hourly_health") -> KeyedTabl
 def start_hourly_health(
     workspace: Workspace, logs: DataFrame, name: str = "hourly_health"
 ) -> StreamingQuery:
-    """Keep hourly counts of rows and symptoms current. At one row per hour, none needs to expire."""
+    """Keep hourly counts of rows and symptoms current. At one row per hour, none need expire."""
     table = health_table(workspace, name)
     return workspace.start(name, on_updates(hourly_health(logs), table.upsert))
 

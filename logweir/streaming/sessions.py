@@ -1,8 +1,8 @@
-"""Sessions and idle spells on the log stream.
+"""Cut the log stream into visits.
 
-Both outputs are keyed tables that a batch revises, because a record that is days late can still
-extend or join sessions, and shorten, split or cancel spells. Nothing waits for a watermark: open
-sessions are visible at once.
+The output is a keyed table that each batch revises, because a record that is days late can still
+extend or join sessions. Spark's session windows would hold every session back until a watermark
+had passed it; here open sessions are visible at once.
 """
 
 from pyspark.sql import DataFrame
@@ -10,34 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.execution import cached
-from logweir.folders import Folder
 from logweir.functions.calendar import HOUR
-from logweir.operators.records import timely_activity
 from logweir.operators.sessions import (
     SESSION_GAP,
     SESSION_SCHEMA,
-    SPAN_SCHEMA,
-    SPELL_SCHEMA,
-    activity_spans,
+    SPAN_KEYS,
     counted_spans,
-    idle_spells,
     merge_spans,
     session_records,
 )
 from logweir.sinks.keyed_table import KeyedTable
 from logweir.sources.tables import RECORD_ID
-from logweir.streaming.state import Clock, RecentRows, wall_clock
+from logweir.streaming.state import RecentRows
 from logweir.workspace import Workspace
 
 _SEEN_SCHEMA = "record_partition int, record_offset bigint, record_time timestamp"
 
-# With the end in the key, a filter on it applies before the table's batches are merged.
-_SPAN_KEYS = ("user_key", "session_end")
-
 
 def session_table(workspace: Workspace, name: str = "sessions") -> KeyedTable:
     """The output of :func:`start_sessions`."""
-    return KeyedTable(workspace.table_folder(name), SESSION_SCHEMA, _SPAN_KEYS)
+    return KeyedTable(workspace.table_folder(name), SESSION_SCHEMA, SPAN_KEYS)
 
 
 def start_sessions(
@@ -59,65 +51,14 @@ def start_sessions(
         with cached(batch):
             fresh = batch.join(seen.before(batch_id), list(RECORD_ID), "left_anti")
             spans = counted_spans(fresh, gap)
-            if table.is_empty(before=batch_id):
-                changes = merge_spans(spans, gap)
-            else:
+            if table.exists(before=batch_id):
                 earliest = batch.agg(F.min("activity_time")).first()[0]
-                in_reach = F.col("session_end") >= F.lit(earliest) - gap
+                in_reach = F.col("session_end") >= F.lit(earliest).cast("bigint") - gap
                 old = table.read(batch_id, matching=batch.select("user_key")).where(in_reach)
                 changes = table.changes(old, merge_spans(old.unionByName(spans), gap))
+            else:
+                changes = merge_spans(spans, gap)
             table.upsert(changes, batch_id)
             seen.remember(batch, batch_id)
 
     return workspace.start(name, session_records(logs).writeStream.foreachBatch(revise), gap)
-
-
-def idle_spell_table(workspace: Workspace, name: str = "idle_spells") -> KeyedTable:
-    """The output of :func:`start_idle_alerts`. Each batch holds the alerts raised or revised."""
-    return KeyedTable(workspace.table_folder(name), SPELL_SCHEMA, ("user_key", "idle_since"))
-
-
-def start_idle_alerts(
-    workspace: Workspace,
-    logs: DataFrame,
-    idle_seconds: int,
-    clock: Clock = wall_clock,
-    name: str = "idle_spells",
-) -> StreamingQuery:
-    """Alert once for every absence longer than ``idle_seconds``, and note when the user returns.
-
-    Each batch looks at the users who sent something and at those whose deadline has passed since
-    the batch before. In a workspace with an interval, a heartbeat keeps batches coming even if the
-    whole log is silent.
-    """
-    folder = workspace.job_folder(name)
-    spells = idle_spell_table(workspace, name)
-    stretches = KeyedTable(folder / "active_stretches", SPAN_SCHEMA, _SPAN_KEYS)
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        then, now = _clock_readings(folder / "clock", clock, batch_id)
-        with cached(activity_spans(batch, idle_seconds)) as spans:
-            due = stretches.read(batch_id).where(
-                F.col("session_end").between(then - idle_seconds, now - idle_seconds - 1)
-            )
-            users = spans.select("user_key").union(due.select("user_key"))
-            old = stretches.read(batch_id, matching=users)
-            new = merge_spans(old.unionByName(spans), idle_seconds)
-            alerts = spells.changes(
-                idle_spells(old, idle_seconds, then), idle_spells(new, idle_seconds, now)
-            )
-            spells.upsert(alerts, batch_id)
-            stretches.upsert(stretches.changes(old, new), batch_id)
-
-    activity = timely_activity(logs).select("user_key", "activity_time")
-    if workspace.interval:
-        heartbeat = workspace.spark.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
-        activity = activity.unionByName(heartbeat.where("value < 0").select(), True)
-    return workspace.start(name, activity.writeStream.foreachBatch(revise), idle_seconds)
-
-
-def _clock_readings(folder: Folder, clock: Clock, batch_id: int) -> tuple[int, int]:
-    """The clock at the previous batch and at this one. It never runs back, and a retry reuses it."""
-    reading = clock()
-    then = int((folder / str(batch_id - 1)).read_text()) if batch_id else reading
-    return then, int(folder.write_once(str(batch_id), str(max(then, reading))))

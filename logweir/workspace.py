@@ -44,6 +44,10 @@ class Workspace:
         """The folder of a streaming job's checkpoint and private state."""
         return self.root / "jobs" / safe_name(job)
 
+    def job_id(self, job: str) -> str:
+        """A name that no job of another workspace has."""
+        return f"{job}-{digest(self.root.path)}"
+
     def save(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as read back from it."""
         table = BatchTable(self.table_folder(name))
@@ -62,7 +66,7 @@ class Workspace:
             raise ValueError(f"{job} was started with {first}; give {parameters} another name")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            writer.queryName(f"{job}@{digest(self.root.path)}")
+            writer.queryName(self.job_id(job))
             .option("checkpointLocation", (folder / "checkpoint").path)
             .trigger(**trigger)
             .start()
@@ -72,8 +76,9 @@ class Workspace:
 def finish(*queries: StreamingQuery) -> None:
     """Wait until the streams end. If one fails, the others are stopped and its error is raised."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
