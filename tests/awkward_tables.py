@@ -34,7 +34,8 @@ ODD_NAMES = [
 NON_OBJECTS = [
     *(None, None, "", " \t\r\n", "\f", "null", "12.50", "true", "[]", '[ {"ip": 1, "ip": 2} ]'),
     *('"text"', json.dumps('{"user":"a"}'), "{'user':'a'}", '{"user":"a",', '{"user":"a",}'),
-    *('{"n":01}', '{"n":NaN}', '{"s":"a\tb"}', r'{"s":"\q}', "oops", "404 not found", "1] x", "1,2"),
+    *('{"n":01}', '{"n":NaN}', '{"s":"a\tb"}', r'{"s":"\q}', "oops", "404 not found"),
+    *("1] x", "1} x", "1,2"),
 ]
 USERS = [
     *['"hot"'] * 12,
@@ -51,7 +52,8 @@ SCHEMAS = {
     "stored_payments": pa.schema(dict.fromkeys(_PAYMENT_COLUMNS, _TEXT)),
     "job_requests": pa.schema(
         {"request_id": pa.int64(), "requested_at": _INSTANT, "idle_seconds": pa.int32()}
-        | dict.fromkeys(("route", "field_name", "comparison", "operand", "sink_name", "topic"), _TEXT)
+        | dict.fromkeys(("route", "field_name", "comparison", "operand"), _TEXT)
+        | dict.fromkeys(("sink_name", "topic"), _TEXT)
     ),
     "events": pa.schema(
         {"event_id": pa.int64(), "ts": pa.timestamp("us"), "user_id": pa.int64()}
@@ -135,7 +137,8 @@ def _usually(rng, *usual):
 
 
 def _odd_fields(rng):
-    return [(rng.choice(ODD_NAMES), rng.choice(ODD_VALUES)) for _ in range(rng.choice([0, 0, 1, 2]))]
+    count = rng.choice([0, 0, 1, 2])
+    return [(rng.choice(ODD_NAMES), rng.choice(ODD_VALUES)) for _ in range(count)]
 
 
 def _user(rng, second):
@@ -209,7 +212,7 @@ def _envelope(rng, second):
 
 
 def _nested(**fields):
-    present = [f"{json.dumps(name)}: {value}" for name, value in fields.items() if value is not None]
+    present = [f"{json.dumps(name)}: {value}" for name, value in fields.items() if value]
     return "{" + ", ".join(present) + "}"
 
 

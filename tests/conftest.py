@@ -36,7 +36,8 @@ def workspace(spark, tmp_path):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Folders of tables by name: the given ones, and two that the tests build."""
-    given = {name: f"{os.environ['TEST_DATA_DIR']}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
+    root = os.environ["TEST_DATA_DIR"]
+    given = {name: f"{root}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
     return {
         **given,
         "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),

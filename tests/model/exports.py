@@ -107,6 +107,16 @@ def load_envelopes_job(t):
     return [(row_json(row),) for row in map(unwrapped, t.envelopes) if isinstance(row, dict)]
 
 
+def export_through_envelopes(t):
+    return exported(_payments(t))
+
+
+def stringify_records(t):
+    for r in t.services:
+        texts = values.compact({name: r.text(name) for name in r.fields})
+        yield r.topic, *(r.with_value(texts) if r.is_object else r).message
+
+
 def envelope_rejects(t):
     for r in t.envelopes:
         if isinstance(reason := unwrapped(r), str):

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 from tests.model import values
 from tests.model.tables import group, once, week_of
+from tests.model.transforms import job_parameters
 
 
 def fault(r):
@@ -70,6 +71,29 @@ def topic_delivery_audit(t):
             )
 
 
+def review_job_requests(t):
+    seen = set()
+    for q in t.requests:
+        parameters = job_parameters(q)
+        if not parameters:
+            continue
+        topic = t.profiles if q.route == "add_column" else t.logs
+        rows = None if q.route == "inactivity" else sum(q.field_name in r.fields for r in topic)
+        is_filter = q.route == "filter"
+        if None in parameters:
+            verdict = "incomplete"
+        elif (q.route, parameters) in seen:
+            verdict = "repeated"
+        elif is_filter and q.comparison not in ("=", ">", "<", ">=", "<="):
+            verdict = "unknown_comparison"
+        elif is_filter and q.comparison != "=" and values.number(q.operand) is None:
+            verdict = "bound_is_no_number"
+        else:
+            verdict = "field_never_sent" if rows == 0 else "ok"
+        seen.add((q.route, parameters))
+        yield q.request_id, q.route, verdict, rows
+
+
 def discover_export_columns(t):
     uses = [(r, name) for r in once(t.services) for name in r.fields]
     columns = group(uses, lambda use: (use[0].topic, values.column_name(use[1])))

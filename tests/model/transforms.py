@@ -59,16 +59,20 @@ def filter_rules_fanout(t):
     ]
 
 
+def job_parameters(q):
+    return {
+        "add_column": (q.field_name,),
+        "delete_column": (q.field_name,),
+        "filter": (q.field_name, q.comparison, q.operand),
+        "inactivity": (q.idle_seconds,),
+    }.get(q.route)
+
+
 def run_requested_jobs(t):
     jobs = {}
     for q in t.requests:
-        parameters = {
-            "add_column": (q.field_name,),
-            "delete_column": (q.field_name,),
-            "filter": (q.field_name, q.comparison, q.operand),
-            "inactivity": (q.idle_seconds,),
-        }.get(q.route, (None,))
-        if None not in parameters:
+        parameters = job_parameters(q)
+        if parameters and None not in parameters:
             jobs.setdefault((q.route, parameters), q)
     for (route, parameters), q in jobs.items():
         if route == "add_column":

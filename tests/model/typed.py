@@ -20,7 +20,8 @@ def typed_enrich_asof(t):
     signups = group((e for e in t.events if e.event_type == "signup" and e.ts), lambda e: e.user_id)
     for e in t.events:
         if e.event_type != "signup":
-            known = [(s.ts, s.event_id) for s in signups.get(e.user_id, []) if e.ts and s.ts <= e.ts]
+            own = signups.get(e.user_id, [])
+            known = [(s.ts, s.event_id) for s in own if e.ts and s.ts <= e.ts]
             yield e.event_id, e.user_id, max(known)[1] if known else None
 
 

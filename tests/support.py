@@ -1,5 +1,6 @@
 """Build small inputs and compare results."""
 
+import time
 import uuid
 from collections import Counter
 from dataclasses import asdict
@@ -47,10 +48,14 @@ def frame_of_values(spark, values):
 
 
 def rows_of(result):
-    """A result as tuples, with instants in UTC."""
+    return arrow_rows(result.toArrow())
+
+
+def arrow_rows(table):
+    """An Arrow table as tuples, with instants in UTC."""
     columns = [
         column.cast(pa.timestamp("us", "UTC")) if getattr(column.type, "tz", None) else column
-        for column in result.toArrow().columns
+        for column in table.columns
     ]
     return list(zip(*(column.to_pylist() for column in columns)))
 
@@ -60,7 +65,11 @@ def in_offset_order(result, column="record_value"):
 
 
 def assert_rows(result, expected):
-    """The result has exactly the expected rows, in any order. Floats agree to eleven digits."""
+    assert_same_rows(rows_of(result), expected)
+
+
+def assert_same_rows(actual, expected):
+    """The rows are the same, as often each, in any order. Floats agree to eleven digits."""
 
     def counted(rows):
         return Counter(
@@ -68,7 +77,7 @@ def assert_rows(result, expected):
             for row in rows
         )
 
-    found, wanted = counted(rows_of(result)), counted(expected)
+    found, wanted = counted(actual), counted(expected)
     extra, missing = list(found - wanted), list(wanted - found)
     assert not extra and not missing, f"extra: {extra[:3]}\nmissing: {missing[:3]}"
 
@@ -87,3 +96,10 @@ class Feed:
 
     def stream(self, **options):
         return stream_files(self._spark, str(self._folder), self._schema, **options)
+
+
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.2)
