@@ -1,6 +1,7 @@
 """The command line: start a streaming job, or run a plan over stored tables."""
 
 import argparse
+import inspect
 import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -34,21 +35,28 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     spark = SparkSession.getActiveSession() or build_session()
     if args.command == "run":
-        result = all_plans()[args.plan](spark, args.data_dir)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(truncate=80)
+        _run_plan(args, spark)
         return
     topics = KafkaTopics(spark, args.kafka) if args.kafka else None
     finish(*_start(args, Workspace(spark, args.workspace, topics, args.interval)))
 
 
+def _run_plan(args: argparse.Namespace, spark: SparkSession) -> None:
+    plan = all_plans()[args.plan]
+    writes = "root" in inspect.signature(plan).parameters
+    result = plan(spark, args.data_dir, args.workspace) if writes else plan(spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=80)
+
+
 def _start(args: argparse.Namespace, workspace: Workspace) -> list[StreamingQuery]:
     def stream(topic: str) -> DataFrame:
         if args.kafka:
             return stream_kafka(workspace.spark, args.kafka, topic)
-        return stream_topic(workspace.spark, args.data_dir, topic)
+        in_order = args.command in ("add-field", "requests")
+        return stream_topic(workspace.spark, args.data_dir, topic, in_order)
 
     if args.command == "export":
         return [start_export(workspace, args.name, stream(args.topic), _target(args, workspace))]
@@ -94,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a plan over a folder of tables")
     run.add_argument("plan", choices=all_plans(), metavar="plan")
     run.add_argument("data_dir")
+    run.add_argument("--workspace", help="keep the plan's state and tables here, to run it again")
     run.add_argument("--output", help="write the result to this new folder instead of showing it")
     return parser
 

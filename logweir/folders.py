@@ -47,6 +47,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location())
 
+    def file_size(self) -> int:
+        return self._files.getFileStatus(self._location()).getLen()
+
     def create(self) -> None:
         self._files.mkdirs(self._location())
 

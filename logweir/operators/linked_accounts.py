@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.fields import UNKNOWN_USER, string
 from logweir.operators.inactivity import is_idle, last_activity_of
+from logweir.operators.lookup import look_up
 from logweir.operators.records import with_activity
 
 # Writes rows to shared storage under a name and returns them as read back, like ``Workspace.save``.
@@ -60,7 +61,7 @@ def linked_inactivity(logs: DataFrame, idle_seconds: int, now: int, save: Save)
     # Linking each user to the device's least user takes one link per use instead of all pairs.
     on_devices = uses.where("device != ''")
     hubs = on_devices.groupBy("device").agg(F.min("user_key").alias("b"))
-    links = on_devices.join(hubs, "device").selectExpr("user_key AS a", "b").where("a != b")
+    links = look_up(on_devices, hubs, "device").selectExpr("user_key AS a", "b").where("a != b")
     labels = connected_components(links, save).withColumnRenamed("node", "user_key")
 
     members = (
@@ -76,7 +77,7 @@ def linked_inactivity(logs: DataFrame, idle_seconds: int, now: int, save: Save)
         F.max("last_activity").alias("group_last_activity"),
     )
     judged = groups.withColumn("group_inactive", is_idle(idle_seconds, now, "group_last_activity"))
-    return members.join(judged, "component").drop("component", "last_activity")
+    return look_up(members, judged, "component").drop("component", "last_activity")
 
 
 def _contract(links: DataFrame, move: DataFrame) -> DataFrame:

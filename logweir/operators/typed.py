@@ -12,6 +12,7 @@ from pyspark.sql.types import TimestampNTZType
 from logweir.functions.calendar import DAY, HOUR
 from logweir.functions.fields import UNKNOWN_USER
 from logweir.operators.inactivity import last_activity_of
+from logweir.operators.lookup import look_up
 from logweir.operators.ordering import join_asof
 
 _COMPARISONS = {">": operator.gt, "<": operator.lt, ">=": operator.ge, "<=": operator.le}
@@ -30,7 +31,7 @@ def filter_column(rows: DataFrame, column: str, comparison: str, operand: object
 def enrich_columns(rows: DataFrame, profiles: DataFrame, user: str) -> DataFrame:
     """Add the other columns of ``profiles``, which has one row per ``user``; null without one."""
     added = [column for column in profiles.columns if column != user]
-    joined = rows.drop(*added).join(profiles, user, "left")
+    joined = look_up(rows.drop(*added), profiles, user)
     return joined.select(*dict.fromkeys(rows.columns + added))
 
 

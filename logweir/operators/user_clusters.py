@@ -13,6 +13,8 @@ MEASURES = ("record_count", "active_days", "idle_seconds")
 
 # Training merges points that share a cell of this width, in standard deviations.
 _CELL_WIDTH = 0.05
+# The cells are few, and more tasks would only slow down each of the many short iterations.
+_TRAINING_TASKS = 2
 
 
 def activity_measures(logs: DataFrame, now: int) -> DataFrame:
@@ -45,7 +47,7 @@ def cluster_users(users: DataFrame, clusters: int = 4, restarts: int = 3) -> Dat
     cells = users.groupBy(F.array(*(F.floor(axis / _CELL_WIDTH) for axis in axes))).agg(
         array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("users")
     )
-    model = _best_model(cells, clusters, restarts)
+    model = _best_model(cells.repartition(_TRAINING_TASKS), clusters, restarts)
     points = users.withColumn("features", array_to_vector(F.array(*axes)))
     return model.transform(points).drop("features")
 

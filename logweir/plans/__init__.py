@@ -1,6 +1,10 @@
 """The shop's jobs from end to end, each a function of ``(spark, data_dir)``.
 
 A plan reads the Parquet tables in ``data_dir``, runs the job with the shop's parameters and returns
-its result. Streaming jobs catch up with their topics and end. Whatever a plan writes goes to a new
-workspace below ``spark.checkpoint.dir``, and is returned as read back from there.
+its result. Streaming jobs catch up with their topics and end. What a plan writes is returned as
+read back from there.
+
+A plan that writes also takes the ``root`` of a workspace of its own. Run there again, a streaming
+plan resumes and a batch plan replaces its output. By default each run gets a new workspace below
+``spark.checkpoint.dir``.
 """

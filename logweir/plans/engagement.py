@@ -9,10 +9,11 @@ from logweir.streaming.sessions import session_table, start_sessions
 from logweir.workspace import Workspace, finish
 
 
-def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Cut the log stream into visits that end after half an hour without activity."""
-    workspace = Workspace.fresh(spark)
-    finish(start_sessions(workspace, stream_table(spark, data_dir, "activity_logs")))
+    workspace = Workspace(spark, root)
+    logs = stream_table(spark, data_dir, "activity_logs", in_order=True)
+    finish(start_sessions(workspace, logs))
     return session_table(workspace).read()
 
 
@@ -38,16 +39,18 @@ def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.return_curve(read_table(spark, data_dir, "activity_logs"), LAST_DAY)
 
 
-def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_risk_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each user's learned risk of missing the last two weeks, beside what really happened."""
     logs = read_table(spark, data_dir, "activity_logs")
     profiles = read_table(spark, data_dir, "profile_updates")
     cutoff = NOW - churn_risk.HORIZON
     snapshots = churn_risk.user_snapshots(logs, profiles, cutoff)
-    return churn_risk.score_users(Workspace.fresh(spark).save(snapshots, "snapshots"), cutoff)
+    return churn_risk.score_users(Workspace(spark, root).save(snapshots, "snapshots"), cutoff)
 
 
-def user_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_clusters(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Four learned groups of users by volume, regularity and idleness."""
     users = user_clusters.activity_measures(read_table(spark, data_dir, "activity_logs"), NOW)
-    return user_clusters.cluster_users(Workspace.fresh(spark).save(users, "activity_measures"))
+    return user_clusters.cluster_users(Workspace(spark, root).save(users, "activity_measures"))

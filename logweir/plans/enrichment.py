@@ -12,42 +12,45 @@ from logweir.streaming.profiles import current_profiles, start_profile_table
 from logweir.workspace import Workspace, finish
 
 
-def enrich_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_logs_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the log into ``add_stream_tier``, with the tier each user had at that moment."""
-    workspace = Workspace.fresh(spark)
-    logs = stream_table(spark, data_dir, "activity_logs")
-    finish(start_enrich(workspace, logs, stream_table(spark, data_dir, "profile_updates"), "tier"))
+    workspace = Workspace(spark, root)
+    logs = stream_table(spark, data_dir, "activity_logs", in_order=True)
+    updates = stream_table(spark, data_dir, "profile_updates", in_order=True)
+    finish(start_enrich(workspace, logs, updates, "tier"))
     return workspace.topics.read("add_stream_tier").select(*MESSAGE)
 
 
-def enrich_stream_static_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_stream_static_profiles(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Stream the log into ``add_stream_prefs``, with the preferences in a profile snapshot."""
-    workspace = Workspace.fresh(spark)
+    workspace = Workspace(spark, root)
     logs = stream_table(spark, data_dir, "activity_logs")
     updates = read_table(spark, data_dir, "profile_updates")
     finish(start_enrich_from_snapshot(workspace, logs, updates, "prefs"))
     return workspace.topics.read("add_stream_prefs").select(*MESSAGE)
 
 
-def enrich_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the log with the region in each user's latest profile."""
     enriched = enrich.enrich_snapshot(*_logs_and_profiles(spark, data_dir), "region")
-    return Workspace.fresh(spark).save(enriched, "enriched_logs").select(*MESSAGE)
+    return Workspace(spark, root).save(enriched, "enriched_logs").select(*MESSAGE)
 
 
-def enrich_asof_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_asof_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the log with all requested profile fields, as they stood when each record arrived."""
     fields = requested_values(read_table(spark, data_dir, "job_requests"), "add_column")
     enriched = enrich.enrich_asof(*_logs_and_profiles(spark, data_dir), *fields)
-    return Workspace.fresh(spark).save(enriched, "enriched_logs").select(*MESSAGE)
+    return Workspace(spark, root).save(enriched, "enriched_logs").select(*MESSAGE)
 
 
-def late_profile_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_profile_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the log with tiers, then correct the records whose first profile came within the hour.
 
     Returns the corrections.
     """
-    workspace = Workspace.fresh(spark)
+    workspace = Workspace(spark, root)
     logs, updates = _logs_and_profiles(spark, data_dir)
     stored = BatchTable(workspace.table_folder("enriched_logs"), RECORD_SCHEMA)
     stored.replace(enrich.enrich_asof(logs, updates, "tier"))
@@ -78,19 +81,19 @@ def latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.latest_profiles(read_table(spark, data_dir, "profile_updates"))
 
 
-def profile_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_table_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the profile stream into a table of each user's tier, region and email."""
-    workspace = Workspace.fresh(spark)
+    workspace = Workspace(spark, root)
     fields = ("tier", "region", "email")
     finish(start_profile_table(workspace, stream_table(spark, data_dir, "profile_updates"), fields))
     return current_profiles(workspace, fields)
 
 
-def profile_field_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_field_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the intervals in which each user's tier was valid."""
     history = profiles.field_history(read_table(spark, data_dir, "profile_updates"), "tier")
     renamed = history.withColumnRenamed("field_json", "tier_json")
-    return Workspace.fresh(spark).save(renamed, "tier_history")
+    return Workspace(spark, root).save(renamed, "tier_history")
 
 
 def profile_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

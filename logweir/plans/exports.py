@@ -21,6 +21,7 @@ from logweir.streaming.enrich import start_enriching
 from logweir.streaming.export import (
     export_loader,
     parquet_target,
+    sql_target,
     start_envelope_load,
     start_export,
     start_export_all,
@@ -30,21 +31,21 @@ from logweir.streaming.transforms import start_wrap_envelopes
 from logweir.workspace import Workspace, finish
 
 
-def export_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into a new table whose columns come from the records' fields."""
-    workspace = Workspace.fresh(spark)
-    target = parquet_target(workspace, processed_name("activity_logs"))
+def export_table_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the log into a new SQL table whose columns come from the records' fields."""
+    workspace = Workspace(spark, root)
+    target = sql_target(workspace, processed_name("activity_logs"))
     finish(start_export(workspace, "logs", stream_table(spark, data_dir, "activity_logs"), target))
     return as_row_json(target.read())
 
 
-def export_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_all_topics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream every service topic into a table of its own."""
-    workspace = Workspace.fresh(spark)
+    workspace = Workspace(spark, root)
     target_named = partial(parquet_target, workspace)
     records = stream_table(spark, data_dir, "service_records")
     finish(start_export_all(workspace, records, target_named))
-    names = map(processed_name, topic_names(read_table(spark, data_dir, "service_records")))
+    names = map(processed_name, _service_topics(spark, data_dir))
     tables = [as_row_json(target_named(name).read()).select(F.lit(name), "*") for name in names]
     return union_all(spark, tables, "table_name string, row_json string")
 
@@ -52,32 +53,34 @@ def export_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sink_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start and stop named exports as requested while the service topics arrive, and list them."""
     requests = sink_requests(read_table(spark, data_dir, "job_requests"))
-    workspace = Workspace.fresh(spark, interval="100 milliseconds")
+    workspace = Workspace(spark, interval="100 milliseconds")
     return replay_sink_requests(workspace, requests, read_table(spark, data_dir, "service_records"))
 
 
-def export_evolve_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_evolve_existing_table(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Append the payments topic to its existing table, adding columns for the new fields."""
-    workspace = Workspace.fresh(spark)
+    workspace = Workspace(spark, root)
     target = _copy_of_stored_payments(workspace, data_dir)
     with cached(table_rows(_payments(spark, data_dir))) as rows:
         export_loader(workspace, "payments", target).insert(rows, batch_id=0)
     return as_row_json(target.read())
 
 
-def export_upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_upsert_by_key(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the payments topic into its existing table by ``payment_id``."""
-    workspace = Workspace.fresh(spark)
+    workspace = Workspace(spark, root)
     target = _copy_of_stored_payments(workspace, data_dir)
     with cached(table_rows(_payments(spark, data_dir), key="payment_id")) as rows:
         export_loader(workspace, "payments", target).upsert(rows, "payment_id", batch_id=0)
     return as_row_json(target.read())
 
 
-def wrap_envelopes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def wrap_envelopes_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream each service topic into ``<topic>_processed``, with a schema around each record."""
-    workspace = Workspace.fresh(spark)
-    topics = topic_names(read_table(spark, data_dir, "service_records"))
+    workspace = Workspace(spark, root)
+    topics = _service_topics(spark, data_dir)
     records = stream_table(spark, data_dir, "service_records")
     finish(start_wrap_envelopes(workspace, records, topics))
     names = map(processed_name, topics)
@@ -86,21 +89,23 @@ def wrap_envelopes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wrapped.select("output_topic", *MESSAGE)
 
 
-def load_envelopes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the payloads of the valid mail envelopes into a new table."""
-    workspace = Workspace.fresh(spark)
-    target = parquet_target(workspace, "mail_deliveries")
+def load_envelopes_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the payloads of the valid mail envelopes into a new SQL table."""
+    workspace = Workspace(spark, root)
+    target = sql_target(workspace, "mail_deliveries")
     envelopes = stream_table(spark, data_dir, "sink_envelopes")
     finish(start_envelope_load(workspace, "mail", envelopes, target))
     return as_row_json(target.read())
 
 
-def export_through_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_through_envelopes(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Export payments in two hops: one job publishes envelopes, and another loads that topic.
 
     This is the way for loaders that run elsewhere. The table equals that of a direct export.
     """
-    workspace, name = Workspace.fresh(spark), processed_name("payments")
+    workspace, name = Workspace(spark, root), processed_name("payments")
     records = stream_table(spark, data_dir, "service_records")
     finish(start_wrap_envelopes(workspace, records, ["payments"]))
     target = parquet_target(workspace, name)
@@ -114,20 +119,22 @@ def stringify_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stringify_fields(records).select("topic", *MESSAGE)
 
 
-def envelope_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def envelope_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the envelopes that the loader skips, with the reason, so producers can be fixed."""
     rejects = rejected(unwrap_envelopes(read_table(spark, data_dir, "sink_envelopes")))
-    stored = Workspace.fresh(spark).save(rejects, "envelope_rejects")
+    stored = Workspace(spark, root).save(rejects, "envelope_rejects")
     return stored.select(*RECORD_ID, "record_value", "reason")
 
 
-def enrich_filter_drop_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_filter_drop_export(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Stream gold users' amounts of 50 or more into a table, without the client's address.
 
     The four jobs run as one stream. The amount does not depend on the profile, so it is tested
     first, and only the records that pass are shuffled.
     """
-    workspace = Workspace.fresh(spark)
+    workspace = Workspace(spark, root)
     name = "gold_spending"
     target = parquet_target(workspace, name)
 
@@ -136,18 +143,21 @@ def enrich_filter_drop_export(spark: SparkSession, data_dir: str) -> DataFrame:
         with cached(table_rows(gold)) as rows:
             export_loader(workspace, name, target).insert(rows, batch_id)
 
-    large = filter_field(stream_table(spark, data_dir, "activity_logs"), "amount", ">=", "50")
-    profiles = stream_table(spark, data_dir, "profile_updates")
+    logs = stream_table(spark, data_dir, "activity_logs", in_order=True)
+    profiles = stream_table(spark, data_dir, "profile_updates", in_order=True)
+    large = filter_field(logs, "amount", ">=", "50")
     finish(start_enriching(workspace, name, large, profiles, ["tier"], export))
     return as_row_json(target.read())
 
 
-def inactive_users_enrich_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactive_users_enrich_export(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Store a win-back table: users idle for over a week who opted in, with email and tier."""
     logs = read_table(spark, data_dir, "activity_logs")
     profiles = read_table(spark, data_dir, "profile_updates")
     contacts = win_back_contacts(logs, profiles, IDLE_SECONDS, NOW)
-    target = parquet_target(Workspace.fresh(spark), "win_back")
+    target = parquet_target(Workspace(spark, root), "win_back")
     target.copy_from(contacts)
     return target.read().select(*contacts.columns)
 
@@ -160,3 +170,7 @@ def _copy_of_stored_payments(workspace: Workspace, data_dir: str) -> ParquetTabl
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "service_records").where("topic = 'payments'")
+
+
+def _service_topics(spark: SparkSession, data_dir: str) -> list[str]:
+    return topic_names(read_table(spark, data_dir, "service_records", to_parse=False))

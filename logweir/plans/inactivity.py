@@ -23,42 +23,45 @@ from logweir.streaming.inactivity import (
 from logweir.workspace import Workspace, finish
 
 
-def inactive_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactive_users_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream reports of users idle for over a week, and return those that stand at the end."""
-    workspace = Workspace.fresh(spark)
+    workspace = Workspace(spark, root)
     logs = stream_table(spark, data_dir, "activity_logs")
     finish(start_inactive_users(workspace, logs, IDLE_SECONDS, period_end))
     return standing_reports(workspace, output_name("inactivity", IDLE_SECONDS))
 
 
-def last_activity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_activity_by_user(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a table of every user's last activity current from the log stream."""
-    workspace = Workspace.fresh(spark)
+    workspace = Workspace(spark, root)
     finish(start_last_activity(workspace, stream_table(spark, data_dir, "activity_logs")))
     return last_activity_table(workspace).read()
 
 
-def last_activity_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_activity_changelog(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Stream every change of a user's last activity, from which the state can be rebuilt."""
-    workspace = Workspace.fresh(spark)
-    finish(start_activity_changelog(workspace, stream_table(spark, data_dir, "activity_logs")))
+    workspace = Workspace(spark, root)
+    logs = stream_table(spark, data_dir, "activity_logs", in_order=True)
+    finish(start_activity_changelog(workspace, logs))
     return changelog_table(workspace).read()
 
 
-def last_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_activity_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store last activity as of two weeks ago, merge in the newer logs, and show the effect."""
     logs = read_table(spark, data_dir, "activity_logs")
     is_old = F.col("record_time") < F.timestamp_seconds(F.lit(NOW - 2 * WEEK))
-    table = last_activity_table(Workspace.fresh(spark))
+    table = last_activity_table(Workspace(spark, root))
     table.upsert(inactivity.last_activity(logs.where(is_old)), batch_id=0)
     table.upsert(inactivity.last_activity(logs.where(~is_old)), batch_id=1)
     return inactivity.compare_last_activity(table.read(before=1), table.read())
 
 
-def idle_spell_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_spell_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream one alert per absence of over three days, with the time the user came back."""
-    workspace = Workspace.fresh(spark)
-    logs = stream_table(spark, data_dir, "activity_logs")
+    workspace = Workspace(spark, root)
+    logs = stream_table(spark, data_dir, "activity_logs", in_order=True)
     finish(start_idle_alerts(workspace, logs, 3 * DAY, period_end))
     return idle_spell_table(workspace).read()
 
@@ -106,7 +109,9 @@ def users_misjudged_by_bad_clocks(spark: SparkSession, data_dir: str) -> DataFra
     return churn.misjudged_users(read_table(spark, data_dir, "activity_logs"), IDLE_SECONDS, NOW)
 
 
-def linked_accounts_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_accounts_inactivity(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Inactivity per group of accounts that share devices, so switching is not leaving."""
     logs = read_table(spark, data_dir, "activity_logs")
-    return linked_inactivity(logs, IDLE_SECONDS, NOW, Workspace.fresh(spark).save)
+    return linked_inactivity(logs, IDLE_SECONDS, NOW, Workspace(spark, root).save)

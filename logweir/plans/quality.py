@@ -14,41 +14,46 @@ from logweir.streaming import monitoring
 from logweir.workspace import Workspace, finish
 
 
-def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_records(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Split the log stream into clean rows and a quarantine, and return the quarantine."""
-    workspace = Workspace.fresh(spark)
+    workspace = Workspace(spark, root)
     finish(monitoring.start_quarantine(workspace, stream_table(spark, data_dir, "activity_logs")))
     return monitoring.quarantine_table(workspace).read().select(*MESSAGE, "reason")
 
 
-def salvage_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def salvage_rejected_records(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Store the log again with damaged values repaired, and return all of its objects.
 
     The table is divided by ``recovery``, so the rows that could not be repaired are kept apart.
     """
     salvaged = salvage(read_table(spark, data_dir, "activity_logs"))
-    stored = Workspace.fresh(spark).save(salvaged, "salvaged_logs", partition_by=["recovery"])
+    stored = Workspace(spark, root).save(salvaged, "salvaged_logs", partition_by=["recovery"])
     return stored.where("recovery != 'unrecoverable'").select(*MESSAGE, "piece", "recovery")
 
 
-def drop_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_resent_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the log without repeats, and without copies that were resent within an hour."""
-    workspace = Workspace.fresh(spark)
-    finish(monitoring.start_drop_resent(workspace, stream_table(spark, data_dir, "activity_logs")))
+    workspace = Workspace(spark, root)
+    logs = stream_table(spark, data_dir, "activity_logs", in_order=True)
+    finish(monitoring.start_drop_resent(workspace, logs))
     return workspace.topics.read("distinct_logs").select(*MESSAGE)
 
 
-def hourly_stream_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_stream_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly counts of the log stream's rows: all, unreadable, anonymous, late and future."""
-    workspace = Workspace.fresh(spark)
+    workspace = Workspace(spark, root)
     logs = stream_table(spark, data_dir, "activity_logs")
     finish(monitoring.start_hourly_health(workspace, logs))
     return monitoring.health_table(workspace).read()
 
 
-def hot_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_users_approx(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The users with 1% or more of the log stream, counted to within 0.1% of its rows."""
-    workspace, capacity = Workspace.fresh(spark), 1000
+    workspace, capacity = Workspace(spark, root), 1000
     logs = stream_table(spark, data_dir, "activity_logs")
     finish(monitoring.start_frequent_users(workspace, logs, capacity))
     return hot_users(monitoring.frequent_user_table(workspace).read(), 0.01, capacity)
@@ -57,7 +62,7 @@ def hot_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, redelivered and out-of-order records in every partition of every topic."""
     arrivals = [
-        read_table(spark, data_dir, table).selectExpr(
+        read_table(spark, data_dir, table, to_parse=False).selectExpr(
             f"'{table}'", "topic" if table == "service_records" else f"'{table}'", *ARRIVAL_ORDER
         )
         for table in ("activity_logs", "profile_updates", "service_records", "sink_envelopes")

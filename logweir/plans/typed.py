@@ -24,10 +24,12 @@ def typed_enrich_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.enrich_column_asof(logs, signups, "user_id", "ts", "signup_id").drop("ts")
 
 
-def typed_filter_drop_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_filter_drop_export(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Append the events with a value above 50 to a typed table, with a segment and no ``props``."""
     large = typed.filter_column(read_table(spark, data_dir, "events"), "value", ">", 50)
-    table = BatchTable(Workspace.fresh(spark).table_folder("large_events"))
+    table = BatchTable(Workspace(spark, root).table_folder("large_events"))
     table.append(typed.enrich_columns(large.drop("props"), _segments(spark, data_dir), "user_id"))
     return table.read()
 

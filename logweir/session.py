@@ -14,8 +14,11 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Parsing costs far more than reading, so even a small file is worth a task.
-    "spark.sql.files.openCostInBytes": "512k",
+    # Cached batches are mostly distinct texts, which the cache's encodings cannot shrink.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Let streams share compiled code, and keep it from one micro-batch to the next.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording Python call sites triples the time that a micro-batch takes to build its plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

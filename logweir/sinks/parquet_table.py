@@ -40,12 +40,18 @@ class ParquetTable(ExportTable):
         self._commit(rows, load_id, replace=False)
 
     def read(self) -> DataFrame:
-        spark, versions = self._folder.spark, self._versions()
+        spark, location = self._folder.spark, self.location()
+        if location is None:
+            return empty_frame(spark, self.schema())
+        return spark.read.schema(self.schema()).parquet(location.path, recursiveFileLookup=True)
+
+    def schema(self) -> StructType:
         names = [*self.columns(), OTHER_FIELDS]
-        schema = StructType([StructField(name, StringType()) for name in names])
-        if not versions:
-            return empty_frame(spark, schema)
-        return spark.read.schema(schema).parquet(versions[-1].path, recursiveFileLookup=True)
+        return StructType([StructField(name, StringType()) for name in names])
+
+    def location(self) -> Folder | None:
+        """The folder that holds the table's files now; none before the first load."""
+        return next(reversed(self._versions()), None)
 
     def copy_from(self, rows: DataFrame, load_id: str = "initial") -> None:
         """Append the rows of another all-string table as they are, with the columns they need."""

@@ -18,6 +18,10 @@ RECORD_COLUMNS = (*RECORD_ID, "record_time", "record_key", "record_value")
 ARRIVAL_ORDER = ("record_time", *RECORD_ID)
 MAX_TOPICS = 10_000
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_BYTES_WORTH_A_TASK = 256 * 2**10
+
 SCHEMAS = {
     "activity_logs": RECORD_SCHEMA,
     "profile_updates": RECORD_SCHEMA,
@@ -30,23 +34,36 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The file or folder ``<data_dir>/<name>.parquet``."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, to_parse: bool = True) -> DataFrame:
+    """The file or folder ``<data_dir>/<name>.parquet``.
+
+    A job that does not parse a topic's values says so with ``to_parse``; see :func:`_spread`.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.load(path, "parquet", SCHEMAS.get(name))
+    return _spread(rows, path) if to_parse and "record_value" in rows.columns else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The stored topic ``<data_dir>/<name>.parquet`` as a stream from its start."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, in_order: bool = False, to_parse: bool = True
+) -> DataFrame:
+    """The stored topic ``<data_dir>/<name>.parquet`` as a stream from its start.
+
+    A backlog comes in micro-batches that fit the cluster. Files are in no particular order, though,
+    so a job that needs its batches ``in_order`` of arrival gets all unread files as one.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    limit = {} if in_order else {"maxBytesPerTrigger": str(batch_bytes)}
+    records = stream_files(spark, path, SCHEMAS.get(name, RECORD_SCHEMA), **limit)
+    return _spread(records, path) if to_parse else records
 
 
-def stream_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+def stream_topic(spark: SparkSession, data_dir: str, topic: str, in_order: bool) -> DataFrame:
     """A stored topic as a stream: the table of its name, or its part of ``service_records``."""
-    own = f"{data_dir}/{topic}.parquet"
-    if Folder(spark, own).exists():
-        return stream_files(spark, own)
-    return stream_table(spark, data_dir, "service_records").where(F.col("topic") == topic)
+    if Folder(spark, f"{data_dir}/{topic}.parquet").exists():
+        return stream_table(spark, data_dir, topic, in_order)
+    return stream_table(spark, data_dir, "service_records", in_order).where(F.col("topic") == topic)
 
 
 def topic_names(records: DataFrame) -> list[str]:
@@ -71,3 +88,19 @@ def stream_files(
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
     return reader.parquet(path)
+
+
+def _spread(records: DataFrame, path: str) -> DataFrame:
+    """Share out one small file, which Spark would leave to a task or two while other cores idle.
+
+    Parsing a record costs several times as much as shuffling it. Folders, and files large enough to
+    give every core a split, are left alone.
+    """
+    source = Folder(records.sparkSession, path)
+    if not source.is_file():
+        return records
+    size, cores = source.file_size(), records.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
+        return records
+    return records.repartition(tasks, *RECORD_ID)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.execution import cached, concurrently
-from logweir.folders import safe_name
+from logweir.folders import digest, safe_name
 from logweir.operators.envelopes import processed_name, unwrap_envelopes
 from logweir.operators.table_rows import table_rows
 from logweir.sinks.batch_table import BatchTable
+from logweir.sinks.catalog_table import CatalogTable
 from logweir.sinks.export_table import ExportTable
 from logweir.sinks.loader import Loader, reject_table
 from logweir.sinks.parquet_table import ParquetTable
@@ -23,6 +24,11 @@ def parquet_target(workspace: Workspace, name: str) -> ParquetTable:
     return ParquetTable(workspace.table_folder(name))
 
 
+def sql_target(workspace: Workspace, name: str) -> CatalogTable:
+    """Like :func:`parquet_target`, and in the catalog as ``name`` plus the workspace's digest."""
+    return CatalogTable(workspace.table_folder(name), f"{name}_{digest(workspace.root.path)}")
+
+
 def export_rejects(workspace: Workspace, sink_name: str) -> BatchTable:
     """The records that an export skipped, each with its message and reason."""
     return reject_table(workspace.root / "rejects" / safe_name(sink_name))

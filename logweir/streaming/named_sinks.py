@@ -120,7 +120,7 @@ def replay_sink_requests(
         for request in requests:
             if request.topic is not None:
                 sinks.start(request.sink_name, request.topic)
-            else:
+            elif request.sink_name in sinks.names():
                 replay.advance(request.at_micros)
                 sinks.stop(request.sink_name, drain=True)
         replay.advance()

@@ -15,28 +15,24 @@ from logweir.sinks.topics import FolderTopics, Topics
 class Workspace:
     """Where jobs write and how often streams run. A job started here again resumes.
 
-    ``root`` must be on storage that every executor shares. Output streams go to ``topics``, by
-    default Parquet folders under ``<root>/topics``. With an ``interval`` such as ``"30 seconds"``
-    streams run until they are stopped; without one they catch up with their input and end.
+    ``root`` must be on storage that every executor shares; by default it is a new folder below
+    ``spark.checkpoint.dir``. Output streams go to ``topics``, by default Parquet folders under
+    ``<root>/topics``. With an ``interval`` such as ``"30 seconds"`` streams run until they are
+    stopped; without one they catch up with their input and end.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        root: str,
+        root: str | None = None,
         topics: Topics | None = None,
         interval: str | None = None,
     ):
         self.spark = spark
-        self.root = Folder(spark, root)
+        self.root = Folder(spark, root or f"{_shared_folder(spark)}/logweir-{uuid.uuid4().hex}")
         self.topics = topics or FolderTopics(self.root / "topics")
         self.interval = interval
 
-    @classmethod
-    def fresh(cls, spark: SparkSession, interval: str | None = None) -> "Workspace":
-        """An empty workspace below the folder that ``spark.checkpoint.dir`` names."""
-        return cls(spark, f"{_shared_folder(spark)}/logweir-{uuid.uuid4().hex}", interval=interval)
-
     def table_folder(self, name: str) -> Folder:
         return self.root / "tables" / safe_name(name)
 

@@ -1,4 +1,4 @@
-"""Exports to Parquet and, through JDBC, to the Derby engine that is embedded in Spark.
+"""Exports to Parquet, to the catalog and, through JDBC, to the Derby engine embedded in Spark.
 
 The damaged values are made up for these tests.
 """
@@ -14,7 +14,13 @@ from logweir.operators.envelopes import unwrap_envelopes, wrap_envelopes
 from logweir.operators.table_rows import table_rows
 from logweir.sinks.export_table import OTHER_FIELDS, as_row_json
 from logweir.sinks.jdbc_table import JdbcTable
-from logweir.streaming.export import export_loader, export_rejects, parquet_target, start_export
+from logweir.streaming.export import (
+    export_loader,
+    export_rejects,
+    parquet_target,
+    sql_target,
+    start_export,
+)
 from logweir.streaming.named_sinks import NamedSinks
 from logweir.workspace import Workspace, finish
 from tests.support import Feed, assert_rows, frame_of_values, in_offset_order, record
@@ -24,9 +30,11 @@ def derby_table(spark):
     return JdbcTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "logs_processed")
 
 
-@pytest.fixture(params=["parquet", "jdbc"])
+@pytest.fixture(params=["parquet", "catalog", "jdbc"])
 def target(request, spark, workspace):
-    return derby_table(spark) if request.param == "jdbc" else parquet_target(workspace, "t")
+    if request.param == "jdbc":
+        return derby_table(spark)
+    return {"parquet": parquet_target, "catalog": sql_target}[request.param](workspace, "t")
 
 
 def rows_for(spark, objects, key=None):
@@ -61,8 +69,10 @@ def test_a_load_happens_once_but_another_export_can_add_to_the_table(spark, work
 
 def test_odd_names_and_long_texts_survive(spark, workspace, target):
     names = ["a.b", "a b", "a`b", 'x"); drop table t; --', "group", "메모", "É", "é", "😀", "end "]
-    objects = [{name: name for name in names}, {"other_fields": "", "long": "é" * 100_000}]
-    export_loader(workspace, "sink", target).insert(rows_for(spark, objects), 0)
+    objects = [{name: name for name in names}, {"other_fields": "", "${x}": "é" * 100_000}]
+    loader = export_loader(workspace, "sink", target)
+    loader.insert(rows_for(spark, []), 0)
+    loader.insert(rows_for(spark, objects), 1)
     assert set(names[:6]) <= set(target.columns())
     assert_holds(target, objects)
 
@@ -97,8 +107,8 @@ def test_rows_that_a_retried_task_staged_twice_are_loaded_once(spark, workspace,
     assert_holds(target, [{"a": "1"}])
 
 
-def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, workspace):
-    target = parquet_target(workspace, "t")
+@pytest.mark.parametrize("target", ["parquet", "catalog"], indirect=True)
+def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, workspace, target):
     stored = [("1", "x"), ("1", "y"), ("2", "x"), ("2", "x"), (None, "z"), (None, "z")]
     target.copy_from(spark.createDataFrame(stored, "id string, old string"))
     loader = export_loader(workspace, "sink", target)

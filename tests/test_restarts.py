@@ -18,7 +18,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from logweir.folders import Folder
 from logweir.plans.catalog import all_plans
 from logweir.sinks.batch_table import BatchTable
-from logweir.workspace import Workspace
 from tests.awkward_tables import START
 from tests.model.checks import assert_right
 from tests.model.tables import DAY, load
@@ -89,7 +88,7 @@ class Crashes:
 
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, data_dirs, tmp_path_factory):
-    tables, current = load(data_dirs["awkward"]), threading.local()
+    tables = load(data_dirs["awkward"])
     topics = {
         "activity_logs": tables.logs,
         "profile_updates": tables.profiles,
@@ -100,13 +99,12 @@ def interrupted_runs(request, spark, data_dirs, tmp_path_factory):
     def run_until_done(name, folder):
         while True:
             try:
-                return all_plans()[name](spark, str(folder))
+                return all_plans()[name](spark, str(folder), root=str(folder / "workspace"))
             except StreamingQueryException as error:
                 if "planned crash" not in str(error):
                     raise
 
     def run_in_parts(name, folder):
-        current.workspace = Workspace(spark, str(folder / "workspace"))
         requests = "job_requests.parquet"
         shutil.copytree(f"{data_dirs['awkward']}/{requests}", folder / requests)
         feeds = {topic: Feed(spark, folder / f"{topic}.parquet") for topic in topics}
@@ -123,7 +121,6 @@ def interrupted_runs(request, spark, data_dirs, tmp_path_factory):
     ]
     with pytest.MonkeyPatch.context() as patch:
         Crashes(patch)
-        patch.setattr(Workspace, "fresh", lambda spark: current.workspace)
         patch.setattr(BatchTable, "max_batches", 2)
         pool = ThreadPoolExecutor(4)
         folders = {name: tmp_path_factory.mktemp(name) for name in selected}

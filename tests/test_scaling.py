@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logweir.execution import empty_frame
 from logweir.operators import audience, filters, projection, typed
+from logweir.operators.enrich import enrich_snapshot
 from logweir.operators.envelopes import wrap_envelopes
 from logweir.operators.inactivity import last_activity
 from logweir.operators.linked_accounts import connected_components
@@ -17,7 +18,9 @@ from logweir.operators.salvage import salvage
 from logweir.operators.table_rows import table_rows
 from logweir.plans.catalog import all_plans
 from logweir.sources import requests
-from logweir.sources.tables import ARRIVAL_ORDER, read_table
+from logweir.sources.tables import ARRIVAL_ORDER, read_table, stream_files
+from logweir.streaming.enrich import start_enrich_from_snapshot
+from logweir.workspace import Workspace, finish
 
 SLOW_OPERATORS = r"EvalPython|InPandas|InArrow|CartesianProduct|BroadcastNestedLoopJoin"
 
@@ -105,6 +108,42 @@ def test_one_users_rows_are_numbered_by_many_tasks(spark):
     assert sum(sizes) == 60_000 and max(sizes) < 15_000 and not any(wrong)
 
 
+@pytest.fixture
+def skewed(spark):
+    """Logs of which one user has most, in a session that treats small data as Spark does large."""
+    session = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.forceOptimizeSkewedJoin": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "10k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    return session.range(0, 20_000, numPartitions=8).selectExpr(
+        "0 AS record_partition",
+        "id AS record_offset",
+        "timestamp_seconds(id) AS record_time",
+        "'' AS record_key",
+        "to_json(named_struct('user', IF(id % 10 = 0, id, -1))) AS record_value",
+    )
+
+
+def test_a_hot_user_is_split_when_profiles_are_too_large_to_broadcast(skewed, plan_of):
+    enriched = enrich_snapshot(skewed, skewed, "tier")
+    assert len(enriched.collect()) == 20_000
+    assert "skew=true" in plan_of(enriched)
+
+
+def test_a_hot_user_is_also_split_in_a_stream(skewed, tmp_path, capsys):
+    session, folder = skewed.sparkSession, str(tmp_path / "logs")
+    skewed.write.parquet(folder)
+    workspace = Workspace(session, str(tmp_path / "workspace"))
+    query = start_enrich_from_snapshot(workspace, stream_files(session, folder), skewed, "tier")
+    finish(query)
+    query.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_long_chains_and_hubs_take_few_contraction_steps(spark, workspace):
     chain = spark.range(2000).selectExpr("10000 + id AS a", "10001 + id AS b")
     hub = spark.range(1, 3000).selectExpr("20000 + id AS a", "20000L AS b")

@@ -111,7 +111,7 @@ def test_odd_names_get_distinct_folders_inside_their_parent():
 
 
 def test_a_fresh_workspace_lies_in_the_shared_folder(spark):
-    first, second = Workspace.fresh(spark).root.path, Workspace.fresh(spark).root.path
+    first, second = Workspace(spark).root.path, Workspace(spark).root.path
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second and first.startswith(shared)
 
@@ -119,4 +119,4 @@ def test_a_fresh_workspace_lies_in_the_shared_folder(spark):
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        Workspace.fresh(SimpleNamespace(conf={}, sparkContext=cluster))
+        Workspace(SimpleNamespace(conf={}, sparkContext=cluster))
