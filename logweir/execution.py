@@ -1,4 +1,4 @@
-"""Small helpers for jobs that are made of several frames or several Spark actions."""
+"""Small helpers for computing things once, and for jobs made of several frames or actions."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that later filters use their values instead of computing them again.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
+    would parse each record once per mention. It pushes nothing into the output of a generator.
+    """
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.withColumn("_once", computed).selectExpr("* EXCEPT (_once)", "inline(array(_once))")
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Submit independent Spark actions side by side, so that small ones share the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

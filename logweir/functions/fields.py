@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from logweir.execution import evaluate_once
 from logweir.functions import members, numbers
 from logweir.functions.patterns import SPACE
 from logweir.functions.sql_text import let, literal, literal_array
@@ -107,16 +108,6 @@ def with_fields(records: DataFrame, **columns: Field) -> DataFrame:
     return evaluate_once(parsed, is_object=is_object, **values).drop("_skimmed", "_texts")
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters use their values instead of computing them again.
-
-    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
-    would parse each record once per mention. It pushes nothing into the output of a generator.
-    """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.withColumn("_once", computed).selectExpr("* EXCEPT (_once)", "inline(array(_once))")
-
-
 def _skim(names: list[str]) -> Column:
     """Parse just ``names`` into ``f0``, ``f1``, ...; ``unparsed`` is set for non-objects."""
     unparsed = "_" + max(names, key=len, default="")

@@ -1,12 +1,12 @@
-"""Running aggregates and as-of lookups per key that hold up when one key has most of the rows.
+"""Running aggregates per user in arrival order that hold up when one user has most of the rows.
 
 A window partitioned by user alone would hand a shared account's whole history to one task. Here
-each key's rows are cut into short slices of time. Every slice is reduced to one row before the
+each user's rows are cut into short slices of time. Every slice is reduced to one row before the
 shuffle, a window over those rows tells what precedes each slice, and that result is put in front of
-the slice as a seed. The window over the real rows is then partitioned by key *and* slice.
+the slice as a seed. The window over the real rows is then partitioned by user *and* slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,41 +17,45 @@ from logweir.sources.tables import ARRIVAL_ORDER, RECORD_ID
 
 SLICE_SECONDS = 600
 
+# An aggregate that also merges its own results, as ``sum`` and ``max`` do.
+Combine = Callable[[str], Column]
+
 
 def with_preceding(
-    rows: DataFrame,
+    records: DataFrame,
     name: str,
-    combine: Callable[[str], Column],
+    combine: Combine,
     value: Column,
-    *,
-    key: str = "user_key",
-    order: Sequence[str | Column] = ARRIVAL_ORDER,
-    seconds: str = ARRIVAL_SECOND,
     initial: DataFrame | None = None,
     clustered: bool = False,
 ) -> DataFrame:
-    """Add the column ``name``: ``combine`` over ``value`` of the key's earlier rows, or null.
+    """Add the column ``name``: ``combine`` over ``value`` of the user's earlier records, or null.
 
-    ``combine`` must also merge its own results, as ``sum`` and ``max`` do. ``seconds`` is an SQL
-    expression that is never null and never falls along ``order``. ``initial`` gives, by ``key``,
-    the ``name`` that precedes all rows. With ``clustered`` the one shuffle of the rows is by range,
-    so that they come out sorted by key and order across partitions.
+    ``records`` should be free of repeats, which no slicing could divide. ``initial`` gives, by
+    ``user_key``, the ``name`` that precedes all records. With ``clustered`` the one shuffle of the
+    records is by range, so that they come out sorted by user and arrival across partitions.
     """
-    sliced = rows.withColumns({"_slice": period(seconds, SLICE_SECONDS), name: value})
-    totals = sliced.groupBy(key, "_slice").agg(combine(name).alias(name))
+    groups = ["user_key", "_slice"]
+    sliced = records.withColumns({"_slice": period(ARRIVAL_SECOND, SLICE_SECONDS), name: value})
+    totals = sliced.groupBy(*groups).agg(combine(name).alias(name))
     if initial is not None:
-        totals = totals.unionByName(initial.select(key, name), allowMissingColumns=True)
-    earlier_slices = before_this_row(Window.partitionBy(key).orderBy("_slice"))
-    seeds = totals.withColumn(name, combine(name).over(earlier_slices)).where(F.isnotnull(name))
+        totals = totals.unionByName(initial.select("user_key", name), allowMissingColumns=True)
+    seeds = slice_seeds(totals, "user_key", name, combine)
 
     seeded = sliced.withColumn("_real", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
     if clustered:
-        seeded = seeded.repartitionByRange(key, "_slice")
-    earlier_rows = before_this_row(Window.partitionBy(key, "_slice").orderBy("_real", *order))
-    running = seeded.withColumn(name, combine(name).over(earlier_rows))
+        seeded = seeded.repartitionByRange(*groups)
+    earlier = before_this_row(Window.partitionBy(*groups).orderBy("_real", *ARRIVAL_ORDER))
+    running = seeded.withColumn(name, combine(name).over(earlier))
     return running.where("_real").drop("_real", "_slice")
 
 
+def slice_seeds(totals: DataFrame, key: str, name: str, combine: Combine) -> DataFrame:
+    """From each ``_slice``'s own total ``name``, the total of the slices before it, if any."""
+    earlier = before_this_row(Window.partitionBy(key).orderBy("_slice"))
+    return totals.withColumn(name, combine(name).over(earlier)).where(F.isnotnull(name))
+
+
 def with_previous(records: DataFrame, column: str, name: str) -> DataFrame:
     """Add ``name``: ``column`` of the user's previous record in arrival order, or null."""
     stamped = F.struct(*ARRIVAL_ORDER, F.col(column).alias("value"))
@@ -64,37 +68,6 @@ def with_position(records: DataFrame, name: str, clustered: bool = False) -> Dat
     return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
 
-def join_asof(
-    rows: DataFrame,
-    versions: DataFrame,
-    column: str,
-    *,
-    key: str = "user_key",
-    order: Sequence[str] = ARRIVAL_ORDER,
-    seconds: str = ARRIVAL_SECOND,
-) -> DataFrame:
-    """Add ``column`` from the key's last version at or before each row's time, or null.
-
-    The first column of ``order`` is the time, which both sides have; the others break ties between
-    versions. A version whose ``column`` is null still replaces older ones. Null keys match.
-    """
-    time = order[0]
-    version = F.struct(*order, F.col(column).alias("value"))
-    stamped = versions.select(key, time, version.alias("_new"))
-    timeline = with_preceding(
-        rows.unionByName(stamped, allowMissingColumns=True),
-        "_current",
-        F.max,
-        F.col("_new"),
-        key=key,
-        order=[time, F.isnull("_new")],
-        seconds=seconds,
-    )
-    return timeline.where("_new IS NULL").selectExpr(
-        "* EXCEPT (_new, _current)", f"_current.value AS {column}"
-    )
-
-
 def rekey_by_user(logs: DataFrame) -> DataFrame:
     """Each record with a value once, numbered and sorted by the user inside the value."""
     records = without_repeats(with_user(logs), "record_time", "user_key", "record_value")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.execution import evaluate_once
 from logweir.functions.calendar import ARRIVAL_SECOND, WEEK
 from logweir.functions.fields import ACTIVITY_TIME, UNKNOWN_USER, USER, Field, with_fields
 from logweir.sources.tables import ARRIVAL_ORDER, RECORD_ID
@@ -10,6 +11,8 @@ from logweir.sources.tables import ARRIVAL_ORDER, RECORD_ID
 MAX_DELAY = WEEK
 MAX_CLOCK_LEAD = 300
 
+_LONGEST_RUN = 100_000
+
 
 def with_user(records: DataFrame, **columns: Field) -> DataFrame:
     """The records that have a value, with ``user_key``, ``is_object`` and the given fields.
@@ -44,6 +47,22 @@ def without_repeats(records: DataFrame, *columns: str) -> DataFrame:
     return narrow.dropDuplicates([name for name, kind in narrow.dtypes if kind != "double"])
 
 
+def with_copies(records: DataFrame, *columns: str) -> DataFrame:
+    """Like :func:`without_repeats`, with the number of the record's rows as ``copies``.
+
+    The count cannot be pruned away, so that all readers of the result share one shuffle.
+    """
+    counted = records.groupBy(*RECORD_ID, *columns).count()
+    return evaluate_once(counted, copies=F.col("count")).drop("count")
+
+
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, made in runs so that no array gets large."""
+    runs = rows.selectExpr("*", f"explode(sequence({times}, 1, -{_LONGEST_RUN})) AS _left")
+    each = runs.selectExpr("*", f"explode(sequence(1, least(_left, {_LONGEST_RUN}))) AS _copy")
+    return each.drop(times, "_left", "_copy")
+
+
 def latest_per_user(records: DataFrame, *columns: str) -> DataFrame:
     """``user_key`` and the ``columns`` of each user's last record in arrival order."""
     latest = F.max_by(F.struct(*columns), F.struct(*ARRIVAL_ORDER))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.execution import evaluate_once
 from logweir.functions import documents, numbers
 from logweir.functions.calendar import ARRIVAL_SECOND, utc_week
 from logweir.functions.column_names import column_name, is_usable
-from logweir.functions.fields import evaluate_once
 from logweir.functions.sketches import distinct_sketch
 from logweir.operators.records import without_repeats
 
@@ -54,24 +54,31 @@ def schema_versions(records: DataFrame) -> DataFrame:
     )
 
 
-def type_drift(records: DataFrame) -> DataFrame:
-    """Fields whose main JSON type differs from that in the topic's previous week with objects.
+def weekly_main_types(records: DataFrame) -> DataFrame:
+    """Per ``topic``, arrival ``week`` and field ``name``, the most frequent JSON ``type``.
 
-    The main type is the most frequent one, and among ties the first by name.
+    Ties go to the first type by name. Empty objects give a row without a name, which marks their
+    week as one with objects.
     """
     dated = records.withColumn("week", utc_week(ARRIVAL_SECOND))
     listed = evaluate_once(
         without_repeats(dated, "topic", "week", "record_value"),
         fields=documents.list_fields("record_value", "name", "type"),
     )
-    # An empty object gives one row without a name, which marks its week as one with objects.
     fields = listed.dropna(subset="fields").select("topic", "week", F.inline_outer("fields"))
-    main = (
+    return (
         fields.groupBy("topic", "week", "name", "type")
         .count()
         .groupBy("topic", "week", "name")
         .agg(F.expr("min_by(type, struct(-count, type)) AS type"))
     )
+
+
+def type_drift(main: DataFrame) -> DataFrame:
+    """Fields whose main type differs from that in the topic's previous week with objects.
+
+    ``main`` comes from :func:`weekly_main_types`. It is read several times, so store it first.
+    """
     weeks = main.select("topic", "week").distinct()
     following = weeks.selectExpr("*", "lead(week) OVER (PARTITION BY topic ORDER BY week) AS next")
     sides = main.join(following, ["topic", "week"]).selectExpr(

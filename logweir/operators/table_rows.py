@@ -7,9 +7,9 @@ from column name to text. A rejected one has a ``reason`` and keeps its value.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.execution import evaluate_once
 from logweir.functions import documents
 from logweir.functions.column_names import are_usable, column_names
-from logweir.functions.fields import evaluate_once
 from logweir.functions.sql_text import literal
 
 

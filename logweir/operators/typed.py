@@ -11,9 +11,9 @@ from pyspark.sql.types import TimestampNTZType
 
 from logweir.functions.calendar import DAY, HOUR
 from logweir.functions.fields import UNKNOWN_USER
+from logweir.operators.asof import join_asof
 from logweir.operators.inactivity import last_activity_of
 from logweir.operators.lookup import look_up
-from logweir.operators.ordering import join_asof
 
 _COMPARISONS = {">": operator.gt, "<": operator.lt, ">=": operator.ge, "<=": operator.le}
 

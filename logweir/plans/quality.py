@@ -93,9 +93,10 @@ def record_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.schema_versions(read_table(spark, data_dir, "activity_logs"))
 
 
-def field_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_type_drift(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per service topic and week, the fields that appear, vanish or change JSON type."""
-    return schemas.type_drift(read_table(spark, data_dir, "service_records"))
+    main_types = schemas.weekly_main_types(read_table(spark, data_dir, "service_records"))
+    return schemas.type_drift(Workspace(spark, root).save(main_types, "weekly_main_types"))
 
 
 def field_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:

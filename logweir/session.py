@@ -14,6 +14,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Parsing costs far more than reading, so even a small part of a file is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # Cached batches are mostly distinct texts, which the cache's encodings cannot shrink.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Let streams share compiled code, and keep it from one micro-batch to the next.

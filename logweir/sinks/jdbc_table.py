@@ -13,6 +13,8 @@ from logweir.sinks.export_table import OTHER_FIELDS, ExportTable
 
 # The type for texts of any length, by the database's name in a JDBC URL. Others use TEXT.
 _TEXT_TYPES = {"derby": "CLOB", "h2": "CLOB", "mariadb": "LONGTEXT", "mysql": "LONGTEXT"}
+_MYSQL_FAMILY = ("mariadb", "mysql")
+_TEXT_COLUMNS_IN_AN_INNODB_ROW = 190
 _STAGING_ATTEMPTS = 3
 
 
@@ -23,7 +25,7 @@ class JdbcTable(ExportTable):
     the table and notes its id in ``<table>_loads``, so a second attempt is recognised.
 
     ``options`` go to Spark's JDBC source and to the connection: ``user``, ``password``,
-    ``batchsize``, and ``numPartitions`` to limit the number of connections.
+    ``batchsize``, and ``numPartitions``, which limits the connections and is 16 by default.
     """
 
     def __init__(self, spark: SparkSession, url: str, table: str, **options: str):
@@ -31,9 +33,11 @@ class JdbcTable(ExportTable):
         self._url = url
         self._table = table
         self._ledger = f"{table}_loads"
-        self._options = options
+        self._options = {"numPartitions": "16", **options}
         self._database = url.split(":")[1]
         self._text_type = _TEXT_TYPES.get(self._database, "TEXT")
+        if self._database in _MYSQL_FAMILY:
+            self.max_columns = _TEXT_COLUMNS_IN_AN_INNODB_ROW
 
     def columns(self) -> list[str]:
         with self._transaction() as connection:
@@ -136,7 +140,7 @@ class JdbcTable(ExportTable):
         return ", ".join(f"{self._quote(name)} {self._text_type}" for name in names)
 
     def _quote(self, name: str) -> str:
-        mark = "`" if self._database in ("mariadb", "mysql") else '"'
+        mark = "`" if self._database in _MYSQL_FAMILY else '"'
         return mark + name.replace(mark, mark * 2) + mark
 
 

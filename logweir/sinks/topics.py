@@ -66,7 +66,7 @@ class FolderTopics:
     def stream(self, name: str, schema: str = RECORD_SCHEMA) -> DataFrame:
         folder = self._folder(name)
         folder.create()
-        return stream_files(folder.spark, folder.path, schema)
+        return stream_files(folder.spark, folder.path, schema, recursiveFileLookup="true")
 
     def _folder(self, name: str) -> Folder:
         return self._root / safe_name(name)

@@ -38,7 +38,7 @@ class TopicReplay:
         """The topic's released records, as a stream from its start."""
         watched = self._released / str(self._topics.index(topic))
         watched.create()
-        return stream_files(watched.spark, watched.path)
+        return stream_files(watched.spark, watched.path, recursiveFileLookup="true")
 
     def advance(self, pause: int | None = None) -> None:
         """Release the records that arrived before one of the pauses, or all that are left."""

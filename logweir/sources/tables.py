@@ -86,21 +86,20 @@ def stream_files(
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so write a pattern that only this file fits.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def _spread(records: DataFrame, path: str) -> DataFrame:
     """Share out one small file, which Spark would leave to a task or two while other cores idle.
 
     Parsing a record costs several times as much as shuffling it. Folders, and files large enough to
-    give every core a split, are left alone.
+    give a third of the cores a split, are left alone.
     """
     source = Folder(records.sparkSession, path)
     if not source.is_file():
         return records
     size, cores = source.file_size(), records.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
+    if tasks < 2 or size / _SMALLEST_SPLIT_BYTES >= cores / 3:
         return records
     return records.repartition(tasks, *RECORD_ID)

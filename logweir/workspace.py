@@ -77,7 +77,8 @@ def finish(*queries: StreamingQuery) -> None:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
-            query.stop()
+            if query.isActive:
+                query.stop()
 
 
 def _shared_folder(spark: SparkSession) -> str:

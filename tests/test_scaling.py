@@ -1,19 +1,20 @@
 """The properties that large inputs rely on: plan shapes, hot keys and bounded summaries."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logweir.execution import empty_frame
-from logweir.operators import audience, filters, projection, typed
+from logweir.operators import asof, audience, filters, projection, typed
 from logweir.operators.enrich import enrich_snapshot
 from logweir.operators.envelopes import wrap_envelopes
 from logweir.operators.inactivity import last_activity
 from logweir.operators.linked_accounts import connected_components
 from logweir.operators.ordering import with_position
-from logweir.operators.records import timely_activity
+from logweir.operators.records import repeated, timely_activity
 from logweir.operators.salvage import salvage
 from logweir.operators.table_rows import table_rows
 from logweir.plans.catalog import all_plans
@@ -108,6 +109,35 @@ def test_one_users_rows_are_numbered_by_many_tasks(spark):
     assert sum(sizes) == 60_000 and max(sizes) < 15_000 and not any(wrong)
 
 
+def test_copies_of_one_record_are_salted_and_still_find_their_version(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(asof, "ROWS_PER_SALT", 500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(0, 30_000, numPartitions=30).selectExpr(
+        "'hot' AS user_key", "timestamp_seconds(IF(id % 10 = 0, id / 10, 1230)) AS record_time"
+    )
+    versions = session.range(50, 3000, 100).selectExpr(
+        "'hot' AS user_key",
+        "timestamp_seconds(id) AS record_time",
+        "0 AS record_partition",
+        "id AS record_offset",
+        "id AS since",
+    )
+    joined = asof.join_asof(rows, versions, "since").selectExpr(
+        "unix_seconds(record_time)", "since", "spark_partition_id()"
+    )
+    seconds, found, tasks = zip(*joined.collect())
+    assert list(found) == [at - (at - 50) % 100 if at >= 50 else None for at in seconds]
+    assert len(tasks) == 30_000 and max(Counter(tasks).values()) < 10_000
+    assert "ReusedExchange" in plan_of(joined)
+
+
+def test_repeating_rows_restores_any_number_of_copies(spark):
+    counts = [(1, 1), (2, 100_000), (3, 250_001)]
+    rows = repeated(spark.createDataFrame(counts, "id int, copies bigint"), "copies")
+    assert sorted(rows.groupBy("id").count().collect()) == counts
+
+
 @pytest.fixture
 def skewed(spark):
     """Logs of which one user has most, in a session that treats small data as Spark does large."""

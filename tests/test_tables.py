@@ -10,10 +10,12 @@ from logweir.folders import safe_name
 from logweir.operators.inactivity import last_activity
 from logweir.sinks.batch_table import BatchTable
 from logweir.sinks.keyed_table import KeyedTable
+from logweir.sources.tables import SCHEMAS, stream_table
 from logweir.streaming.archive import replay_archive, start_archive
 from logweir.streaming.inactivity import last_activity_table
 from logweir.streaming.profiles import current_profiles, start_profile_table
-from logweir.streaming.transforms import start_drop_field, start_filter
+from logweir.streaming.requested_jobs import start_requested_jobs, summarise_outputs
+from logweir.streaming.transforms import start_drop_field, start_filter, start_publishing
 from logweir.workspace import Workspace, finish
 from tests.support import Feed, assert_rows, frame_of_values, in_offset_order, record
 
@@ -102,6 +104,28 @@ def test_a_different_job_cannot_take_over_an_output(spark, workspace, tmp_path):
     assert workspace.topics.read("filter_stream_100").isEmpty()
 
 
+def test_a_later_request_starts_from_the_beginning_and_a_repeated_one_not_at_all(
+    spark, workspace, tmp_path
+):
+    feed, asked = Feed(spark, tmp_path / "logs"), []
+    for request_id, bound in enumerate(["1", "1", "0"]):
+        feed.send([record(request_id, f'{{"n":{request_id}}}')])
+        asked.append((request_id, None, "filter", "n", ">=", bound, None, None, None))
+        requests = spark.createDataFrame(asked, SCHEMAS["job_requests"])
+        finish(*start_requested_jobs(workspace, requests, feed.stream(), feed.stream()))
+    expected = [(0, "filter", "filter_stream_1", 2, 14), (2, "filter", "filter_stream_0", 3, 21)]
+    assert_rows(summarise_outputs(workspace), expected)
+
+
+def test_a_backlog_comes_in_portions_unless_order_matters(spark, workspace, data_dirs, monkeypatch):
+    monkeypatch.setattr("logweir.sources.tables._BATCH_BYTES_PER_CORE", 1)
+    for in_order, batches in ((False, 2), (True, 1)):
+        logs = stream_table(spark, data_dirs["awkward"], "activity_logs", in_order)
+        query = start_publishing(workspace, logs, f"copy_{batches}")
+        finish(query)
+        assert len(query.recentProgress) == batches
+
+
 def test_odd_names_get_distinct_folders_inside_their_parent():
     names = ["", ".", "..", "../x", "a/b", "a:b", "a*b", "_hidden", "한글", "x" * 500, "plain-1.0"]
     folders = [safe_name(name) for name in names]
