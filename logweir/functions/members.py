@@ -89,7 +89,7 @@ def json_type(member: str) -> str:
 
 
 def text(member: str) -> str:
-    """A string's content, a scalar's spelling (``null`` too), or nothing for a container."""
+    """A string's content, a scalar's spelling (``null`` too), or empty for a container."""
     return f"""CASE WHEN startswith({member}.value, ' ') THEN substring({member}.value, 2)
                     WHEN {member} IS NULL THEN NULL
                     WHEN {member}.value IS NULL THEN 'null'
@@ -163,8 +163,10 @@ def _mark_strings(value: str) -> str:
 
 def _respelled(json: str) -> str:
     """JSON written by Spark, with emoji unescaped and floats at their shortest."""
-    content = "get_json_object(token, '$')"
-    token = f"""IF(startswith(token, '"'), {quote(content)}, {shortest('token')})"""
+    requoted = "btrim(to_json(from_json(concat('[', token, ']'), 'array<string>')), '[]')"
+    token = f"""CASE WHEN contains(token, {_SURROGATE_ESCAPE}) THEN {requoted}
+                     WHEN startswith(token, '"') THEN token
+                     ELSE {shortest('token')} END"""
     tokens = f"transform(regexp_extract_all(written, {_EVERY_TOKEN}, 0), token -> {token})"
     return let(
         "written", json, f"IF({needs_respelling('written')}, array_join({tokens}, ''), written)"

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.sql_text import identifier, literal
@@ -73,8 +73,9 @@ class ExportTable(ABC):
 def spread_cells(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The maps in the column ``cells`` as rows of ``columns`` and :data:`OTHER_FIELDS`."""
     lookups = {f"c{position}": f"cells[{literal(name)}]" for position, name in enumerate(columns)}
-    tally = "".join(f", IF({cell} IS NULL, NULL, '|')" for cell in lookups)
-    placed = f"length(concat_ws(''{tally}))"
+    # Counting the cells that found a column is far cheaper than searching each map for others.
+    found = ", ".join(["false", *(f"{cell} IS NOT NULL" for cell in lookups)])
+    placed = f"size(array_remove(array({found}), false))"
     others = f"map_filter(cells, (name, cell) -> NOT {_is_among('name', columns)})"
     return (
         cells.selectExpr("cells", *(f"{lookup} AS {cell}" for cell, lookup in lookups.items()))
@@ -83,18 +84,6 @@ def spread_cells(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def gather_cells(rows: DataFrame) -> DataFrame:
-    """The reverse of :func:`spread_cells`: each row's non-null cells as a map, sorted by name."""
-    names = [name for name in rows.columns if name != OTHER_FIELDS]
-    pairs = F.array(*(F.struct(F.lit(name), _cell(name).alias("cell")) for name in names))
-    entries = pairs.cast("array<struct<key: string, value: string>>")
-    if OTHER_FIELDS in rows.columns:
-        others = f"map_entries(from_json(ifnull({OTHER_FIELDS}, '{{}}'), 'map<string,string>'))"
-        entries = F.concat(entries, F.expr(others))
-    filled = F.filter(entries, lambda entry: entry["value"].isNotNull())
-    return rows.select(F.map_from_entries(F.sort_array(filled)).alias("cells"))
-
-
 def as_row_json(rows: DataFrame) -> DataFrame:
     """An export table as ``row_json``: each row's non-null cells as JSON, sorted by name.
 
@@ -102,9 +91,13 @@ def as_row_json(rows: DataFrame) -> DataFrame:
     """
     names = sorted(name for name in rows.columns if name != OTHER_FIELDS)
     in_columns = F.to_json(F.struct(*map(identifier, names)), {"ignoreNullFields": "true"})
-    plain = rows.where(F.isnull(OTHER_FIELDS)).select(in_columns.alias("row_json"))
-    overflowing = gather_cells(rows.where(F.isnotnull(OTHER_FIELDS))).select(F.to_json("cells"))
-    return plain.union(overflowing)
+    entries = ", ".join(
+        f"map_entries(from_json({part}, 'map<string,string>'))" for part in ("own", OTHER_FIELDS)
+    )
+    merged = f"to_json(map_from_entries(sort_array(concat({entries}))))"
+    return rows.select(in_columns.alias("own"), OTHER_FIELDS).selectExpr(
+        f"IF({OTHER_FIELDS} IS NULL, own, {merged}) AS row_json"
+    )
 
 
 def folded(name: str) -> str:
@@ -112,9 +105,5 @@ def folded(name: str) -> str:
     return name.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")
 
 
-def _cell(name: str) -> Column:
-    return F.col(identifier(name)).cast("string")
-
-
 def _is_among(name: str, names: Sequence[str]) -> str:
     return f"({name} IN ({', '.join(map(literal, names))}))" if names else "false"

@@ -87,6 +87,14 @@ def test_fields_beyond_the_column_limit_are_kept(spark, workspace, target):
     assert_holds(target, objects)
 
 
+def test_a_producer_that_puts_ids_into_names_fills_the_table_but_loses_nothing(spark, workspace):
+    target = parquet_target(workspace, "t")
+    objects = [{"user": "a", f"id{n}": "x"} for n in range(target.max_columns + 100)]
+    export_loader(workspace, "sink", target).insert(rows_for(spark, objects), 0)
+    assert len(target.columns()) == target.max_columns
+    assert_holds(target, objects)
+
+
 def test_empty_objects_alone_still_make_rows(spark, workspace, target):
     export_loader(workspace, "sink", target).insert(rows_for(spark, [{}, {}]), 0)
     assert_holds(target, [{}, {}])
