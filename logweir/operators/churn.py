@@ -104,6 +104,7 @@ def nightly_backtest(
         .groupBy("day")
         .agg(*(F.count_if(F.col("flip") == flip).alias(flip) for flip in ("new", "lost", "back")))
     )
+    # One row per check is left, so these windows need no partitioning.
     levels = daily.selectExpr(
         "date_from_unix_date(int(day)) AS check_day",
         "sum(new) OVER (ORDER BY day) AS known_users",

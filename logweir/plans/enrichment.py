@@ -56,7 +56,7 @@ def late_profile_repair(spark: SparkSession, data_dir: str, root: str | None = N
     stored.replace(enrich.enrich_asof(logs, updates, "tier"))
     found = enrich.late_profile_corrections(stored.read(), updates, "tier")
     corrections = workspace.save(found, "corrections")
-    stored.replace(enrich.apply_corrections(stored.read(), corrections))
+    stored.replace(enrich.apply_corrections(stored.read(), corrections, "tier"))
     return corrections.select(*MESSAGE)
 
 

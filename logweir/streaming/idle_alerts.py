@@ -17,9 +17,9 @@ from logweir.operators.sessions import (
     SPELL_SCHEMA,
     activity_spans,
     idle_spells,
-    merge_spans,
 )
 from logweir.sinks.keyed_table import DELETED, KeyedTable
+from logweir.streaming.sessions import merge_into_sessions
 from logweir.streaming.state import Clock, wall_clock
 from logweir.workspace import Workspace
 
@@ -47,15 +47,17 @@ def start_idle_alerts(
     stretches = KeyedTable(folder / "stretches", SPAN_SCHEMA, SPAN_KEYS)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            spans = activity_spans(batch, idle_seconds)
+            merge_into_sessions(stretches, batch, spans, idle_seconds, batch_id)
+
         then, now = _clock_readings(folder / "clock", clock, batch_id)
         falls_due = F.col("session_end").between(then - idle_seconds, now - idle_seconds - 1)
-        with cached(activity_spans(batch, idle_seconds)) as spans:
-            users = spans.unionByName(stretches.read(batch_id).where(falls_due)).select("user_key")
-            old = stretches.read(batch_id, matching=users)
-            with cached(merge_spans(old.unionByName(spans), idle_seconds)) as new:
-                known = idle_spells(old, idle_seconds, then)
-                spells.upsert(spells.changes(known, idle_spells(new, idle_seconds, now)), batch_id)
-                stretches.upsert(stretches.changes(old, new), batch_id)
+        due = stretches.read(batch_id).where(falls_due).select("user_key")
+        users = stretches.written_by(batch_id).select("user_key").union(due)
+        known = idle_spells(stretches.read(batch_id, matching=users), idle_seconds, then)
+        current = idle_spells(stretches.read(batch_id + 1, matching=users), idle_seconds, now)
+        spells.upsert(spells.changes(known, current), batch_id)
         alerts = _as_alerts(spells.written_by(batch_id), now)
         workspace.topics.publish(alerts, f"{name}_alerts", batch_id)
 

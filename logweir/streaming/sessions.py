@@ -50,15 +50,20 @@ def start_sessions(
     def revise(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             fresh = batch.join(seen.before(batch_id), list(RECORD_ID), "left_anti")
-            spans = counted_spans(fresh, gap)
-            if table.exists(before=batch_id):
-                earliest = batch.agg(F.min("activity_time")).first()[0]
-                in_reach = F.col("session_end") >= F.lit(earliest).cast("bigint") - gap
-                old = table.read(batch_id, matching=batch.select("user_key")).where(in_reach)
-                changes = table.changes(old, merge_spans(old.unionByName(spans), gap))
-            else:
-                changes = merge_spans(spans, gap)
-            table.upsert(changes, batch_id)
+            merge_into_sessions(table, batch, counted_spans(fresh, gap), gap, batch_id)
             seen.remember(batch, batch_id)
 
     return workspace.start(name, session_records(logs).writeStream.foreachBatch(revise), gap)
+
+
+def merge_into_sessions(
+    table: KeyedTable, activity: DataFrame, spans: DataFrame, gap: int, batch_id: int
+) -> None:
+    """Merge the ``spans`` of a batch of ``activity`` into the stored sessions that they reach."""
+    if not table.exists(before=batch_id):
+        table.upsert(merge_spans(spans, gap), batch_id)
+        return
+    earliest = activity.agg(F.min("activity_time")).first()[0]
+    in_reach = F.col("session_end") >= F.lit(earliest).cast("bigint") - gap
+    old = table.read(batch_id, matching=activity.select("user_key")).where(in_reach)
+    table.upsert(table.changes(old, merge_spans(old.unionByName(spans), gap)), batch_id)
