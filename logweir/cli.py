@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "run":
         _run_plan(args, spark)
         return
-    topics = KafkaTopics(spark, args.kafka) if args.kafka else None
+    topics = KafkaTopics(spark, args.kafka, **args.kafka_options) if args.kafka else None
     finish(*_start(args, Workspace(spark, args.workspace, topics, args.interval)))
 
 
@@ -54,7 +54,7 @@ def _run_plan(args: argparse.Namespace, spark: SparkSession) -> None:
 def _start(args: argparse.Namespace, workspace: Workspace) -> list[StreamingQuery]:
     def stream(topic: str) -> DataFrame:
         if args.kafka:
-            return stream_kafka(workspace.spark, args.kafka, topic)
+            return stream_kafka(workspace.spark, args.kafka, topic, **args.kafka_options)
         in_order = args.command in ("add-field", "requests")
         return stream_topic(workspace.spark, args.data_dir, topic, in_order)
 
@@ -79,8 +79,7 @@ def _target(args: argparse.Namespace, workspace: Workspace) -> ExportTable:
     table = processed_name(args.topic)
     if not args.jdbc_url:
         return parquet_target(workspace, table)
-    options = json.loads(Path(args.jdbc_options).read_text()) if args.jdbc_options else {}
-    return JdbcTable(workspace.spark, args.jdbc_url, table, **options)
+    return JdbcTable(workspace.spark, args.jdbc_url, table, **args.jdbc_options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -96,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     job("requests", "run every job in a Parquet table of requests", "table")
     export = job("export", "load a topic into the table <topic>_processed", "name", "topic")
     export.add_argument("--jdbc-url", help="load into this database instead of the workspace")
-    export.add_argument("--jdbc-options", help="a JSON file of options, such as user and password")
+    _add_options_file(export, "--jdbc-options")
 
     commands.add_parser("plans", help="list the plans")
     run = commands.add_parser("run", help="run a plan over a folder of tables")
@@ -113,6 +112,7 @@ def _job_adder(add_parser: Callable) -> Callable[..., argparse.ArgumentParser]:
     source = shared.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="read topics from the Parquet tables in this folder")
     source.add_argument("--kafka", metavar="SERVERS", help="read and write topics on this cluster")
+    _add_options_file(shared, "--kafka-options")
     shared.add_argument("--workspace", required=True, help="the shared folder for state and output")
     shared.add_argument("--interval", help='keep running, with a batch every "30 seconds", say')
     shared.add_argument("--logs", default="activity_logs", help="the log topic")
@@ -126,3 +126,14 @@ def _job_adder(add_parser: Callable) -> Callable[..., argparse.ArgumentParser]:
         return command
 
     return add
+
+
+def _add_options_file(parser: argparse.ArgumentParser, flag: str) -> None:
+    """Connector options come from a file, which keeps passwords out of the process list."""
+    parser.add_argument(
+        flag,
+        type=lambda path: json.loads(Path(path).read_text()),
+        default={},
+        metavar="FILE",
+        help="a JSON object of options for Spark's connector, such as credentials",
+    )

@@ -15,7 +15,7 @@ from logweir.workspace import Workspace, finish
 def enrich_logs_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the log into ``add_stream_tier``, with the tier each user had at that moment."""
     workspace = Workspace(spark, root)
-    logs = stream_table(spark, data_dir, "activity_logs", in_order=True)
+    logs = stream_table(spark, data_dir, "activity_logs", in_order=True, spread=False)
     updates = stream_table(spark, data_dir, "profile_updates", in_order=True)
     finish(start_enrich(workspace, logs, updates, "tier"))
     return workspace.topics.read("add_stream_tier").select(*MESSAGE)
@@ -34,7 +34,9 @@ def enrich_stream_static_profiles(
 
 def enrich_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the log with the region in each user's latest profile."""
-    enriched = enrich.enrich_snapshot(*_logs_and_profiles(spark, data_dir), "region")
+    logs = read_table(spark, data_dir, "activity_logs")
+    updates = read_table(spark, data_dir, "profile_updates")
+    enriched = enrich.enrich_snapshot(logs, updates, "region")
     return Workspace(spark, root).save(enriched, "enriched_logs").select(*MESSAGE)
 
 
@@ -103,6 +105,6 @@ def profile_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logs_and_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
-        read_table(spark, data_dir, "activity_logs"),
+        read_table(spark, data_dir, "activity_logs", spread=False),
         read_table(spark, data_dir, "profile_updates"),
     )

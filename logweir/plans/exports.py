@@ -143,7 +143,7 @@ def enrich_filter_drop_export(
         with cached(table_rows(gold)) as rows:
             export_loader(workspace, name, target).insert(rows, batch_id)
 
-    logs = stream_table(spark, data_dir, "activity_logs", in_order=True)
+    logs = stream_table(spark, data_dir, "activity_logs", in_order=True, spread=False)
     profiles = stream_table(spark, data_dir, "profile_updates", in_order=True)
     large = filter_field(logs, "amount", ">=", "50")
     finish(start_enriching(workspace, name, large, profiles, ["tier"], export))
@@ -173,4 +173,4 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _service_topics(spark: SparkSession, data_dir: str) -> list[str]:
-    return topic_names(read_table(spark, data_dir, "service_records", to_parse=False))
+    return topic_names(read_table(spark, data_dir, "service_records", spread=False))

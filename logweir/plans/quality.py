@@ -62,7 +62,7 @@ def hot_users_approx(spark: SparkSession, data_dir: str, root: str | None = None
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, redelivered and out-of-order records in every partition of every topic."""
     arrivals = [
-        read_table(spark, data_dir, table, to_parse=False).selectExpr(
+        read_table(spark, data_dir, table, spread=False).selectExpr(
             f"'{table}'", "topic" if table == "service_records" else f"'{table}'", *ARRIVAL_ORDER
         )
         for table in ("activity_logs", "profile_updates", "service_records", "sink_envelopes")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
-def source_options(servers: str, topic: str, **options: str) -> dict[str, str]:
+def source_options(spark: SparkSession, servers: str, topic: str, **options: str) -> dict[str, str]:
     """Reader options for a topic from its earliest record; ``options`` add to or override them."""
     return {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        # Divide partitions by offset, so that the one with a hot key is not left to one task.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         **options,
     }
 
@@ -27,11 +29,11 @@ def as_records(messages: DataFrame) -> DataFrame:
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """A stream of the topic from its earliest record."""
-    reader = spark.readStream.format("kafka").options(**source_options(servers, topic, **options))
-    return as_records(reader.load())
+    chosen = source_options(spark, servers, topic, **options)
+    return as_records(spark.readStream.format("kafka").load(**chosen))
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """All records that the topic retains now."""
-    reader = spark.read.format("kafka").options(**source_options(servers, topic, **options))
-    return as_records(reader.load())
+    chosen = source_options(spark, servers, topic, **options)
+    return as_records(spark.read.format("kafka").load(**chosen))

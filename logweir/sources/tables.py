@@ -34,18 +34,18 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, to_parse: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """The file or folder ``<data_dir>/<name>.parquet``.
 
-    A job that does not parse a topic's values says so with ``to_parse``; see :func:`_spread`.
+    A job that does little parsing before its own first shuffle turns off :func:`_spread`.
     """
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.load(path, "parquet", SCHEMAS.get(name))
-    return _spread(rows, path) if to_parse and "record_value" in rows.columns else rows
+    return _spread(rows, path) if spread and "record_value" in rows.columns else rows
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, in_order: bool = False, to_parse: bool = True
+    spark: SparkSession, data_dir: str, name: str, in_order: bool = False, spread: bool = True
 ) -> DataFrame:
     """The stored topic ``<data_dir>/<name>.parquet`` as a stream from its start.
 
@@ -56,7 +56,7 @@ def stream_table(
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     limit = {} if in_order else {"maxBytesPerTrigger": str(batch_bytes)}
     records = stream_files(spark, path, SCHEMAS.get(name, RECORD_SCHEMA), **limit)
-    return _spread(records, path) if to_parse else records
+    return _spread(records, path) if spread else records
 
 
 def stream_topic(spark: SparkSession, data_dir: str, topic: str, in_order: bool) -> DataFrame:

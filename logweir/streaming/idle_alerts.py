@@ -39,8 +39,8 @@ def start_idle_alerts(
     """Keep :func:`idle_spell_table` current, and publish each change to ``<name>_alerts``.
 
     An alert's ``status`` is ``idle``, ``returned`` or ``withdrawn``. Each batch looks at the users
-    who sent something and at those whose deadline has passed since the batch before. In a workspace
-    with an interval, a heartbeat keeps batches coming even if the whole log is silent.
+    who sent something and at those whose deadline has passed since the batch before. A heartbeat
+    keeps batches coming even if the whole log is silent.
     """
     folder = workspace.job_folder(name)
     spells = idle_spell_table(workspace, name)
@@ -61,12 +61,12 @@ def start_idle_alerts(
         alerts = _as_alerts(spells.written_by(batch_id), now)
         workspace.topics.publish(alerts, f"{name}_alerts", batch_id)
 
+    # The ticks only make every trigger find something new; none of them is let through as a row.
+    ticks = workspace.spark.readStream.format("rate-micro-batch")
+    heartbeat = ticks.load(rowsPerBatch=1, numPartitions=1).where("value < 0").select()
     activity = timely_activity(logs).select("user_key", "activity_time")
-    if workspace.interval:
-        # The ticks only make the source report progress; none of them is let through as a row.
-        ticks = workspace.spark.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
-        activity = activity.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)
-    return workspace.start(name, activity.writeStream.foreachBatch(revise), idle_seconds)
+    beating = activity.unionByName(heartbeat, allowMissingColumns=True)
+    return workspace.start(name, beating.writeStream.foreachBatch(revise), idle_seconds)
 
 
 def _as_alerts(changes: DataFrame, now: int) -> DataFrame:

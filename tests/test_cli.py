@@ -5,6 +5,7 @@ import pytest
 from logweir.cli import main
 from logweir.plans.catalog import all_plans
 from logweir.sinks.export_table import as_row_json
+from logweir.sinks.jdbc_table import JdbcTable
 from logweir.streaming.export import parquet_target
 from tests.model import enrichment, inactivity, transforms
 from tests.model.checks import assert_right
@@ -44,6 +45,14 @@ def test_export_loads_one_of_the_service_topics(run_job, workspace, data_dirs):
     assert_right("export_through_envelopes", data_dirs["sf0.001"], rows)
 
 
+def test_export_to_a_database_takes_its_options_from_a_file(spark, run_job, data_dirs, tmp_path):
+    url, options = "jdbc:derby:memory:command_line", tmp_path / "options.json"
+    options.write_text('{"create": "true"}')
+    run_job(f"export pay payments --jdbc-url {url} --jdbc-options {options}")
+    rows = rows_of(as_row_json(JdbcTable(spark, url, "payments_processed").read()))
+    assert_right("export_through_envelopes", data_dirs["sf0.001"], rows)
+
+
 def test_plans_are_listed_and_run_by_name(spark, data_dirs, tmp_path, capsys):
     main(["plans"])
     listing = capsys.readouterr().out.splitlines()

@@ -53,8 +53,9 @@ def test_the_clock_is_the_wall_clock_by_default(spark, workspace, tmp_path):
 def test_alerts_follow_the_clock_and_late_records(spark, workspace, tmp_path):
     feed = Feed(spark, tmp_path / "logs")
 
-    def alerts_at(now, value):
-        feed.send([record(now, value)])
+    def alerts_at(now, value=None):
+        if value:
+            feed.send([record(now, value)])
         finish(start_idle_alerts(workspace, feed.stream(), 100, clock=lambda: now))
         alerts = workspace.topics.read("idle_spells_alerts")
         new = alerts.where(f"unix_seconds(record_time) = {now}")
@@ -62,7 +63,7 @@ def test_alerts_follow_the_clock_and_late_records(spark, workspace, tmp_path):
 
     assert alerts_at(1000, acted("a", 1000)) == []
     assert alerts_at(1100, "{}") == []
-    assert alerts_at(1101, "{}") == [("a", "idle", 1000)]
+    assert alerts_at(1101) == [("a", "idle", 1000)]
     assert alerts_at(1150, acted("a", 1150)) == [("a", "returned", 1000, 1150)]
     assert alerts_at(1300, acted("a", 1060)) == [("a", "idle", 1150), ("a", "withdrawn", 1000)]
     assert_rows(idle_spell_table(workspace).read(), [("a", 1150, None)])

@@ -18,10 +18,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from logweir.folders import Folder
 from logweir.plans.catalog import all_plans
 from logweir.sinks.batch_table import BatchTable
+from logweir.streaming.export import export_rejects
+from logweir.workspace import Workspace
 from tests.awkward_tables import START
 from tests.model.checks import assert_right
+from tests.model.exports import loads
+from tests.model.quality import fault
 from tests.model.tables import DAY, load
-from tests.support import Feed, rows_of
+from tests.support import Feed, assert_rows, rows_of
 
 STREAMING_PLANS = [
     "run_requested_jobs",
@@ -112,7 +116,7 @@ def interrupted_runs(request, spark, data_dirs, tmp_path_factory):
             for topic, records in topics.items():
                 feeds[topic].send([r for r in reversed(records) if start <= r.second < end])
             result = run_until_done(name, folder)
-        return rows_of(result)
+        return rows_of(result), Workspace(spark, str(folder / "workspace"))
 
     selected = [
         item.callspec.params["name"]
@@ -124,10 +128,25 @@ def interrupted_runs(request, spark, data_dirs, tmp_path_factory):
         patch.setattr(BatchTable, "max_batches", 2)
         pool = ThreadPoolExecutor(4)
         folders = {name: tmp_path_factory.mktemp(name) for name in selected}
-        yield {name: pool.submit(run_in_parts, name, folders[name]) for name in selected}
+        yield {name: pool.submit(run_in_parts, name, folders[name]) for name in folders}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STREAMING_PLANS)
 def test_interruptions_do_not_change_the_result(interrupted_runs, data_dirs, name):
-    assert_right(name, data_dirs["awkward"], interrupted_runs[name].result())
+    rows, _ = interrupted_runs[name].result()
+    assert_right(name, data_dirs["awkward"], rows)
+
+
+@pytest.mark.parametrize("name", ["quarantine_bad_records"])
+def test_the_clean_output_holds_all_other_rows(interrupted_runs, data_dirs, name):
+    _, workspace = interrupted_runs[name].result()
+    clean = [r.message for r in load(data_dirs["awkward"]).logs if not fault(r)]
+    assert_rows(workspace.topics.read("clean_logs").drop("record_time"), clean)
+
+
+@pytest.mark.parametrize("name", ["export_table_job"])
+def test_an_export_keeps_each_reject_once(interrupted_runs, data_dirs, name):
+    _, workspace = interrupted_runs[name].result()
+    refused = [r.message for r in load(data_dirs["awkward"]).logs if not loads(r)]
+    assert_rows(export_rejects(workspace, "logs").read().drop("record_time", "reason"), refused)
