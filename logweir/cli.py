@@ -55,8 +55,8 @@ def _start(args: argparse.Namespace, workspace: Workspace) -> list[StreamingQuer
     def stream(topic: str) -> DataFrame:
         if args.kafka:
             return stream_kafka(workspace.spark, args.kafka, topic, **args.kafka_options)
-        in_order = args.command in ("add-field", "requests")
-        return stream_topic(workspace.spark, args.data_dir, topic, in_order)
+        any_order = args.command not in ("add-field", "requests")
+        return stream_topic(workspace.spark, args.data_dir, topic, any_order)
 
     if args.command == "export":
         return [start_export(workspace, args.name, stream(args.topic), _target(args, workspace))]

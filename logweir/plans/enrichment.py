@@ -15,8 +15,8 @@ from logweir.workspace import Workspace, finish
 def enrich_logs_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the log into ``add_stream_tier``, with the tier each user had at that moment."""
     workspace = Workspace(spark, root)
-    logs = stream_table(spark, data_dir, "activity_logs", in_order=True, spread=False)
-    updates = stream_table(spark, data_dir, "profile_updates", in_order=True)
+    logs = stream_table(spark, data_dir, "activity_logs", spread=False)
+    updates = stream_table(spark, data_dir, "profile_updates")
     finish(start_enrich(workspace, logs, updates, "tier"))
     return workspace.topics.read("add_stream_tier").select(*MESSAGE)
 
@@ -26,7 +26,7 @@ def enrich_stream_static_profiles(
 ) -> DataFrame:
     """Stream the log into ``add_stream_prefs``, with the preferences in a profile snapshot."""
     workspace = Workspace(spark, root)
-    logs = stream_table(spark, data_dir, "activity_logs")
+    logs = stream_table(spark, data_dir, "activity_logs", any_order=True)
     updates = read_table(spark, data_dir, "profile_updates")
     finish(start_enrich_from_snapshot(workspace, logs, updates, "prefs"))
     return workspace.topics.read("add_stream_prefs").select(*MESSAGE)
@@ -87,7 +87,8 @@ def profile_table_upsert(spark: SparkSession, data_dir: str, root: str | None =
     """Merge the profile stream into a table of each user's tier, region and email."""
     workspace = Workspace(spark, root)
     fields = ("tier", "region", "email")
-    finish(start_profile_table(workspace, stream_table(spark, data_dir, "profile_updates"), fields))
+    updates = stream_table(spark, data_dir, "profile_updates", any_order=True)
+    finish(start_profile_table(workspace, updates, fields))
     return current_profiles(workspace, fields)
 
 

@@ -35,7 +35,8 @@ def export_table_job(spark: SparkSession, data_dir: str, root: str | None = None
     """Stream the log into a new SQL table whose columns come from the records' fields."""
     workspace = Workspace(spark, root)
     target = sql_target(workspace, processed_name("activity_logs"))
-    finish(start_export(workspace, "logs", stream_table(spark, data_dir, "activity_logs"), target))
+    logs = stream_table(spark, data_dir, "activity_logs", any_order=True)
+    finish(start_export(workspace, "logs", logs, target))
     return as_row_json(target.read())
 
 
@@ -43,7 +44,7 @@ def export_all_topics(spark: SparkSession, data_dir: str, root: str | None = Non
     """Stream every service topic into a table of its own."""
     workspace = Workspace(spark, root)
     target_named = partial(parquet_target, workspace)
-    records = stream_table(spark, data_dir, "service_records")
+    records = stream_table(spark, data_dir, "service_records", any_order=True)
     finish(start_export_all(workspace, records, target_named))
     names = map(processed_name, _service_topics(spark, data_dir))
     tables = [as_row_json(target_named(name).read()).select(F.lit(name), "*") for name in names]
@@ -81,7 +82,7 @@ def wrap_envelopes_job(spark: SparkSession, data_dir: str, root: str | None = No
     """Stream each service topic into ``<topic>_processed``, with a schema around each record."""
     workspace = Workspace(spark, root)
     topics = _service_topics(spark, data_dir)
-    records = stream_table(spark, data_dir, "service_records")
+    records = stream_table(spark, data_dir, "service_records", any_order=True)
     finish(start_wrap_envelopes(workspace, records, topics))
     names = map(processed_name, topics)
     outputs = [workspace.topics.read(name).select(F.lit(name), "*") for name in names]
@@ -93,7 +94,7 @@ def load_envelopes_job(spark: SparkSession, data_dir: str, root: str | None = No
     """Stream the payloads of the valid mail envelopes into a new SQL table."""
     workspace = Workspace(spark, root)
     target = sql_target(workspace, "mail_deliveries")
-    envelopes = stream_table(spark, data_dir, "sink_envelopes")
+    envelopes = stream_table(spark, data_dir, "sink_envelopes", any_order=True)
     finish(start_envelope_load(workspace, "mail", envelopes, target))
     return as_row_json(target.read())
 
@@ -106,7 +107,7 @@ def export_through_envelopes(
     This is the way for loaders that run elsewhere. The table equals that of a direct export.
     """
     workspace, name = Workspace(spark, root), processed_name("payments")
-    records = stream_table(spark, data_dir, "service_records")
+    records = stream_table(spark, data_dir, "service_records", any_order=True)
     finish(start_wrap_envelopes(workspace, records, ["payments"]))
     target = parquet_target(workspace, name)
     finish(start_envelope_load(workspace, "payments", workspace.topics.stream(name), target))
@@ -143,8 +144,8 @@ def enrich_filter_drop_export(
         with cached(table_rows(gold)) as rows:
             export_loader(workspace, name, target).insert(rows, batch_id)
 
-    logs = stream_table(spark, data_dir, "activity_logs", in_order=True, spread=False)
-    profiles = stream_table(spark, data_dir, "profile_updates", in_order=True)
+    logs = stream_table(spark, data_dir, "activity_logs", spread=False)
+    profiles = stream_table(spark, data_dir, "profile_updates")
     large = filter_field(logs, "amount", ">=", "50")
     finish(start_enriching(workspace, name, large, profiles, ["tier"], export))
     return as_row_json(target.read())

@@ -26,7 +26,7 @@ from logweir.workspace import Workspace, finish
 def inactive_users_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream reports of users idle for over a week, and return those that stand at the end."""
     workspace = Workspace(spark, root)
-    logs = stream_table(spark, data_dir, "activity_logs")
+    logs = stream_table(spark, data_dir, "activity_logs", any_order=True)
     finish(start_inactive_users(workspace, logs, IDLE_SECONDS, period_end))
     return standing_reports(workspace, output_name("inactivity", IDLE_SECONDS))
 
@@ -34,7 +34,8 @@ def inactive_users_job(spark: SparkSession, data_dir: str, root: str | None = No
 def last_activity_by_user(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a table of every user's last activity current from the log stream."""
     workspace = Workspace(spark, root)
-    finish(start_last_activity(workspace, stream_table(spark, data_dir, "activity_logs")))
+    logs = stream_table(spark, data_dir, "activity_logs", any_order=True)
+    finish(start_last_activity(workspace, logs))
     return last_activity_table(workspace).read()
 
 
@@ -43,7 +44,7 @@ def last_activity_changelog(
 ) -> DataFrame:
     """Stream every change of a user's last activity, from which the state can be rebuilt."""
     workspace = Workspace(spark, root)
-    logs = stream_table(spark, data_dir, "activity_logs", in_order=True)
+    logs = stream_table(spark, data_dir, "activity_logs")
     finish(start_activity_changelog(workspace, logs))
     return changelog_table(workspace).read()
 
@@ -61,7 +62,7 @@ def last_activity_merge(spark: SparkSession, data_dir: str, root: str | None = N
 def idle_spell_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream one alert per absence of over three days, with the time the user came back."""
     workspace = Workspace(spark, root)
-    logs = stream_table(spark, data_dir, "activity_logs", in_order=True)
+    logs = stream_table(spark, data_dir, "activity_logs")
     finish(start_idle_alerts(workspace, logs, 3 * DAY, period_end))
     return idle_spell_table(workspace).read()
 

@@ -19,7 +19,8 @@ def quarantine_bad_records(
 ) -> DataFrame:
     """Split the log stream into clean rows and a quarantine, and return the quarantine."""
     workspace = Workspace(spark, root)
-    finish(monitoring.start_quarantine(workspace, stream_table(spark, data_dir, "activity_logs")))
+    logs = stream_table(spark, data_dir, "activity_logs", any_order=True)
+    finish(monitoring.start_quarantine(workspace, logs))
     return monitoring.quarantine_table(workspace).read().select(*MESSAGE, "reason")
 
 
@@ -38,7 +39,7 @@ def salvage_rejected_records(
 def drop_resent_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the log without repeats, and without copies that were resent within an hour."""
     workspace = Workspace(spark, root)
-    logs = stream_table(spark, data_dir, "activity_logs", in_order=True)
+    logs = stream_table(spark, data_dir, "activity_logs")
     finish(monitoring.start_drop_resent(workspace, logs))
     return workspace.topics.read("distinct_logs").select(*MESSAGE)
 
@@ -46,7 +47,7 @@ def drop_resent_records(spark: SparkSession, data_dir: str, root: str | None = N
 def hourly_stream_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly counts of the log stream's rows: all, unreadable, anonymous, late and future."""
     workspace = Workspace(spark, root)
-    logs = stream_table(spark, data_dir, "activity_logs")
+    logs = stream_table(spark, data_dir, "activity_logs", any_order=True)
     finish(monitoring.start_hourly_health(workspace, logs))
     return monitoring.health_table(workspace).read()
 
@@ -54,7 +55,7 @@ def hourly_stream_health(spark: SparkSession, data_dir: str, root: str | None =
 def hot_users_approx(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The users with 1% or more of the log stream, counted to within 0.1% of its rows."""
     workspace, capacity = Workspace(spark, root), 1000
-    logs = stream_table(spark, data_dir, "activity_logs")
+    logs = stream_table(spark, data_dir, "activity_logs", any_order=True)
     finish(monitoring.start_frequent_users(workspace, logs, capacity))
     return hot_users(monitoring.frequent_user_table(workspace).read(), 0.01, capacity)
 

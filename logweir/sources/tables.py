@@ -45,25 +45,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, in_order: bool = False, spread: bool = True
+    spark: SparkSession, data_dir: str, name: str, any_order: bool = False, spread: bool = True
 ) -> DataFrame:
     """The stored topic ``<data_dir>/<name>.parquet`` as a stream from its start.
 
-    A backlog comes in micro-batches that fit the cluster. Files are in no particular order, though,
-    so a job that needs its batches ``in_order`` of arrival gets all unread files as one.
+    Files are in no particular order, so by default all unread ones make up one micro-batch. A job
+    that can take records in ``any_order`` gets a backlog in portions that fit the cluster instead.
     """
     path = f"{data_dir}/{name}.parquet"
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    limit = {} if in_order else {"maxBytesPerTrigger": str(batch_bytes)}
+    limit = {"maxBytesPerTrigger": str(batch_bytes)} if any_order else {}
     records = stream_files(spark, path, SCHEMAS.get(name, RECORD_SCHEMA), **limit)
     return _spread(records, path) if spread else records
 
 
-def stream_topic(spark: SparkSession, data_dir: str, topic: str, in_order: bool) -> DataFrame:
+def stream_topic(spark: SparkSession, data_dir: str, topic: str, any_order: bool) -> DataFrame:
     """A stored topic as a stream: the table of its name, or its part of ``service_records``."""
     if Folder(spark, f"{data_dir}/{topic}.parquet").exists():
-        return stream_table(spark, data_dir, topic, in_order)
-    return stream_table(spark, data_dir, "service_records", in_order).where(F.col("topic") == topic)
+        return stream_table(spark, data_dir, topic, any_order)
+    records = stream_table(spark, data_dir, "service_records", any_order)
+    return records.where(F.col("topic") == topic)
 
 
 def topic_names(records: DataFrame) -> list[str]:

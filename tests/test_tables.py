@@ -119,8 +119,8 @@ def test_a_later_request_starts_from_the_beginning_and_a_repeated_one_not_at_all
 
 def test_a_backlog_comes_in_portions_unless_order_matters(spark, workspace, data_dirs, monkeypatch):
     monkeypatch.setattr("logweir.sources.tables._BATCH_BYTES_PER_CORE", 1)
-    for in_order, batches in ((False, 2), (True, 1)):
-        logs = stream_table(spark, data_dirs["awkward"], "activity_logs", in_order)
+    for any_order, batches in ((True, 2), (False, 1)):
+        logs = stream_table(spark, data_dirs["awkward"], "activity_logs", any_order)
         query = start_publishing(workspace, logs, f"copy_{batches}")
         finish(query)
         assert len(query.recentProgress) == batches
