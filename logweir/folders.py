@@ -2,6 +2,7 @@
 
 import copy
 import hashlib
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -102,3 +103,17 @@ class Folder:
 
     def _location(self) -> JavaObject:
         return self._path_class(self.path)
+
+
+def new_shared_folder(spark: SparkSession) -> Folder:
+    """An unused path below ``spark.checkpoint.dir``, which every executor can reach.
+
+    A session that runs on one machine may name that folder in ``LOGWEIR_LOCAL_DIR`` instead.
+    """
+    context = spark.sparkContext
+    parent = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not parent and context.master.partition("[")[0] == "local":
+        parent = os.environ.get("LOGWEIR_LOCAL_DIR")
+    if not parent:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return Folder(spark, parent) / f"logweir-{uuid.uuid4().hex}"

@@ -1,51 +1,14 @@
 """Accounts that are connected through shared devices, judged as one person."""
 
-from collections.abc import Callable
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.fields import UNKNOWN_USER, string
+from logweir.operators.components import Save, connected_components
 from logweir.operators.inactivity import is_idle, last_activity_of
 from logweir.operators.lookup import look_up
 from logweir.operators.records import with_activity
 
-# Writes rows to shared storage under a name and returns them as read back, like ``Workspace.save``.
-Save = Callable[[DataFrame, str], DataFrame]
-
-
-def connected_components(links: DataFrame, save: Save) -> DataFrame:
-    """Give each ``node`` of the undirected links ``(a, b)`` a label, ``component``.
-
-    Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each step every node moves to whichever of itself and its neighbours has
-    the least hash. The graph shrinks by a constant factor on average, so chains of any length take
-    logarithmically many steps. A hub costs only an aggregation and joins that adaptive execution
-    splits. Each step is saved, which cuts the lineage and outlives any executor.
-    """
-    moves = []
-    for step in count():
-        pairs = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        least = ", ".join(
-            f"named_struct('rank', xxhash64({step}, {end}), 'node', {end})"
-            for end in ("node", "other")
-        )
-        move = pairs.groupBy("node").agg(F.expr(f"min(least({least})).node AS component"))
-        moves.append(save(move, f"contraction_moves_{step}"))
-        links = save(_contract(links, moves[-1]), f"contraction_links_{step}")
-        if links.isEmpty():
-            break
-
-    # A node that drops out of the graph names its component; it can belong to no other one.
-    labels = moves.pop()
-    for move in reversed(moves):
-        later = labels.toDF("component", "final")
-        labels = move.join(later, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
-    return labels
-
 
 def linked_inactivity(logs: DataFrame, idle_seconds: int, now: int, save: Save) -> DataFrame:
     """Each named user with the key, size, last activity and verdict of their group.
@@ -78,9 +41,3 @@ def linked_inactivity(logs: DataFrame, idle_seconds: int, now: int, save: Save)
     )
     judged = groups.withColumn("group_inactive", is_idle(idle_seconds, now, "group_last_activity"))
     return look_up(members, judged, "component").drop("component", "last_activity")
-
-
-def _contract(links: DataFrame, move: DataFrame) -> DataFrame:
-    """The distinct links that are left between different nodes once all nodes have moved."""
-    moved = links.join(move.toDF("a", "x"), "a").join(move.toDF("b", "y"), "b")
-    return moved.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()

@@ -1,13 +1,11 @@
 """The shared folder in which jobs keep their outputs, tables, state and checkpoints."""
 
-import tempfile
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logweir.folders import Folder, digest, safe_name
+from logweir.folders import Folder, digest, new_shared_folder, safe_name
 from logweir.sinks.batch_table import BatchTable
 from logweir.sinks.topics import FolderTopics, Topics
 
@@ -29,7 +27,7 @@ class Workspace:
         interval: str | None = None,
     ):
         self.spark = spark
-        self.root = Folder(spark, root or f"{_shared_folder(spark)}/logweir-{uuid.uuid4().hex}")
+        self.root = Folder(spark, root) if root else new_shared_folder(spark)
         self.topics = topics or FolderTopics(self.root / "topics")
         self.interval = interval
 
@@ -79,14 +77,3 @@ def finish(*queries: StreamingQuery) -> None:
         for query in queries:
             if query.isActive:
                 query.stop()
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="logweir-"))
-    return context.getCheckpointDir()

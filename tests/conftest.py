@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # Far from UTC and with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -36,7 +37,9 @@ def workspace(spark, tmp_path):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Folders of tables by name: the given ones, and two that the tests build."""
-    root = os.environ["TEST_DATA_DIR"]
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     given = {name: f"{root}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
     return {
         **given,

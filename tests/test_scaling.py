@@ -12,7 +12,7 @@ from logweir.operators import asof, audience, filters, projection, typed
 from logweir.operators.enrich import enrich_snapshot
 from logweir.operators.envelopes import wrap_envelopes
 from logweir.operators.inactivity import last_activity
-from logweir.operators.linked_accounts import connected_components
+from logweir.operators.components import connected_components
 from logweir.operators.ordering import with_position
 from logweir.operators.records import repeated, timely_activity
 from logweir.operators.salvage import salvage
