@@ -5,11 +5,12 @@ rolling hash over the turns finds every conversation that is a prefix of another
 keeps the maximal ones. Only built-in functions are used, and texts are shuffled once.
 
 Turns are rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. They are
-read in the order of their numbers, which may start anywhere and have gaps. Null numbers come last,
-turns with the same number are ordered by their digest, and repeated rows count once. A null role
-is ``unknown`` and a null text is empty. A row with a null ``conv_id`` is in no conversation.
+read in the order of their numbers, which may start anywhere and have gaps. Turns with the same
+number are ordered by their digest, and repeated rows count once. A null role is ``unknown`` and a
+null text is empty. A row with a null ``conv_id`` is in no conversation.
 
 Work is divided into *parts* of ``part_turns`` turn numbers, so no task holds a whole endless chat.
+Turns without a number come last in the part of number 0.
 """
 
 import re
@@ -65,11 +66,11 @@ def format_chats(
 
 def _normalize(turns: DataFrame, part_turns: int) -> DataFrame:
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
+    turn = F.col("turn").cast("bigint")
     return turns.where("conv_id IS NOT NULL").select(
         "conv_id",
-        F.call_function("div", turn, F.lit(part_turns)).alias("part"),
-        turn.alias("turn"),
+        F.call_function("div", F.coalesce(turn, F.lit(0)), F.lit(part_turns)).alias("part"),
+        F.coalesce(turn, F.lit(2**63 - 1)).alias("turn"),
         F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
         role.alias("role"),
         text.alias("text"),

@@ -1,12 +1,12 @@
 WITH turns AS (
-    SELECT DISTINCT conv_id, coalesce(turn, 9223372036854775807) AS turn,
+    SELECT DISTINCT conv_id, turn,
            coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
     FROM conversations
     WHERE conv_id IS NOT NULL
 ),
 digests AS (SELECT *, sha256(concat_ws(':', length(role), role, text)) AS digest FROM turns),
 wholes AS (
-    SELECT conv_id, string_agg(digest, '' ORDER BY turn, digest) AS whole
+    SELECT conv_id, string_agg(digest, '' ORDER BY turn NULLS LAST, digest) AS whole
     FROM digests GROUP BY conv_id
 ),
 maximal AS (
@@ -18,7 +18,7 @@ maximal AS (
 ),
 pieces AS (
     SELECT conv_id, role, turn, digest,
-           dense_rank() OVER (PARTITION BY conv_id ORDER BY turn // 4096) - 1 AS part,
+           dense_rank() OVER (PARTITION BY conv_id ORDER BY coalesce(turn, 0) // 4096) - 1 AS part,
            '<|im_start|>' || regexp_replace(role, '<(\|im_(start|end)\|>)', '<' || chr(8203) || '\1', 'g')
                || chr(10) AS head,
            regexp_replace(text, '<(\|im_(start|end)\|>)', '<' || chr(8203) || '\1', 'g')
@@ -27,7 +27,7 @@ pieces AS (
 ),
 placed AS (
     SELECT *, (sum(length(head || body))
-               OVER (PARTITION BY conv_id, part ORDER BY turn, digest))::BIGINT AS stop
+               OVER (PARTITION BY conv_id, part ORDER BY turn NULLS LAST, digest))::BIGINT AS stop
     FROM pieces
 )
 SELECT conv_id, part::INTEGER AS part, count(*) AS n_turns,
