@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions import members
 from logweir.functions.fields import with_fields
-from logweir.functions.patterns import SPACE, STRING, WORD, balanced
+from logweir.functions.patterns import SPACE, STRING, WORD
 from logweir.functions.sql_text import let, literal
 
 _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
@@ -33,9 +33,11 @@ _JSON_WORDS = {
 }
 
 # A number or word is whole only if something follows it; the cut may have taken its last digits.
-_WHOLE_VALUE = rf"(?:{STRING}|[\[{{]{balanced(depth=8)}[\]}}]|{WORD}(?=[ \t\r\n,]))"
-_WHOLE_MEMBER = rf"{SPACE}{STRING}{SPACE}:{SPACE}{_WHOLE_VALUE}"
-_WHOLE_MEMBERS = literal(rf"^{SPACE}\{{{_WHOLE_MEMBER}(?:{SPACE},{_WHOLE_MEMBER})*+")
+_VALUE_START = rf"(?:{STRING}|[\[{{]|{WORD}(?=[ \t\r\n,]))"
+_MEMBER_START = rf"(?:^{SPACE}\{{|{SPACE},){SPACE}{STRING}{SPACE}:{SPACE}{_VALUE_START}"
+# A member up to the end of a scalar or the start of a container, a string, or any other stretch.
+_STRUCTURE_TOKEN = literal(rf"""(?s){_MEMBER_START}|{STRING}|".*+|[^"\[\]{{}},]++|.""")
+_STARTS_MEMBER = literal(rf'^{SPACE}[{{,]{SPACE}"')
 
 
 def salvage(records: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def salvage(records: DataFrame) -> DataFrame:
     """
     value = "record_value"
     quoting = f"IF({value} RLIKE {_OPENS_SINGLE_QUOTED}, 'single_quoted', 'loose_syntax')"
-    complete_part = f"concat(regexp_extract(strict, {_WHOLE_MEMBERS}, 0), '}}')"
+    complete_part = f"concat(left(strict, {_length_of_whole_members('strict')}), '}}')"
     mended = let(
         "strict",
         _in_strict_syntax(value),
@@ -84,6 +86,25 @@ def _attempt(recovery: str, candidates: str) -> str:
     return f"named_struct('recovery', {recovery}, 'objects', {objects})"
 
 
+def _length_of_whole_members(text: str) -> str:
+    """Where the last complete member of an object ends, found by counting brackets.
+
+    The depth is 0 between members, and null from the first thing there that is no member.
+    """
+    deeper = """CASE WHEN startswith(token, '"') THEN 0
+                     WHEN right(token, 1) IN ('[', '{') THEN 1
+                     WHEN token IN (']', '}') THEN -1 ELSE 0 END"""
+    depth = f"IF(seen.depth = 0 AND token NOT RLIKE {_STARTS_MEMBER}, NULL, seen.depth + {deeper})"
+    return f"""aggregate(
+        regexp_extract_all({text}, {_STRUCTURE_TOKEN}, 0),
+        named_struct('depth', 0, 'length', 0, 'whole', 0),
+        (seen, token) -> named_struct(
+            'depth', {depth},
+            'length', seen.length + length(token),
+            'whole', IF(seen.depth = 0, seen.length, seen.whole)),
+        seen -> IF(seen.depth = 0, seen.length, seen.whole))"""
+
+
 def _in_strict_syntax(value: str) -> str:
     """The text with each loose token spelt as JSON wants it. Strings' contents are not touched."""
     words = " ".join(

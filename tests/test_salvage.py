@@ -49,6 +49,12 @@ def test_a_cut_anywhere_keeps_exactly_the_complete_fields(spark):
         assert result == (("cut_off", complete) if complete else ("unrecoverable", text[:length]))
 
 
+def test_complete_fields_are_kept_however_deeply_they_nest(spark):
+    complete = {"deep": json.loads('[{"a]": ' * 50 + '"}"' + ', "b": [1, 2]}]' * 50), "user": "a"}
+    cut_off = json.dumps(complete)[:-1] + ', "rest": [{"x": 1, "y": "[{'
+    assert salvaged(spark, [cut_off]) == [("cut_off", complete)]
+
+
 def test_every_object_of_an_array_becomes_a_record(spark):
     found = salvaged(spark, ['[{"n": 1}, 2, null, {"n": 3}]'])
     assert found == [("array_wrapped", {"n": 1}), ("array_wrapped", {"n": 3})]
