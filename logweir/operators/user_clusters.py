@@ -11,11 +11,6 @@ from logweir.operators.records import timely_activity, without_repeats
 
 MEASURES = ("record_count", "active_days", "idle_seconds")
 
-# Training merges points that share a cell of this width, in standard deviations.
-_CELL_WIDTH = 0.05
-# The cells are few, and more tasks would only slow down each of the many short iterations.
-_TRAINING_TASKS = 2
-
 
 def activity_measures(logs: DataFrame, now: int) -> DataFrame:
     """Each user's :data:`MEASURES` over their timely records, repeats once."""
@@ -31,8 +26,8 @@ def cluster_users(users: DataFrame, clusters: int = 4, restarts: int = 3) -> Dat
     """Add ``cluster`` by k-means on the standardised logarithms of the :data:`MEASURES`.
 
     ``users`` is read three times, so it should be a stored table. The iterations run on the
-    weighted cells of a fine grid, whose number does not grow with the users. The best of several
-    ``restarts`` wins, because k-means can settle in a poor local optimum.
+    distinct points, each weighted by its users. The best of several ``restarts`` wins, because
+    k-means can settle in a poor local optimum.
     """
     moments = users.selectExpr(
         *(f"array(avg(log1p({name})), stddev_pop(log1p({name})))" for name in MEASURES)
@@ -44,20 +39,18 @@ def cluster_users(users: DataFrame, clusters: int = 4, restarts: int = 3) -> Dat
     if not any(deviation for _, deviation in moments):
         return users.withColumn("cluster", F.lit(0))
 
-    cells = users.groupBy(F.array(*(F.floor(axis / _CELL_WIDTH) for axis in axes))).agg(
-        array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("users")
-    )
-    model = _best_model(cells.repartition(_TRAINING_TASKS), clusters, restarts)
-    points = users.withColumn("features", array_to_vector(F.array(*axes)))
-    return model.transform(points).drop("features")
+    features = array_to_vector(F.array(*axes))
+    distinct = users.groupBy(*MEASURES).agg(F.count("*").alias("users"))
+    model = _best_model(distinct.select(features.alias("features"), "users"), clusters, restarts)
+    return model.transform(users.withColumn("features", features)).drop("features")
 
 
-def _best_model(cells: DataFrame, clusters: int, restarts: int) -> KMeansModel:
+def _best_model(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         # The block solver fails if there are fewer distinct points than clusters.
         settings = {"k": clusters, "seed": seed, "maxIter": 50, "tol": 0.01, "solver": "row"}
-        return KMeans(weightCol="users", predictionCol="cluster", **settings).fit(cells)
+        return KMeans(weightCol="users", predictionCol="cluster", **settings).fit(points)
 
-    with cached(cells):
-        models = concurrently(cells.sparkSession, fit, range(restarts))
+    with cached(points):
+        models = concurrently(points.sparkSession, fit, range(restarts))
     return min(models, key=lambda model: model.summary.trainingCost)
