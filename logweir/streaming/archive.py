@@ -13,7 +13,9 @@ ARCHIVE_SCHEMA = f"{RECORD_SCHEMA}, arrival_day date"
 def start_archive(workspace: Workspace, records: DataFrame, name: str) -> StreamingQuery:
     """Append every row of a stream, untouched, to the archive ``name``."""
     dated = records.select(*RECORD_COLUMNS, utc_day(ARRIVAL_SECOND).alias("arrival_day"))
-    writer = dated.writeStream.format("parquet").partitionBy("arrival_day")
+    # Otherwise every task would write a file for every day. Large days are split among tasks.
+    by_day = dated.hint("rebalance", "arrival_day")
+    writer = by_day.writeStream.format("parquet").partitionBy("arrival_day")
     return workspace.start(name, writer.option("path", workspace.table_folder(name).path))
 
 
