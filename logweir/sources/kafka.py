@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_BATCH_RECORDS_PER_CORE = 2_000_000
+
 
 def source_options(spark: SparkSession, servers: str, topic: str, **options: str) -> dict[str, str]:
     """Reader options for a topic from its earliest record; ``options`` add to or override them."""
@@ -28,8 +30,13 @@ def as_records(messages: DataFrame) -> DataFrame:
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """A stream of the topic from its earliest record."""
-    chosen = source_options(spark, servers, topic, **options)
+    """A stream of the topic from its earliest record, in portions that fit the cluster.
+
+    Portions advance all partitions by the same share, not to the same time. A job that needs
+    strict arrival order across a backlog should raise ``maxOffsetsPerTrigger`` above its size.
+    """
+    portion = str(spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE)
+    chosen = {"maxOffsetsPerTrigger": portion} | source_options(spark, servers, topic, **options)
     return as_records(spark.readStream.format("kafka").load(**chosen))
 
 
