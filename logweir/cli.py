@@ -1,13 +1,15 @@
-"""The command line: start a streaming job, or run a plan over stored tables."""
+"""The command line: start a streaming job, manage exports, or run a plan over stored tables."""
 
 import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from contextlib import closing
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from logweir.operators.envelopes import processed_name
 from logweir.plans.catalog import all_plans
@@ -18,11 +20,12 @@ from logweir.sinks.topics import KafkaTopics
 from logweir.sources.kafka import stream_kafka
 from logweir.sources.tables import stream_topic
 from logweir.streaming.enrich import start_enrich
-from logweir.streaming.export import parquet_target, start_export
+from logweir.streaming.export import parquet_target, start_envelope_load
 from logweir.streaming.inactivity import start_inactive_users
-from logweir.streaming.requested_jobs import start_requested_jobs
+from logweir.streaming.named_sinks import NamedSinks
+from logweir.streaming.requested_jobs import follow_requests
 from logweir.streaming.state import wall_clock
-from logweir.streaming.transforms import start_drop_field, start_filter
+from logweir.streaming.transforms import start_drop_field, start_filter, start_wrap_envelopes
 from logweir.workspace import Workspace, finish
 
 
@@ -36,9 +39,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     if args.command == "run":
         _run_plan(args, spark)
-        return
-    topics = KafkaTopics(spark, args.kafka, **args.kafka_options) if args.kafka else None
-    finish(*_start(args, Workspace(spark, args.workspace, topics, args.interval)))
+    elif args.command == "sinks":
+        for sink in NamedSinks(Workspace(spark, args.workspace)).sinks():
+            print(sink.name, sink.topic, "running" if sink.running else "stopped", sep="\t")
+    elif args.command == "stop-sink":
+        if not NamedSinks(Workspace(spark, args.workspace)).stop(args.name):
+            raise SystemExit(f"no sink called {args.name} is running")
+    else:
+        topics = KafkaTopics(spark, args.kafka, **args.kafka_options) if args.kafka else None
+        _run_job(args, Workspace(spark, args.workspace, topics, args.interval))
 
 
 def _run_plan(args: argparse.Namespace, spark: SparkSession) -> None:
@@ -51,32 +60,56 @@ def _run_plan(args: argparse.Namespace, spark: SparkSession) -> None:
         result.show(truncate=80)
 
 
-def _start(args: argparse.Namespace, workspace: Workspace) -> list[StreamingQuery]:
-    def stream(topic: str) -> DataFrame:
-        if args.kafka:
-            return stream_kafka(workspace.spark, args.kafka, topic, **args.kafka_options)
-        any_order = args.command not in ("add-field", "requests")
-        return stream_topic(workspace.spark, args.data_dir, topic, any_order)
-
-    if args.command == "export":
-        return [start_export(workspace, args.name, stream(args.topic), _target(args, workspace))]
-    logs = stream(args.logs)
+def _run_job(args: argparse.Namespace, workspace: Workspace) -> None:
+    stream = partial(_stream, args, workspace.spark)
     clock = wall_clock if args.now is None else lambda: args.now
-    if args.command == "add-field":
-        return [start_enrich(workspace, logs, stream(args.profiles), args.field)]
-    if args.command == "drop-field":
-        return [start_drop_field(workspace, logs, args.field)]
-    if args.command == "filter":
-        rule = args.field, args.comparison, args.operand
-        return [start_filter(workspace, logs, *rule, output=args.output, strict=True)]
-    if args.command == "inactive-users":
-        return [start_inactive_users(workspace, logs, args.idle_seconds, clock)]
-    requests = workspace.spark.read.parquet(args.table)
-    return start_requested_jobs(workspace, requests, logs, stream(args.profiles), clock)
-
-
-def _target(args: argparse.Namespace, workspace: Workspace) -> ExportTable:
-    table = processed_name(args.topic)
+    match args.command:
+        case "add-field":
+            finish(start_enrich(workspace, stream(args.logs), stream(args.profiles), args.field))
+        case "drop-field":
+            finish(start_drop_field(workspace, stream(args.logs), args.field))
+        case "filter":
+            rule = args.field, args.comparison, args.operand
+            finish(start_filter(workspace, stream(args.logs), *rule, args.output, strict=True))
+        case "inactive-users":
+            finish(start_inactive_users(workspace, stream(args.logs), args.idle_seconds, clock))
+        case "requests":
+            requests = partial(workspace.spark.read.parquet, args.table)
+            follow_requests(workspace, requests, stream(args.logs), stream(args.profiles), clock)
+        case "wrap-envelopes":
+            records = stream(args.topic).withColumn("topic", F.lit(args.topic))
+            finish(start_wrap_envelopes(workspace, records, [args.topic], f"wrap_{args.topic}"))
+        case "load-envelopes":
+            envelopes = (workspace.topics.stream if args.published else stream)(args.topic)
+            target = _target(args, workspace, args.table or args.topic)
+            finish(start_envelope_load(workspace, args.name, envelopes, target))
+        case "export" | "resume-sinks":
+            _run_sinks(args, workspace)
+
+
+def _run_sinks(args: argparse.Namespace, workspace: Workspace) -> None:
+    def target_for(sink_name: str, topic: str) -> ExportTable:
+        return _target(args, workspace, processed_name(topic))
+
+    open_topic = partial(_stream, args, workspace.spark)
+    with closing(NamedSinks(workspace, open_topic, target_for)) as sinks:
+        if args.command == "resume-sinks":
+            sinks.resume()
+        elif not sinks.start(args.name, args.topic):
+            running = {(sink.name, sink.topic) for sink in sinks.sinks() if sink.running}
+            if (args.name, args.topic) not in running:
+                raise SystemExit(f"{args.name} is running on another topic; stop it first")
+            sinks.resume(args.name)
+        sinks.supervise()
+
+
+def _stream(args: argparse.Namespace, spark: SparkSession, topic: str) -> DataFrame:
+    if args.kafka:
+        return stream_kafka(spark, args.kafka, topic, **args.kafka_options)
+    return stream_topic(spark, args.data_dir, topic, any_order=True)
+
+
+def _target(args: argparse.Namespace, workspace: Workspace, table: str) -> ExportTable:
     if not args.jdbc_url:
         return parquet_target(workspace, table)
     return JdbcTable(workspace.spark, args.jdbc_url, table, **args.jdbc_options)
@@ -93,9 +126,21 @@ def _parser() -> argparse.ArgumentParser:
     keep.add_argument("--output", help="the output's name, if not filter_stream_<operand>")
     job("inactive-users", "report idle users").add_argument("idle_seconds", type=int)
     job("requests", "run every job in a Parquet table of requests", "table")
+    job("wrap-envelopes", "publish a topic with schemas as <topic>_processed", "topic")
+    load = job("load-envelopes", "load a topic of envelopes into a table", "name", "topic")
+    load.add_argument("--table", help="the table's name, if not the topic's")
+    load.add_argument("--published", action="store_true", help="the topic is in the workspace")
     export = job("export", "load a topic into the table <topic>_processed", "name", "topic")
-    export.add_argument("--jdbc-url", help="load into this database instead of the workspace")
-    _add_options_file(export, "--jdbc-options")
+    resume = job("resume-sinks", "run all exports that were started and not stopped")
+    for command in (load, export, resume):
+        command.add_argument("--jdbc-url", help="load into this database instead of the workspace")
+        _add_options_file(command, "--jdbc-options")
+
+    listing = commands.add_parser("sinks", help="list the exports of a workspace")
+    stop = commands.add_parser("stop-sink", help="stop an export, wherever it runs; its rows stay")
+    stop.add_argument("name")
+    for command in (listing, stop):
+        command.add_argument("--workspace", required=True)
 
     commands.add_parser("plans", help="list the plans")
     run = commands.add_parser("run", help="run a plan over a folder of tables")

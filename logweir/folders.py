@@ -2,6 +2,7 @@
 
 import copy
 import hashlib
+import json
 import os
 import re
 import uuid
@@ -11,6 +12,9 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Where superseded files of earlier runs go. Readers skip it, and its owner may empty it.
+RETIRED = "_retired"
+
 
 def safe_name(name: str) -> str:
     """``name`` if it can name a folder and a topic; else a readable stand-in of its own."""
@@ -36,6 +40,8 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._location().getFileSystem(spark._jsc.hadoopConfiguration())
+        # What was put in place through this object or the paths derived from it.
+        self._made: set[str] = set()
 
     def __truediv__(self, name: str) -> "Folder":
         child = copy.copy(self)
@@ -48,32 +54,40 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location())
 
-    def file_size(self) -> int:
-        return self._files.getFileStatus(self._location()).getLen()
-
     def create(self) -> None:
         self._files.mkdirs(self._location())
 
+    def names(self) -> list[str]:
+        """The entries of this folder; none if it does not exist."""
+        entries = self._files.listStatus(self._location()) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
     def partitions(self, column: str) -> list[int]:
         """The numbers of the entries that are named ``column=number``, in ascending order."""
-        entries = self._files.listStatus(self._location()) if self.exists() else []
-        names = (entry.getPath().getName().partition("=") for entry in entries)
+        names = (name.partition("=") for name in self.names())
         return sorted(int(number) for name, _, number in names if name == column)
 
     def move_to(self, target: "Folder") -> None:
-        """Rename this path to ``target``, which must not exist yet."""
-        if target.exists():
-            raise FileExistsError(target.path)
-        self._files.mkdirs(target._location().getParent())
-        if not self._files.rename(self._location(), target._location()):
-            raise OSError(f"could not rename {self.path} to {target.path}")
+        """Rename this newly written path to ``target``, which must not exist yet."""
+        self._rename(target)
+        target._made.add(target.path)
 
-    @contextmanager
-    def staging(self) -> Iterator["Folder"]:
-        """A new path below this one that readers ignore, removed again when the block ends.
+    def retire(self, retired: "Folder") -> None:
+        """Take this superseded path out of use.
 
-        This is the only place where the library deletes anything.
+        It is deleted only if this run made it. Anything older is moved into the folder ``retired``,
+        which is left to the owner's retention rules.
         """
+        if self.path in self._made:
+            self._files.delete(self._location(), True)
+            inside = [path for path in list(self._made) if path.startswith(f"{self.path}/")]
+            self._made -= {self.path, *inside}
+        else:
+            self._rename(retired / f"{self.path.rpartition('/')[2]}.{uuid.uuid4().hex}")
+
+    @contextmanager
+    def staging(self) -> Iterator["Folder"]:
+        """A new path below this one that readers ignore, removed again when the block ends."""
         staged = self / f"_staging-{uuid.uuid4().hex}"
         try:
             yield staged
@@ -101,10 +115,38 @@ class Folder:
             staged.move_to(target)
         return text
 
+    def _rename(self, target: "Folder") -> None:
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._files.mkdirs(target._location().getParent())
+        if not self._files.rename(self._location(), target._location()):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     def _location(self) -> JavaObject:
         return self._path_class(self.path)
 
 
+class Journal:
+    """A small JSON value per batch. The last two are kept, which is all that a retry needs."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def latest(self, before: int | None = None) -> int | None:
+        """The last batch with a value, of all or of those before batch ``before``."""
+        batches = self._folder.partitions("batch")
+        return max((batch for batch in batches if before is None or batch < before), default=None)
+
+    def read(self, batch_id: int):
+        return json.loads((self._folder / f"batch={batch_id}").read_text())
+
+    def record(self, batch_id: int, value: object) -> None:
+        """Note the batch's value, unless it has one."""
+        self._folder.write_once(f"batch={batch_id}", json.dumps(value))
+        for old in self._folder.partitions("batch")[:-2]:
+            (self._folder / f"batch={old}").retire(self._folder / RETIRED)
+
+
 def new_shared_folder(spark: SparkSession) -> Folder:
     """An unused path below ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -10,6 +10,7 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 ARRIVAL_SECOND = "unix_seconds(record_time)"
+ARRIVAL_MICROS = "unix_micros(record_time)"
 
 
 def period(seconds: str, length: int) -> Column:
@@ -38,5 +39,10 @@ def day_number(day: date) -> int:
     return (day - date(1970, 1, 1)).days
 
 
+def days_between(first: int, last: int) -> range:
+    """The numbers of the days that the epoch seconds from ``first`` to ``last`` fall on."""
+    return range(first // DAY, last // DAY + 1)
+
+
 def _period(seconds: str, length: int) -> str:
     return f"((({seconds}) - pmod({seconds}, {length})) DIV {length})"

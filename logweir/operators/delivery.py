@@ -5,20 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.calendar import ARRIVAL_SECOND, HOUR, period
-from logweir.sources.tables import ARRIVAL_ORDER, RECORD_COLUMNS
+from logweir.functions.calendar import ARRIVAL_MICROS, HOUR, period
+from logweir.sources.tables import RECORD_COLUMNS, RECORD_ID
 
-SIGHTING_SCHEMA = "content binary, record_time timestamp"
+SIGHTING_SCHEMA = "content binary, micros bigint"
 
 # One task orders at most this many offsets of a partition.
 _OFFSET_BLOCK_BITS = 18
 
 
-def with_content_digest(records: DataFrame) -> DataFrame:
-    """Add ``content``, the SHA-256 of key and value. Null and empty texts stay distinct."""
+def sightings(records: DataFrame) -> DataFrame:
+    """Each record's id, its time in ``micros``, and as ``content`` the SHA-256 of key and value.
+
+    Null and empty texts stay distinct.
+    """
     framed = """concat_ws(':', string(ifnull(octet_length(record_key), -1)),
         string(record_value IS NULL), record_key, record_value)"""
-    return records.withColumn("content", F.expr(f"unhex(sha2({framed}, 256))"))
+    return records.selectExpr(
+        *RECORD_ID, f"unhex(sha2({framed}, 256)) AS content", f"{ARRIVAL_MICROS} AS micros"
+    )
 
 
 def drop_resent(
@@ -29,23 +34,23 @@ def drop_resent(
     A dropped record still counts as an arrival for later ones. ``earlier`` holds the sightings
     (:data:`SIGHTING_SCHEMA`) of records that were handled before these.
 
-    Of the copies in one period of that length only the first can stay, so each period is reduced to
-    its first record and last time before the shuffle, however many copies there are.
+    The decision is made on ids and digests, and values are shuffled once. Of the copies in one
+    period of that length only the first can stay, so each period is reduced to its first sighting
+    and last time before a shuffle, however many copies there are.
     """
-    record = F.struct(*ARRIVAL_ORDER, "record_key", "record_value")
-    arrivals = with_content_digest(records).select("content", "record_time", record.alias("new"))
+    within, arrivals = within_seconds * 10**6, sightings(records)
     if earlier is not None:
         arrivals = arrivals.unionByName(earlier, allowMissingColumns=True)
-    in_period = period(ARRIVAL_SECOND, within_seconds).alias("period")
-    periods = arrivals.groupBy("content", in_period).agg(
-        F.min("new").alias("first"),
-        F.expr("bool_and(new IS NOT NULL) AS all_new"),
-        F.expr("max(unix_micros(record_time)) AS last_micros"),
+    # An earlier sighting has no id, so it comes before a repeat of its record.
+    periods = arrivals.groupBy("content", period("micros", within).alias("period")).agg(
+        F.min(F.struct("micros", *RECORD_ID)).alias("first"), F.max("micros").alias("last")
     )
-    previous = F.lag("last_micros").over(Window.partitionBy("content").orderBy("period"))
-    silences = periods.withColumn("silence", F.unix_micros("first.record_time") - previous)
-    kept = silences.where(f"all_new AND ifnull(silence > {within_seconds * 1_000_000}, true)")
-    return kept.select("first.*").select(*RECORD_COLUMNS)
+    previous = F.lag("last").over(Window.partitionBy("content").orderBy("period"))
+    silences = periods.withColumn("silence", F.col("first.micros") - previous)
+    kept = silences.where(f"ifnull(silence > {within}, true)").select("first.*")
+    # The join's shuffle also brings repeats together, so removing them needs no other.
+    chosen = records.join(kept.hint("merge"), list(RECORD_ID), "left_semi")
+    return chosen.select(*RECORD_COLUMNS).distinct()
 
 
 def delivery_audit(records: DataFrame, by: Sequence[str] = ("topic",)) -> DataFrame:

@@ -4,6 +4,9 @@ A window partitioned by user alone would hand a shared account's whole history t
 each user's rows are cut into short slices of time. Every slice is reduced to one row before the
 shuffle, a window over those rows tells what precedes each slice, and that result is put in front of
 the slice as a seed. The window over the real rows is then partitioned by user *and* slice.
+
+A slice lasts ten minutes, and is cut finer wherever that many rows arrive that one task should not
+get them all, as in a burst or a live batch.
 """
 
 from collections.abc import Callable
@@ -11,40 +14,34 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logweir.functions.calendar import ARRIVAL_SECOND, period
-from logweir.operators.records import with_user, without_repeats
+from logweir.functions.calendar import ARRIVAL_MICROS, ARRIVAL_SECOND, period
+from logweir.operators.records import with_user
 from logweir.sources.tables import ARRIVAL_ORDER, RECORD_ID
 
-SLICE_SECONDS = 600
+ROWS_PER_SLICE = 1_000_000
+
+_LONGEST_SLICE_SECONDS = 600
 
 # An aggregate that also merges its own results, as ``sum`` and ``max`` do.
 Combine = Callable[[str], Column]
 
 
 def with_preceding(
-    records: DataFrame,
-    name: str,
-    combine: Combine,
-    value: Column,
-    initial: DataFrame | None = None,
-    clustered: bool = False,
+    records: DataFrame, name: str, combine: Combine, value: Column, initial: DataFrame | None = None
 ) -> DataFrame:
     """Add the column ``name``: ``combine`` over ``value`` of the user's earlier records, or null.
 
     ``records`` should be free of repeats, which no slicing could divide. ``initial`` gives, by
-    ``user_key``, the ``name`` that precedes all records. With ``clustered`` the one shuffle of the
-    records is by range, so that they come out sorted by user and arrival across partitions.
+    ``user_key``, the ``name`` that precedes all records.
     """
     groups = ["user_key", "_slice"]
-    sliced = records.withColumns({"_slice": period(ARRIVAL_SECOND, SLICE_SECONDS), name: value})
+    sliced = _with_slice(records, traffic=records).withColumn(name, value)
     totals = sliced.groupBy(*groups).agg(combine(name).alias(name))
     if initial is not None:
         totals = totals.unionByName(initial.select("user_key", name), allowMissingColumns=True)
     seeds = slice_seeds(totals, "user_key", name, combine)
 
     seeded = sliced.withColumn("_real", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
-    if clustered:
-        seeded = seeded.repartitionByRange(*groups)
     earlier = before_this_row(Window.partitionBy(*groups).orderBy("_real", *ARRIVAL_ORDER))
     running = seeded.withColumn(name, combine(name).over(earlier))
     return running.where("_real").drop("_real", "_slice")
@@ -62,19 +59,50 @@ def with_previous(records: DataFrame, column: str, name: str) -> DataFrame:
     return with_preceding(records, name, F.max, stamped).withColumn(name, F.col(f"{name}.value"))
 
 
-def with_position(records: DataFrame, name: str, clustered: bool = False) -> DataFrame:
+def with_position(records: DataFrame, name: str) -> DataFrame:
     """Add ``name``, which numbers each user's records from 1 in arrival order."""
-    counted = with_preceding(records, name, F.sum, F.expr("1L"), clustered=clustered)
+    counted = with_preceding(records, name, F.sum, F.expr("1L"))
     return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
 
 def rekey_by_user(logs: DataFrame) -> DataFrame:
-    """Each record with a value once, numbered and sorted by the user inside the value."""
-    records = without_repeats(with_user(logs), "record_time", "user_key", "record_value")
-    numbered = with_position(records, "user_position", clustered=True)
-    return numbered.select(*RECORD_ID, "user_key", "user_position", "record_value")
+    """Each record with a value once, numbered and sorted by the user inside the value.
+
+    Values are shuffled once, by range. Repeats are neighbours in that order and are dropped there.
+    """
+    groups = ["user_key", "_slice"]
+    records = with_user(logs).select(*ARRIVAL_ORDER, "user_key", "record_value")
+    sliced = _with_slice(records, traffic=logs)
+    totals = sliced.groupBy(*groups).agg(F.count_distinct(*RECORD_ID).alias("_before"))
+    seeds = slice_seeds(totals, "user_key", "_before", F.sum)
+    seeded = sliced.unionByName(seeds, allowMissingColumns=True).repartitionByRange(*groups)
+
+    # A seed has no time, so it sorts first, and no id, so it is not taken for a new record.
+    in_order = Window.partitionBy(*groups).orderBy(*ARRIVAL_ORDER)
+    partition, offset = (F.col(part).eqNullSafe(F.lag(part).over(in_order)) for part in RECORD_ID)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        seeded.withColumn("_is_new", ~(partition & offset))
+        .withColumn("user_position", F.expr("sum(coalesce(_before, int(_is_new)))").over(so_far))
+        .where("_is_new")
+        .select(*RECORD_ID, "user_key", "user_position", "record_value")
+    )
 
 
 def before_this_row(window: WindowSpec) -> WindowSpec:
     """The frame of all rows that precede the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_slice(records: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Add ``_slice``, the first instant of a stretch in which ``traffic`` has not too many rows."""
+    stretch = period(ARRIVAL_SECOND, _LONGEST_SLICE_SECONDS).alias("_stretch")
+    span = f"max({ARRIVAL_MICROS}) - min({ARRIVAL_MICROS})"
+    cuts = traffic.groupBy(stretch).agg(
+        F.expr(f"min({ARRIVAL_MICROS}) AS _from"),
+        F.expr(f"({span}) DIV ceil(count(*) / {ROWS_PER_SLICE}) + 1 AS _width"),
+    )
+    # The calendar bounds this table: a year has 52,560 such stretches.
+    placed = records.select("*", stretch).join(F.broadcast(cuts), "_stretch", "left")
+    start = F.expr(f"{ARRIVAL_MICROS} - ({ARRIVAL_MICROS} - _from) % _width AS _slice")
+    return placed.select(*records.columns, start)

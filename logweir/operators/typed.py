@@ -48,8 +48,8 @@ def enrich_column_asof(
         updates.dropna(subset=time),
         column,
         key=user,
-        order=(time, column),
-        seconds=_epoch_seconds(rows, time),
+        order=(column,),
+        micros=f"{_epoch_seconds(rows, time)} * 1000000 + {_fraction_in_micros(time)}",
     )
     return timed.unionByName(rows.where(F.isnull(time)), allowMissingColumns=True)
 
@@ -77,3 +77,7 @@ def _epoch_seconds(rows: DataFrame, time: str) -> str:
         return f"""(unix_date(date({time})) * {DAY}L
                     + hour({time}) * {HOUR} + minute({time}) * 60 + second({time}))"""
     return f"unix_seconds({time})"
+
+
+def _fraction_in_micros(time: str) -> str:
+    return f"bigint(extract(SECOND FROM {time}) % 1 * 1000000)"

@@ -5,6 +5,6 @@ its result. Streaming jobs catch up with their topics and end. What a plan write
 read back from there.
 
 A plan that writes also takes the ``root`` of a workspace of its own. Run there again, a streaming
-plan resumes and a batch plan replaces its output. By default each run gets a new workspace below
-``spark.checkpoint.dir``.
+plan resumes, and a batch plan replaces its output or merges in what is new. By default each run
+gets a new workspace below ``spark.checkpoint.dir``.
 """

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.functions.calendar import ARRIVAL_SECOND, utc_day
 from logweir.operators import enrich, profiles
 from logweir.plans.settings import MESSAGE
-from logweir.sinks.batch_table import BatchTable
 from logweir.sources.requests import requested_values
-from logweir.sources.tables import RECORD_SCHEMA, read_table, stream_table
+from logweir.sources.tables import read_table, stream_table
 from logweir.streaming.enrich import start_enrich, start_enrich_from_snapshot
 from logweir.streaming.profiles import current_profiles, start_profile_table
 from logweir.workspace import Workspace, finish
@@ -15,8 +15,8 @@ from logweir.workspace import Workspace, finish
 def enrich_logs_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the log into ``add_stream_tier``, with the tier each user had at that moment."""
     workspace = Workspace(spark, root)
-    logs = stream_table(spark, data_dir, "activity_logs", spread=False)
-    updates = stream_table(spark, data_dir, "profile_updates")
+    logs = stream_table(spark, data_dir, "activity_logs", any_order=True)
+    updates = stream_table(spark, data_dir, "profile_updates", any_order=True)
     finish(start_enrich(workspace, logs, updates, "tier"))
     return workspace.topics.read("add_stream_tier").select(*MESSAGE)
 
@@ -50,15 +50,21 @@ def enrich_asof_backfill(spark: SparkSession, data_dir: str, root: str | None =
 def late_profile_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the log with tiers, then correct the records whose first profile came within the hour.
 
-    Returns the corrections.
+    The table is divided by day and by whether the tier is missing, and only the parts that hold
+    corrections are written again. Returns the corrections.
     """
-    workspace = Workspace(spark, root)
+    workspace, parts = Workspace(spark, root), ("unfilled", "arrival_day")
     logs, updates = _logs_and_profiles(spark, data_dir)
-    stored = BatchTable(workspace.table_folder("enriched_logs"), RECORD_SCHEMA)
-    stored.replace(enrich.enrich_asof(logs, updates, "tier"))
-    found = enrich.late_profile_corrections(stored.read(), updates, "tier")
-    corrections = workspace.save(found, "corrections")
-    stored.replace(enrich.apply_corrections(stored.read(), corrections, "tier"))
+    enriched = enrich.enrich_asof(logs, updates, "tier").withColumns(
+        {"unfilled": enrich.may_be_unfilled("tier"), "arrival_day": utc_day(ARRIVAL_SECOND)}
+    )
+    stored = workspace.save(enriched.hint("rebalance", *parts), "enriched_logs", parts)
+    unfilled = stored.where("unfilled")
+    corrections = enrich.late_profile_corrections(unfilled, updates, "tier")
+    corrections = workspace.save(corrections, "corrections")
+    days = [day for (day,) in corrections.select(utc_day(ARRIVAL_SECOND)).distinct().collect()]
+    repaired = enrich.apply_corrections(unfilled.where(stored.arrival_day.isin(days)), corrections)
+    workspace.save_partitions(repaired.hint("rebalance", *parts), "enriched_logs", parts)
     return corrections.select(*MESSAGE)
 
 
@@ -106,6 +112,6 @@ def profile_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logs_and_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
-        read_table(spark, data_dir, "activity_logs", spread=False),
+        read_table(spark, data_dir, "activity_logs"),
         read_table(spark, data_dir, "profile_updates"),
     )

@@ -20,6 +20,7 @@ from logweir.sources.tables import RECORD_ID, RECORD_SCHEMA, read_table, stream_
 from logweir.streaming.enrich import start_enriching
 from logweir.streaming.export import (
     export_loader,
+    export_new,
     parquet_target,
     sql_target,
     start_envelope_load,
@@ -51,11 +52,11 @@ def export_all_topics(spark: SparkSession, data_dir: str, root: str | None = Non
     return union_all(spark, tables, "table_name string, row_json string")
 
 
-def export_sink_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_sink_lifecycle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Start and stop named exports as requested while the service topics arrive, and list them."""
     requests = sink_requests(read_table(spark, data_dir, "job_requests"))
-    workspace = Workspace(spark, interval="100 milliseconds")
-    return replay_sink_requests(workspace, requests, read_table(spark, data_dir, "service_records"))
+    records = read_table(spark, data_dir, "service_records")
+    return replay_sink_requests(Workspace(spark, root), requests, records)
 
 
 def export_evolve_existing_table(
@@ -64,8 +65,7 @@ def export_evolve_existing_table(
     """Append the payments topic to its existing table, adding columns for the new fields."""
     workspace = Workspace(spark, root)
     target = _copy_of_stored_payments(workspace, data_dir)
-    with cached(table_rows(_payments(spark, data_dir))) as rows:
-        export_loader(workspace, "payments", target).insert(rows, batch_id=0)
+    export_new(workspace, "payments", _payments(spark, data_dir), target)
     return as_row_json(target.read())
 
 
@@ -73,8 +73,9 @@ def export_upsert_by_key(spark: SparkSession, data_dir: str, root: str | None =
     """Merge the payments topic into its existing table by ``payment_id``."""
     workspace = Workspace(spark, root)
     target = _copy_of_stored_payments(workspace, data_dir)
+    loader = export_loader(workspace, "payments", target)
     with cached(table_rows(_payments(spark, data_dir), key="payment_id")) as rows:
-        export_loader(workspace, "payments", target).upsert(rows, "payment_id", batch_id=0)
+        loader.merge(rows, "payment_id", loader.rejects.next_batch())
     return as_row_json(target.read())
 
 
@@ -144,8 +145,8 @@ def enrich_filter_drop_export(
         with cached(table_rows(gold)) as rows:
             export_loader(workspace, name, target).insert(rows, batch_id)
 
-    logs = stream_table(spark, data_dir, "activity_logs", spread=False)
-    profiles = stream_table(spark, data_dir, "profile_updates")
+    logs = stream_table(spark, data_dir, "activity_logs", any_order=True)
+    profiles = stream_table(spark, data_dir, "profile_updates", any_order=True)
     large = filter_field(logs, "amount", ">=", "50")
     finish(start_enriching(workspace, name, large, profiles, ["tier"], export))
     return as_row_json(target.read())
@@ -158,9 +159,7 @@ def inactive_users_enrich_export(
     logs = read_table(spark, data_dir, "activity_logs")
     profiles = read_table(spark, data_dir, "profile_updates")
     contacts = win_back_contacts(logs, profiles, IDLE_SECONDS, NOW)
-    target = parquet_target(Workspace(spark, root), "win_back")
-    target.copy_from(contacts)
-    return target.read().select(*contacts.columns)
+    return Workspace(spark, root).save(contacts, "win_back")
 
 
 def _copy_of_stored_payments(workspace: Workspace, data_dir: str) -> ParquetTable:
@@ -174,4 +173,4 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _service_topics(spark: SparkSession, data_dir: str) -> list[str]:
-    return topic_names(read_table(spark, data_dir, "service_records", spread=False))
+    return topic_names(read_table(spark, data_dir, "service_records"))

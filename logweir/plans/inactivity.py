@@ -53,10 +53,13 @@ def last_activity_merge(spark: SparkSession, data_dir: str, root: str | None = N
     """Store last activity as of two weeks ago, merge in the newer logs, and show the effect."""
     logs = read_table(spark, data_dir, "activity_logs")
     is_old = F.col("record_time") < F.timestamp_seconds(F.lit(NOW - 2 * WEEK))
-    table = last_activity_table(Workspace(spark, root))
-    table.upsert(inactivity.last_activity(logs.where(is_old)), batch_id=0)
-    table.upsert(inactivity.last_activity(logs.where(~is_old)), batch_id=1)
-    return inactivity.compare_last_activity(table.read(before=1), table.read())
+    workspace = Workspace(spark, root)
+    at_first = workspace.save(inactivity.last_activity(logs.where(is_old)), "earlier_activity")
+    # Merging keeps each user's greatest time, so merging the same rows again changes nothing.
+    table = last_activity_table(workspace)
+    table.upsert(at_first)
+    table.upsert(inactivity.last_activity(logs.where(~is_old)))
+    return inactivity.compare_last_activity(at_first, table.read())
 
 
 def idle_spell_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -7,18 +7,17 @@ folder and renamed into place, so readers see all of it or none, and a second at
     <table>/_version=0/_batch=1/part-...     appended
     <table>/_version=2/_batch=2/part-...     replaces everything before it
 
-The highest version is the table and is plain Parquet for any reader. Older versions stay, for
-queries that are still reading them, until the owner's retention rules remove them. A table has one
-writer.
+The highest version is the table and is plain Parquet for any reader. The one before it stays, for
+retries and for queries that are still reading it; older ones are retired. A table has one writer.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from logweir.execution import empty_frame
-from logweir.folders import Folder
+from logweir.folders import RETIRED, Folder
 
 BATCH = "_batch"
 VERSION = "_version"
@@ -35,7 +34,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, unless the table has that batch. By default they get the next number."""
-        batch_id = self._next_batch() if batch_id is None else batch_id
+        batch_id = self.next_batch() if batch_id is None else batch_id
         if not self.has_batch(batch_id):
             with self.folder.staging() as staged:
                 self._write(rows, staged)
@@ -44,16 +43,14 @@ class BatchTable:
     def adopt(self, files: Folder, batch_id: int) -> None:
         """Append a folder that is already written, unless the table has that batch."""
         if not self.has_batch(batch_id):
-            version = self._version() or self.folder / f"{VERSION}={batch_id}"
+            version = self.version() or self.folder / f"{VERSION}={batch_id}"
             files.move_to(version / f"{BATCH}={batch_id}")
 
-    def replace(
-        self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Like :meth:`append`, but the rows become the whole table. They may be read from it."""
-        batch_id = self._next_batch() if batch_id is None else batch_id
+        batch_id = self.next_batch() if batch_id is None else batch_id
         if not self.has_batch(batch_id):
-            self._start_version(rows, batch_id, partition_by)
+            self._start_version(rows, batch_id)
 
     def accumulate(
         self,
@@ -61,21 +58,21 @@ class BatchTable:
         batch_id: int | None = None,
         condense: Callable[[DataFrame], DataFrame] = lambda stored: stored,
     ) -> None:
-        """Like :meth:`append`, but the number of folders that a read must open stays bounded.
-
-        Once there are ``max_batches``, they are first rewritten as one: ``condense`` of
-        :meth:`read_numbered`.
-        """
-        if batch_id is not None and self.has_batch(batch_id):
-            return
-        batches = self.batches()
-        if len(batches) >= self.max_batches:
-            self._start_version(condense(self.read_numbered()).drop(BATCH), batches[-1])
+        """Like :meth:`append`, but a full table is first compacted, so reads open few folders."""
+        if self.is_full() and (batch_id is None or not self.has_batch(batch_id)):
+            self.compact(condense)
         self.append(rows, batch_id)
 
+    def is_full(self) -> bool:
+        return len(self.batches()) >= self.max_batches
+
+    def compact(self, condense: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite all batches as one: ``condense`` of :meth:`read_numbered`."""
+        self._start_version(condense(self.read_numbered()).drop(BATCH), self.batches()[-1])
+
     def batches(self) -> list[int]:
         """The batches that make up the table."""
-        version = self._version()
+        version = self.version()
         return version.partitions(BATCH) if version else []
 
     def has_batch(self, batch_id: int) -> bool:
@@ -86,7 +83,7 @@ class BatchTable:
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any batch was written, at all or before batch ``before``."""
-        return self._version(before) is not None
+        return self.version(before) is not None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows, now or as they stood before batch ``before``."""
@@ -94,7 +91,7 @@ class BatchTable:
 
     def read_numbered(self, before: int | None = None) -> DataFrame:
         """Like :meth:`read`, with each row's batch number in the column :data:`BATCH`."""
-        spark, version = self.folder.spark, self._version(before)
+        spark, version = self.folder.spark, self.version(before)
         numbered = self.schema and StructType(list(self.schema)).add(BATCH, "long")
         if version:
             rows = spark.read.load(version.path, "parquet", numbered)
@@ -103,23 +100,21 @@ class BatchTable:
             return empty_frame(spark, numbered)
         raise FileNotFoundError(f"no table at {self.folder.path}")
 
-    def superseded(self) -> list[str]:
-        """The paths of all versions but the last two. No job needs them, even to retry a batch."""
-        old = self.folder.partitions(VERSION)[:-2]
-        return [(self.folder / f"{VERSION}={version}").path for version in old]
-
-    def _next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
-
-    def _version(self, before: int | None = None) -> Folder | None:
+    def version(self, before: int | None = None) -> Folder | None:
+        """The folder that holds the table, now or before batch ``before``."""
         versions = [v for v in self.folder.partitions(VERSION) if before is None or v < before]
         return self.folder / f"{VERSION}={versions[-1]}" if versions else None
 
-    def _start_version(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()):
+    def next_batch(self) -> int:
+        return max(self.batches(), default=-1) + 1
+
+    def _start_version(self, rows: DataFrame, batch_id: int) -> None:
         with self.folder.staging() as staged:
-            self._write(rows, staged / f"{BATCH}={batch_id}", partition_by)
+            self._write(rows, staged / f"{BATCH}={batch_id}")
             staged.move_to(self.folder / f"{VERSION}={batch_id}")
+        for old in self.folder.partitions(VERSION)[:-2]:
+            (self.folder / f"{VERSION}={old}").retire(self.folder / RETIRED)
 
-    def _write(self, rows: DataFrame, files: Folder, partition_by: Sequence[str] = ()) -> None:
+    def _write(self, rows: DataFrame, files: Folder) -> None:
         self.schema = self.schema or rows.schema
-        rows.write.parquet(files.path, partitionBy=list(partition_by) or None)
+        rows.write.parquet(files.path)

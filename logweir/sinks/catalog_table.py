@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from logweir.folders import Folder
 from logweir.functions.sql_text import identifier
-from logweir.sinks.export_table import OTHER_FIELDS
 from logweir.sinks.parquet_table import ParquetTable
 
 
@@ -30,21 +29,21 @@ class CatalogTable(ParquetTable):
 
     def upsert(self, cells: DataFrame, key: str, load_id: str) -> None:
         super().upsert(cells, key, load_id)
-        self._update_catalog()
-        self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION :at", {"at": self.location().path})
+        if self.location():
+            self._update_catalog()
 
     def read(self) -> DataFrame:
         if self.location() is None:
             return super().read()
         self._update_catalog()
-        return self._spark.table(self.name).select(*map(identifier, self.columns()), OTHER_FIELDS)
+        return self._spark.table(self.name).select(*map(identifier, self.columns()))
 
     def _update_catalog(self) -> None:
-        catalog, schema = self._spark.catalog, self.schema()
+        catalog, schema, path = self._spark.catalog, self.schema(), self.location().path
         if not catalog.tableExists(self.name):
-            path = self.location().path
             catalog.createTable(self.name, path, "parquet", schema, recursiveFileLookup="true")
             return
+        self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION :at", {"at": path})
         listed = self._spark.table(self.name).columns
         missing = [f"{identifier(name)} STRING" for name in schema.names if name not in listed]
         if missing:

@@ -16,16 +16,14 @@ OTHER_FIELDS = "Other_Fields"
 class ExportTable(ABC):
     """An export target. Subclasses say how to list, add and fill columns.
 
-    No field is ever lost. One that cannot have a column goes to :data:`OTHER_FIELDS`: because the
-    table has ``max_columns`` already, say after a producer put ids into its field names, or because
-    the store cannot tell its name from another.
+    Every field gets a column, and if a database refuses to add one its error is raised. Only a name
+    that the store cannot hold, or cannot tell from another, goes to :data:`OTHER_FIELDS`. A table
+    has that column once it has met such a name, or if its first rows have no field at all.
     """
 
-    max_columns = 1000
-
     @abstractmethod
     def columns(self) -> list[str]:
-        """The columns for fields, in the order they were added; none before the table exists."""
+        """The columns in the order they were added; none before the table exists."""
 
     @abstractmethod
     def add_columns(self, names: Sequence[str]) -> None:
@@ -33,11 +31,11 @@ class ExportTable(ABC):
 
     @abstractmethod
     def insert(self, rows: DataFrame, load_id: str) -> None:
-        """Append rows of :meth:`columns` and :data:`OTHER_FIELDS`, unless that load is done."""
+        """Append rows of :meth:`columns`, unless that load is done."""
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The table, as :meth:`columns` and :data:`OTHER_FIELDS`."""
+        """The table; without rows or columns before it exists."""
 
     def upsert(self, cells: DataFrame, key: str, load_id: str) -> None:
         """Replace or insert rows by the column ``key``, for stores that support it."""
@@ -49,39 +47,40 @@ class ExportTable(ABC):
 
     def load(self, cells: DataFrame, load_id: str) -> None:
         """Insert one row per map in the column ``cells``, first adding the columns it needs."""
-        self.insert(spread_cells(cells, self.evolve(cells)), load_id)
+        if columns := self.evolve(cells):
+            self.insert(spread_cells(cells, columns), load_id)
 
     def evolve(self, cells: DataFrame) -> list[str]:
         """Add columns for the new names in ``cells``, commonest first, and return all columns."""
         known = self.columns()
-        room = self.max_columns - len(known)
-        if room <= 0:
-            return known
         names = cells.select(F.explode(F.map_keys("cells")).alias("name"))
         unseen = names.where(f"NOT {_is_among('name', known)}").groupBy("name").count()
 
         taken = {folded(name) for name in (*known, OTHER_FIELDS)}
-        added = []
-        for name, _ in unseen.orderBy(F.desc("count"), "name").take(self.max_columns):
-            if len(added) < room and self.allows(name) and folded(name) not in taken:
+        added, needs_others = [], False
+        for name, _ in sorted(unseen.collect(), key=lambda found: (-found[1], found[0])):
+            if self.allows(name) and folded(name) not in taken:
                 taken.add(folded(name))
                 added.append(name)
-        self.add_columns(added)
+            else:
+                needs_others = True
+        if not known and not added:
+            needs_others = not cells.isEmpty()
+        if needs_others and OTHER_FIELDS not in known:
+            added.append(OTHER_FIELDS)
+        if added:
+            self.add_columns(added)
         return known + added
 
 
 def spread_cells(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The maps in the column ``cells`` as rows of ``columns`` and :data:`OTHER_FIELDS`."""
-    lookups = {f"c{position}": f"cells[{literal(name)}]" for position, name in enumerate(columns)}
-    # Counting the cells that found a column is far cheaper than searching each map for others.
-    found = ", ".join(["false", *(f"{cell} IS NOT NULL" for cell in lookups)])
-    placed = f"size(array_remove(array({found}), false))"
+    """The maps in the column ``cells`` as rows of ``columns``."""
     others = f"map_filter(cells, (name, cell) -> NOT {_is_among('name', columns)})"
-    return (
-        cells.selectExpr("cells", *(f"{lookup} AS {cell}" for cell, lookup in lookups.items()))
-        .selectExpr(*lookups, f"IF(size(cells) = {placed}, NULL, to_json({others})) AS others")
-        .toDF(*columns, OTHER_FIELDS)
+    values = (
+        f"nullif(to_json({others}), '{{}}')" if name == OTHER_FIELDS else f"cells[{literal(name)}]"
+        for name in columns
     )
+    return cells.selectExpr(*(f"{v} AS c{n}" for n, v in enumerate(values))).toDF(*columns)
 
 
 def as_row_json(rows: DataFrame) -> DataFrame:
@@ -91,6 +90,8 @@ def as_row_json(rows: DataFrame) -> DataFrame:
     """
     names = sorted(name for name in rows.columns if name != OTHER_FIELDS)
     in_columns = F.to_json(F.struct(*map(identifier, names)), {"ignoreNullFields": "true"})
+    if OTHER_FIELDS not in rows.columns:
+        return rows.select(in_columns.alias("row_json"))
     entries = ", ".join(
         f"map_entries(from_json({part}, 'map<string,string>'))" for part in ("own", OTHER_FIELDS)
     )

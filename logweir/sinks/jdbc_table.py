@@ -6,15 +6,15 @@ from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from logweir.execution import empty_frame
 from logweir.folders import safe_name
-from logweir.functions.sql_text import identifier
-from logweir.sinks.export_table import OTHER_FIELDS, ExportTable
+from logweir.sinks.export_table import ExportTable
 
 # The type for texts of any length, by the database's name in a JDBC URL. Others use TEXT.
 _TEXT_TYPES = {"derby": "CLOB", "h2": "CLOB", "mariadb": "LONGTEXT", "mysql": "LONGTEXT"}
 _MYSQL_FAMILY = ("mariadb", "mysql")
-_TEXT_COLUMNS_IN_AN_INNODB_ROW = 190
 _STAGING_ATTEMPTS = 3
 
 
@@ -36,26 +36,22 @@ class JdbcTable(ExportTable):
         self._options = {"numPartitions": "16", **options}
         self._database = url.split(":")[1]
         self._text_type = _TEXT_TYPES.get(self._database, "TEXT")
-        if self._database in _MYSQL_FAMILY:
-            self.max_columns = _TEXT_COLUMNS_IN_AN_INNODB_ROW
 
     def columns(self) -> list[str]:
         with self._transaction() as connection:
-            return [name for name in self._stored_columns(connection) if name != OTHER_FIELDS]
+            return self._stored_columns(connection)
 
     def add_columns(self, names: Sequence[str]) -> None:
         table = self._quote(self._table)
         with self._transaction() as connection:
             run = connection.createStatement().executeUpdate
             stored = self._stored_columns(connection)
-            missing = [name for name in (*names, OTHER_FIELDS) if name not in stored]
+            missing = [name for name in names if name not in stored]
             if stored:
                 for name in missing:
                     run(f"ALTER TABLE {table} ADD COLUMN {self._declare([name])}")
             else:
                 run(f"CREATE TABLE {table} ({self._declare(missing)})")
-            if not _has_table(connection, self._ledger):
-                run(f"CREATE TABLE {self._quote(self._ledger)} (load_id VARCHAR(190) PRIMARY KEY)")
 
     def allows(self, name: str) -> bool:
         # MySQL refuses these names, and PostgreSQL would silently cut longer ones.
@@ -64,6 +60,10 @@ class JdbcTable(ExportTable):
 
     def insert(self, rows: DataFrame, load_id: str) -> None:
         ledger, load = self._quote(self._ledger), f"'{safe_name(load_id)}'"
+        with self._transaction() as connection:
+            if not _has_table(connection, self._ledger):
+                statement = f"CREATE TABLE {ledger} (load_id VARCHAR(190) PRIMARY KEY)"
+                connection.createStatement().executeUpdate(statement)
         if self._count(f"{ledger} WHERE load_id = {load}"):
             return
         columns = ", ".join(map(self._quote, rows.columns))
@@ -74,11 +74,11 @@ class JdbcTable(ExportTable):
 
     def read(self, predicates: list[str] | None = None) -> DataFrame:
         """The table. It has no key to split by, so parallel reads need disjoint ``predicates``."""
-        names = [*self.columns(), OTHER_FIELDS]
-        rows = self._spark.read.jdbc(
+        if not self.columns():
+            return empty_frame(self._spark, StructType())
+        return self._spark.read.jdbc(
             self._url, self._quote(self._table), predicates=predicates, properties=self._options
         )
-        return rows.select(*map(identifier, names))
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:

@@ -40,12 +40,15 @@ class Loader:
         self.target.load(cells, f"{self.name}-{batch_id}")
         self.rejects.append(rejected(rows), batch_id)
 
-    def upsert(self, rows: DataFrame, key: str, batch_id: int) -> None:
-        """Merge rows made with ``key`` by that column; the last one in arrival order wins."""
+    def merge(self, rows: DataFrame, key: str, batch_id: int) -> None:
+        """Merge a whole topic's rows, made with ``key``, by that column; the last to arrive wins.
+
+        The topic's rejects replace those of earlier merges.
+        """
         latest = (
             rows.where("reason IS NULL")
             .groupBy(F.try_element_at("cells", F.lit(key)))
             .agg(F.max_by("cells", F.struct(*ARRIVAL_ORDER)).alias("cells"))
         )
         self.target.upsert(latest.select("cells"), key, f"{self.name}-{batch_id}")
-        self.rejects.append(rejected(rows), batch_id)
+        self.rejects.replace(rejected(rows), batch_id)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logweir.execution import empty_frame
-from logweir.folders import Folder, safe_name
+from logweir.folders import RETIRED, Folder, safe_name
 from logweir.functions.sql_text import identifier
 from logweir.sinks.batch_table import VERSION
-from logweir.sinks.export_table import OTHER_FIELDS, ExportTable, spread_cells
+from logweir.sinks.export_table import ExportTable, spread_cells
+
+# In each version, the list of the earlier loads that it contains.
+_MERGED_LOADS = "_merged_loads"
 
 
 class ParquetTable(ExportTable):
@@ -46,8 +49,7 @@ class ParquetTable(ExportTable):
         return spark.read.schema(self.schema()).parquet(location.path, recursiveFileLookup=True)
 
     def schema(self) -> StructType:
-        names = [*self.columns(), OTHER_FIELDS]
-        return StructType([StructField(name, StringType()) for name in names])
+        return StructType([StructField(name, StringType()) for name in self.columns()])
 
     def location(self) -> Folder | None:
         """The folder that holds the table's files now; none before the first load."""
@@ -55,7 +57,7 @@ class ParquetTable(ExportTable):
 
     def copy_from(self, rows: DataFrame, load_id: str = "initial") -> None:
         """Append the rows of another all-string table as they are, with the columns they need."""
-        self.add_columns([name for name in rows.columns if name != OTHER_FIELDS])
+        self.add_columns(rows.columns)
         self.insert(rows, load_id)
 
     def upsert(self, cells: DataFrame, key: str, load_id: str) -> None:
@@ -64,7 +66,8 @@ class ParquetTable(ExportTable):
         Each wholly replaces the stored rows with its key. Other stored rows stay, but identical
         ones only once.
         """
-        columns = self.evolve(cells)
+        if not (columns := self.evolve(cells)):
+            return
         new, kept = spread_cells(cells, columns), self.read().distinct()
         if key in columns:
             same_key = F.col(f"kept.{identifier(key)}") == F.col(f"new.{identifier(key)}")
@@ -74,16 +77,21 @@ class ParquetTable(ExportTable):
         self._commit(kept.union(new), load_id, replace=True)
 
     def _commit(self, rows: DataFrame, load_id: str, replace: bool) -> None:
-        load, versions = safe_name(load_id), self._versions()
-        if any((version / load).exists() for version in versions):
+        load, current = safe_name(load_id), self.location()
+        merged = json.loads((current / _MERGED_LOADS).read_text()) if current else []
+        if load in merged or current and (current / load).exists():
             return
         with self._folder.staging() as staged:
             rows.write.parquet((staged / load).path)
-            if versions and not replace:
-                (staged / load).move_to(versions[-1] / load)
-            else:
-                following = max(self._folder.partitions(VERSION), default=-1) + 1
-                staged.move_to(self._folder / f"{VERSION}={following}")
+            if current and not replace:
+                (staged / load).move_to(current / load)
+                return
+            merged += [name for name in current.names() if name[0].isalnum()] if current else []
+            staged.write_once(_MERGED_LOADS, json.dumps(merged))
+            following = max(self._folder.partitions(VERSION), default=-1) + 1
+            staged.move_to(self._folder / f"{VERSION}={following}")
+        for superseded in self._versions()[:-1]:
+            superseded.retire(self._folder / RETIRED)
 
     def _versions(self) -> list[Folder]:
         return [self._folder / f"{VERSION}={n}" for n in self._folder.partitions(VERSION)]

@@ -19,8 +19,6 @@ ARRIVAL_ORDER = ("record_time", *RECORD_ID)
 MAX_TOPICS = 10_000
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BYTES_WORTH_A_TASK = 256 * 2**10
 
 SCHEMAS = {
     "activity_logs": RECORD_SCHEMA,
@@ -34,29 +32,23 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """The file or folder ``<data_dir>/<name>.parquet``.
-
-    A job that does little parsing before its own first shuffle turns off :func:`_spread`.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.load(path, "parquet", SCHEMAS.get(name))
-    return _spread(rows, path) if spread and "record_value" in rows.columns else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The file or folder ``<data_dir>/<name>.parquet``."""
+    return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS.get(name))
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, any_order: bool = False, spread: bool = True
+    spark: SparkSession, data_dir: str, name: str, any_order: bool = False
 ) -> DataFrame:
     """The stored topic ``<data_dir>/<name>.parquet`` as a stream from its start.
 
-    Files are in no particular order, so by default all unread ones make up one micro-batch. A job
-    that can take records in ``any_order`` gets a backlog in portions that fit the cluster instead.
+    A job that can take records in ``any_order`` gets a backlog in portions that fit the cluster.
+    Other jobs get all unread files at once, and divide them by time themselves.
     """
     path = f"{data_dir}/{name}.parquet"
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     limit = {"maxBytesPerTrigger": str(batch_bytes)} if any_order else {}
-    records = stream_files(spark, path, SCHEMAS.get(name, RECORD_SCHEMA), **limit)
-    return _spread(records, path) if spread else records
+    return stream_files(spark, path, SCHEMAS.get(name, RECORD_SCHEMA), **limit)
 
 
 def stream_topic(spark: SparkSession, data_dir: str, topic: str, any_order: bool) -> DataFrame:
@@ -88,19 +80,3 @@ def stream_files(
         # The file source takes a folder or a pattern, so write a pattern that only this file fits.
         path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(schema).options(**options).parquet(path)
-
-
-def _spread(records: DataFrame, path: str) -> DataFrame:
-    """Share out one small file, which Spark would leave to a task or two while other cores idle.
-
-    Parsing a record costs several times as much as shuffling it. Folders, and files large enough to
-    give a third of the cores a split, are left alone.
-    """
-    source = Folder(records.sparkSession, path)
-    if not source.is_file():
-        return records
-    size, cores = source.file_size(), records.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size / _SMALLEST_SPLIT_BYTES >= cores / 3:
-        return records
-    return records.repartition(tasks, *RECORD_ID)

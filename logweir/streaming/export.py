@@ -9,15 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.execution import cached, concurrently
 from logweir.folders import digest, safe_name
 from logweir.operators.envelopes import processed_name, unwrap_envelopes
+from logweir.operators.records import repeated
 from logweir.operators.table_rows import table_rows
-from logweir.sinks.batch_table import BatchTable
+from logweir.sinks.batch_table import BATCH, BatchTable
 from logweir.sinks.catalog_table import CatalogTable
 from logweir.sinks.export_table import ExportTable
 from logweir.sinks.loader import Loader, reject_table
 from logweir.sinks.parquet_table import ParquetTable
-from logweir.sources.tables import topic_names
+from logweir.sources.tables import RECORD_ID, topic_names
 from logweir.workspace import Workspace
 
+_POSITIONS_SCHEMA = "record_partition int, record_offset bigint, copies bigint"
+
 
 def parquet_target(workspace: Workspace, name: str) -> ParquetTable:
     """An export table inside the workspace."""
@@ -46,6 +49,36 @@ def start_export(
     return _start_loading(workspace, sink_name, table_rows(topic), target)
 
 
+def export_new(workspace: Workspace, sink_name: str, topic: DataFrame, target: ExportTable) -> None:
+    """Like :func:`start_export`, for the rows of a stored topic that no earlier call has loaded.
+
+    The workspace lists the loaded offsets, and how many repeats of each, so rows may turn up in any
+    order. A batch is listed before it is loaded, and the next call completes one that broke off.
+    """
+    loader = export_loader(workspace, sink_name, target)
+    folder = workspace.job_folder(f"export_{sink_name}")
+    positions = BatchTable(folder / "loaded", _POSITIONS_SCHEMA)
+
+    def load(records: DataFrame, batch_id: int) -> None:
+        with cached(table_rows(records)) as rows:
+            loader.insert(rows, batch_id)
+
+    def listed_in(batch_id: int) -> DataFrame:
+        listed = positions.read_numbered().where(F.col(BATCH) == batch_id).drop(BATCH)
+        return repeated(topic.join(listed, list(RECORD_ID)).distinct(), "copies")
+
+    batch_id = positions.next_batch()
+    if batch_id and not loader.rejects.has_batch(batch_id - 1):
+        load(listed_in(batch_id - 1), batch_id - 1)
+    balance = topic.selectExpr(*RECORD_ID, "1L AS copies").union(
+        positions.read().selectExpr(*RECORD_ID, "-copies")
+    )
+    new = balance.groupBy(*RECORD_ID).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    if not (new if batch_id else topic).isEmpty():
+        positions.accumulate(new, batch_id)
+        load(listed_in(batch_id) if batch_id else topic, batch_id)
+
+
 def start_envelope_load(
     workspace: Workspace, sink_name: str, envelopes: DataFrame, target: ExportTable
 ) -> StreamingQuery:

@@ -1,15 +1,16 @@
 """Alert once per idle spell, also for users who go quiet and send nothing more.
 
 The state is each user's *stretches* of activity: sessions whose gap is the idle threshold. Spells
-are what lies between them, so a late record can shorten, split or cancel one.
+are what lies between them, so a late record can shorten, split or cancel one. Stretches are stored
+by user, and the ends of those that may yet turn into a spell also by day.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.execution import cached
-from logweir.folders import Folder
+from logweir.folders import Journal
+from logweir.functions.calendar import DAY, days_between, period
 from logweir.operators.records import timely_activity
 from logweir.operators.sessions import (
     SPAN_KEYS,
@@ -17,10 +18,12 @@ from logweir.operators.sessions import (
     SPELL_SCHEMA,
     activity_spans,
     idle_spells,
+    merge_spans,
 )
+from logweir.sinks.divided_table import DividedTable, user_bucket, user_buckets
 from logweir.sinks.keyed_table import DELETED, KeyedTable
-from logweir.streaming.sessions import merge_into_sessions
 from logweir.streaming.state import Clock, wall_clock
+from logweir.streaming.time_ranges import TimeRange, in_time_ranges
 from logweir.workspace import Workspace
 
 
@@ -39,34 +42,74 @@ def start_idle_alerts(
     """Keep :func:`idle_spell_table` current, and publish each change to ``<name>_alerts``.
 
     An alert's ``status`` is ``idle``, ``returned`` or ``withdrawn``. Each batch looks at the users
-    who sent something and at those whose deadline has passed since the batch before. A heartbeat
-    keeps batches coming even if the whole log is silent.
+    who sent something and at those whose deadline has passed; if there are none it writes nothing.
+    A heartbeat keeps batches coming even if the whole log is silent. Within a backlog the time is
+    that of the records, so that nobody is reported for records that are merely not read yet.
     """
-    folder = workspace.job_folder(name)
-    spells = idle_spell_table(workspace, name)
-    stretches = KeyedTable(folder / "stretches", SPAN_SCHEMA, SPAN_KEYS)
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            spans = activity_spans(batch, idle_seconds)
-            merge_into_sessions(stretches, batch, spans, idle_seconds, batch_id)
-
-        then, now = _clock_readings(folder / "clock", clock, batch_id)
-        falls_due = F.col("session_end").between(then - idle_seconds, now - idle_seconds - 1)
-        due = stretches.read(batch_id).where(falls_due).select("user_key")
-        users = stretches.written_by(batch_id).select("user_key").union(due)
-        known = idle_spells(stretches.read(batch_id, matching=users), idle_seconds, then)
-        current = idle_spells(stretches.read(batch_id + 1, matching=users), idle_seconds, now)
-        spells.upsert(spells.changes(known, current), batch_id)
-        alerts = _as_alerts(spells.written_by(batch_id), now)
-        workspace.topics.publish(alerts, f"{name}_alerts", batch_id)
+    alerts = _IdleAlerts(workspace, name, idle_seconds)
+
+    def on_records(rows: DataFrame, arrivals: TimeRange) -> None:
+        reading = clock() if arrivals.ends_backlog else min(clock(), arrivals.last)
+        alerts.revise(rows, arrivals.number, reading)
+
+    def on_tick(no_rows: DataFrame, batch_id: int) -> None:
+        alerts.revise(no_rows, batch_id, clock())
 
     # The ticks only make every trigger find something new; none of them is let through as a row.
     ticks = workspace.spark.readStream.format("rate-micro-batch")
     heartbeat = ticks.load(rowsPerBatch=1, numPartitions=1).where("value < 0").select()
-    activity = timely_activity(logs).select("user_key", "activity_time")
+    activity = timely_activity(logs).select("record_time", "user_key", "activity_time")
     beating = activity.unionByName(heartbeat, allowMissingColumns=True)
-    return workspace.start(name, beating.writeStream.foreachBatch(revise), idle_seconds)
+    writer = in_time_ranges(beating, workspace.job_folder(name), on_records, on_tick)
+    return workspace.start(name, writer, idle_seconds)
+
+
+class _IdleAlerts:
+    """The state and outputs of one job."""
+
+    def __init__(self, workspace: Workspace, name: str, idle_seconds: int):
+        folder = workspace.job_folder(name)
+        self._topics, self._output, self._idle = workspace.topics, f"{name}_alerts", idle_seconds
+        self._spells = idle_spell_table(workspace, name)
+        self._stretches = KeyedTable(
+            folder / "stretches", SPAN_SCHEMA, SPAN_KEYS, part=user_bucket()
+        )
+        self._pending = DividedTable(folder / "pending", SPAN_SCHEMA, period("session_end", DAY))
+        self._readings = Journal(folder / "clock")
+
+    def revise(self, activity: DataFrame, batch_id: int, reading: int) -> None:
+        then, now = self._clock(batch_id, reading)
+        first, last = then - self._idle, now - self._idle - 1
+        pending = self._pending.read(batch_id, days_between(first, last))
+        due = pending.where(f"session_end BETWEEN {first} AND {last}")
+        users = activity.select("user_key").union(due.select("user_key"))
+        if not (buckets := user_buckets(users)):
+            return
+        self._readings.record(batch_id, now)
+        spans = activity_spans(activity, self._idle)
+        with (
+            cached(self._stretches.read(batch_id, users, buckets)) as old,
+            cached(merge_spans(old.unionByName(spans), self._idle)) as new,
+        ):
+            changed = self._stretches.changes(old, new)
+            self._stretches.upsert(changed, batch_id)
+            not_yet_due = changed.where(f"NOT {DELETED} AND session_end > {last}")
+            self._pending.accumulate(not_yet_due, batch_id)
+            known, current = idle_spells(old, self._idle, then), idle_spells(new, self._idle, now)
+            self._announce(self._spells.changes(known, current), batch_id, now)
+
+    def _announce(self, changes: DataFrame, batch_id: int, now: int) -> None:
+        with cached(changes):
+            if changes.count():
+                self._spells.upsert(changes, batch_id)
+                self._topics.publish(_as_alerts(changes, now), self._output, batch_id)
+
+    def _clock(self, batch_id: int, reading: int) -> tuple[int, int]:
+        """The times of the last revision and this one. They never run back, nor change on retry."""
+        previous = self._readings.latest(before=batch_id)
+        now = self._readings.read(batch_id) if self._readings.latest() == batch_id else reading
+        then = now if previous is None else self._readings.read(previous)
+        return then, max(then, now)
 
 
 def _as_alerts(changes: DataFrame, now: int) -> DataFrame:
@@ -76,10 +119,3 @@ def _as_alerts(changes: DataFrame, now: int) -> DataFrame:
         "user_key AS record_key",
         f"to_json(struct(user_key AS `user`, {status}, idle_since, returned_at)) AS record_value",
     )
-
-
-def _clock_readings(folder: Folder, clock: Clock, batch_id: int) -> tuple[int, int]:
-    """The clock at the previous batch and at this one. It never runs back, and retries reuse it."""
-    reading = clock()
-    then = int((folder / str(batch_id - 1)).read_text()) if batch_id else reading
-    return then, int(folder.write_once(str(batch_id), str(max(then, reading))))

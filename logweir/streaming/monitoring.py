@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.execution import cached
-from logweir.functions.calendar import HOUR
+from logweir.functions.calendar import DAY, HOUR, days_between, period
 from logweir.operators.audience import USER_COUNTS_SCHEMA, frequent_users, user_counts
-from logweir.operators.delivery import SIGHTING_SCHEMA, drop_resent, with_content_digest
+from logweir.operators.delivery import SIGHTING_SCHEMA, drop_resent, sightings
 from logweir.operators.quality import HEALTH_SCHEMA, hourly_health, with_fault
 from logweir.operators.records import with_user
 from logweir.sinks.batch_table import BatchTable
+from logweir.sinks.divided_table import DividedTable
 from logweir.sinks.keyed_table import KeyedTable
 from logweir.sinks.loader import reject_table, rejected
-from logweir.streaming.state import RecentRows, on_updates
+from logweir.streaming.state import on_updates
+from logweir.streaming.time_ranges import TimeRange, in_time_ranges
 from logweir.workspace import Workspace
 
 
@@ -43,17 +45,20 @@ def start_drop_resent(
 ) -> StreamingQuery:
     """Publish each record once, unless its key and value came up to ``within_seconds`` earlier.
 
-    Batches must come in arrival order. The state is one digest per record of that last stretch.
+    The state is one digest per record, by day, so a repeat is known however late it is delivered.
+    Otherwise batches must come in arrival order, since nothing published can be taken back.
     """
-    sightings = RecentRows(workspace.job_folder(output) / "seen", SIGHTING_SCHEMA, within_seconds)
+    folder = workspace.job_folder(output)
+    seen = DividedTable(folder / "seen", SIGHTING_SCHEMA, period("micros", DAY * 10**6))
 
-    def publish_new(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            earlier = sightings.before(batch_id)
-            workspace.topics.publish(drop_resent(batch, within_seconds, earlier), output, batch_id)
-            sightings.remember(with_content_digest(batch), batch_id)
+    def publish_new(rows: DataFrame, arrivals: TimeRange) -> None:
+        number, first, last = arrivals.number, arrivals.first - within_seconds, arrivals.last
+        in_reach = f"micros >= {first * 10**6} AND micros < {(last + 1) * 10**6}"
+        earlier = seen.read(number, days_between(first, last)).where(in_reach)
+        workspace.topics.publish(drop_resent(rows, within_seconds, earlier), output, number)
+        seen.accumulate(sightings(rows), number)
 
-    return workspace.start(output, records.writeStream.foreachBatch(publish_new), within_seconds)
+    return workspace.start(output, in_time_ranges(records, folder, publish_new), within_seconds)
 
 
 def health_table(workspace: Workspace, name: str = "hourly_health") -> KeyedTable:

@@ -1,19 +1,21 @@
-"""Start, stop and list table exports by name."""
+"""Start, stop, resume and list table exports by name."""
 
-from collections import Counter
-from collections.abc import Callable, Sequence
-from contextlib import closing
+import json
+import time
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import astuple, dataclass, field
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.execution import union_all
+from logweir.execution import concurrently, union_all
 from logweir.folders import digest
 from logweir.sinks.export_table import ExportTable
-from logweir.sources.replay import TopicReplay
 from logweir.sources.requests import SinkRequest
-from logweir.streaming.export import export_rejects, parquet_target, start_export
+from logweir.streaming.export import export_new, export_rejects, parquet_target, start_export
 from logweir.workspace import Workspace
 
 _STATUS_SCHEMA = (
@@ -21,112 +23,182 @@ _STATUS_SCHEMA = (
     "rows_rejected bigint"
 )
 
+TargetFor = Callable[[str, str], ExportTable]
+
+
+@dataclass
+class Sink:
+    """A name on a topic, and when each of its runs was stopped: None for one that is not."""
+
+    name: str
+    topic: str
+    stops: list[int | None] = field(default_factory=list)
+
+    @property
+    def running(self) -> bool:
+        return self.stops[-1] is None
+
+    @property
+    def export_name(self) -> str:
+        return f"{self.name}.{self.topic}-{digest(repr((self.name, self.topic)))}"
+
+
+def sinks_after(requests: Iterable[SinkRequest]) -> list[Sink]:
+    """Every sink that the requests start. A name runs on one topic at a time."""
+    sinks, running = {}, {}
+    for at_micros, name, topic in map(astuple, requests):
+        if topic is None and name in running:
+            running.pop(name).stops[-1] = at_micros
+        elif topic is not None and name not in running:
+            running[name] = sinks.setdefault((name, topic), Sink(name, topic))
+            running[name].stops.append(None)
+    return list(sinks.values())
+
 
 class NamedSinks:
-    """The exports of one application. A name runs on one topic at a time.
+    """The exports of a workspace. Starts and stops are recorded there, for any application to see.
 
     Each pair of name and topic has its own checkpoint, so it reads the topic from the start the
-    first time and from where it stopped after that, also in a later application. ``open_topic``
-    gives a topic's stream. ``target_for`` gives the table of a sink name and topic, by default one
-    in the workspace.
+    first time and from where it stopped after that. ``open_topic`` gives a topic's stream, and is
+    needed only to run sinks. ``target_for`` gives the table of a sink name and topic, by default
+    one in the workspace.
     """
 
     def __init__(
         self,
         workspace: Workspace,
-        open_topic: Callable[[str], DataFrame],
-        target_for: Callable[[str, str], ExportTable] | None = None,
+        open_topic: Callable[[str], DataFrame] | None = None,
+        target_for: TargetFor | None = None,
     ):
         self._workspace = workspace
         self._open_topic = open_topic
-        self._target_for = target_for or self._own_table
-        self._running: dict[str, tuple[str, StreamingQuery]] = {}
-        self._starts: Counter[tuple[str, str]] = Counter()
+        self._target_for = target_for or partial(_own_table, workspace)
+        self._requests = workspace.root / "sink_requests"
+        self._streams: dict[str, StreamingQuery] = {}
+
+    def sinks(self) -> list[Sink]:
+        """Every sink that was ever started in the workspace."""
+        files = (self._requests / f"request={n}" for n in self._requests.partitions("request"))
+        return sinks_after(SinkRequest(*json.loads(file.read_text())) for file in files)
+
+    def names(self) -> list[str]:
+        """The sinks that were started and not stopped since."""
+        return sorted(self._running())
 
     def start(self, sink_name: str, topic: str) -> bool:
         """Start the sink unless one of that name is running, and tell whether it was started."""
-        if sink_name in self.names():
+        if sink_name in self._running():
             return False
-        stream, target = self._open_topic(topic), self._target_for(sink_name, topic)
-        query = start_export(self._workspace, _pair_name(sink_name, topic), stream, target)
-        self._running[sink_name] = topic, query
-        self._starts[sink_name, topic] += 1
+        self._run(Sink(sink_name, topic))
+        self._record(sink_name, topic)
         return True
 
+    def resume(self, *sink_names: str) -> None:
+        """Run these sinks, by default all, if an earlier application left them started."""
+        for name, sink in self._running().items():
+            if name in sink_names or not sink_names:
+                self._run(sink)
+
     def stop(self, sink_name: str, drain: bool = False) -> bool:
         """Stop a sink, keeping its rows, and tell whether there was one.
 
-        With ``drain`` it first loads all that its topic holds. If it had failed, that is raised.
+        With ``drain`` a sink of this application first loads all that its topic holds. One of
+        another application ends as soon as that sees the request, in :meth:`supervise`.
         """
-        if sink_name not in self._running:
+        sink = self._running().get(sink_name)
+        if sink is None:
             return False
-        _, query = self._running.pop(sink_name)
-        try:
-            if drain:
-                query.processAllAvailable()
-        finally:
-            query.stop()
-        query.awaitTermination()
+        self._record(sink_name, None)
+        if stream := self._streams.pop(sink.export_name, None) or self._active(sink):
+            try:
+                if drain:
+                    stream.processAllAvailable()
+            finally:
+                stream.stop()
+            stream.awaitTermination()
         return True
 
-    def names(self) -> list[str]:
-        """The sinks that are running."""
-        return sorted(name for name, (_, query) in self._running.items() if query.isActive)
+    def supervise(self) -> None:
+        """Wait until the streams run from here have ended or been stopped; raise if one fails."""
+        while self._streams:
+            wanted = {sink.export_name for sink in self._running().values()}
+            for export_name, stream in list(self._streams.items()):
+                if export_name not in wanted:
+                    stream.stop()
+                if stream.awaitTermination(timeout=1):
+                    del self._streams[export_name]
 
     def drain(self) -> None:
-        """Wait until every running sink has loaded all that its topic holds."""
-        for _, query in self._running.values():
-            query.processAllAvailable()
+        """Wait until the streams run from here have loaded all that their topics hold."""
+        for stream in self._streams.values():
+            stream.processAllAvailable()
 
     def close(self) -> None:
-        """Stop all sinks."""
-        while self._running:
-            _, (_, query) = self._running.popitem()
-            query.stop()
+        """End the streams run from here. Their sinks stay started, to be resumed."""
+        while self._streams:
+            self._streams.popitem()[1].stop()
 
     def status(self) -> DataFrame:
-        """Each sink and topic started here: how often, whether it runs, and the rows it holds."""
-        rows = [self._status_of(sink_name, topic) for sink_name, topic in self._starts]
-        return union_all(self._workspace.spark, rows, _STATUS_SCHEMA)
-
-    def _status_of(self, sink_name: str, topic: str) -> DataFrame:
-        loaded = self._target_for(sink_name, topic).read().selectExpr("true AS loaded")
-        rejects = export_rejects(self._workspace, _pair_name(sink_name, topic)).read()
-        running = sink_name in self.names() and self._running[sink_name][0] == topic
-        return loaded.union(rejects.selectExpr("false")).select(
-            *map(F.lit, (sink_name, topic, self._starts[sink_name, topic], running)),
-            F.expr("count_if(loaded)"),
-            F.expr("count_if(NOT loaded)"),
+        """Each sink and topic: how often it was started, whether it runs, and the rows it holds."""
+        return _status(self._workspace, self.sinks(), self._target_for)
+
+    def _running(self) -> dict[str, Sink]:
+        return {sink.name: sink for sink in self.sinks() if sink.running}
+
+    def _active(self, sink: Sink) -> StreamingQuery | None:
+        return self._workspace.active(f"export_{sink.export_name}")
+
+    def _run(self, sink: Sink) -> None:
+        self._streams[sink.export_name] = self._active(sink) or start_export(
+            self._workspace,
+            sink.export_name,
+            self._open_topic(sink.topic),
+            self._target_for(sink.name, sink.topic),
         )
 
-    def _own_table(self, sink_name: str, topic: str) -> ExportTable:
-        return parquet_target(self._workspace, _pair_name(sink_name, topic))
+    def _record(self, sink_name: str, topic: str | None) -> None:
+        request = json.dumps(astuple(SinkRequest(time.time_ns() // 1000, sink_name, topic)))
+        number = len(self._requests.partitions("request"))
+        while self._requests.write_once(f"request={number}", request) != request:
+            number += 1
 
 
 def replay_sink_requests(
     workspace: Workspace, requests: Sequence[SinkRequest], records: DataFrame
 ) -> DataFrame:
-    """Carry out past requests while the stored topics arrive again, and return the final status.
+    """Carry out past requests on stored topics, and return each sink's final status.
 
-    Each stop takes effect when exactly the records that arrived before it are loaded. The
-    workspace needs an interval, since sinks run until a request stops them.
+    Each run of a sink loads, straight from ``records``, what arrived between the stop before it and
+    its own. In the same workspace again, only records that are not loaded yet are added.
     """
-    if not workspace.interval:
-        raise ValueError("sinks need a workspace with an interval to keep running")
-    topics = [request.topic for request in requests if request.topic is not None]
-    stops = [request.at_micros for request in requests if request.topic is None]
-    replay = TopicReplay(records, topics, stops, workspace.root / "replay")
-    with closing(NamedSinks(workspace, replay.stream)) as sinks:
-        for request in requests:
-            if request.topic is not None:
-                sinks.start(request.sink_name, request.topic)
-            elif request.sink_name in sinks.names():
-                replay.advance(request.at_micros)
-                sinks.stop(request.sink_name, drain=True)
-        replay.advance()
-        sinks.drain()
-        return sinks.status()
-
-
-def _pair_name(sink_name: str, topic: str) -> str:
-    return f"{sink_name}.{topic}-{digest(repr((sink_name, topic)))}"
+
+    def load_runs(sink: Sink) -> None:
+        target = _own_table(workspace, sink.name, sink.topic)
+        for since, until in pairwise([None, *sink.stops]):
+            arrived = records.where(F.col("topic") == sink.topic)
+            if since is not None:
+                arrived = arrived.where(f"record_time >= timestamp_micros({since})")
+            if until is not None:
+                arrived = arrived.where(f"record_time < timestamp_micros({until})")
+            export_new(workspace, sink.export_name, arrived, target)
+
+    sinks = sinks_after(requests)
+    concurrently(workspace.spark, load_runs, sinks)
+    return _status(workspace, sinks, partial(_own_table, workspace))
+
+
+def _status(workspace: Workspace, sinks: Sequence[Sink], target_for: TargetFor) -> DataFrame:
+    def status_of(sink: Sink) -> DataFrame:
+        loaded = target_for(sink.name, sink.topic).read().selectExpr("true AS loaded")
+        rejects = export_rejects(workspace, sink.export_name).read()
+        return loaded.union(rejects.selectExpr("false")).select(
+            *map(F.lit, (sink.name, sink.topic, len(sink.stops), sink.running)),
+            F.expr("count_if(loaded)"),
+            F.expr("count_if(NOT loaded)"),
+        )
+
+    return union_all(workspace.spark, list(map(status_of, sinks)), _STATUS_SCHEMA)
+
+
+def _own_table(workspace: Workspace, sink_name: str, topic: str) -> ExportTable:
+    return parquet_target(workspace, Sink(sink_name, topic).export_name)

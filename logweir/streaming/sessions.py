@@ -5,12 +5,13 @@ extend or join sessions. Spark's session windows would hold every session back u
 had passed it; here open sessions are visible at once.
 """
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.execution import cached
-from logweir.functions.calendar import HOUR
+from logweir.functions.calendar import ARRIVAL_SECOND, DAY, WEEK, days_between, period
 from logweir.operators.sessions import (
     SESSION_GAP,
     SESSION_SCHEMA,
@@ -19,51 +20,51 @@ from logweir.operators.sessions import (
     merge_spans,
     session_records,
 )
+from logweir.sinks.divided_table import DividedTable
 from logweir.sinks.keyed_table import KeyedTable
 from logweir.sources.tables import RECORD_ID
-from logweir.streaming.state import RecentRows
+from logweir.streaming.time_ranges import TimeRange, in_time_ranges
 from logweir.workspace import Workspace
 
-_SEEN_SCHEMA = "record_partition int, record_offset bigint, record_time timestamp"
+_SEEN_SCHEMA = "record_partition int, record_offset bigint, second bigint"
 
 
 def session_table(workspace: Workspace, name: str = "sessions") -> KeyedTable:
-    """The output of :func:`start_sessions`."""
-    return KeyedTable(workspace.table_folder(name), SESSION_SCHEMA, SPAN_KEYS)
+    """The output of :func:`start_sessions`, divided by week: that is how late a record may be."""
+    folder = workspace.table_folder(name)
+    return KeyedTable(folder, SESSION_SCHEMA, SPAN_KEYS, part=period("session_end", WEEK))
 
 
 def start_sessions(
-    workspace: Workspace,
-    logs: DataFrame,
-    gap: int = SESSION_GAP,
-    name: str = "sessions",
-    redelivery_seconds: int = HOUR,
+    workspace: Workspace, logs: DataFrame, gap: int = SESSION_GAP, name: str = "sessions"
 ) -> StreamingQuery:
     """Keep a table of every user's visits current, those still open included.
 
-    A record that is delivered again counts once, if the stream has moved on by at most
-    ``redelivery_seconds`` of arrival time since its first delivery.
+    A record counts once however late it is delivered again: a repeat keeps its arrival time, and
+    the ids of all records are stored by day of arrival.
     """
-    table = session_table(workspace, name)
-    seen = RecentRows(workspace.job_folder(name) / "seen", _SEEN_SCHEMA, redelivery_seconds)
+    table, folder = session_table(workspace, name), workspace.job_folder(name)
+    seen = DividedTable(folder / "seen", _SEEN_SCHEMA, period("second", DAY))
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            fresh = batch.join(seen.before(batch_id), list(RECORD_ID), "left_anti")
-            merge_into_sessions(table, batch, counted_spans(fresh, gap), gap, batch_id)
-            seen.remember(batch, batch_id)
+    def revise(rows: DataFrame, arrivals: TimeRange) -> None:
+        number, first, last, _ = arrivals
+        known = seen.read(number, days_between(first, last))
+        known = known.where(F.col("second").between(first, last))
+        _merge_into(table, rows.join(known, list(RECORD_ID), "left_anti"), gap, number)
+        seen.accumulate(rows.withColumn("second", F.expr(ARRIVAL_SECOND)), number)
 
-    return workspace.start(name, session_records(logs).writeStream.foreachBatch(revise), gap)
+    return workspace.start(name, in_time_ranges(session_records(logs), folder, revise), gap)
 
 
-def merge_into_sessions(
-    table: KeyedTable, activity: DataFrame, spans: DataFrame, gap: int, batch_id: int
-) -> None:
-    """Merge the ``spans`` of a batch of ``activity`` into the stored sessions that they reach."""
+def _merge_into(table: KeyedTable, records: DataFrame, gap: int, batch_id: int) -> None:
+    """Merge new records into the stored sessions that they reach."""
+    spans = counted_spans(records, gap)
     if not table.exists(before=batch_id):
         table.upsert(merge_spans(spans, gap), batch_id)
         return
-    earliest = activity.agg(F.min("activity_time")).first()[0]
-    in_reach = F.col("session_end") >= F.lit(earliest).cast("bigint") - gap
-    old = table.read(batch_id, matching=activity.select("user_key")).where(in_reach)
-    table.upsert(table.changes(old, merge_spans(old.unionByName(spans), gap)), batch_id)
+    reach = records.agg(F.min("activity_time") - gap).first()[0]
+    if reach is not None:
+        weeks = range(reach // WEEK, sys.maxsize)
+        old = table.read(batch_id, records.select("user_key"), weeks)
+        old = old.where(f"session_end >= {reach}")
+        table.upsert(table.changes(old, merge_spans(old.unionByName(spans), gap)), batch_id)

@@ -1,12 +1,12 @@
 """The shared folder in which jobs keep their outputs, tables, state and checkpoints."""
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logweir.folders import Folder, digest, new_shared_folder, safe_name
-from logweir.sinks.batch_table import BatchTable
+from logweir.folders import RETIRED, Folder, digest, new_shared_folder, safe_name
 from logweir.sinks.topics import FolderTopics, Topics
 
 
@@ -43,10 +43,31 @@ class Workspace:
         return f"{job}-{digest(self.root.path)}"
 
     def save(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole content of a table, and return them as read back from it."""
-        table = BatchTable(self.table_folder(name))
-        table.replace(rows, partition_by=partition_by)
-        return table.read().select(*rows.columns)
+        """Make ``rows`` the whole content of a plain Parquet table, and return them as read back.
+
+        They may be computed from its old content, which is retired once they are written.
+        """
+        table = self.table_folder(name)
+        with self.root.staging() as staged:
+            rows.write.parquet(staged.path, partitionBy=list(partition_by) or None)
+            self._swap_in(staged, table, levels=0)
+        return self.spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
+
+    def save_partitions(self, rows: DataFrame, name: str, partition_by: Sequence[str]) -> None:
+        """Like :meth:`save`, but only the partitions that ``rows`` fall in are replaced."""
+        with self.root.staging() as staged:
+            rows.write.parquet(staged.path, partitionBy=list(partition_by))
+            self._swap_in(staged, self.table_folder(name), len(partition_by))
+
+    def active(self, job: str) -> StreamingQuery | None:
+        """The job's stream, if this application is running it."""
+        return next((q for q in self.spark.streams.active if q.name == self.job_id(job)), None)
+
+    def catching_up(self) -> "Workspace":
+        """This workspace for streams that read what there is and end."""
+        workspace = copy.copy(self)
+        workspace.interval = None
+        return workspace
 
     def start(self, job: str, writer: DataStreamWriter, *parameters: object) -> StreamingQuery:
         """Start or resume the streaming job called ``job``.
@@ -66,6 +87,15 @@ class Workspace:
             .start()
         )
 
+    def _swap_in(self, new: Folder, old: Folder, levels: int) -> None:
+        if levels:
+            for partition in (name for name in new.names() if "=" in name):
+                self._swap_in(new / partition, old / partition, levels - 1)
+            return
+        if old.exists():
+            old.retire(self.root / RETIRED)
+        new.move_to(old)
+
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait until the streams end. If one fails, the others are stopped and its error is raised."""

@@ -53,6 +53,27 @@ def test_export_to_a_database_takes_its_options_from_a_file(spark, run_job, data
     assert_right("export_through_envelopes", data_dirs["sf0.001"], rows)
 
 
+def test_sinks_are_listed_stopped_and_resumed(run_job, workspace, capsys):
+    place = ["--workspace", workspace.root.path]
+    for command in ("export pay payments", "export push push_receipts", "export pay payments"):
+        run_job(command)
+    with pytest.raises(SystemExit, match="another topic"):
+        run_job("export pay push_receipts")
+    main(["stop-sink", "push", *place])
+    with pytest.raises(SystemExit, match="no sink"):
+        main(["stop-sink", "push", *place])
+    run_job("resume-sinks")
+    main(["sinks", *place])
+    assert capsys.readouterr().out == "pay\tpayments\trunning\npush\tpush_receipts\tstopped\n"
+
+
+def test_envelopes_are_published_and_loaded(run_job, workspace, data_dirs):
+    run_job("wrap-envelopes payments")
+    run_job("load-envelopes pay payments_processed --published --table payments")
+    rows = rows_of(as_row_json(parquet_target(workspace, "payments").read()))
+    assert_right("export_through_envelopes", data_dirs["sf0.001"], rows)
+
+
 def test_plans_are_listed_and_run_by_name(spark, data_dirs, tmp_path, capsys):
     main(["plans"])
     listing = capsys.readouterr().out.splitlines()

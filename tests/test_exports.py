@@ -16,6 +16,7 @@ from logweir.sinks.export_table import OTHER_FIELDS, as_row_json
 from logweir.sinks.jdbc_table import JdbcTable
 from logweir.streaming.export import (
     export_loader,
+    export_new,
     export_rejects,
     parquet_target,
     sql_target,
@@ -23,7 +24,7 @@ from logweir.streaming.export import (
 )
 from logweir.streaming.named_sinks import NamedSinks
 from logweir.workspace import Workspace, finish
-from tests.support import Feed, assert_rows, frame_of_values, in_offset_order, record
+from tests.support import Feed, assert_rows, frame, frame_of_values, in_offset_order, record
 
 
 def derby_table(spark):
@@ -54,7 +55,7 @@ def test_a_table_is_created_and_then_widened(spark, workspace, target, tmp_path)
 
     feed.send([record(3, '{"user":"b","n":1.50}'), record(4, "{}"), record(5, '{"x":1,"X":2}')])
     finish(start_export(workspace, "sink", feed.stream(), target))
-    assert target.columns() == ["user", "n"]
+    assert target.columns() == target.read().columns == ["user", "n"]
     expected = [("a", None), ("a", None), ("b", "1.5"), (None, None)]
     assert_rows(target.read().select("user", "n"), expected)
     rejects = export_rejects(workspace, "sink").read().select("record_value", "reason")
@@ -73,26 +74,33 @@ def test_odd_names_and_long_texts_survive(spark, workspace, target):
     loader = export_loader(workspace, "sink", target)
     loader.insert(rows_for(spark, []), 0)
     loader.insert(rows_for(spark, objects), 1)
-    assert set(names[:6]) <= set(target.columns())
+    assert {*names[:6], OTHER_FIELDS} <= set(target.columns())
     assert_holds(target, objects)
 
 
-def test_fields_beyond_the_column_limit_are_kept(spark, workspace, target):
-    target.max_columns = 3
-    objects = [{"user": "a", f"id{n}": "x"} for n in range(10)]
+def test_every_field_gets_a_column_however_many_there_are(spark, workspace):
+    target = parquet_target(workspace, "t")
+    objects = [{f"id{n}": "x"} for n in range(1100)] + [{"amount": "5"}]
     loader = export_loader(workspace, "sink", target)
-    loader.insert(rows_for(spark, objects[:5]), 0)
-    loader.insert(rows_for(spark, objects[5:]), 1)
-    assert target.read().columns == ["user", "id0", "id1", OTHER_FIELDS]
-    assert_holds(target, objects)
+    loader.insert(rows_for(spark, objects[:-1]), 0)
+    loader.insert(rows_for(spark, objects[-1:]), 1)
+    assert sorted(target.read().columns) == sorted(name for o in objects for name in o)
+    assert target.read().where("amount = '5'").count() == 1
 
 
-def test_a_producer_that_puts_ids_into_names_fills_the_table_but_loses_nothing(spark, workspace):
-    target = parquet_target(workspace, "t")
-    objects = [{"user": "a", f"id{n}": "x"} for n in range(target.max_columns + 100)]
-    export_loader(workspace, "sink", target).insert(rows_for(spark, objects), 0)
-    assert len(target.columns()) == target.max_columns
-    assert_holds(target, objects)
+def test_a_database_that_refuses_a_column_fails_the_load(spark, workspace):
+    too_wide = rows_for(spark, [{f"id{n}": "x" for n in range(1100)}])
+    with pytest.raises(Exception, match="Too many columns"):
+        export_loader(workspace, "sink", derby_table(spark)).insert(too_wide, 0)
+
+
+def test_a_load_of_stored_records_that_broke_off_is_completed(spark, workspace, monkeypatch):
+    target, records = parquet_target(workspace, "t"), [record(n, f'{{"n":{n}}}') for n in (1, 1, 2)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(target, "insert", lambda rows, load_id: 1 / 0)
+        export_new(workspace, "sink", frame(spark, records[:1]), target)
+    export_new(workspace, "sink", frame(spark, records), target)
+    assert_holds(target, [{"n": "1"}, {"n": "1"}, {"n": "2"}])
 
 
 def test_empty_objects_alone_still_make_rows(spark, workspace, target):
@@ -122,10 +130,10 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, workspace, tar
     loader = export_loader(workspace, "sink", target)
     sent = [{"id": 1, "new": "a"}, {"ID": "1", "new": "b"}, {"id": 3}, {"new": "c"}]
     for batch_id in (0, 0, 1):
-        loader.upsert(rows_for(spark, sent, key="id"), "id", batch_id)
+        loader.merge(rows_for(spark, sent, key="id"), "id", batch_id)
         merged = [{"id": "1", "new": "b"}, {"id": "2", "old": "x"}, {"id": "3"}, {"old": "z"}]
         assert_holds(target, merged)
-    rejects = loader.rejects.read(before=1).select("record_value", "reason")
+    rejects = loader.rejects.read().select("record_value", "reason")
     assert_rows(rejects, [('{"new": "c"}', "no_key")])
 
 
@@ -156,4 +164,26 @@ def test_named_sinks_stop_and_resume_independently(spark, tmp_path):
         sinks.start("a", "t")
         sinks.drain()
         assert_rows(sinks.status(), [("a", "t", 2, True, 2, 1), ("b", "t", 1, True, 2, 1)])
-    assert sinks.names() == [] and spark.streams.active == []
+    assert spark.streams.active == []
+
+
+def test_another_application_lists_stops_and_resumes_the_sinks(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "topic")
+
+    def application(session):
+        workspace = Workspace(session, str(tmp_path / "workspace"), interval="100 milliseconds")
+        return closing(NamedSinks(workspace, lambda topic: feed.stream()))
+
+    feed.send([record(1, '{"n":1}')])
+    with application(spark) as first:
+        assert first.start("a", "t") and first.start("b", "t")
+        first.drain()
+    feed.send([record(2, '{"n":2}')])
+    with application(spark) as second, application(spark.newSession()) as elsewhere:
+        assert second.names() == ["a", "b"] and elsewhere.stop("a")
+        second.resume()
+        second.drain()
+        assert_rows(elsewhere.status(), [("a", "t", 1, False, 1, 0), ("b", "t", 1, True, 2, 0)])
+        assert elsewhere.stop("b")
+        second.supervise()
+        assert second.names() == [] and spark.streams.active == []

@@ -76,7 +76,7 @@ def test_an_alert_is_raised_while_the_whole_log_is_silent(spark, tmp_path):
     spells = idle_spell_table(workspace)
     query = start_idle_alerts(workspace, feed.stream(), 100, clock=lambda: clock[0])
     try:
-        wait_until(spells.exists)
+        wait_until(lambda: query.lastProgress)
         assert spells.read().isEmpty()
         clock[0] = 1101
         wait_until(lambda: not spells.read().isEmpty())

@@ -1,25 +1,28 @@
 """The properties that large inputs rely on: plan shapes, hot keys and bounded summaries."""
 
 import re
+from bisect import bisect
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logweir.execution import empty_frame
-from logweir.operators import asof, audience, filters, projection, typed
-from logweir.operators.enrich import enrich_snapshot
+from logweir.operators import asof, audience, filters, ordering, projection, typed
+from logweir.operators.components import connected_components
+from logweir.operators.delivery import drop_resent
+from logweir.operators.enrich import enrich_asof, enrich_snapshot, enrichment_coverage
 from logweir.operators.envelopes import wrap_envelopes
 from logweir.operators.inactivity import last_activity
-from logweir.operators.components import connected_components
-from logweir.operators.ordering import with_position
 from logweir.operators.records import repeated, timely_activity
 from logweir.operators.salvage import salvage
 from logweir.operators.table_rows import table_rows
 from logweir.plans.catalog import all_plans
 from logweir.sources import requests
 from logweir.sources.tables import ARRIVAL_ORDER, read_table, stream_files
+from logweir.streaming.archive import read_archive, start_archive
 from logweir.streaming.enrich import start_enrich_from_snapshot
 from logweir.workspace import Workspace, finish
 
@@ -55,8 +58,11 @@ def shuffles(plan):
         salvage,
     ],
 )
-def test_row_operators_stay_in_the_jvm_and_do_not_shuffle(logs, plan_of, operator):
-    plan = plan_of(operator(logs))
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.1"])
+def test_row_operators_stay_in_the_jvm_and_do_not_shuffle(
+    spark, data_dirs, plan_of, operator, tables
+):
+    plan = plan_of(operator(read_table(spark, data_dirs[tables], "activity_logs")))
     assert shuffles(plan) == 0 and not re.search(SLOW_OPERATORS, plan)
 
 
@@ -93,43 +99,75 @@ def test_typed_filters_and_drops_reach_the_scan(spark, data_dirs, plan_of):
     assert "GreaterThan(value,50.0)" in plan and "props" not in plan
 
 
-def test_one_users_rows_are_numbered_by_many_tasks(spark):
-    spread = spark.newSession()
-    spread.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    records = spread.range(60_000).selectExpr(
+@pytest.fixture
+def uncoalesced(spark):
+    """A session that keeps its shuffle partitions apart and joins by shuffling."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    return session
+
+
+@pytest.mark.parametrize("seconds", [200_000, 2])
+def test_one_users_rows_are_numbered_by_many_tasks(uncoalesced, monkeypatch, seconds):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 1000)
+    records = uncoalesced.range(60_000).selectExpr(
         "IF(id % 10 = 0, string(id % 7), 'hot') AS user_key",
-        "timestamp_seconds(pmod(hash(id), 200000) - 1000) AS record_time",
+        f"timestamp_millis(pmod(hash(id), {seconds * 1000}) - 1000) AS record_time",
         "int(id % 3) AS record_partition",
         "id AS record_offset",
     )
-    numbered = with_position(records, "position").withColumn("task", F.spark_partition_id())
+    numbered = ordering.with_position(records, "position")
+    numbered = numbered.withColumn("task", F.spark_partition_id())
     plain = F.row_number().over(Window.partitionBy("user_key").orderBy(*ARRIVAL_ORDER))
     tasks = numbered.withColumn("wrong", F.col("position") != plain).groupBy("task")
     sizes, wrong = zip(*(row[1:] for row in tasks.agg(F.count("*"), F.count_if("wrong")).collect()))
     assert sum(sizes) == 60_000 and max(sizes) < 15_000 and not any(wrong)
 
 
-def test_copies_of_one_record_are_salted_and_still_find_their_version(spark, monkeypatch, plan_of):
-    monkeypatch.setattr(asof, "ROWS_PER_SALT", 500)
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(0, 30_000, numPartitions=30).selectExpr(
-        "'hot' AS user_key", "timestamp_seconds(IF(id % 10 = 0, id / 10, 1230)) AS record_time"
-    )
-    versions = session.range(50, 3000, 100).selectExpr(
-        "'hot' AS user_key",
-        "timestamp_seconds(id) AS record_time",
-        "0 AS record_partition",
-        "id AS record_offset",
-        "id AS since",
-    )
-    joined = asof.join_asof(rows, versions, "since").selectExpr(
-        "unix_seconds(record_time)", "since", "spark_partition_id()"
-    )
-    seconds, found, tasks = zip(*joined.collect())
-    assert list(found) == [at - (at - 50) % 100 if at >= 50 else None for at in seconds]
-    assert len(tasks) == 30_000 and max(Counter(tasks).values()) < 10_000
-    assert "ReusedExchange" in plan_of(joined)
+def test_a_larger_burst_of_one_user_is_looked_up_by_more_tasks(uncoalesced, monkeypatch):
+    monkeypatch.setattr(asof, "VERSIONS_PER_CELL", 32)
+    tasks_used = []
+    for size in (4_500, 45_000):
+        # A version per 45 rows within a second, and two that lie far before and after the burst.
+        changes = [-(10**12), *range(20, size, 45), 10**13]
+        times = [*range(size), -(10**13), -(10**12), -5000, 10**9, 10**12, 10**14]
+        rows, versions = (
+            uncoalesced.createDataFrame(pa.table({"at": instants})).selectExpr(
+                "'hot' AS user_key", "timestamp_micros(at) AS record_time", f"at AS {name}"
+            )
+            for instants, name in ((times, "at"), (changes, "since"))
+        )
+        joined = asof.join_asof(rows, versions, "since", order=["since"])
+        found = joined.select("at", "since", F.spark_partition_id()).collect()
+        current = [None, *changes]
+        assert {row[:2] for row in found} == {(at, current[bisect(changes, at)]) for at in times}
+        loads = Counter(row[2] for row in found)
+        assert len(found) == len(times) and max(loads.values()) < 8000
+        tasks_used.append(sum(load > 100 for load in loads.values()))
+    assert tasks_used[1] > 3 * tasks_used[0]
+
+
+def test_as_of_enrichment_reads_and_parses_each_topic_once(spark, data_dirs, plan_of):
+    names = "activity_logs", "profile_updates"
+    logs, profiles = (read_table(spark, data_dirs["sf0.01"], name) for name in names)
+    for operator in (enrich_asof, enrichment_coverage):
+        plan = plan_of(operator(logs, profiles, "tier"))
+        assert [plan.count(f"{name}.parquet") for name in names] == [1, 1]
+
+
+@pytest.mark.parametrize("operator", [ordering.rekey_by_user, drop_resent])
+def test_values_are_shuffled_once(logs, plan_of, operator):
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", plan_of(operator(logs)), re.MULTILINE)
+    assert sum("record_value" in columns for columns in inputs) == 1
+
+
+def test_an_archive_gets_a_file_per_day_however_many_tasks_read_the_log(logs, workspace, tmp_path):
+    logs.repartition(8).write.parquet(str(tmp_path / "logs"))
+    finish(start_archive(workspace, stream_files(workspace.spark, str(tmp_path / "logs")), "raw"))
+    archive = read_archive(workspace, "raw")
+    assert len(archive.inputFiles()) == archive.select("arrival_day").distinct().count()
 
 
 def test_repeating_rows_restores_any_number_of_copies(spark):
@@ -158,8 +196,10 @@ def skewed(spark):
     )
 
 
-def test_a_hot_user_is_split_when_profiles_are_too_large_to_broadcast(skewed, plan_of):
-    enriched = enrich_snapshot(skewed, skewed, "tier")
+@pytest.mark.parametrize("operator", [enrich_snapshot, enrich_asof])
+def test_a_hot_user_is_split_when_profiles_are_too_large_to_broadcast(skewed, plan_of, operator):
+    at_one_instant = skewed.withColumn("record_time", F.timestamp_seconds(F.lit(0)))
+    enriched = operator(at_one_instant, at_one_instant, "tier")
     assert len(enriched.collect()) == 20_000
     assert "skew=true" in plan_of(enriched)
 

@@ -1,12 +1,13 @@
 """Batch tables, keyed tables, topics and the workspace."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.folders import safe_name
+from logweir.folders import RETIRED, safe_name
 from logweir.operators.inactivity import last_activity
 from logweir.sinks.batch_table import BatchTable
 from logweir.sinks.keyed_table import KeyedTable
@@ -14,10 +15,14 @@ from logweir.sources.tables import SCHEMAS, stream_table
 from logweir.streaming.archive import replay_archive, start_archive
 from logweir.streaming.inactivity import last_activity_table
 from logweir.streaming.profiles import current_profiles, start_profile_table
-from logweir.streaming.requested_jobs import start_requested_jobs, summarise_outputs
+from logweir.streaming.requested_jobs import (
+    follow_requests,
+    start_requested_jobs,
+    summarise_outputs,
+)
 from logweir.streaming.transforms import start_drop_field, start_filter, start_publishing
 from logweir.workspace import Workspace, finish
-from tests.support import Feed, assert_rows, frame_of_values, in_offset_order, record
+from tests.support import Feed, assert_rows, frame_of_values, in_offset_order, record, wait_until
 
 
 def ids(rows):
@@ -46,14 +51,13 @@ def test_a_failed_write_leaves_nothing_behind(spark, workspace):
     assert table.batches() == [0]
 
 
-def test_saving_again_replaces_the_table_and_deletes_nothing(spark, workspace):
-    folder = workspace.table_folder("t")
-    folder.write_once("_notes", "the owner's")
+def test_saving_again_leaves_one_copy_and_deletes_nothing_of_an_earlier_run(spark, workspace):
     for size in (5, 4, 3):
-        saved = workspace.save(spark.range(size).withColumn("part", F.lit(1)), "t", ["part"])
-    assert ids(saved) == ids(BatchTable(folder).read()) == [0, 1, 2]
-    assert (folder / "_notes").read_text() == "the owner's"
-    assert [Path(path).exists() for path in BatchTable(folder).superseded()] == [True]
+        rows = spark.range(size).withColumn("part", F.lit(size))
+        saved = Workspace(spark, workspace.root.path).save(rows, "t", ["part"])
+    assert ids(saved) == ids(spark.read.parquet(workspace.table_folder("t").path)) == [0, 1, 2]
+    retired = Path(workspace.root.path, RETIRED).iterdir()
+    assert sorted(spark.read.parquet(str(copy)).count() for copy in retired) == [4, 5]
 
 
 def test_a_keyed_table_follows_changes_through_compactions(spark, workspace, monkeypatch):
@@ -66,7 +70,8 @@ def test_a_keyed_table_follows_changes_through_compactions(spark, workspace, mon
         table.upsert(table.changes(table.read(), wanted), batch_id)
         assert_rows(table.read(), state.items())
     assert_rows(table.read(before=3), states[2].items())
-    assert_rows(table.written_by(3), [("a", 5, False), ("c", None, True)])
+    last_changes = table.changes(table.read(before=3), table.read())
+    assert_rows(last_changes, [("a", 5, False), ("c", None, True)])
 
 
 def test_merging_old_or_repeated_logs_never_lowers_last_activity(spark, workspace):
@@ -117,6 +122,31 @@ def test_a_later_request_starts_from_the_beginning_and_a_repeated_one_not_at_all
     assert_rows(summarise_outputs(workspace), expected)
 
 
+def test_running_jobs_are_joined_by_newly_requested_ones(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path / "workspace"), interval="100 milliseconds")
+    feed, asked = Feed(spark, tmp_path / "logs"), []
+    feed.send([record(1, '{"a":1,"b":2}')])
+
+    def requests():
+        return spark.createDataFrame(asked, SCHEMAS["job_requests"])
+
+    def streams_under_way():
+        return sum(bool(query.lastProgress) for query in spark.streams.active)
+
+    with ThreadPoolExecutor(1) as pool:
+        streams = feed.stream(), feed.stream()
+        following = pool.submit(follow_requests, workspace, requests, *streams, poll_seconds=0.2)
+        try:
+            for number, field in enumerate("ab", start=1):
+                asked.append((number, None, "delete_column", field, *[None] * 5))
+                wait_until(lambda: streams_under_way() == number)
+        finally:
+            spark.streams.active[0].stop()
+        following.result(timeout=60)
+    assert spark.streams.active == []
+    assert_rows(summarise_outputs(workspace).select("request_id", "row_count"), [(1, 1), (2, 1)])
+
+
 def test_a_backlog_comes_in_portions_unless_order_matters(spark, workspace, data_dirs, monkeypatch):
     monkeypatch.setattr("logweir.sources.tables._BATCH_BYTES_PER_CORE", 1)
     for any_order, batches in ((True, 2), (False, 1)):
