@@ -13,11 +13,12 @@ no tree, which has at most the chance ``Forest.miss_rate``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.llm.components import connected_ids
 from logweir.llm.frames import broadcast_if_small, materialize, scratch
 from logweir.llm.lsh_forest import Forest, shared_entries
 from logweir.llm.postings import hub_pairs, rare_shingle_postings, root_postings, unconnected_pairs
 from logweir.llm.shingles import Similarity
-from logweir.operators.components import Save, connected_components
+from logweir.operators.components import Save
 from logweir.operators.lookup import look_up
 
 
@@ -93,7 +94,8 @@ def _components(
     proposed = _distinct_pairs(forest.nearest_neighbours(entries, save).union(hub_pairs(crowds)))
     proposed = save(proposed, "proposed")
     links = save(_confirm(proposed, sets, similarity).union(copies), "links")
-    components = save(connected_components(links, save), "components")
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    components = save(connected_ids(links, save, least_tasks=cores), "components")
 
     postings = root_postings(entries.where(~forest.is_crowded()), similarity).union(crowds)
     rest = _distinct_pairs(unconnected_pairs(postings, components, save))
@@ -130,7 +132,7 @@ def _merge(components: DataFrame, bridges: DataFrame, save: Save) -> DataFrame:
     for end in "ab":
         bridges = bridges.join(components.toDF(end, f"of_{end}"), end, "left")
     between = bridges.selectExpr("coalesce(of_a, a) AS a", "coalesce(of_b, b) AS b")
-    merged = connected_components(save(between, "between"), save).toDF("component", "merged")
+    merged = connected_ids(save(between, "between"), save).toDF("component", "merged")
     return members.join(merged, "component", "left").selectExpr(
         "node", "coalesce(merged, component) AS component"
     )
