@@ -4,7 +4,7 @@
 2. Each document is compared with its longest-common-prefix neighbours in the forest, and in a
    crowded region also with the most typical member of the crowd. That is a few pairs each.
 3. Documents that share a root and are still not connected are compared as well; in crowded regions
-   an exact filter on their rarest shingles says which. So proposing few neighbours loses no link.
+   exact filters on their rarest shingles say which. So proposing few neighbours loses no link.
 
 Every link is confirmed on the two whole sets. A similar pair is missed only if it shares a root in
 no tree, which has at most the chance ``Forest.miss_rate``.
@@ -98,8 +98,8 @@ def _components(
     components = save(connected_ids(links, save, least_tasks=cores), "components")
 
     postings = root_postings(entries.where(~forest.is_crowded()), similarity).union(crowds)
-    rest = _distinct_pairs(unconnected_pairs(postings, components, save))
-    bridges = save(_confirm(rest.join(proposed, ["a", "b"], "anti"), sets, similarity), "bridges")
+    rest = _distinct_pairs(unconnected_pairs(postings, components, sets, similarity, save))
+    bridges = save(_confirm(save(rest, "rest"), sets, similarity), "bridges")
     return _merge(components, bridges, save)
 
 
@@ -109,8 +109,8 @@ def _sets_of(
     """The whole sets of the documents that have company, and whether any of it is ``crowded``."""
     wanted = entries.groupBy("doc_id").agg(F.bool_or(forest.is_crowded()).alias("crowded"))
     chosen = texts.join(broadcast_if_small(save(wanted, "wanted")), "doc_id").distinct()
-    sets = chosen.select("doc_id", "crowded", similarity.shingles("text").alias("shingles"))
-    return sets.withColumn("size", F.size("shingles").cast("bigint"))
+    sets = chosen.select("doc_id", "crowded", similarity.whole_set("text").alias("whole"))
+    return sets.selectExpr("doc_id", "crowded", "whole.*", "bigint(size(whole.shingles)) AS size")
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -118,6 +118,7 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    pairs = broadcast_if_small(pairs)
     for end in "ab":
         pairs = pairs.join(sets.selectExpr(f"doc_id AS {end}", f"shingles AS of_{end}"), end)
     overlap = F.size(F.array_intersect("of_a", "of_b"))

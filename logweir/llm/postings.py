@@ -4,13 +4,21 @@ A *posting* says that the document ``doc_id``, of ``size`` shingles, stands in a
 that through it the document can be similar only to sets of at most ``reach`` shingles.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.llm.shingles import Similarity
+from logweir.llm.batches import offsets_of, sliced_udf, struct_array
+from logweir.llm.shingles import PARITY_WORDS, Similarity
 from logweir.operators.components import Save
 from logweir.operators.lookup import look_up
 
+_POSTINGS_PER_BLOCK = 512
+_HEAD = ("doc_id", "size", "reach", "component")
+_PACKED = np.dtype([*((name, np.int64) for name in _HEAD), ("parities", np.uint64, PARITY_WORDS)])
 _WITHIN_REACH = "size <= other.reach AND other.size <= reach"
 
 
@@ -54,24 +62,72 @@ def hub_pairs(postings: DataFrame) -> DataFrame:
     return paired.selectExpr("doc_id AS a", "other.doc_id AS b")
 
 
-def unconnected_pairs(postings: DataFrame, components: DataFrame, save: Save) -> DataFrame:
-    """Every pair ``(a, b)`` that shares a bucket, is within reach and is not yet connected.
+def unconnected_pairs(
+    postings: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity, save: Save
+) -> DataFrame:
+    """The pairs ``(a, b)`` that share a bucket, are not yet connected, and that no bound rules out.
 
-    Only postings outside their bucket's largest component look for partners, so a bucket full of
-    connected copies costs nothing.
+    Only *outsiders* look for partners: postings outside their bucket's largest component that can
+    reach someone in it. So a bucket of connected copies costs nothing. Blocks of outsiders meet
+    blocks of their bucket in tasks that compare the parities of their ``sets``, so even a crowd of
+    near misses yields next to no pairs.
     """
+    contenders = save(_contenders(postings, components, save), "contenders")
+    layout = contenders.groupBy("bucket").agg(
+        F.ceil(F.count("*") / _POSTINGS_PER_BLOCK).alias("member_blocks"),
+        F.ceil(F.count_if("outside") / _POSTINGS_PER_BLOCK).alias("outsider_blocks"),
+    )
+    contested = look_up(contenders, layout.where("outsider_blocks > 0"), "bucket", "inner")
+    contested = save(contested.join(sets.select("doc_id", "parities"), "doc_id"), "contested")
+
+    outsiders = _blocks(contested.where("outside"), "outsider_blocks").selectExpr(
+        "bucket", "postings AS outsiders", "explode(sequence(0, member_blocks - 1)) AS block"
+    )
+    tiles = outsiders.join(_blocks(contested, "member_blocks"), ["bucket", "block"])
+    screen = sliced_udf(partial(_screen, *similarity.ratio), "array<struct<a: bigint, b: bigint>>")
+    return tiles.select(F.inline(screen("postings", "outsiders")))
+
+
+def _contenders(postings: DataFrame, components: DataFrame, save: Save) -> DataFrame:
+    """The postings that can reach anyone in their bucket, with ``component`` and ``outside``."""
     placed = postings.join(components.toDF("doc_id", "component"), "doc_id", "left")
     placed = save(placed.withColumn("component", F.coalesce("component", "doc_id")), "postings")
-    largest = (
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).component.alias("largest"))
+    per_component = placed.groupBy("bucket", "component").agg(
+        F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
-    outsiders = look_up(placed, largest, "bucket", "inner").where("component != largest")
-    others = save(
-        outsiders.selectExpr("bucket", "struct(doc_id, size, reach, component) AS other"),
-        "outsiders",
+    buckets = per_component.groupBy("bucket").agg(
+        F.count("*").alias("components"),
+        F.max(F.struct("members", "component")).component.alias("largest"),
+        F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("other"),
     )
-    paired = placed.join(others, "bucket").where(f"component != other.component AND {_WITHIN_REACH}")
-    return paired.selectExpr("doc_id AS a", "other.doc_id AS b")
+    divided = look_up(placed, buckets.where("components > 1"), "bucket", "inner")
+    in_reach = divided.where(_WITHIN_REACH)
+    return in_reach.selectExpr(*placed.columns, "component != largest AS outside")
+
+
+def _blocks(postings: DataFrame, count: str) -> DataFrame:
+    """Each bucket's postings in ``count`` blocks, as flat lists in the layout ``_PACKED``."""
+    block = F.pmod(F.xxhash64("doc_id"), F.col(count)).alias("block")
+    packed = F.flatten(F.collect_list(F.concat(F.array(*_HEAD), "parities")))
+    return postings.groupBy("bucket", "member_blocks", block).agg(packed.alias("postings"))
+
+
+def _screen(part: int, whole: int, members: pa.Array, outsiders: pa.Array) -> pa.Array:
+    """For each two blocks, the pairs that may reach the similarity ``part / whole``."""
+    found = []
+    for blocks in zip(members, outsiders):
+        x, y = (block.values.to_numpy().view(_PACKED) for block in blocks)
+        column = x[:, None]
+        unshared = np.zeros((len(x), len(y)), np.int64)
+        for own, other in zip(x["parities"].T, y["parities"].T.copy()):
+            unshared += np.bitwise_count(own[:, None] ^ other)
+        at, of = np.nonzero(
+            (column["component"] != y["component"])
+            & (column["size"] <= y["reach"])
+            & (y["size"] <= column["reach"])
+            & (unshared * (whole + part) <= (column["size"] + y["size"]) * (whole - part))
+        )
+        found.append((x["doc_id"][at], y["doc_id"][of]))
+    a, b = map(np.concatenate, zip(*found))
+    offsets = pa.array(offsets_of([len(ids) for ids, _ in found]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, struct_array(a=a, b=b))

@@ -9,8 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweir.llm.batches import hashed_words, list_array, offsets_of, sliced_udf
-
+from logweir.llm.batches import (
+    hashed_words,
+    list_array,
+    matrix_rows,
+    offsets_of,
+    sliced_udf,
+    struct_array,
+)
+
+PARITY_WORDS = 32
 # 2^64 divided by the golden ratio: the usual odd multiplier for scrambling bits.
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -29,21 +37,38 @@ class Similarity:
         if self.width < 1 or not 0 < self.threshold <= 1:
             raise ValueError("width must be positive, and the threshold must lie in (0, 1]")
 
-    def shingles(self, text: Column | str) -> Column:
-        """The text's whole set, as sorted 64-bit hashes."""
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold's numerator and denominator."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
+    def whole_set(self, text: Column | str) -> Column:
+        """A struct of the text's ``shingles``, as 64-bit hashes, and their ``parities``.
+
+        Each shingle flips one bit of the parities, so those that two sets share cancel out, and the
+        sets differ in at least as many shingles as their parities do in bits (Sandes, Teodoro and
+        Melo, "Bitmap filter: speeding up exact set similarity joins with bitwise operations",
+        2020).
+        """
 
-        def as_lists(texts: pa.Array) -> pa.Array:
+        def describe(texts: pa.Array) -> pa.Array:
             hashes, offsets = shingle_sets(texts, self.width)
-            return list_array(hashes.view(np.int64), offsets)
+            rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
+            parities = np.zeros((len(texts), PARITY_WORDS), np.uint64)
+            np.bitwise_xor.at(parities, (rows, hashes // 64 % PARITY_WORDS), 1 << hashes % 64)
+            return struct_array(
+                shingles=list_array(hashes.view(np.int64), offsets),
+                parities=matrix_rows(parities.view(np.int64)),
+            )
 
-        return sliced_udf(as_lists, "array<bigint>")(text)
+        return sliced_udf(describe, "shingles array<bigint>, parities array<bigint>")(text)
 
     def largest_partner(self, size: Column, overlap: Column) -> Column:
         """The size of the largest set that is similar to one of ``size`` if they share ``overlap``.
 
         Two sets are similar exactly if the second is no larger than this.
         """
-        part, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        part, whole = self.ratio
         return F.call_function("div", overlap.cast("bigint") * (part + whole), F.lit(part)) - size
 
 
