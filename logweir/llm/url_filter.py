@@ -63,12 +63,12 @@ def url_parts(url: Column | str) -> dict[str, Column]:
 
 
 def train_url_model(
-    labelled: DataFrame, buckets: int = 2**14, penalty: float = 1e-5, max_iterations: int = 30
+    labelled: DataFrame, buckets: int = 2**14, penalty: float = 1e-7, max_iterations: int = 30
 ) -> UrlModel:
     """Fit the model on every row of a table with the columns ``url`` and ``blocked`` (boolean).
 
     Rows with a null in either are ignored, and repeated rows weigh more. Without examples of both
-    verdicts the model gives every URL the smoothed share of blocked examples: 0.5 if there are none.
+    verdicts the model gives every URL the smoothed share of blocked ones, 0.5 if there are none.
     """
     examples = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select(
         F.col("blocked").cast("double").alias("label"),
