@@ -45,6 +45,8 @@ _WORD_BUCKETS = 2**15
 _FIRST_WORD = _STATISTICS + _METADATA_BUCKETS
 _WIDTH = _FIRST_WORD + _WORD_BUCKETS
 
+# The length of the word vector, which is about that of the standardised statistics.
+_WORD_NORM = 3
 _LEAST_SPREAD = 0.05
 _MOST_DEVIATIONS = 5
 
@@ -160,7 +162,7 @@ def _feature_lists(texts: pa.Array, metadata: pa.Array) -> pa.Array:
 
 
 def _features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
-    """Per text: its statistics, its metadata, and its word buckets as a vector of length one."""
+    """Per text: its statistics, its metadata, and its word buckets as a vector of fixed length."""
     words = hashed_words(texts)
     buckets = (words.hashes % np.uint64(_WORD_BUCKETS)).astype(np.int64)
     cells, uses = np.unique(words.rows * _WORD_BUCKETS + buckets, return_counts=True)
@@ -173,7 +175,8 @@ def _features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
 
     rows = np.concatenate((statistic_rows, category_rows, word_rows))
     features = np.concatenate((columns, _STATISTICS + categories, _FIRST_WORD + buckets))
-    values = np.concatenate((statistics.ravel(), np.ones(len(categories)), np.sqrt(shares)))
+    word_values = _WORD_NORM * np.sqrt(shares)
+    values = np.concatenate((statistics.ravel(), np.ones(len(categories)), word_values))
     order = np.argsort(rows, kind="stable")
     return SparseRows(
         offsets_of(np.bincount(rows)),
