@@ -9,8 +9,9 @@ scores are smoothed between neighbouring paths, and the nodes of high-scoring pa
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +21,8 @@ from logweir.llm.html_blocks import HEADINGS, Block, Element, Page
 
 # Tags that structure running text, as opposed to laying out a page.
 _PROSE_TAGS = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure header hgroup li ol p pre table tbody td tfoot th "
-    "thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure header hgroup li ol p pre table tbody td tfoot "
+    "th thead tr ul".split()
 )
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg".split())
@@ -35,11 +36,16 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names that do not tell an element's role: those like has-sidebar, and generated ones like 3ad9f.
+_IDLE_NAME = re.compile(
+    r"\b(?:has|with|without|no|tag|category)[-_]\S*|\b(?=[^\W_]*\d[a-z])[^\W_]+"
+)
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 
 # How much more a path counts below an article, below other marked content, and beside a headline.
 _ARTICLE_WEIGHT, _CONTENT_WEIGHT, _HEADLINE_WEIGHT = 8, 2, 3
-_HEADING_REACH = 3
+# How many nodes along the page, and frames up the tree, count as near.
+_REACH = 3
 
 
 @dataclass(eq=False)
@@ -57,17 +63,27 @@ class _Path:
     length: int = 0
     linked: int = 0
     punctuation: int = 0
+    runs: int = 0
     holders: set[int] = field(default_factory=set)
 
     def fused_ratio(self) -> float:
-        """The geometric mean of text and punctuation, both in total and per holding element.
+        """The geometric mean of text and punctuation, per holding element and per separate item.
 
-        Reader comments add up to much text too, but each has a holder of its own.
+        Reader comments add up to much text too, but each has a holder of its own and is set off
+        from the next by nodes of other paths.
         """
         text, marks = self.length - self.linked, self.punctuation + 1
-        ratios = (text, marks, text / len(self.holders), marks / len(self.holders))
+        holders, items = len(self.holders), min(self.runs, len(self.holders))
+        ratios = (text / holders, marks / holders, text / items, marks / items)
         return self.weight * math.prod(ratios) ** (1 / len(ratios))
 
+    def outer_frames(self) -> Iterator["_Path"]:
+        """The path's frame and the few around it, innermost first."""
+        frame = self.frame
+        for _ in range(_REACH):
+            yield frame
+            frame = frame.parent.frame if frame.parent else frame
+
 
 def extract_main_text(
     pages: DataFrame, threshold: float = 0.5, html_column: str = "html", text_column: str = "text"
@@ -87,9 +103,10 @@ def extract_main_text(
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks that score at least ``threshold`` times the page's best, joined by spaces."""
     page = Page(html)
-    path_of = _tag_paths(page)
+    path_of, path = _tag_paths(page), None
     for block in page.blocks:
-        path = path_of[block.element]
+        previous, path = path, path_of[block.element]
+        path.runs += path is not previous
         path.length += len(block.text)
         path.linked += block.linked
         path.punctuation += len(_PUNCTUATION.findall(block.text))
@@ -103,20 +120,21 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 def _tag_paths(page: Page) -> list[_Path]:
     """The path of each element.
 
-    A layout step is told apart by the words that name it, or else by its position, so that the
-    anonymous columns of a page do not fall onto one path.
+    A layout step is told apart by its class. Articles, and containers without a class, are told
+    apart by their position, so that the anonymous columns of a page do not fall onto one path.
     """
     root = _Path("", 1)
     root.frame = root
     wrappers, parents = _wrappers(page), {element.parent for element in page.elements}
     paths, known = [root], {}
     for position, element in enumerate(page.elements[1:], start=1):
-        above, tag, names = paths[element.parent], element.tag, _names(element)
-        holds_blocks = position in parents
-        is_layout = tag not in _PROSE_TAGS or tag == "td" and (holds_blocks or bool(names))
-        is_column = tag in ("div", "td") and holds_blocks and not names
-        weight = _weight(tag, names, above.weight, position in wrappers)
-        step = (above, tag, weight, is_layout and (position if is_column else names))
+        above, tag, style = paths[element.parent], element.tag, element.attributes.get("class")
+        stands_alone = position in parents or "id" in element.attributes
+        is_layout = tag not in _PROSE_TAGS or tag == "td" and (stands_alone or bool(style))
+        is_chapter = tag == "section" and above.weight > 1
+        is_column = tag == "article" or stands_alone and not style and not is_chapter
+        weight = _weight(tag, _names(element), above.weight, position in wrappers)
+        step = (above, tag, weight, is_layout and (position if is_column else style))
         if step not in known:
             path = known[step] = _Path(tag, weight, above)
             path.frame = path if is_layout else above.frame
@@ -128,7 +146,7 @@ def _names(element: Element) -> frozenset[str]:
     if not element.attributes:
         return frozenset()
     names = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    return frozenset(map(str.lower, _NAME_WORD.findall(names)))
+    return frozenset(map(str.lower, _NAME_WORD.findall(_IDLE_NAME.sub("", names))))
 
 
 def _weight(tag: str, names: frozenset[str], inherited: float, is_wrapper: bool) -> float:
@@ -145,7 +163,7 @@ def _weight(tag: str, names: frozenset[str], inherited: float, is_wrapper: bool)
 
 
 def _wrappers(page: Page) -> set[int]:
-    """Elements around the whole article, which names such as ``has-sidebar`` must not condemn.
+    """Elements around the whole article, which names such as ``sidebar-left`` must not condemn.
 
     They hold the page's ``main`` element, or its headline and most of its text.
     """
@@ -175,19 +193,14 @@ def _may_be_content(block: Block, path: _Path) -> bool:
 def _smoothed(paths: list[_Path]) -> list[float]:
     """A score for each text node, given the nodes' paths in page order.
 
-    Paths in one frame pool their scores. A heading takes the score of the text that it introduces,
-    and prose between two nodes scores at least as much as the weaker of them.
+    A node starts with the score of its frame. A heading takes the score of the text that it
+    introduces, and prose between two nodes scores at least as much as the weaker of them.
     """
-    pooled = Counter()
-    for path in dict.fromkeys(paths):
-        pooled[path.frame] += path.fused_ratio()
-    for frame in {path.frame for path in paths if path.tag == "h1"}:
-        pooled[frame] *= _HEADLINE_WEIGHT
-    scores = [pooled[path.frame] for path in paths]
-
+    of_frame = _frame_scores(paths)
+    scores = [of_frame[path.frame] for path in paths]
     for at in reversed(range(len(paths))):
         if paths[at].tag in HEADINGS:
-            for later in range(at + 1, min(at + 1 + _HEADING_REACH, len(paths))):
+            for later in range(at + 1, min(at + 1 + _REACH, len(paths))):
                 if paths[later].tag in HEADINGS and paths[later].tag <= paths[at].tag:
                     break
                 if _introduces(paths[at], paths[later]):
@@ -200,10 +213,24 @@ def _smoothed(paths: list[_Path]) -> list[float]:
     ]
 
 
+def _frame_scores(paths: list[_Path]) -> Counter[_Path]:
+    """The pooled scores of each frame's paths. Within an article they also spread outwards."""
+    # A headline vouches for its own frame, and for those inside it if its text starts there.
+    beside, around = set(), set()
+    for headline, text in pairwise(paths):
+        if headline.tag == "h1":
+            (beside if text.frame is headline.frame else around).add(headline.frame)
+    pooled = Counter()
+    for path in dict.fromkeys(paths):
+        has_headline = path.frame in beside or not around.isdisjoint(path.outer_frames())
+        pooled[path.frame] += path.fused_ratio() * (_HEADLINE_WEIGHT if has_headline else 1)
+    for frame, score in list(pooled.items()):
+        for outer in frame.outer_frames():
+            if outer.weight == _ARTICLE_WEIGHT:
+                pooled[outer] = max(pooled[outer], score)
+    return pooled
+
+
 def _introduces(heading: _Path, text: _Path) -> bool:
-    """Whether both are marked as content, or the text lies a few frames inside the heading's."""
-    frame = text.frame
-    for _ in range(_HEADING_REACH):
-        if frame is not heading.frame and frame.parent:
-            frame = frame.parent.frame
-    return frame is heading.frame or min(heading.weight, text.weight) > 1
+    """Whether the text lies a few frames inside the heading's, or both are marked as content."""
+    return heading.frame in text.outer_frames() or min(heading.weight, text.weight) > 1

@@ -47,6 +47,13 @@ LAYOUTS = {
         <div class="lead"><p>{A}</div>
         <section><h2>Next</h2><p>{B}<ul><li>one<li>two</ul><p>{C}</section>
         <section><p>End.</section></article>""",
+    "generated_names": f"""<div class="c1"><p>{NOISE}</div><div class="c2 3ad9f no-ads">
+        <h2>Title</h2>{BODY}</div><div class="c3"><p>{NOISE}</div>""",
+    "split_by_an_advert": f"""<div><h1>Title</h1><div class="t"><p>{A}<h2>Next</h2><p>{B}</div>
+        <div class="u">{NOISE}</div><div class="t"><ul><li>one<li>two</ul><p>{C}<p>End.</div></div>
+        {comments('<div class="v">', '<div class="w">') * 9}""",
+    "teasers": f"""<main><article><h1>Title</h1><div>{BODY.removesuffix("<p>End.</p>")}</div>
+        <p>End.</article>{f"<article><h2>More</h2><p>{NOISE}</article>" * 9}</main>""",
     "whole_page_form": f"<form><div><ul>{LINKS}</ul></div><div><h1>Title</h1>{BODY}</div></form>",
     "line_breaks": f"""<div class="k">{NOISE}</div><div class="t"><b>Title</b><br>{A}
         <br/>Next<br>{B}<br>one<br>two<hr>{C}<BR>End.</div>""",
