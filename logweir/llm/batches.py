@@ -15,18 +15,16 @@ _SLICE_BYTES = 2**20
 _ROW_OVERHEAD_BYTES = 256
 
 
-def sliced_udf(
-    kernel: Callable[..., pa.Array], return_type: str, slice_bytes: int = _SLICE_BYTES
-) -> Callable[..., Column]:
-    """A column function that gives ``kernel`` whole rows, about ``slice_bytes`` at a time.
+def sliced_udf(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+    """A column function that gives ``kernel`` whole rows, about a megabyte at a time.
 
-    Slices are measured on the first argument, which holds strings, bytes or lists.
+    Slices are measured on the first argument, which holds strings or lists of numbers.
     """
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for start, stop in _slices(columns[0], slice_bytes):
+            for start, stop in _slices(columns[0]):
                 yield kernel(*(column[start:stop] for column in columns))
 
     return F.arrow_udf(run, return_type)
@@ -77,8 +75,9 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _slices(column: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
-    measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
-    sizes = measure(column).fill_null(0).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
-    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // slice_bytes, prepend=-1))
+def _slices(column: pa.Array) -> Iterator[tuple[int, int]]:
+    is_list = pa.types.is_nested(column.type)
+    lengths = (pc.list_value_length if is_list else pc.binary_length)(column).fill_null(0)
+    sizes = lengths.to_numpy().astype(np.int64) * (8 if is_list else 1) + _ROW_OVERHEAD_BYTES
+    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // _SLICE_BYTES, prepend=-1))
     return pairwise([*starts.tolist(), len(column)])

@@ -30,8 +30,8 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
-_SLICE_BYTES = 2**22
-_REMEMBERED_CHUNKS = 400_000
+_REMEMBERED_CHUNKS = 300_000
+_LONGEST_REMEMBERED = 32
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ def encode_texts(
 
     A null or empty text has no ids. An added token that is spelled out in a text gets its own id.
     """
-    encode = sliced_udf(_Encoder(vocabulary).encode, "array<int>", _SLICE_BYTES)
+    encode = sliced_udf(_Encoder(vocabulary).encode, "array<int>")
     return documents.withColumn(ids_column, encode(text_column))
 
 
@@ -150,7 +150,7 @@ class _Encoder:
         has_room = len(self._known) < _REMEMBERED_CHUNKS
         for at, ids in zip(missing, self._encode_chunks([distinct[at] for at in missing])):
             packed[at] = ids
-            if has_room and len(distinct[at]) <= 32:
+            if has_room and len(distinct[at]) <= _LONGEST_REMEMBERED:
                 self._known[distinct[at]] = ids
         data, chunk_bounds = text_bytes(pa.array(packed, pa.large_binary()).take(encoded.indices))
         return list_array(data.view(np.int32), chunk_bounds[text_bounds] // 4)
