@@ -47,8 +47,9 @@ class Router:
     sizes: dict[int, int]
 
     def routes(self, vectors: pa.Array, visits: int, k: int) -> list[list[int]]:
-        """Per query, its first ``visits`` occupied leaves, and more until they hold ``k`` others."""
-        return [list(self._route(query, visits, k)) for query in as_matrix(vectors, self.tree.width)]
+        """Each query's first ``visits`` occupied leaves, and more until they hold ``k`` others."""
+        queries = as_matrix(vectors, self.tree.width)
+        return [list(self._route(query, visits, k)) for query in queries]
 
     def _route(self, query: np.ndarray, visits: int, k: int) -> Iterator[int]:
         covered = 0
@@ -62,7 +63,7 @@ class Router:
 
 @dataclass(frozen=True)
 class TreeIndex:
-    """All usable vectors as ``rows`` of ``id``, ``vector`` and ``cell``, the number of their leaf."""
+    """All usable vectors as ``rows`` of ``id``, ``vector`` and ``cell``, their leaf's number."""
 
     rows: DataFrame
     router: Router
@@ -78,7 +79,7 @@ class TreeIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> "TreeIndex":
-        """Fit a tree of about sqrt(n) leaves on at most ``max_sample_rows``, and index every row."""
+        """Fit a tree of about sqrt(n) leaves on up to ``max_sample_rows``; index every row."""
         with scratch(vectors.sparkSession) as save:
             usable = save(_nonzero_vectors(vectors, id_column, vector_column), "vectors")
             sample = sample_at_most(usable, max_sample_rows, "id").toArrow().sort_by("id")
@@ -96,7 +97,7 @@ class TreeIndex:
     ) -> Calibration:
         """Widen the visits until a sample of ``queries`` reaches ``recall`` against brute force.
 
-        The sample must exceed it by two standard errors, so that all queries are likely to reach it.
+        The sample must exceed it by two standard errors, so that the whole set is likely to.
         """
         asked = _nonzero_vectors(queries, self.id_column, self.vector_column)
         sample = sample_at_most(asked, max_sample_queries, "id").toArrow()

@@ -30,7 +30,7 @@ def scratch(spark: SparkSession) -> Iterator[Save]:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a narrow, materialized table for broadcast if it is short; else leave it to a shuffle."""
+    """Mark a narrow, materialized table for broadcast if it is short; a long one is shuffled."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 

@@ -8,7 +8,8 @@ from typing import NamedTuple
 # Elements that do not interrupt a line of text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark "
-    "nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var "
+    "wbr".split()
 )
 # Elements without content or end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -128,7 +129,8 @@ class Page:
         parent = self._open[-1]
         self._open.append(len(self.elements))
         self._open_tags[tag] += 1
-        self.elements.append(Element(tag, attributes, parent, hidden or self.elements[parent].hidden))
+        hidden = hidden or self.elements[parent].hidden
+        self.elements.append(Element(tag, attributes, parent, hidden))
 
     def _pop(self) -> str:
         tag = self.elements[self._open.pop()].tag

@@ -26,7 +26,7 @@ class KMeansTree:
 
     @classmethod
     def fit(cls, points: np.ndarray, leaves: int, branching: int, seed: int = 0) -> "KMeansTree":
-        """Split ``points`` by k-means, level by level, into about ``leaves`` similar-sized groups."""
+        """Split ``points`` by k-means, level by level, into about ``leaves`` groups."""
         if not len(points):
             return cls(np.zeros((1, points.shape[1])), np.zeros(1), [range(0)])
         random = np.random.default_rng(seed)

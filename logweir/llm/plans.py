@@ -74,7 +74,9 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_top_k(vectors, vectors.where(QUERY_ROWS), NEIGHBOURS)
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text decoded from them."""
     vocabulary = _vocabulary(tokenizer_dir)
     encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)

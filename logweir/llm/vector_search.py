@@ -63,8 +63,8 @@ class Leaderboard:
     """The best ``k`` matches of each query among the rows of a tile that were scanned so far.
 
     Matrix products screen the rows, allowing for their rounding error. Those that may be among the
-    best are then scored exactly: integers without rounding, and floats by summing products from left
-    to right, so that equal vectors tie wherever they are stored.
+    best are then scored exactly: integers without rounding, and floats by summing products from
+    left to right, so that equal vectors tie wherever they are stored.
     """
 
     def __init__(self, rows: pa.Table, queries: pa.Table, k: int):
@@ -170,7 +170,7 @@ def search_in_waves(
 
 
 def top_matches(matches: DataFrame, k: int) -> DataFrame:
-    """Rank matches by score and then id. Spark cuts each task's rows to ``k`` before the shuffle."""
+    """Rank matches by score and then id. Each task passes on only its own best ``k``."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 

@@ -91,7 +91,7 @@ def digest_matches(declared: str | None, data: bytes) -> bool | None:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of plain or gzipped WARC files, with their file's ``path`` and their ``position``.
+    """The records of plain or gzipped WARC files, each with its ``path`` and ``position``.
 
     A task holds one file as it is stored, which must be under 2 GB, and inflates it record by
     record. Damaged stretches become rows too, which :func:`parse_record` rejects; a compressed

@@ -94,9 +94,8 @@ class _Response:
             "block": _check(source.values.get("warc-block-digest"), source.body),
             "payload": _check(source.values.get("warc-payload-digest"), content.body),
         }
-        self._problems = [
-            f"wrong {part} digest" for part, found in self._digests.items() if found["valid"] is False
-        ]
+        wrong = (part for part, found in self._digests.items() if found["valid"] is False)
+        self._problems = [f"wrong {part} digest" for part in wrong]
         self._page = self._text = None
         content_type = content.values.get("content-type", "")
         media_type = content_type.partition(";")[0].strip().lower()
@@ -192,7 +191,7 @@ def _payload(http: Message) -> bytes:
 
 
 def _join_chunks(body: bytes) -> bytes:
-    """Some crawlers join the chunks but keep the header, so a body without chunks stays as it is."""
+    """Some crawlers join the chunks but keep the header, so a body without chunks is kept."""
     chunks, position = [], 0
     while size := _CHUNK_SIZE.match(body, position):
         position = size.end() + int(size[1], 16)
