@@ -9,7 +9,7 @@ _DECIMAL = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+[fFdD]?+"
 _PADDED_NUMBER = rf"{_PADDING}[+-]?+(?:Infinity|{_DECIMAL}){_PADDING}"
 _NUMBER = literal(rf"^{_PADDED_NUMBER}\z")
 _INTEGER = literal(rf"^{_PADDING}[+-]?+\d++{_PADDING}\z")
-_LONG_MANTISSA = literal(r"\d\.\d{15,}+E")
+_LONG_MANTISSA = literal(r"\d\.\d{15,}+E|\dE-32\d")
 _PRINTF_FORM = literal(r"(\.\d+?)0*e\+?(-?)0*(\d+)")
 _LONG_MAX = 2**63 - 1
 
@@ -50,10 +50,12 @@ def has_long_float(text: str) -> str:
 def shortest(token: str) -> str:
     """A non-string JSON token with a float reduced to the fewest digits that still identify it.
 
-    Before version 19, Java prints some doubles too long: 2e23 as ``1.9999999999999998E23``.
+    Before version 19, Java prints some doubles too long: 2e23 as ``1.9999999999999998E23``. All
+    versions give the very smallest a needless second digit: 5e-324 becomes ``4.9E-324``.
     """
     candidates = f"""filter(
-        transform(array('%.14e', '%.15e', '%.16e'), form -> format_string(form, double({token}))),
+        transform(array('%#.0e', '%.14e', '%.15e', '%.16e'),
+                  form -> replace(format_string(form, double({token})), '.e', '.0e')),
         digits -> double(digits) = double({token}))"""
     return f"""CASE WHEN {has_long_float(token)}
         THEN coalesce(regexp_replace(get({candidates}, 0), {_PRINTF_FORM}, '$1E$2$3'), {token})
