@@ -147,15 +147,21 @@ class Journal:
             (self._folder / f"batch={old}").retire(self._folder / RETIRED)
 
 
-def new_shared_folder(spark: SparkSession) -> Folder:
-    """An unused path below ``spark.checkpoint.dir``, which every executor can reach.
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder ``spark.checkpoint.dir``, which every executor can reach.
 
-    A session that runs on one machine may name that folder in ``LOGWEIR_LOCAL_DIR`` instead.
+    A session that runs on one machine need not set it: it then gets the folder that
+    ``LOGWEIR_LOCAL_DIR`` names, or else its warehouse.
     """
     context = spark.sparkContext
-    parent = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not parent and context.master.partition("[")[0] == "local":
-        parent = os.environ.get("LOGWEIR_LOCAL_DIR")
-    if not parent:
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path and context.master.partition("[")[0] == "local":
+        path = os.environ.get("LOGWEIR_LOCAL_DIR") or spark.conf.get("spark.sql.warehouse.dir")
+    if not path:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return Folder(spark, parent) / f"logweir-{uuid.uuid4().hex}"
+    return Folder(spark, path)
+
+
+def new_shared_folder(spark: SparkSession) -> Folder:
+    """An unused path in the :func:`shared_folder`."""
+    return shared_folder(spark) / f"logweir-{uuid.uuid4().hex}"
