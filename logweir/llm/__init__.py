@@ -1,7 +1,8 @@
 """Operators that prepare training data for language models: filter, deduplicate, mix and encode.
 
 Unless its docstring says otherwise, an operator that adds columns keeps every row and every other
-column, and replaces an input column that has the name of one of its outputs.
+column, and replaces an input column that has the name of one of its outputs. Every operator gives
+an empty result for an empty table.
 """
 
 import sys

@@ -82,7 +82,7 @@ class TreeIndex:
         """Fit a tree of about sqrt(n) leaves on up to ``max_sample_rows``; index every row."""
         with scratch(vectors.sparkSession) as save:
             usable = save(_nonzero_vectors(vectors, id_column, vector_column), "vectors")
-            sample = sample_at_most(usable, max_sample_rows, "id").toArrow().sort_by("id")
+            sample = sample_at_most(usable, max_sample_rows, "id").toArrow()
             leaves = min(math.isqrt(usable.count()), len(sample) // _LEAST_SAMPLE_ROWS_PER_LEAF)
             tree = KMeansTree.fit(as_matrix(sample["vector"]), max(leaves, 1), branching)
             leaf_of = sliced_udf(

@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logweir.llm.batches import list_array, offsets_of, sliced_udf, text_bytes
@@ -88,9 +89,10 @@ def encode_texts(
     """Add the token ids of each whole text, without a shuffle, truncation, padding or added marks.
 
     A null or empty text has no ids. An added token that is spelled out in a text gets its own id.
+    Bytes that are not UTF-8 are read as U+FFFD, and repeated rows give repeated results.
     """
     encode = sliced_udf(_Encoder(vocabulary).encode, "array<int>")
-    return documents.withColumn(ids_column, encode(text_column))
+    return documents.withColumn(ids_column, encode(F.make_valid_utf8(text_column)))
 
 
 def decode_ids(

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.folders import Folder, new_shared_folder
+from logweir.folders import Folder, new_shared_folder, shared_folder
 from logweir.operators.components import Save
 
 # Some tens of megabytes, for the rows of one to three numbers that are broadcast here.
@@ -25,7 +25,7 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
 def scratch(spark: SparkSession) -> Iterator[Save]:
     """A function that materializes named tables. They are removed when the block ends."""
     numbers = count()
-    with new_shared_folder(spark).staging() as folder:
+    with shared_folder(spark).staging() as folder:
         yield lambda rows, name: materialize(rows, folder / f"{next(numbers)}-{name}")
 
 
@@ -45,5 +45,5 @@ def sample_about(rows: DataFrame, size: int, key: str) -> DataFrame:
 
 
 def sample_at_most(rows: DataFrame, size: int, key: str) -> DataFrame:
-    """At most ``size`` rows of a table with a unique ``key``, whatever its partitioning."""
+    """At most ``size`` rows of a table with a unique ``key``, always in the same order."""
     return sample_about(rows, size, key).orderBy(uniform_hash("sample", key)).limit(size)

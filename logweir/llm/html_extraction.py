@@ -15,6 +15,7 @@ from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweir.llm.batches import sliced_udf
 from logweir.llm.html_blocks import HEADINGS, Block, Element, Page
@@ -97,7 +98,8 @@ def extract_main_text(
     def extract(pages: pa.Array) -> pa.Array:
         return pa.array([main_text(html or "", threshold) for html in pages.to_pylist()], "string")
 
-    return pages.withColumn(text_column, sliced_udf(extract, "string")(html_column))
+    html = F.make_valid_utf8(html_column)
+    return pages.withColumn(text_column, sliced_udf(extract, "string")(html))
 
 
 def main_text(html: str, threshold: float = 0.5) -> str:

@@ -106,11 +106,16 @@ def _components(
 def _sets_of(
     texts: DataFrame, entries: DataFrame, similarity: Similarity, forest: Forest, save: Save
 ) -> DataFrame:
-    """The whole sets of the documents that have company, and whether any of it is ``crowded``."""
+    """The whole sets of the documents that have company, and whether any of it is ``crowded``.
+
+    ``version`` tells apart the sets of rows that share an id.
+    """
     wanted = entries.groupBy("doc_id").agg(F.bool_or(forest.is_crowded()).alias("crowded"))
     chosen = texts.join(broadcast_if_small(save(wanted, "wanted")), "doc_id").distinct()
     sets = chosen.select("doc_id", "crowded", similarity.whole_set("text").alias("whole"))
-    return sets.selectExpr("doc_id", "crowded", "whole.*", "bigint(size(whole.shingles)) AS size")
+    return sets.select("doc_id", "crowded", "whole.*").withColumns(
+        {"size": F.size("shingles").cast("bigint"), "version": F.xxhash64("shingles")}
+    )
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:

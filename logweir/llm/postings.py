@@ -37,9 +37,7 @@ def rare_shingle_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     their first common shingle and those after it, so only a set's rarest shingles need postings,
     and a set with many shingles of its own needs none.
     """
-    shingles = sets.select(
-        "doc_id", "size", F.hash("shingles").alias("version"), "shingles"
-    ).selectExpr("* EXCEPT (shingles)", "explode(shingles) AS bucket")
+    shingles = sets.selectExpr("doc_id", "version", "size", "explode(shingles) AS bucket")
     frequencies = shingles.groupBy("bucket").count().where("count > 1")
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "bucket")
     ranked = look_up(shingles, frequencies, "bucket", "inner").withColumn(

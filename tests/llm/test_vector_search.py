@@ -156,6 +156,11 @@ def test_without_candidates_there_are_no_matches(spark, search, rows):
     assert found(search(frame(spark, rows), frame(spark, rows), 3)) == []
 
 
+@pytest.mark.parametrize("search", [exact_top_k, approximate_top_k])
+def test_without_queries_there_are_no_matches(spark, search):
+    assert found(search(frame(spark, ODD), frame(spark, []), 3)) == []
+
+
 def test_the_approximate_plan_reaches_its_recall_with_exact_scores(spark, data_dirs):
     table = pq.read_table(f"{data_dirs['sf0.1']}/embeddings.parquet").to_pydict()
     vectors = dict(zip(table["vec_id"], table["embedding"]))
