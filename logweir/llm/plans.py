@@ -5,6 +5,8 @@ on as well, so that a pipeline can chain them.
 """
 
 import os
+from collections.abc import Callable
+from functools import wraps
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +43,25 @@ LANGUAGE_EXAMPLES = 10_000
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+
+def _in_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make the session hand texts to Python 4 MB at a time, unless it has chosen a size itself.
+
+    Each batch is held outside the heap, by both the JVM and Python, and the default is far larger.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+            spark.conf.set(_BATCH_SIZE_SETTING, "4m")
+        return job(spark, *arguments, **options)
+
+    return run
+
+
+@_in_small_batches
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to draw each document so that the languages get their shares of the tokens."""
     documents = read_table(spark, data_dir, "documents")
@@ -57,6 +77,7 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_top_k(vectors, vectors.where(QUERY_ROWS), NEIGHBOURS)
 
 
+@_in_small_batches
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article on each page, and its length."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))
@@ -74,6 +95,7 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_top_k(vectors, vectors.where(QUERY_ROWS), NEIGHBOURS)
 
 
+@_in_small_batches
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -88,6 +110,7 @@ def token_digests(
     )
 
 
+@_in_small_batches
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, from a model that saw no label of the ``held_out`` fold."""
     documents = read_table(spark, data_dir, "documents")
@@ -95,27 +118,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
+@_in_small_batches
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies, at 85% similarity of three-word shingles."""
     documents = read_table(spark, data_dir, "documents")
     return near_duplicate_components(documents, Similarity(width=3, threshold=0.85))
 
 
+@_in_small_batches
 def filter_by_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents that pass a classifier learned from the labelled ones in ``data_dir``."""
     return keep_good_documents(documents, _quality_model(spark, data_dir), QUALITY_THRESHOLD)
 
 
+@_in_small_batches
 def deduplicate(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of copies, at 80% similarity of five-word shingles."""
     return drop_near_duplicates(documents, Similarity(width=5, threshold=0.8))
 
 
+@_in_small_batches
 def mix_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents, each as often as it takes to give the languages their shares."""
     return draw_mixture(documents, _language_mixture(documents))
 
 
+@_in_small_batches
 def tokenize(
     spark: SparkSession, documents: DataFrame, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
