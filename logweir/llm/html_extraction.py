@@ -9,7 +9,7 @@ scores are smoothed between neighbouring paths, and the nodes of high-scoring pa
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
 
@@ -44,7 +44,7 @@ _IDLE_NAME = re.compile(
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 
 # How much more a path counts below an article, below other marked content, and beside a headline.
-_ARTICLE_WEIGHT, _CONTENT_WEIGHT, _HEADLINE_WEIGHT = 8, 2, 3
+_ARTICLE_WEIGHT, _CONTENT_WEIGHT, _HEADLINE_WEIGHT = 8, 2, 5
 # How many nodes along the page, and frames up the tree, count as near.
 _REACH = 3
 
@@ -122,17 +122,19 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 def _tag_paths(page: Page) -> list[_Path]:
     """The path of each element.
 
-    A layout step is told apart by its class. Articles, and containers without a class, are told
-    apart by their position, so that the anonymous columns of a page do not fall onto one path.
+    A layout step is told apart by its class. Articles, and classless containers of several nodes,
+    are told apart by position, so that the anonymous columns of a page do not fall onto one path.
     """
     root = _Path("", 1)
     root.frame = root
     wrappers, parents = _wrappers(page), {element.parent for element in page.elements}
+    nodes_below = _subtree_totals(page, lambda block: 1)
     paths, known = [root], {}
     for position, element in enumerate(page.elements[1:], start=1):
         above, tag, style = paths[element.parent], element.tag, element.attributes.get("class")
-        stands_alone = position in parents or "id" in element.attributes
-        is_layout = tag not in _PROSE_TAGS or tag == "td" and (stands_alone or bool(style))
+        stands_alone = nodes_below[position] > 1 or "id" in element.attributes
+        is_layout_cell = tag == "td" and (position in parents or stands_alone or bool(style))
+        is_layout = tag not in _PROSE_TAGS or is_layout_cell
         is_chapter = tag == "section" and above.weight > 1
         is_column = tag == "article" or stands_alone and not style and not is_chapter
         weight = _weight(tag, _names(element), above.weight, position in wrappers)
@@ -169,22 +171,28 @@ def _wrappers(page: Page) -> set[int]:
 
     They hold the page's ``main`` element, or its headline and most of its text.
     """
-    lengths = [0] * len(page.elements)
-    for block in page.blocks:
-        lengths[block.element] += len(block.text) - block.linked
-    total = sum(lengths)
+    lengths = _subtree_totals(page, lambda block: len(block.text) - block.linked)
     around_main, around_headline = set(), set()
     for position in range(len(page.elements) - 1, 0, -1):
         tag, _, parent, _ = page.elements[position]
-        lengths[parent] += lengths[position]
         if tag in ("main", "body") or position in around_main:
             around_main.update((position, parent))
         if tag == "h1" or position in around_headline:
             around_headline.add(parent)
-    large = (at for at in around_headline if 2 * lengths[at] > total)
+    large = (at for at in around_headline if 2 * lengths[at] > lengths[0])
     return around_main.union(at for at in large if page.elements[at].tag != "header")
 
 
+def _subtree_totals(page: Page, measure: Callable[[Block], int]) -> list[int]:
+    """For each element, the sum of ``measure`` over the text nodes in and below it."""
+    totals = [0] * len(page.elements)
+    for block in page.blocks:
+        totals[block.element] += measure(block)
+    for position in range(len(page.elements) - 1, 0, -1):
+        totals[page.elements[position].parent] += totals[position]
+    return totals
+
+
 def _may_be_content(block: Block, path: _Path) -> bool:
     """Furniture and link lists never are; a linked headline or a link among paragraphs may be."""
     if path.tag == "p":

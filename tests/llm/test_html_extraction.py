@@ -54,6 +54,8 @@ LAYOUTS = {
         {comments('<div class="v">', '<div class="w">') * 9}""",
     "teasers": f"""<main><article><h1>Title</h1><div>{BODY.removesuffix("<p>End.</p>")}</div>
         <p>End.</article>{f"<article><h2>More</h2><p>{NOISE}</article>" * 9}</main>""",
+    "wrapped_paragraphs": f"""<div><p>{NOISE}<p>{NOISE}</div><div><h1>Title</h1>
+        {BODY.replace("<p>", "<div><p>").replace("</p>", "</div>")}</div>""",
     "whole_page_form": f"<form><div><ul>{LINKS}</ul></div><div><h1>Title</h1>{BODY}</div></form>",
     "line_breaks": f"""<div class="k">{NOISE}</div><div class="t"><b>Title</b><br>{A}
         <br/>Next<br>{B}<br>one<br>two<hr>{C}<BR>End.</div>""",
