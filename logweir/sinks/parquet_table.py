@@ -13,6 +13,7 @@ from logweir.functions.sql_text import identifier
 from logweir.sinks.batch_table import VERSION
 from logweir.sinks.export_table import ExportTable, spread_cells
 
+_LOAD = "_load"
 # In each version, the list of the earlier loads that it contains.
 _MERGED_LOADS = "_merged_loads"
 
@@ -77,7 +78,7 @@ class ParquetTable(ExportTable):
         self._commit(kept.union(new), load_id, replace=True)
 
     def _commit(self, rows: DataFrame, load_id: str, replace: bool) -> None:
-        load, current = safe_name(load_id), self.location()
+        load, current = f"{_LOAD}={safe_name(load_id)}", self.location()
         merged = json.loads((current / _MERGED_LOADS).read_text()) if current else []
         if load in merged or current and (current / load).exists():
             return
@@ -86,7 +87,8 @@ class ParquetTable(ExportTable):
             if current and not replace:
                 (staged / load).move_to(current / load)
                 return
-            merged += [name for name in current.names() if name[0].isalnum()] if current else []
+            if current:
+                merged += [name for name in current.names() if name.startswith(_LOAD)]
             staged.write_once(_MERGED_LOADS, json.dumps(merged))
             following = max(self._folder.partitions(VERSION), default=-1) + 1
             staged.move_to(self._folder / f"{VERSION}={following}")
