@@ -41,6 +41,7 @@ class Vocabulary:
 
     ``byte_ids[last, byte]`` is the token of a single byte, within a word or as its last. ``pairs``
     and ``merged`` list the merges by rank. ``joinable[a, b]`` is false where a cut is certain.
+    No merge makes a token of more than ``longest`` bytes.
     """
 
     tokens: pa.Array
@@ -49,6 +50,7 @@ class Vocabulary:
     pairs: np.ndarray
     merged: np.ndarray
     joinable: np.ndarray
+    longest: int
     word_splitter: str
     decodes_bytes: bool
 
@@ -78,6 +80,7 @@ class Vocabulary:
             pairs=parts[:, 0] * size + parts[:, 1],
             merged=parts[:, 2],
             joinable=joinable,
+            longest=max((len(a + b) for a, b in merges), default=1),
             word_splitter=json.dumps(spec | {"model": no_model, "added_tokens": []}),
             decodes_bytes=spec["decoder"] is not None,
         )
@@ -194,6 +197,7 @@ class _Encoder:
         """The token that starts at each byte, or -1.
 
         In each round every fragment applies its best-ranked merge; finished fragments drop out.
+        A long fragment also applies the merges that no better one is near enough to disturb.
         """
         no_merge, size = len(self._ranks), len(self._vocabulary.tokens)
         tokens, places = np.full(len(symbols), -1, np.int32), np.arange(len(symbols))
@@ -201,11 +205,15 @@ class _Encoder:
             ranks = self._ranks.get_indexer(symbols[:-1] * size + symbols[1:])
             ranks = np.append(np.where((ranks < 0) | cuts[1:], no_merge, ranks), no_merge)
             starts = np.flatnonzero(cuts)
-            best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(cuts)))
+            lengths = np.diff(starts, append=len(cuts))
+            best = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
             stays = best != no_merge
             tokens[places[~stays]] = symbols[~stays]
 
-            lefts = np.flatnonzero(stays & (ranks == best))
+            is_due = ranks == best
+            if lengths.max() > 3 * self._vocabulary.longest:
+                is_due |= _unrivalled(ranks, self._vocabulary.longest)
+            lefts = np.flatnonzero(is_due & (ranks != no_merge))
             # In a run such as "aaa" the pairs overlap, and every second one is merged.
             run_starts = np.maximum.accumulate(np.where(np.diff(lefts, prepend=-2) == 1, 0, lefts))
             lefts = lefts[(lefts - run_starts) % 2 == 0]
@@ -215,6 +223,19 @@ class _Encoder:
         return tokens
 
 
+def _unrivalled(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """Whether each pair has the best rank in its block of ``reach`` pairs and the two beside it.
+
+    A token that took one of its symbols first would have to grow from a better pair within reach.
+    Equal pairs in a row overlap, so they qualify only together.
+    """
+    blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    nearby = np.minimum.reduce((blocks[:-2], blocks[1:-1], blocks[2:]))
+    is_best = ranks == np.repeat(nearby, reach)[: len(ranks)]
+    runs = np.flatnonzero(np.diff(ranks, prepend=-1))
+    return np.repeat(np.logical_and.reduceat(is_best, runs), np.diff(runs, append=len(ranks)))
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each space or line break that leads into a word; no word spans such a cut.
 
