@@ -31,7 +31,7 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
-_REMEMBERED_CHUNKS = 300_000
+_REMEMBERED_BYTES = 12 * 2**20
 _LONGEST_REMEMBERED = 32
 
 
@@ -144,24 +144,29 @@ class _Encoder:
         self._splitter = Tokenizer.from_str(vocabulary.word_splitter)
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._known: dict[str, bytes] = {}
+        self._known = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         chunks, text_bounds = _chunks(texts)
         encoded = chunks.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        has_room = len(self._known) < _REMEMBERED_CHUNKS
-        for at, ids in zip(missing, self._encode_chunks([distinct[at] for at in missing])):
-            packed[at] = ids
-            if has_room and len(distinct[at]) <= _LONGEST_REMEMBERED:
-                self._known[distinct[at]] = ids
-        data, chunk_bounds = text_bytes(pa.array(packed, pa.large_binary()).take(encoded.indices))
-        return list_array(data.view(np.int32), chunk_bounds[text_bounds] // 4)
-
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """The ids of each chunk, packed as 32-bit integers."""
+        ids = self._look_up(encoded.dictionary.cast(pa.string())).take(encoded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(text_bounds), ids.values)
+
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks: remembered, or else encoded now."""
+        is_wanted = pc.is_in(self._known, chunks)
+        met, met_ids = self._known.filter(is_wanted), self._known_ids.filter(is_wanted)
+        new = chunks.filter(pc.invert(pc.is_in(chunks, met)))
+        new_ids = self._encode_chunks(new.to_numpy(zero_copy_only=False).tolist())
+        if self._known.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            is_short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED)
+            self._known = pa.concat_arrays([self._known, new.filter(is_short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(is_short)])
+        places = pc.index_in(chunks, pa.concat_arrays([met, new]))
+        return pa.concat_arrays([met_ids, new_ids]).take(places)
+
+    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
         words, chunk_bounds, added = self._words(chunks)
         word_bounds = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
         data = np.frombuffer("".join(words).translate(_unspelling()).encode("latin-1"), np.uint8)
@@ -174,9 +179,7 @@ class _Encoder:
 
         starting_here = self._merge(symbols, cuts)
         is_start = starting_here >= 0
-        ids = starting_here[is_start].tobytes()
-        bounds = 4 * offsets_of(is_start)[word_bounds[chunk_bounds]]
-        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+        return list_array(starting_here[is_start], offsets_of(is_start)[word_bounds[chunk_bounds]])
 
     def _words(self, chunks: list[str]) -> tuple[list[str], list[int], dict[int, int]]:
         """The chunks' words and their bounds. An added token holds its place with a single byte."""
