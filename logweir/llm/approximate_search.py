@@ -2,19 +2,23 @@
 
 The tree is fitted on a sample and every vector is stored under one of its leaves. A query is sent
 only to the leaves that its best-bin-first traversal reaches first, and is scored exactly there.
+Small neighbouring leaves are packed into one cell, to which a query travels once for all of them.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.batches import sliced_udf
+from logweir.llm.batches import offsets_of, sliced_udf
 from logweir.llm.frames import materialize, sample_at_most, scratch
 from logweir.llm.kmeans_tree import KMeansTree
 from logweir.llm.vector_search import (
@@ -31,6 +35,8 @@ _LEAST_SAMPLE_ROWS_PER_LEAF = 8
 _FIRST_WAVE_SHARE = 1 / 16
 _SCAN_ROWS = 512
 
+_VISITS = pa.list_(pa.struct({"cell": pa.int64(), "leaves": pa.list_(pa.int32())}))
+
 
 class Calibration(NamedTuple):
     """A number of leaves to visit, and the recall that it had against brute force."""
@@ -51,6 +57,11 @@ class Router:
         queries = as_matrix(vectors, self.tree.width)
         return [list(self._route(query, visits, k)) for query in queries]
 
+    def cells(self, capacity: int) -> list[int]:
+        """The cell of each node, when the leaves fill cells of about ``capacity`` rows in turn."""
+        sizes = [self.sizes.get(node, 0) for node in range(len(self.tree.children))]
+        return (offsets_of(sizes)[:-1] // capacity).tolist()
+
     def _route(self, query: np.ndarray, visits: int, k: int) -> Iterator[int]:
         covered = 0
         occupied = (leaf for leaf in self.tree.best_bins_first(query) if leaf in self.sizes)
@@ -63,7 +74,7 @@ class Router:
 
 @dataclass(frozen=True)
 class TreeIndex:
-    """All usable vectors as ``rows`` of ``id``, ``vector`` and ``cell``, their leaf's number."""
+    """All usable vectors as ``rows`` of ``id``, ``vector`` and the number of their ``leaf``."""
 
     rows: DataFrame
     router: Router
@@ -88,8 +99,8 @@ class TreeIndex:
             leaf_of = sliced_udf(
                 lambda batch: pa.array(tree.leaves_of(as_matrix(batch, tree.width))), "bigint"
             )
-            rows = materialize(usable.withColumn("cell", leaf_of("vector")))
-        sizes = dict(rows.groupBy("cell").count().collect())
+            rows = materialize(usable.withColumn("leaf", leaf_of("vector")))
+        sizes = dict(rows.groupBy("leaf").count().collect())
         return cls(rows, Router(tree, sizes), id_column, vector_column)
 
     def calibrate(
@@ -105,8 +116,8 @@ class TreeIndex:
         routes = self.router.routes(sample["vector"], leaves, k)
         route_of = dict(zip(sample["id"].to_pylist(), routes))
         needed = [
-            np.array([route_of[query].index(cell) + 1 for cell in cells])
-            for query, cells in self._cells_of_true_neighbours(sample, k).collect()
+            np.array([route_of[query].index(leaf) + 1 for leaf in holding])
+            for query, holding in self._leaves_of_true_neighbours(sample, k).collect()
         ]
         visits = 1
         while True:
@@ -118,28 +129,36 @@ class TreeIndex:
 
     def search(self, queries: DataFrame, k: int, visits: int, tile: Tile = Tile()) -> DataFrame:
         """Each query's best ``k`` vectors with another id, in its first ``visits`` leaves."""
-        router, first = self.router, math.ceil(visits * _FIRST_WAVE_SHARE)
-        route = sliced_udf(
-            lambda batch: pa.array(router.routes(batch, visits, k), pa.list_(pa.int64())),
-            "array<bigint>",
-        )
-        waves = [F.slice("route", 1, first), F.slice("route", first + 1, F.size("route"))]
-        with scratch(queries.sparkSession) as save:
+        spark, router = queries.sparkSession, self.router
+        per_core = sum(router.sizes.values()) // spark.sparkContext.defaultParallelism
+        # A cell's last leaf may reach beyond its capacity; half a tile leaves room for that.
+        cells = router.cells(capacity=min(tile.vectors // 2, per_core) + 1)
+        first = math.ceil(visits * _FIRST_WAVE_SHARE)
+
+        def plan(vectors: pa.Array) -> pa.Array:
+            routes = router.routes(vectors, visits, k)
+            waves = [[_by_cell(r[:first], cells), _by_cell(r[first:], cells)] for r in routes]
+            return pa.array(waves, pa.list_(_VISITS))
+
+        waves_of = sliced_udf(plan, "array<array<struct<cell: bigint, leaves: array<int>>>>")
+        cell = F.get(F.from_json(F.lit(json.dumps(cells)), "array<bigint>"), "leaf")
+        rows, waves = self.rows.withColumn("cell", cell), [F.col("waves")[n] for n in (0, 1)]
+        with scratch(spark) as save:
             asked = _nonzero_vectors(queries, self.id_column, self.vector_column)
-            routed = save(asked.withColumn("route", route("vector")), "routes")
-            return materialize(search_in_waves(self.rows, routed, waves, _scan_all, k, tile, save))
+            routed = save(asked.withColumn("waves", waves_of("vector")), "routes")
+            return materialize(search_in_waves(rows, routed, waves, _scan_leaves, k, tile, save))
 
-    def _cells_of_true_neighbours(self, sample: pa.Table, k: int) -> DataFrame:
+    def _leaves_of_true_neighbours(self, sample: pa.Table, k: int) -> DataFrame:
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 board = Leaderboard(pa.table(batch), sample, k)
-                _scan_all(board)
+                _scan(board, np.arange(len(sample)), np.arange(len(batch)))
                 yield from board.matches().to_batches()
 
         found = self.rows.mapInArrow(brute_force, "query_id bigint, vec_id bigint, score double")
         truth = top_matches(found, k).selectExpr("query_id", "vec_id AS id")
         placed = self.rows.join(F.broadcast(truth), "id")
-        return placed.groupBy("query_id").agg(F.collect_list("cell"))
+        return placed.groupBy("query_id").agg(F.collect_list("leaf"))
 
 
 def approximate_top_k(
@@ -164,12 +183,26 @@ def approximate_top_k(
 
 
 def _nonzero_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    doubles = rows.withColumn(vector_column, F.col(vector_column).cast("array<double>"))
-    nonzero = doubles.where(F.exists(vector_column, lambda x: x != 0))
+    """Single-precision vectors stay so, and are widened only in the task that scores them."""
+    if rows.select(vector_column).dtypes[0][1] != "array<float>":
+        rows = rows.withColumn(vector_column, F.col(vector_column).cast("array<double>"))
+    nonzero = rows.where(F.exists(vector_column, lambda x: x != 0))
     return usable_vectors(nonzero, id_column, vector_column)
 
 
-def _scan_all(board: Leaderboard) -> None:
-    rows = np.arange(len(board.points))
-    for start in rows[::_SCAN_ROWS]:
-        board.scan(np.arange(len(board.queries)), rows[start : start + _SCAN_ROWS])
+def _by_cell(leaves: list[int], cells: list[int]) -> list[tuple[int, list[int]]]:
+    return [(cell, list(own)) for cell, own in groupby(sorted(leaves), cells.__getitem__)]
+
+
+def _scan_leaves(board: Leaderboard) -> None:
+    """Score the rows of each leaf in a tile against the queries that visit that leaf."""
+    wanted = board.query_table["leaves"].combine_chunks()
+    leaves, visitors = wanted.flatten().to_numpy(), pc.list_parent_indices(wanted).to_numpy()
+    stored_in = board.row_table["leaf"].to_numpy()
+    for leaf in np.unique(leaves):
+        _scan(board, visitors[leaves == leaf], np.flatnonzero(stored_in == leaf))
+
+
+def _scan(board: Leaderboard, queries: np.ndarray, rows: np.ndarray) -> None:
+    for start in range(0, len(rows), _SCAN_ROWS):
+        board.scan(queries, rows[start : start + _SCAN_ROWS])

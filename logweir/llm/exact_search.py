@@ -62,10 +62,11 @@ def exact_top_k(
     reached = [0, 1]
     while reached[-1] < shards:
         reached.append(min(reached[-1] * _WAVE_GROWTH, shards))
-    waves = [
-        F.transform(F.sequence(home + start, home + (stop - 1)), lambda cell: cell % shards)
-        for start, stop in pairwise(reached)
-    ]
+
+    def visit(step: Column) -> Column:
+        return F.struct(((home + step) % shards).alias("cell"))
+
+    waves = [F.transform(F.sequence(F.lit(a), F.lit(b - 1)), visit) for a, b in pairwise(reached)]
     with scratch(spark) as save:
         rows = save(usable_vectors(vectors, id_column, vector_column), "vectors")
         asked = save(usable_vectors(queries, id_column, vector_column), "queries")

@@ -68,7 +68,7 @@ class Leaderboard:
     """
 
     def __init__(self, rows: pa.Table, queries: pa.Table, k: int):
-        self._k = k
+        self.row_table, self.query_table, self._k = rows, queries, k
         self._ids, self._query_ids = rows["id"].to_numpy(), queries["id"].to_numpy()
         self._exact_points = as_matrix(rows["vector"])
         self._exact_queries = as_matrix(queries["vector"], self._exact_points.shape[1])
@@ -141,8 +141,9 @@ def search_in_waves(
 ) -> DataFrame:
     """Each query's best ``k`` other rows: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``rows`` has a ``cell`` beside ``id`` and ``vector``. Each wave is an array of the cells that a
-    row of ``queries`` visits, and ``search`` scans whatever it has to of one tile.
+    ``rows`` has a ``cell`` beside ``id`` and ``vector``. Each wave is an array of the visits that a
+    row of ``queries`` makes: structs of a ``cell`` and any fields that ``search`` needs, which
+    scans whatever it has to of one tile.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -157,9 +158,9 @@ def search_in_waves(
         return board.matches()
 
     best = top_matches(empty_frame(rows.sparkSession, schema), k)
-    for cells in waves:
+    for visits in waves:
         floors = best.where(f"rank = {k}").selectExpr("query_id AS id", "double(score) AS floor")
-        visited = F.explode(cells).alias("cell")
+        visited = F.inline(visits)
         probes = queries.join(floors, "id", "left").select("id", "vector", "floor", visited)
         layout = broadcast_if_small(save(_layout(rows, queries.select(visited), tile), "layout"))
         row_tiles = _deal(rows.join(layout, "cell"), split="part", repeat="block")

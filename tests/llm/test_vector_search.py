@@ -145,6 +145,20 @@ def test_calibration_widens_until_recall_is_reached_even_with_a_hot_vector(spark
     assert 0.95 <= recall(matches, truth) == pytest.approx(tight.recall)
 
 
+@pytest.mark.parametrize("tile", [Tile(), Tile(vectors=20, queries=4)])
+def test_a_query_is_scored_in_exactly_its_leaves_however_they_are_packed(spark, tile):
+    vectors = dict(enumerate(clustered(900).astype(np.float32).tolist()))
+    rows = frame(spark, vectors.items(), "float")
+    index = TreeIndex.build(rows, branching=4)
+    leaf_of, expected = dict(index.rows.select("id", "leaf").collect()), []
+    for query in range(0, 900, 50):
+        (route,) = index.router.routes(pa.array([vectors[query]]), 3, 40)
+        reached = {n: v for n, v in vectors.items() if n == query or leaf_of[n] in route}
+        expected += brute_force(reached, [query], 40)
+    assert found(index.search(rows.where("vec_id % 50 = 0"), 40, 3, tile)) == expected
+    assert len(set(index.router.cells(capacity=300))) <= 4 < len(index.router.sizes)
+
+
 def test_approximate_search_returns_all_of_a_few_candidates_and_skips_odd_rows(spark):
     rows = frame(spark, ODD)
     assert found(approximate_top_k(rows, rows, 20)) == brute_force(USABLE, USABLE, 20)
