@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from html import unescape
 from typing import NamedTuple
 
@@ -60,15 +61,19 @@ class Page:
 
     Character references are decoded and white space is collapsed. ``references`` holds the tag and
     unparsed attributes of each link, image and meta element. Unclosed and stray tags are tolerated.
+    An inline element with a class counts as hidden if ``omit_inline`` accepts its attributes.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, omit_inline: Callable[[dict[str, str]], bool] | None = None):
+        self._omit_inline = omit_inline
         self.title: str | None = None
         self.elements = [Element("", {}, 0, False)]
         self.blocks: list[Block] = []
         self.references: list[tuple[str, str]] = []
         self._open, self._open_tags = [0], defaultdict(int)
-        self._pieces, self._linked, self._in_link = [], 0, False
+        self._pieces, self._linked = [], 0
+        # How many elements were open where the current link began, or 0 outside links.
+        self._link_depth = 0
 
         position = int(html.startswith("\N{BYTE ORDER MARK}"))
         while markup := _MARKUP.search(html, position):
@@ -91,21 +96,20 @@ class Page:
     def _add_text(self, text: str) -> None:
         if not self.elements[self._open[-1]].hidden:
             self._pieces.append(text := _decode(text))
-            if self._in_link:
+            if self._link_depth:
                 self._linked += len(text.strip())
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in ("a", "img", "link", "meta"):
             self.references.append((tag, attributes))
         if tag == "a":
-            self._in_link = "href" in attributes.lower()
+            self._link_depth = len(self._open) if "href" in attributes.lower() else 0
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self._add_text(" ")
         elif tag in _INLINE:
             # Only a hidden inline element is tracked, along with those of its name inside it.
-            may_hide = "hidden" in attributes or "none" in attributes
-            if self._open_tags[tag] or may_hide and _hides(parse_attributes(attributes)):
+            if self._open_tags[tag] or self._is_unseen_inline(attributes):
                 self._push(tag, {}, hidden=True)
         elif not attributes.endswith("/") or tag in ("div", "p"):
             self._end_block()
@@ -116,11 +120,16 @@ class Page:
             parsed = parse_attributes(attributes) if attributes else {}
             self._push(tag, parsed, hidden=bool(parsed) and _hides(parsed))
 
+    def _is_unseen_inline(self, source: str) -> bool:
+        if self._omit_inline and "class" in source and self._omit_inline(parse_attributes(source)):
+            return True
+        return ("hidden" in source or "none" in source) and _hides(parse_attributes(source))
+
     def _end(self, tag: str) -> None:
         if tag not in _INLINE:
             self._end_block()
-        if tag == "a" or tag in ("li", "nav", "td"):
-            self._in_link = False
+        if tag == "a":
+            self._link_depth = 0
         if self._open_tags[tag]:
             while self._pop() != tag:
                 pass
@@ -135,6 +144,8 @@ class Page:
     def _pop(self) -> str:
         tag = self.elements[self._open.pop()].tag
         self._open_tags[tag] -= 1
+        if len(self._open) < self._link_depth:
+            self._link_depth = 0
         return tag
 
     def _end_block(self) -> None:

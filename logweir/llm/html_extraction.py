@@ -27,15 +27,27 @@ _PROSE_TAGS = HEADINGS | frozenset(
 )
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer "
-    "gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo recommended related replies reply respond share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+_ADVERT_WORDS = frozenset(
+    "ad adbox ads adsbygoogle adsense adslot advert advertisement advertising adverts sponsor "
+    "sponsored".split()
+)
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
+_FURNITURE_WORDS = (_ADVERT_WORDS | _COMMENT_WORDS).union(
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "copyright dialog foot footer gdpr login masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related share sharing side sidebar signup "
+    "social subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-
+# Parts of running text that often come in a box of their own.
+_INSET_TAGS = frozenset("blockquote figure pre table".split())
+
+# Headings of reader comments in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader )?comments?|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|\d+ (?:replies|responses)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names that do not tell an element's role: those like has-sidebar, and generated ones like 3ad9f.
 _IDLE_NAME = re.compile(
@@ -78,6 +90,10 @@ class _Path:
         ratios = (text / holders, marks / holders, text / items, marks / items)
         return self.weight * math.prod(ratios) ** (1 / len(ratios))
 
+    def is_marked(self) -> bool:
+        """Whether the markup calls the path content or a headline."""
+        return self.weight > 1 or self.weight > 0 and self.tag == "h1"
+
     def outer_frames(self) -> Iterator["_Path"]:
         """The path's frame and the few around it, innermost first."""
         frame = self.frame
@@ -104,22 +120,47 @@ def extract_main_text(
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks that score at least ``threshold`` times the page's best, joined by spaces."""
-    page = Page(html)
-    path_of, path = _tag_paths(page), None
-    for block in page.blocks:
+    page = Page(html, omit_inline=_is_advert)
+    blocks, wrappers = list(_without_announced_comments(page)), _wrappers(page)
+    path_of, path = _tag_paths(page, wrappers), None
+    if not any(path_of[block.element].is_marked() for block in blocks):
+        if around_article := _around_main_article(page):
+            path_of = _tag_paths(page, wrappers | around_article)
+    for block in blocks:
         previous, path = path, path_of[block.element]
         path.runs += path is not previous
         path.length += len(block.text)
         path.linked += block.linked
         path.punctuation += len(_PUNCTUATION.findall(block.text))
         path.holders.add(page.elements[block.element].parent)
-    nodes = [block for block in page.blocks if _may_be_content(block, path_of[block.element])]
+    nodes = [block for block in blocks if _may_be_content(block, path_of[block.element])]
     scores = _smoothed([path_of[block.element] for block in nodes])
     least = threshold * max(scores, default=0)
     return " ".join(block.text for block, score in zip(nodes, scores) if score >= least)
 
 
-def _tag_paths(page: Page) -> list[_Path]:
+def _without_announced_comments(page: Page) -> Iterator[Block]:
+    """The blocks, less each heading such as "3 Comments" and the rest of the element around it.
+
+    Without a number, and followed by a paragraph beside it, such a heading starts a chapter.
+    """
+    elements, thread = page.elements, range(0)
+    last_below = list(range(len(elements)))
+    for position in range(len(elements) - 1, 0, -1):
+        parent = elements[position].parent
+        last_below[parent] = max(last_below[parent], last_below[position])
+    for block, following in pairwise(page.blocks + page.blocks[-1:]):
+        tag, _, parent, _ = elements[block.element]
+        if block.element in thread:
+            continue
+        is_named = tag in HEADINGS and tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text)
+        if is_named and not (block.text.isalpha() and elements[following.element].parent == parent):
+            thread = range(parent, last_below[parent] + 1)
+        else:
+            yield block
+
+
+def _tag_paths(page: Page, wrappers: set[int]) -> list[_Path]:
     """The path of each element.
 
     A layout step is told apart by its class. Articles, and classless containers of several nodes,
@@ -127,14 +168,16 @@ def _tag_paths(page: Page) -> list[_Path]:
     """
     root = _Path("", 1)
     root.frame = root
-    wrappers, parents = _wrappers(page), {element.parent for element in page.elements}
+    children = Counter(element.parent for element in page.elements)
+    boxes = {e.parent for e in page.elements if e.tag in _INSET_TAGS and children[e.parent] == 1}
     nodes_below = _subtree_totals(page, lambda block: 1)
     paths, known = [root], {}
     for position, element in enumerate(page.elements[1:], start=1):
         above, tag, style = paths[element.parent], element.tag, element.attributes.get("class")
         stands_alone = nodes_below[position] > 1 or "id" in element.attributes
-        is_layout_cell = tag == "td" and (position in parents or stands_alone or bool(style))
-        is_layout = tag not in _PROSE_TAGS or is_layout_cell
+        is_layout_cell = tag == "td" and (position in children or stands_alone or bool(style))
+        is_inset = tag == "div" and position in boxes and above.weight == _ARTICLE_WEIGHT
+        is_layout = tag not in _PROSE_TAGS and not is_inset or is_layout_cell
         is_chapter = tag == "section" and above.weight > 1
         is_column = tag == "article" or stands_alone and not style and not is_chapter
         weight = _weight(tag, _names(element), above.weight, position in wrappers)
@@ -147,12 +190,21 @@ def _tag_paths(page: Page) -> list[_Path]:
 
 
 def _names(element: Element) -> frozenset[str]:
+    """The words that tell an element's role. A heading's id does not; it repeats the heading."""
     if not element.attributes:
         return frozenset()
-    names = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    keys = ("class",) if element.tag in HEADINGS else ("class", "id", "role", "itemprop")
+    return _words_in(" ".join(element.attributes.get(key, "") for key in keys))
+
+
+def _words_in(names: str) -> frozenset[str]:
     return frozenset(map(str.lower, _NAME_WORD.findall(_IDLE_NAME.sub("", names))))
 
 
+def _is_advert(attributes: dict[str, str]) -> bool:
+    return not _ADVERT_WORDS.isdisjoint(_words_in(attributes.get("class", "")))
+
+
 def _weight(tag: str, names: frozenset[str], inherited: float, is_wrapper: bool) -> float:
     is_content = tag == "main" or not names.isdisjoint(_CONTENT_WORDS)
     is_page_header = (tag == "header" or "header" in names) and inherited == 1 and not is_content
@@ -174,8 +226,8 @@ def _wrappers(page: Page) -> set[int]:
     lengths = _subtree_totals(page, lambda block: len(block.text) - block.linked)
     around_main, around_headline = set(), set()
     for position in range(len(page.elements) - 1, 0, -1):
-        tag, _, parent, _ = page.elements[position]
-        if tag in ("main", "body") or position in around_main:
+        tag, attributes, parent, _ = page.elements[position]
+        if tag in ("main", "body") or attributes.get("role") == "main" or position in around_main:
             around_main.update((position, parent))
         if tag == "h1" or position in around_headline:
             around_headline.add(parent)
@@ -183,6 +235,26 @@ def _wrappers(page: Page) -> set[int]:
     return around_main.union(at for at in large if page.elements[at].tag != "header")
 
 
+def _around_main_article(page: Page) -> set[int]:
+    """Marked content with a heading and most of the page's text, and the elements around it.
+
+    Where a page shows no other content, names like ``widget`` around it describe only the layout.
+    """
+    lengths = _subtree_totals(page, lambda block: len(block.text) - block.linked)
+    headings = _subtree_totals(page, lambda block: page.elements[block.element].tag in HEADINGS)
+    outside_in = (at for at, length in enumerate(lengths) if 2 * length > lengths[0])
+    passed, depth = [], 0
+    for position in outside_in:
+        tag, names = page.elements[position].tag, _names(page.elements[position])
+        if tag not in ("article", "body") and names & _COMMENT_WORDS or "comment" in names:
+            break
+        passed.append(position)
+        is_content = tag == "article" or names & _CONTENT_WORDS and not names & _FURNITURE_WORDS
+        if is_content and headings[position]:
+            depth = len(passed)
+    return set(passed[:depth])
+
+
 def _subtree_totals(page: Page, measure: Callable[[Block], int]) -> list[int]:
     """For each element, the sum of ``measure`` over the text nodes in and below it."""
     totals = [0] * len(page.elements)
@@ -226,9 +298,10 @@ def _smoothed(paths: list[_Path]) -> list[float]:
 def _frame_scores(paths: list[_Path]) -> Counter[_Path]:
     """The pooled scores of each frame's paths. Within an article they also spread outwards."""
     # A headline vouches for its own frame, and for those inside it if its text starts there.
+    # Outside marked content, one that is wholly a link is the name of the site.
     beside, around = set(), set()
     for headline, text in pairwise(paths):
-        if headline.tag == "h1":
+        if headline.tag == "h1" and (headline.weight > 1 or headline.linked < headline.length):
             (beside if text.frame is headline.frame else around).add(headline.frame)
     pooled = Counter()
     for path in dict.fromkeys(paths):

@@ -59,6 +59,28 @@ LAYOUTS = {
     "whole_page_form": f"<form><div><ul>{LINKS}</ul></div><div><h1>Title</h1>{BODY}</div></form>",
     "line_breaks": f"""<div class="k">{NOISE}</div><div class="t"><b>Title</b><br>{A}
         <br/>Next<br>{B}<br>one<br>two<hr>{C}<BR>End.</div>""",
+    "article_in_article": f"""<article><nav>{LINKS}</nav>
+        <article><h2>Title</h2>{BODY}</article></article>""",
+    "named_after_its_sidebar": f"""<div class="layout sidebar-right">
+        <article><h2>Title</h2>{BODY}</article><div class="sidebar"><p>{NOISE}</div></div>""",
+    "main_by_role": f'<div class="sidebar-left"><div role="main"><h2>Title</h2>{BODY}</div></div>',
+    "post_in_a_widget": f"""<div class="widget"><div class="post"><h3>Title</h3>
+        <div class="post-body">{BODY}</div></div></div><div class="widget"><p>{NOISE}</div>""",
+    "article_with_flags": f'<article class="comments-open social"><h2>Title</h2>{BODY}</article>',
+    "longer_sidebar": f"""<div><h1>Title</h1>{BODY}</div>
+        <div class="sidebar"><div class="content"><h3>About</h3><p>{prose(1, 500)}</div></div>""",
+    "longer_comment": f"""<div><h2>Title</h2>{BODY}</div>
+        <div id="comments"><article><h4>Reader</h4><p>{prose(1, 500)}</article></div>""",
+    "announced_comments": f"""<div class="a"><h1>Title</h1>{BODY}</div>
+        <div class="b"><h3>Kommentare</h3><div><p>{prose(1, 400)}<p>{prose(2, 400)}</div></div>""",
+    "listed_comments": f"<div><h1>Title</h1>{BODY}<h3>Comments (1)</h3><ol><li>{NOISE}</ol></div>",
+    "inline_advert": "<h1>Title</h1>" + BODY.replace("<h2>", f"<span class=ad>{NOISE}</span><h2>"),
+    "anchored_heading": "<h1>Title</h1>" + BODY.replace("<h2>", '<h2 id="social-side-effects">'),
+    "boxed_quotation": f"""<article><h1>Title</h1>
+        {BODY.replace("<p>End.</p>", "<div><blockquote>End.</blockquote></div>")}</article>""",
+    "unclosed_link": f'<div><a href="/">Home</div><div><h1>Title</h1>{BODY}</div>',
+    "site_name": f"""<div class="t"><h1><a href="/">Site</a></h1><p>{NOISE}</div>
+        <div class="x"><h2>Title</h2>{BODY}</div>""",
 }
 
 
@@ -80,6 +102,8 @@ def test_the_article_and_nothing_else_is_found(layout):
         (f"<article><p>Hi</p></article><div class=ad>{A}</div>", "Hi"),
         (f"<nav>{A}</nav><article></article><footer>{B}</footer>", ""),
         ("\N{BYTE ORDER MARK}just text", "just text"),
+        (f"<p>{A}<h2>Comments</h2><p>{B}", f"{A} Comments {B}"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ("<p>a<script>never closed", "a"),
     ],
 )
