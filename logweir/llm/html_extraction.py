@@ -136,7 +136,21 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     nodes = [block for block in blocks if _may_be_content(block, path_of[block.element])]
     scores = _smoothed([path_of[block.element] for block in nodes])
     least = threshold * max(scores, default=0)
-    return " ".join(block.text for block, score in zip(nodes, scores) if score >= least)
+    kept = [block for block, score in zip(nodes, scores) if score >= least]
+    return " ".join(block.text for block in _trimmed(kept, page))
+
+
+def _trimmed(kept: list[Block], page: Page) -> list[Block]:
+    """Drop a trail of links above the headline, and last headings whose own text was left out."""
+    tags = [page.elements[block.element].tag for block in kept]
+    start, stop = int(tags[1:2] == ["h1"] and 2 * kept[0].linked > len(kept[0].text)), len(kept)
+    last_child = {element.parent: position for position, element in enumerate(page.elements)}
+    while stop > start + 1 and tags[stop - 1] in HEADINGS:
+        heading = kept[stop - 1].element
+        if last_child[page.elements[heading].parent] == heading:
+            break
+        stop -= 1
+    return kept[start:stop]
 
 
 def _without_announced_comments(page: Page) -> Iterator[Block]:
@@ -170,13 +184,16 @@ def _tag_paths(page: Page, wrappers: set[int]) -> list[_Path]:
     root.frame = root
     children = Counter(element.parent for element in page.elements)
     boxes = {e.parent for e in page.elements if e.tag in _INSET_TAGS and children[e.parent] == 1}
+    headed = {e.parent for e in page.elements if e.tag == "h1"}
+    stories = {at for at in headed if page.elements[at].tag in ("div", "section")}
     nodes_below = _subtree_totals(page, lambda block: 1)
     paths, known = [root], {}
     for position, element in enumerate(page.elements[1:], start=1):
         above, tag, style = paths[element.parent], element.tag, element.attributes.get("class")
         stands_alone = nodes_below[position] > 1 or "id" in element.attributes
         is_layout_cell = tag == "td" and (position in children or stands_alone or bool(style))
-        is_inset = tag == "div" and position in boxes and above.weight == _ARTICLE_WEIGHT
+        in_story = above.weight == _ARTICLE_WEIGHT or element.parent in stories
+        is_inset = tag == "div" and position in boxes and in_story
         is_layout = tag not in _PROSE_TAGS and not is_inset or is_layout_cell
         is_chapter = tag == "section" and above.weight > 1
         is_column = tag == "article" or stands_alone and not style and not is_chapter

@@ -79,6 +79,11 @@ LAYOUTS = {
     "boxed_quotation": f"""<article><h1>Title</h1>
         {BODY.replace("<p>End.</p>", "<div><blockquote>End.</blockquote></div>")}</article>""",
     "unclosed_link": f'<div><a href="/">Home</div><div><h1>Title</h1>{BODY}</div>',
+    "trail": f"<p><a href=/>Home</a> &gt; <a href=/n>News</a></p><h1>Title</h1>{BODY}",
+    "heading_of_links": f"<article><h1>Title</h1>{BODY}<h3>Also</h3><ul>{LINKS}</ul></article>",
+    "heading_of_a_form": f"<div><h1>Title</h1>{BODY}<h3>Write</h3><form>{NOISE}</form></div>",
+    "boxed_code": f"""<div class="x"><h1>Title</h1>
+        {BODY.replace("<p>End.</p>", "<div class=y><pre>End.</pre></div>")}</div>""",
     "site_name": f"""<div class="t"><h1><a href="/">Site</a></h1><p>{NOISE}</div>
         <div class="x"><h2>Title</h2>{BODY}</div>""",
 }
@@ -104,6 +109,7 @@ def test_the_article_and_nothing_else_is_found(layout):
         ("\N{BYTE ORDER MARK}just text", "just text"),
         (f"<p>{A}<h2>Comments</h2><p>{B}", f"{A} Comments {B}"),
         ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        (f"<article><p>{A}<h2>The end</h2></article><footer>{B}</footer>", f"{A} The end"),
         ("<p>a<script>never closed", "a"),
     ],
 )
