@@ -66,13 +66,15 @@ class _Path:
     """One tag path of a page, and totals of the text nodes at its end.
 
     Paths that differ only in their prose tags lie in the same ``frame``, the path of their nearest
-    layout element. ``weight`` is what the markup says of the path: 0 for page furniture.
+    layout element. ``weight`` is what the markup says of the path: 0 for page furniture. ``story``
+    is the article, or else the outermost marked content, that the path lies in.
     """
 
     tag: str
     weight: float
     parent: "_Path | None" = None
     frame: "_Path | None" = None
+    story: "_Path | None" = None
     length: int = 0
     linked: int = 0
     punctuation: int = 0
@@ -202,6 +204,7 @@ def _tag_paths(page: Page, wrappers: set[int]) -> list[_Path]:
         if step not in known:
             path = known[step] = _Path(tag, weight, above)
             path.frame = path if is_layout else above.frame
+            path.story = path if weight > above.weight else above.story
         paths.append(known[step])
     return paths
 
@@ -313,7 +316,7 @@ def _smoothed(paths: list[_Path]) -> list[float]:
 
 
 def _frame_scores(paths: list[_Path]) -> Counter[_Path]:
-    """The pooled scores of each frame's paths. Within an article they also spread outwards."""
+    """The pooled scores of each frame's paths. Within an article they spread out and back in."""
     # A headline vouches for its own frame, and for those inside it if its text starts there.
     # Outside marked content, one that is wholly a link is the name of the site.
     beside, around = set(), set()
@@ -328,7 +331,52 @@ def _frame_scores(paths: list[_Path]) -> Counter[_Path]:
         for outer in frame.outer_frames():
             if outer.weight == _ARTICLE_WEIGHT:
                 pooled[outer] = max(pooled[outer], score)
-    return pooled
+    return pooled | _continuation_scores(paths, pooled, beside, around)
+
+
+def _continuation_scores(
+    paths: list[_Path], pooled: Counter[_Path], beside: set[_Path], around: set[_Path]
+) -> Counter[_Path]:
+    """What frames score as later parts of a headline's story, which is never more than its best.
+
+    Sections get that best however short they are. So do boxes that open with prose, in an article
+    or below a headline in marked content. Any other frame is weighted as the lead beside the
+    headline is, and so is measured against the lead on equal terms.
+    """
+    headlines = beside | around
+    stories = {frame.story or frame for frame in headlines}
+    # For each path: its story, and whether it lies below the headline's frame and in a section.
+    places = {None: (None, False, False)}
+    openings, plain = {}, Counter()
+    for path in dict.fromkeys(paths):
+        openings.setdefault(path.frame, path)
+        plain[path.frame] += path.fused_ratio()
+        unplaced, step = [], path.frame
+        while step not in places:
+            unplaced.append(step)
+            step = step.parent
+        story, is_below, in_section = places[step]
+        for step in reversed(unplaced):
+            in_section |= step.tag == "section"
+            if step in stories or step.tag == "article":
+                story, is_below, in_section = step if step in stories else None, False, False
+            is_below |= step in headlines
+            places[step] = story, is_below, in_section
+
+    best, lead, scores = Counter(), Counter(), Counter()
+    for frame in openings:
+        if story := places[frame][0]:
+            best[story] = max(best[story], pooled[frame] * (frame.weight == story.weight))
+            lead[story] = max(lead[story], pooled[frame] * (frame in beside))
+    for frame, opening in openings.items():
+        story, is_below, in_section = places[frame]
+        if story:
+            in_body = in_section or story.tag == "article" or is_below and story.weight > 1
+            if frame.tag == "section" or in_body and opening.tag in _PROSE_TAGS:
+                scores[frame] = best[story]
+            else:
+                scores[frame] = min(plain[frame] * _HEADLINE_WEIGHT, lead[story])
+    return scores
 
 
 def _introduces(heading: _Path, text: _Path) -> bool:

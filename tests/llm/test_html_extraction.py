@@ -94,6 +94,38 @@ def test_the_article_and_nothing_else_is_found(layout):
     assert main_text(f"<!DOCTYPE html><html><head><title>Site</title>{LAYOUTS[layout]}") == ARTICLE
 
 
+STORIES = ["<article>{}</article>", "<main>{}</main>", '<div class="post">{}</div>']
+
+
+@pytest.mark.parametrize("story", [*STORIES, "<div>{}</div>"])
+@pytest.mark.parametrize("count", [1, 10])
+def test_all_sections_after_a_bare_lead_are_kept(story, count):
+    sections = f"<section><h2>Next</h2><p>{B}</p><p>{C}</p></section>" * count
+    page = story.format(f"<h1>Title</h1><p>{A}</p>{sections}<section><p>End.</p></section>")
+    text = main_text(f"{page}<section><p>{NOISE}</p></section>")
+    assert text == f"Title {A} {f'Next {B} {C} ' * count}End."
+
+
+@pytest.mark.parametrize("story", [*STORIES, "<div>{}</div>"])
+@pytest.mark.parametrize("body", [f"<p>{B}</p><p>{C}</p>", f"{B}<br>{C}"], ids=["p", "br"])
+def test_a_body_after_a_bare_lead_is_kept(story, body):
+    page = story.format(f'<h1>Title</h1><p>{A}</p><div class="x">{body}</div>')
+    assert main_text(f"{page}<div><p>{NOISE}</p></div>") == f"Title {A} {B} {C}"
+
+
+@pytest.mark.parametrize("story", STORIES)
+def test_a_short_ending_is_kept_however_deep_it_lies(story):
+    ending = f"{'<div>' * 6}<p>End.</p>{'</div>' * 6}"
+    assert main_text(story.format(f"<h1>Title</h1><p>{A}</p>{ending}")) == f"Title {A} End."
+
+
+@pytest.mark.parametrize("story", STORIES)
+def test_furniture_teasers_and_comments_inside_a_story_stay_out(story):
+    others = f"""<div class="x">{NOISE}</div><section class="related"><p>{NOISE}</section>
+        <article><h2>More</h2><p>{NOISE}</article>{comments().replace("<h3>8 replies</h3>", "")}"""
+    assert main_text(story.format(f"<h1>Title</h1>{BODY}{others}")) == ARTICLE
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
