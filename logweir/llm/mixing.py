@@ -7,6 +7,8 @@ word between white space.
 """
 
 import json
+import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from logweir.llm.domains import DomainClassifier
 from logweir.llm.frames import scratch, uniform_hash
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -48,7 +52,7 @@ def fit_mixture(
     classifier: DomainClassifier,
     weights: Mapping[str, float],
     epochs: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_iterations: int = 100,
     text_column: str = "text",
@@ -57,7 +61,9 @@ def fit_mixture(
 
     Texts are classified once, and each iteration is one aggregation over all their posteriors. The
     descent ends when no total is off, or still moves, by more than ``tolerance`` of the budget.
-    Targets that ``max_rate`` puts out of reach are met as nearly as least squares allows.
+    Rates have no upper bound unless ``max_rate`` sets one, so a rare domain is repeated as often as
+    its share takes. Targets out of reach are met as nearly as least squares allows, and a descent
+    that ends short of them logs a warning with each domain's totals.
 
     A domain of the classifier that has no weight gets none of the budget. Weights of domains that
     it does not know go to the others. With no tokens or no weighted domain, all rates are equal.
@@ -86,6 +92,9 @@ def fit_mixture(
             previous, expected = expected, _expected_tokens(members, mixture)
             if np.abs(expected - previous).max() <= tolerance * budget:
                 break
+    if np.abs(targets - expected).max() > tolerance * budget:
+        totals = map("{} {:.0f} of {:.0f}".format, classifier.domains, expected, targets)
+        _log.warning("the mixture misses its targets, in tokens: %s", ", ".join(totals))
     return replace(mixture, expected=tuple(expected.tolist()))
 
 
@@ -124,7 +133,8 @@ def draw_mixture(
     classified = documents.select(F.struct("*").alias("row"), posteriors.alias("posteriors"))
     row, rate = F.col("row"), mixture.rate(F.col("posteriors"))
     copies = _copies(rate, seed, row[id_column], row[text_column])
-    return classified.select(F.inline(F.array_repeat(row, copies)))
+    # An array of the rows themselves would hold all copies of a rare text in memory at once.
+    return classified.select(row, F.explode(F.array_repeat(F.lit(True), copies))).select("row.*")
 
 
 def _copies(rate: Column, seed: int, *keys: Column | str) -> Column:

@@ -9,7 +9,7 @@ import pytest
 from logweir.llm import plans
 from logweir.llm.domains import train_domain_classifier
 from logweir.llm.mixing import draw_mixture, fit_mixture, with_rates
-from tests.llm.support import plan_of, words
+from tests.llm.support import DOCUMENTS, plan_of, words
 
 SCHEMA = "doc_id bigint, text string, domain string"
 VOCABULARIES = {domain: words(domain, 40) for domain in ("web", "code", "law")}
@@ -104,3 +104,23 @@ def test_the_plan_gives_the_languages_their_shares(spark, data_dirs):
     shares = expected_tokens(rows) / sum(row.n_tokens for row in rows)
     assert len(rows) == 1000
     assert shares == pytest.approx(list(plans.LANGUAGE_WEIGHTS.values()), abs=1e-3)
+
+
+@pytest.mark.parametrize("rare", [30, 1])
+def test_rare_languages_get_their_full_shares(spark, tmp_path, rare):
+    langs = ["en"] * (1000 - 3 * rare) + ["de", "fr", "es"] * rare
+    rows = [(n, " ".join(words(lang, 20)), lang, "s", 0) for n, lang in enumerate(langs)]
+    documents = spark.createDataFrame(rows, DOCUMENTS).coalesce(2)
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    shares = expected_tokens(plans.mixture_rates(spark, str(tmp_path)).collect()) / 20_000
+    assert shares == pytest.approx(list(plans.LANGUAGE_WEIGHTS.values()), abs=1e-3)
+    drawn = plans.mix_languages(spark, documents, str(tmp_path)).groupBy("lang").count().collect()
+    shares = {lang: count / 1000 for lang, count in drawn}
+    assert shares == pytest.approx(plans.LANGUAGE_WEIGHTS, abs=0.04)
+
+
+def test_a_missed_target_is_reported(corpus, classifier, caplog):
+    fit_mixture(corpus, classifier, WEIGHTS)
+    assert "misses its targets" not in caplog.text
+    fit_mixture(corpus, classifier, WEIGHTS, max_rate=1.0)
+    assert "misses its targets" in caplog.text
