@@ -1,4 +1,4 @@
-"""From raw documents to token ids: filter by quality, deduplicate, mix and encode."""
+"""From raw documents to token ids: filter by quality, deduplicate, mix, encode and decode."""
 
 from pyspark.sql import DataFrame, SparkSession
 

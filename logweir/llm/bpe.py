@@ -10,6 +10,7 @@ used only to normalise text and to split it into words, where Unicode versions m
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logweir.llm.batches import list_array, offsets_of, sliced_udf, text_bytes
+from logweir.llm.batches import list_array, offsets_of, sliced_udf, struct_array, text_bytes
 
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 upwards.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -110,6 +111,27 @@ def decode_ids(
     A file without a decoder gives its tokens, joined by spaces. Null and unknown ids are skipped,
     and a null list gives an empty text.
     """
+    return documents.withColumn(text_column, sliced_udf(_decoder(vocabulary), "string")(ids_column))
+
+
+def encode_and_decode(
+    documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text"
+) -> DataFrame:
+    """Add the ``ids`` of :func:`encode_texts` and the text ``decoded`` of :func:`decode_ids`.
+
+    A task does both in one Python worker, where chaining the two functions takes one for each.
+    """
+    encode, decode = _Encoder(vocabulary).encode, _decoder(vocabulary)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return struct_array(ids=ids, decoded=decode(ids))
+
+    both = sliced_udf(round_trip, "ids array<int>, decoded string")(F.make_valid_utf8(text_column))
+    return documents.withColumns({"ids": both.ids, "decoded": both.decoded})
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     tokens, decodes_bytes = vocabulary.tokens, vocabulary.decodes_bytes
     if decodes_bytes:
         unspell = _unspelling()
@@ -127,7 +149,7 @@ def decode_ids(
         joined = pc.binary_join(grouped, b"").to_pylist()
         return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
-    return documents.withColumn(text_column, sliced_udf(decode, "string")(ids_column))
+    return decode
 
 
 def forced_cuts(vocabulary: Vocabulary, data: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.llm.approximate_search import approximate_top_k
-from logweir.llm.bpe import Vocabulary, decode_ids, encode_texts
+from logweir.llm.bpe import Vocabulary, decode_ids, encode_and_decode, encode_texts
 from logweir.llm.chat import format_chats
 from logweir.llm.domains import train_domain_classifier
 from logweir.llm.exact_search import exact_top_k, quantize
@@ -147,9 +147,15 @@ def mix_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> D
 def tokenize(
     spark: SparkSession, documents: DataFrame, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The token ids of each document."""
-    encoded = encode_texts(documents, _vocabulary(tokenizer_dir))
-    return encoded.selectExpr("doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids")
+    """The token ids of each document, with a digest of the text decoded from them."""
+    return encode_and_decode(documents, _vocabulary(tokenizer_dir)).selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "bigint(size(ids)) AS n_tokens",
+        "ids",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
 
 
 def equivalent_sql(plan: str) -> str:

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from tokenizers import Tokenizer
@@ -10,7 +11,7 @@ import corpus_pipeline
 from logweir.llm import plans
 from logweir.llm.frames import materialize
 from logweir.sources.tables import read_table
-from tests.llm.support import DOCUMENTS, brute_force_components
+from tests.llm.support import DOCUMENTS, brute_force_components, plan_of
 
 
 def through_stages(spark, documents, data_dir):
@@ -65,6 +66,18 @@ def test_a_stage_takes_nulls_repeats_long_texts_and_clashing_columns(spark, data
         assert set() < set(result.collect()) < set(documents.collect())
 
 
+def test_the_last_stage_decodes_its_ids_in_the_same_pass(spark, data_dirs):
+    texts = ["Plain words.", "Größe, déjà vu: 😀\n\tend", "word " * 50_000, "", None]
+    rows = [(n, text, "en", "s", 0) for n, text in enumerate(texts)]
+    result = plans.tokenize(spark, spark.createDataFrame(rows, DOCUMENTS), data_dirs["sf0.001"])
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{plans.TOKENIZER_FILE}")
+    ids = [library.encode(text or "").ids for text in texts]
+    decoded = library.decode_batch(ids, skip_special_tokens=False)
+    digests = [sha256(text.encode()).hexdigest() for text in decoded]
+    assert plan_of(result).count("ArrowEvalPython") == 1
+    assert [(row.ids, row.decoded_sha256) for row in result.collect()] == list(zip(ids, digests))
+
+
 def test_an_empty_corpus_stays_empty(spark, data_dirs):
     empty = materialize(spark.createDataFrame([], DOCUMENTS))
     assert through_stages(spark, empty, data_dirs["sf0.001"]) == [[]] * 5
