@@ -1,8 +1,10 @@
 """Build small inputs and compare results."""
 
+import json
 import time
 import uuid
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import timedelta
 from pathlib import Path
@@ -98,6 +100,30 @@ class Feed:
         return stream_files(self._spark, str(self._folder), self._schema, **options)
 
 
+@contextmanager
+def task_metrics(spark, folder):
+    """A list that, after the block, holds what Spark's event log says of each task run in it."""
+    folder.mkdir()
+    context, jvm, metrics = spark.sparkContext._jsc.sc(), spark._jvm, []
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", context.applicationAttemptId(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield metrics
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "tasks").open() as lines:
+        metrics.extend(filter(None, (json.loads(line).get("Task Metrics") for line in lines)))
+
+
 def wait_until(condition, seconds=120):
     deadline = time.monotonic() + seconds
     while not condition():

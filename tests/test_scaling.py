@@ -5,6 +5,7 @@ from bisect import bisect
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -20,11 +21,13 @@ from logweir.operators.records import repeated, timely_activity
 from logweir.operators.salvage import salvage
 from logweir.operators.table_rows import table_rows
 from logweir.plans.catalog import all_plans
+from logweir.sinks.topics import ROUTE
 from logweir.sources import requests
 from logweir.sources.tables import ARRIVAL_ORDER, read_table, stream_files
 from logweir.streaming.archive import read_archive, start_archive
-from logweir.streaming.enrich import start_enrich_from_snapshot
+from logweir.streaming.enrich import start_enrich, start_enrich_from_snapshot
 from logweir.workspace import Workspace, finish
+from tests.support import Feed, frame_of_values, in_offset_order, record, task_metrics
 
 SLOW_OPERATORS = r"EvalPython|InPandas|InArrow|CartesianProduct|BroadcastNestedLoopJoin"
 
@@ -214,6 +217,46 @@ def test_a_hot_user_is_also_split_in_a_stream(skewed, tmp_path, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_routing_to_several_topics_sorts_nothing_and_packs_the_files(spark, workspace, tmp_path):
+    names, values = ["a", "b", "c"], [f'{{"n":{n}}}' for n in range(100)]
+    copies = frame_of_values(spark, values).withColumn(ROUTE, F.explode(F.lit([0, 1, 2])))
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        workspace.topics.route(copies, names, batch_id=0)
+    assert {task["Peak Execution Memory"] for task in tasks} == {0}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    for topic in map(workspace.topics.read, names):
+        assert in_offset_order(topic) == values
+        assert pq.read_metadata(topic.inputFiles()[0]).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_routing_to_more_topics_than_a_task_keeps_open_loses_no_row(spark, workspace, tmp_path):
+    names, values = [f"topic{n}" for n in range(70)], list(map(str, range(210)))
+    records = frame_of_values(spark, values).withColumn(ROUTE, F.col("record_offset") % 70)
+    workspace.topics.route(records.coalesce(1), names, batch_id=0)
+    for index, name in enumerate(names):
+        files = list((tmp_path / "workspace" / "topics" / name).rglob("*.parquet"))
+        stored = pq.read_table(files, partitioning=None).sort_by("record_offset")
+        assert stored["record_value"].to_pylist() == values[index::70]
+
+
+def test_live_enrichment_shuffles_a_crowded_history_only_a_few_times(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(asof, "VERSIONS_PER_CELL", 32)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    workspace = Workspace(session, str(tmp_path / "workspace"))
+    # User 0 has a burst of versions and a much later one, so that history is cut twice.
+    users = {at: 0 if at < 100 else at for at in range(2000)} | {10**8: 0}
+    logs, profiles = Feed(session, tmp_path / "logs"), Feed(session, tmp_path / "profiles")
+    versions = [f'{{"user":{user},"tier":{at}}}' for at, user in users.items()]
+    profiles.send(list(map(record, users, versions)))
+    logs.send([record(at, f'{{"user":{user}}}') for at, user in users.items()])
+    with task_metrics(session, tmp_path / "events") as tasks:
+        finish(start_enrich(workspace, logs.stream(), profiles.stream(), "tier"))
+    assert in_offset_order(workspace.topics.read("add_stream_tier")) == versions
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert shuffled < 25 * len(versions)
+
+
 def test_long_chains_and_hubs_take_few_contraction_steps(spark, workspace):
     chain = spark.range(2000).selectExpr("10000 + id AS a", "10001 + id AS b")
     hub = spark.range(1, 3000).selectExpr("20000 + id AS a", "20000L AS b")
