@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.execution import cached, union_all
+from logweir.execution import union_all
 from logweir.operators.churn import win_back_contacts
 from logweir.operators.envelopes import processed_name, stringify_fields, unwrap_envelopes
 from logweir.operators.filters import filter_field
@@ -74,7 +74,7 @@ def export_upsert_by_key(spark: SparkSession, data_dir: str, root: str | None =
     workspace = Workspace(spark, root)
     target = _copy_of_stored_payments(workspace, data_dir)
     loader = export_loader(workspace, "payments", target)
-    with cached(table_rows(_payments(spark, data_dir), key="payment_id")) as rows:
+    with workspace.spooled(table_rows(_payments(spark, data_dir), key="payment_id")) as rows:
         loader.merge(rows, "payment_id", loader.rejects.next_batch())
     return as_row_json(target.read())
 
@@ -142,7 +142,7 @@ def enrich_filter_drop_export(
 
     def export(enriched: DataFrame, batch_id: int) -> None:
         gold = drop_fields(filter_field(enriched, "tier", "=", "gold"), "ip")
-        with cached(table_rows(gold)) as rows:
+        with workspace.spooled(table_rows(gold)) as rows:
             export_loader(workspace, name, target).insert(rows, batch_id)
 
     logs = stream_table(spark, data_dir, "activity_logs", any_order=True)

@@ -27,7 +27,8 @@ def rejected(rows: DataFrame) -> DataFrame:
 class Loader:
     """One export's way into ``target``. Its ``name`` keeps its batches apart from other exports'.
 
-    Repeating a batch adds nothing. A load reads its rows several times, so callers cache them.
+    Repeating a batch adds nothing. A load reads its rows several times, so callers spool them to
+    files; in a cache, where every row spells out its names, they take many times the room.
     """
 
     name: str

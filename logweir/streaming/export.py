@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.execution import cached, concurrently
+from logweir.execution import concurrently
 from logweir.folders import digest, safe_name
 from logweir.operators.envelopes import processed_name, unwrap_envelopes
 from logweir.operators.records import repeated
@@ -60,7 +60,7 @@ def export_new(workspace: Workspace, sink_name: str, topic: DataFrame, target: E
     positions = BatchTable(folder / "loaded", _POSITIONS_SCHEMA)
 
     def load(records: DataFrame, batch_id: int) -> None:
-        with cached(table_rows(records)) as rows:
+        with workspace.spooled(table_rows(records)) as rows:
             loader.insert(rows, batch_id)
 
     def listed_in(batch_id: int) -> DataFrame:
@@ -99,8 +99,8 @@ def start_export_all(
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # Sorted like this, the cache lets each topic's load skip the blocks of the others.
-        with cached(batch.sortWithinPartitions("topic")) as rows:
+        # Sorted like this, the files let each topic's load skip the pages of the others.
+        with workspace.spooled(batch.sortWithinPartitions("topic")) as rows:
 
             def load_topic(topic: str) -> None:
                 name = processed_name(topic)
@@ -118,7 +118,7 @@ def _start_loading(
     loader = export_loader(workspace, sink_name, target)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            loader.insert(batch, batch_id)
+        with workspace.spooled(batch) as parsed:
+            loader.insert(parsed, batch_id)
 
     return workspace.start(f"export_{sink_name}", rows.writeStream.foreachBatch(load))

@@ -1,5 +1,6 @@
 """The properties that large inputs rely on: plan shapes, hot keys and bounded summaries."""
 
+import json
 import re
 from bisect import bisect
 from collections import Counter
@@ -23,11 +24,12 @@ from logweir.operators.table_rows import table_rows
 from logweir.plans.catalog import all_plans
 from logweir.sinks.topics import ROUTE
 from logweir.sources import requests
-from logweir.sources.tables import ARRIVAL_ORDER, read_table, stream_files
+from logweir.sources.tables import ARRIVAL_ORDER, SCHEMAS, read_table, stream_files
 from logweir.streaming.archive import read_archive, start_archive
 from logweir.streaming.enrich import start_enrich, start_enrich_from_snapshot
+from logweir.streaming.export import export_new, parquet_target, start_export, start_export_all
 from logweir.workspace import Workspace, finish
-from tests.support import Feed, frame_of_values, in_offset_order, record, task_metrics
+from tests.support import Feed, assert_rows, frame_of_values, in_offset_order, record, task_metrics
 
 SLOW_OPERATORS = r"EvalPython|InPandas|InArrow|CartesianProduct|BroadcastNestedLoopJoin"
 
@@ -257,6 +259,27 @@ def test_live_enrichment_shuffles_a_crowded_history_only_a_few_times(spark, tmp_
     assert shuffled < 25 * len(versions)
 
 
+@pytest.mark.parametrize("way", ["stream", "all topics", "stored"])
+def test_an_export_task_reads_little_more_than_its_part_of_the_topic(workspace, tmp_path, way):
+    spark, names = workspace.spark, [f"field_number_{n:02}" for n in range(20)]
+    rows = [(str(n), *["same"] * 19) for n in range(5000)]
+    values = (json.dumps(dict(zip(names, row))) for row in rows)
+    feed = Feed(spark, tmp_path / "topic", SCHEMAS["service_records"])
+    feed.send([record(at, value, topic="logs") for at, value in enumerate(values)])
+    (file,) = (tmp_path / "topic").iterdir()
+    target = parquet_target(workspace, "logs")
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        if way == "stream":
+            finish(start_export(workspace, "logs", feed.stream(), target))
+        elif way == "all topics":
+            finish(start_export_all(workspace, feed.stream(), lambda name: target))
+        else:
+            export_new(workspace, "logs", spark.read.parquet(str(file)), target)
+    assert max(task["Input Metrics"]["Bytes Read"] for task in tasks) < 2 * file.stat().st_size
+    assert_rows(target.read(), rows)
+    assert not list((tmp_path / "workspace").rglob("_staging-*"))
+
+
 def test_long_chains_and_hubs_take_few_contraction_steps(spark, workspace):
     chain = spark.range(2000).selectExpr("10000 + id AS a", "10001 + id AS b")
     hub = spark.range(1, 3000).selectExpr("20000 + id AS a", "20000L AS b")
